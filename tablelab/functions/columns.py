@@ -52,8 +52,9 @@ def elapsed_days(start: str | Column, ts: str | Column) -> Column:
 
 
 def nth_day(start: str | Column, ts: str | Column) -> Column:
-    """Day number since ``start``; events before the start land on day 0."""
-    return F.greatest(elapsed_days(start, ts), F.lit(0).cast("long"))
+    """Day number since ``start``; events before the start land on day 0; null stays null."""
+    d = elapsed_days(start, ts)
+    return F.when(d.isNotNull(), F.greatest(d, F.lit(0).cast("long")))
 
 
 def nth_week(start: str | Column, ts: str | Column) -> Column:
