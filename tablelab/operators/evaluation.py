@@ -2,8 +2,9 @@
 
 Metric operators take scores rather than models, so they work with any
 model.  Curves are built from counts per distinct score: rows are reduced to
-``(group, score) -> (n0, n1)`` first, and running sums then run over those
-aggregated rows, whose number is bounded by the distinct scores, not by rows.
+``(group, score) -> (n0, n1)`` first, and running sums over those counts use
+the exact distributed running sums of :mod:`tablelab.operators.ordering`, so
+no group's scores are gathered into one task.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelab.operators.ordering import rank_within
+from tablelab.operators.ordering import grouped_cumsum, rank_within
 
 
 def scored_rows(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
@@ -26,33 +27,36 @@ def roc_points(df: DataFrame, keys: Sequence[str], label: str = "label",
     """False and true positive rates at every distinct score threshold ``t``.
 
     A row is called positive when ``score >= t``; tied scores form one point.
+    Counts per (group, score) are accumulated in descending score order with
+    :func:`grouped_cumsum`, so a model with very many distinct scores is not
+    held by one task.
     """
     keys = list(keys)
     counts = df.groupBy(*keys, F.col(score).alias("threshold")).agg(
         F.count_if(F.col(label) == 0).alias("_n0"), F.count_if(F.col(label) == 1).alias("_n1"))
-    w = Window.partitionBy(*keys).orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy(*keys)
-    return counts.select(*keys, "threshold",
-                         F.try_divide(F.sum("_n0").over(w).cast("double"), F.sum("_n0").over(tot)).alias("fpr"),
-                         F.try_divide(F.sum("_n1").over(w).cast("double"), F.sum("_n1").over(tot)).alias("tpr"))
+    run = grouped_cumsum(counts, keys, [F.desc("threshold")], ["_n0", "_n1"], ["_c0", "_c1"])
+    totals = counts.groupBy(*keys).agg(F.sum("_n0").alias("_t0"), F.sum("_n1").alias("_t1"))
+    out = run.join(totals, keys) if keys else run.crossJoin(F.broadcast(totals))
+    return out.select(*keys, "threshold",
+                      F.try_divide(F.col("_c0").cast("double"), F.col("_t0")).alias("fpr"),
+                      F.try_divide(F.col("_c1").cast("double"), F.col("_t1")).alias("tpr"))
 
 
 def auc_from_counts(df: DataFrame, keys: Sequence[str], label: str, score: str) -> DataFrame:
     """Mann-Whitney AUC per group: P(positive outscores negative), ties 1/2.
 
     ``label`` is 0/1 (or boolean).  Rows are reduced to counts per distinct
-    score, and the number of negatives below each score comes from a running
-    sum over those counts.
+    score; the negatives below each score come from a running sum in score
+    order (:func:`grouped_cumsum`, exact and distributed).
     """
     keys = list(keys)
     lab = F.col(label).cast("int")
     counts = df.groupBy(*keys, F.col(score).alias("_s")).agg(
         F.sum(F.when(lab == 0, 1).otherwise(0)).alias("_n0"),
         F.sum(F.when(lab == 1, 1).otherwise(0)).alias("_n1"))
-    below = Window.partitionBy(*keys).orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = counts.withColumn("_neg_below", F.coalesce(F.sum("_n0").over(below), F.lit(0)))
-    won = F.col("_n1") * (F.col("_neg_below") + 0.5 * F.col("_n0"))
-    return pairs.groupBy(*keys).agg(
+    run = grouped_cumsum(counts, keys, ["_s"], ["_n0"], ["_c0"])
+    won = F.col("_n1") * ((F.col("_c0") - F.col("_n0")) + 0.5 * F.col("_n0"))
+    return run.groupBy(*keys).agg(
         F.sum(won).alias("_won"), F.sum("_n0").alias("_neg"), F.sum("_n1").alias("_pos"))
 
 

@@ -10,12 +10,18 @@ from pyspark.sql import functions as F
 from tablelab.functions.columns import normalized_name, nth_day, nth_week
 
 
-def drop_redelivered(events: DataFrame, key: str = "event_id") -> DataFrame:
-    """Keep one row per event id: redelivered events repeat the whole row.
-
-    Runs as a hash aggregate on ``key`` with a map-side partial step, so copies
-    in one partition collapse before the shuffle; event ids spread evenly.
+def drop_redelivered(events: DataFrame, key: str = "event_id", whole_row_copies: bool = True) -> DataFrame:
+    """Keep one row per event id.
+
+    Redelivered events repeat the whole row, so a ``distinct`` over the
+    projected columns keeps exactly one row per id.  It runs as a hash
+    aggregate with a map-side partial step (copies in one partition collapse
+    before the shuffle).  ``dropDuplicates`` on the id alone needs a
+    sort-based aggregate once string columns ride along, so it is used only
+    when copies may differ (``whole_row_copies=False``).
     """
+    if whole_row_copies:
+        return events.distinct()
     return events.dropDuplicates([key])
 
 

@@ -82,9 +82,9 @@ def fit_auc(train: DataFrame, test: DataFrame, features: Sequence[str], label: s
     the classes are separable.
     """
     model = logistic(features, label, maxIter=50, regParam=0.01).fit(train)
-    both = train.withColumn("_part", F.lit(0)).unionByName(test.withColumn("_part", F.lit(1)))
+    both = train.withColumn("_split", F.lit(0)).unionByName(test.withColumn("_split", F.lit(1)))
     scored = positive_probability(model.transform(both))
-    aucs = {r["_part"]: r["auc"] for r in exact_auc(scored, label, "p1", ["_part"]).collect()}
+    aucs = {r["_split"]: r["auc"] for r in exact_auc(scored, label, "p1", ["_split"]).collect()}
     return model, aucs.get(0), aucs.get(1)
 
 

@@ -21,7 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -49,10 +49,17 @@ def _as_columns(order_by: Sequence[str | Column]) -> list[Column]:
 
 
 def _offsets(counts: DataFrame, count_col: str) -> DataFrame:
-    # One row per range partition: bounded by the partition count.
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select(
-        "_part", F.coalesce(F.sum(count_col).over(w), F.lit(0)).cast("long").alias("_offset"))
+    """Exclusive running totals of per-partition counts, as a small broadcastable table.
+
+    ``counts`` has one row per range partition, so it is bounded by the
+    partition count; it is summed on the driver instead of in a window.
+    """
+    rows = sorted((int(r["_ord_part"]), int(r[count_col] or 0)) for r in counts.collect())
+    run, out = 0, []
+    for part, n in rows:
+        out.append((part, run))
+        run += n
+    return counts.sparkSession.createDataFrame(out, "_ord_part long, _ord_offset long")
 
 
 def global_rank(df: DataFrame, order_by: Sequence[str | Column], rank_col: str = "pos",
@@ -66,15 +73,15 @@ def global_rank(df: DataFrame, order_by: Sequence[str | Column], rank_col: str =
     n = _partitions(df, num_partitions)
     ranged = (df.repartitionByRange(n, *cols)
               .sortWithinPartitions(*cols)
-              .withColumn("_mid", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright("_mid", _LOCAL_BITS))
-              .withColumn("_local", F.col("_mid").bitwiseAND(F.lit(_LOCAL_MASK))))
+              .withColumn("_ord_mid", F.monotonically_increasing_id())
+              .withColumn("_ord_part", F.shiftright("_ord_mid", _LOCAL_BITS))
+              .withColumn("_ord_local", F.col("_ord_mid").bitwiseAND(F.lit(_LOCAL_MASK))))
     ranged = _fixed(ranged)
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    counts = ranged.groupBy("_ord_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = _offsets(counts, "_n")
-    return (ranged.join(F.broadcast(offsets), "_part", "left")
-            .withColumn(rank_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("long"))
-            .drop("_mid", "_part", "_local", "_offset"))
+    return (ranged.join(F.broadcast(offsets), "_ord_part", "left")
+            .withColumn(rank_col, (F.coalesce(F.col("_ord_offset"), F.lit(0)) + F.col("_ord_local")).cast("long"))
+            .drop("_ord_mid", "_ord_part", "_ord_local", "_ord_offset"))
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
@@ -97,41 +104,120 @@ def rank_within(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Col
     return out.withColumn(rank_col, F.col("_g") - F.col("_g0")).drop("_g", "_g0")
 
 
-def global_cumsum(df: DataFrame, order_by: Sequence[str | Column], value_col: str,
-                  out_col: str, num_partitions: int | None = None) -> DataFrame:
-    """Running sum of an integral ``value_col`` over the global ``order_by``.
+def global_cumsum(df: DataFrame, order_by: Sequence[str | Column], value_cols: str | Sequence[str],
+                  out_cols: str | Sequence[str], num_partitions: int | None = None) -> DataFrame:
+    """Running sums (inclusive) of integral columns over the global ``order_by``.
 
-    Each range partition computes its local running sum in one vectorised
-    pass (pandas ``cumsum`` over Arrow batches, carrying the total between
+    Each range partition computes its local running sums in one vectorised
+    pass (pandas ``cumsum`` over Arrow batches, carrying totals between
     batches); partition totals then become broadcast offsets.
     """
+    values = [value_cols] if isinstance(value_cols, str) else list(value_cols)
+    outs = [out_cols] if isinstance(out_cols, str) else list(out_cols)
     cols = _as_columns(order_by)
     n = _partitions(df, num_partitions)
     ranged = (df.repartitionByRange(n, *cols)
               .sortWithinPartitions(*cols)
-              .withColumn("_part", F.spark_partition_id().cast("long"))
-              .withColumn("_mid", F.monotonically_increasing_id()))
+              .withColumn("_ord_part", F.spark_partition_id().cast("long"))
+              .withColumn("_ord_mid", F.monotonically_increasing_id()))
     ranged = _fixed(ranged)
-    slim = ranged.select("_mid", "_part", F.col(value_col).cast("long").alias("_v"))
-    schema = StructType([StructField("_mid", LongType()), StructField("_part", LongType()),
-                         StructField("_local_sum", LongType())])
+    slim = ranged.select("_ord_mid", "_ord_part", *[F.col(v).cast("long").alias(f"_cs_v{i}") for i, v in enumerate(values)])
+    schema = StructType([StructField("_ord_mid", LongType()), StructField("_ord_part", LongType())]
+                        + [StructField(f"_cs_s{i}", LongType()) for i in range(len(values))])
 
-    def local_running_sum(batches):
-        carry = 0
+    def local_running_sums(batches):
+        carry = [0] * len(values)
         for pdf in batches:
-            values = pdf["_v"].fillna(0).astype("int64")
-            running = values.cumsum() + carry
-            if len(running):
-                carry = int(running.iloc[-1])
-            yield pd.DataFrame({"_mid": pdf["_mid"], "_part": pdf["_part"],
-                                "_local_sum": running})
-
-    local = slim.mapInPandas(local_running_sum, schema)
-    totals = local.groupBy("_part").agg(F.max("_local_sum").alias("_total"))
-    offsets = _offsets(totals, "_total")
-    sums = (local.join(F.broadcast(offsets), "_part", "left")
-            .select("_mid", (F.col("_local_sum") + F.coalesce("_offset", F.lit(0))).alias(out_col)))
-    return ranged.join(sums, "_mid").drop("_mid", "_part")
+            out = {"_ord_mid": pdf["_ord_mid"], "_ord_part": pdf["_ord_part"]}
+            for i in range(len(values)):
+                running = pdf[f"_cs_v{i}"].fillna(0).astype("int64").cumsum() + carry[i]
+                if len(running):
+                    carry[i] = int(running.iloc[-1])
+                out[f"_cs_s{i}"] = running
+            yield pd.DataFrame(out)
+
+    local = slim.mapInPandas(local_running_sums, schema)
+    totals = local.groupBy("_ord_part").agg(*[F.max(f"_cs_s{i}").alias(f"_cs_t{i}") for i in range(len(values))])
+    offsets = None
+    for i in range(len(values)):
+        o = _offsets(totals.select("_ord_part", F.col(f"_cs_t{i}").alias("_n")), "_n") \
+            .withColumnRenamed("_ord_offset", f"_cs_o{i}")
+        offsets = o if offsets is None else offsets.join(o, "_ord_part")
+    sums = local.join(F.broadcast(offsets), "_ord_part", "left").select(
+        "_ord_mid", *[(F.col(f"_cs_s{i}") + F.coalesce(F.col(f"_cs_o{i}"), F.lit(0))).alias(o) for i, o in enumerate(outs)])
+    return ranged.join(sums, "_ord_mid").drop("_ord_mid", "_ord_part")
+
+
+#: Up to this many rows, :func:`grouped_cumsum` uses a window per group: the
+#: whole input then fits one task comfortably.
+SMALL_INPUT_ROWS = 2_000_000
+
+
+def grouped_cumsum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
+                   value_cols: Sequence[str], out_cols: Sequence[str],
+                   small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
+    """Running sums inside each ``keys`` group, for few, possibly huge groups.
+
+    The input is usually already aggregated (counts per distinct score), so
+    its size is first measured with one count: when it has at most
+    ``small_rows`` rows a window per group is cheapest.  Beyond that the sums
+    run over the global order ``keys + order_by`` (no window holds a whole
+    group); each group's start is the smallest ``sum - value`` in it, taken
+    from a grouped aggregate and subtracted.
+    """
+    from pyspark.sql import Window
+
+    keys = list(keys)
+    if df.count() <= small_rows:
+        w = Window.partitionBy(*keys).orderBy(*_as_columns(order_by)) \
+            .rowsBetween(Window.unboundedPreceding, 0)
+        out = df
+        for v, o in zip(value_cols, out_cols):
+            out = out.withColumn(o, F.sum(F.col(v).cast("long")).over(w))
+        return out
+    if not keys:
+        return global_cumsum(df, order_by, value_cols, out_cols)
+    tmp = [f"_cs_g{i}" for i in range(len(value_cols))]
+    g = global_cumsum(df, [*keys, *order_by], value_cols, tmp)
+    starts = g.groupBy(*keys).agg(*[F.min(F.col(t) - F.col(v)).alias(f"{t}_0")
+                                    for t, v in zip(tmp, value_cols)])
+    out = g.join(starts, [g[k].eqNullSafe(starts[k]) for k in keys], "inner")
+    for k in keys:
+        out = out.drop(starts[k])
+    for t, o in zip(tmp, out_cols):
+        out = out.withColumn(o, F.col(t) - F.col(f"{t}_0"))
+    return out.drop(*tmp, *[f"{t}_0" for t in tmp])
+
+
+def with_neighbours(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
+                    columns: Sequence[str], prev_prefix: str | None = "prev_",
+                    next_prefix: str | None = None) -> DataFrame:
+    """Attach the previous and/or next row's ``columns`` within each ``keys`` group.
+
+    The same result as ``lag`` / ``lead`` over ``Window.partitionBy(keys)``,
+    but no task holds a whole group: rows get their exact global position in
+    ``keys + order_by`` and neighbours are found by an equi-join on position
+    (positions spread evenly), keeping only neighbours of the same group.
+    """
+    keys = list(keys)
+    ranked = global_rank(df, [*keys, *order_by], rank_col="_nb_pos")
+    carry = list(dict.fromkeys([*keys, *columns]))
+    out = ranked
+    for prefix, shift in ((prev_prefix, 1), (next_prefix, -1)):
+        if prefix is None:
+            continue
+        other = ranked.select((F.col("_nb_pos") + shift).alias("_nb_pos"),
+                              *[F.col(c).alias(f"_{prefix}{c}") for c in carry])
+        out = out.join(other, "_nb_pos", "left")
+        same = None
+        for k in keys:
+            cond = F.col(k).eqNullSafe(F.col(f"_{prefix}{k}"))
+            same = cond if same is None else same & cond
+        for c in columns:
+            out = out.withColumn(f"{prefix}{c}", F.when(same, F.col(f"_{prefix}{c}")))
+        out = out.withColumn(f"{prefix}exists", F.coalesce(same, F.lit(False)))
+        out = out.drop(*[f"_{prefix}{c}" for c in carry])
+    return out.drop("_nb_pos")
 
 
 def previous_in_order(ranked: DataFrame, pos_col: str, columns: Sequence[str],

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.operators.evaluation import auc_from_counts
-from tablelab.operators.ordering import global_cumsum
 
 
 def relevant_pairs(truth: DataFrame, user: str, item: str, rating: str, threshold: float) -> DataFrame:
@@ -38,18 +37,9 @@ def user_auc(labelled: DataFrame, user: str, score: str = "score") -> DataFrame:
 
 
 def pooled_auc(labelled: DataFrame, score: str = "score") -> DataFrame:
-    """One AUC over all scored cells (ties count 1/2).
-
-    Cells are reduced to counts per distinct score; the negatives below each
-    score come from an exact distributed running sum over the score order, so
-    no single task sees every distinct score.
-    """
-    counts = labelled.filter(F.col(score).isNotNull()).groupBy(F.col(score).alias("_s")).agg(
-        F.count_if(F.col("relevant") == 0).alias("_n0"), F.count_if(F.col("relevant") == 1).alias("_n1"))
-    run = global_cumsum(counts, ["_s"], "_n0", "_c0")
-    won = F.col("_n1") * ((F.col("_c0") - F.col("_n0")) + 0.5 * F.col("_n0"))
-    tot = run.agg(F.sum(won).alias("_won"), F.sum("_n0").alias("_neg"), F.sum("_n1").alias("_pos"))
-    return tot.select(F.try_divide(F.col("_won"), F.col("_pos") * F.col("_neg")).alias("auc"))
+    """One AUC over all scored cells (ties count 1/2), from counts per distinct score."""
+    parts = auc_from_counts(labelled.filter(F.col(score).isNotNull()), [], "relevant", score)
+    return parts.select(F.try_divide(F.col("_won"), F.col("_pos") * F.col("_neg")).alias("auc"))
 
 
 def top_k(labelled: DataFrame, user: str, item: str, k: int, score: str = "score") -> DataFrame:

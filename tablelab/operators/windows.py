@@ -1,9 +1,10 @@
-"""Per-entity ordered operators built on partitioned window functions.
+"""Per-entity ordered operators: gaps, runs, lags and rolling means.
 
-Windows are always partitioned by an entity key (user, series), so each task
-holds the rows of some entities; entities are bounded in practice (one user's
-events, one series' weeks).  Where numbering must continue across entities,
-the exact global helpers of :mod:`tablelab.operators.ordering` are used.
+Entities of unbounded size (a user's events: one user may hold a tenth of
+the log) are ordered with the exact global helpers of
+:mod:`tablelab.operators.ordering`, so no task holds a whole entity.
+Windows partitioned by the entity are used only where an entity is bounded
+by construction, such as a series reduced to one row per week.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import seconds_between
-from tablelab.operators.ordering import global_cumsum, global_rank, previous_in_order
+from tablelab.operators.ordering import global_cumsum, global_rank, previous_in_order, with_neighbours
 
 
 def _w(keys: Sequence[str], order_by: Sequence[str | Column]):
@@ -23,16 +24,23 @@ def _w(keys: Sequence[str], order_by: Sequence[str | Column]):
 
 def gap_to_next(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                 ts_col: str, out_col: str = "duration") -> DataFrame:
-    """Seconds from each row to the next row of the same entity; null on the last."""
-    nxt = F.lead(ts_col).over(_w(keys, order_by))
-    return df.withColumn(out_col, seconds_between(F.col(ts_col), nxt))
+    """Seconds from each row to the next row of the same entity; null on the last.
+
+    Entities can be very large (one user may hold a tenth of the events), so
+    the next row comes from :func:`with_neighbours` rather than a window
+    partitioned by the entity.
+    """
+    out = with_neighbours(df, keys, order_by, [ts_col], prev_prefix=None, next_prefix="_nx_")
+    return out.withColumn(out_col, seconds_between(F.col(ts_col), F.col(f"_nx_{ts_col}"))) \
+        .drop(f"_nx_{ts_col}", "_nx_exists")
 
 
 def gap_to_previous(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
                     ts_col: str, out_col: str = "time_diff") -> DataFrame:
     """Seconds since the previous row of the same entity; null on the first."""
-    prv = F.lag(ts_col).over(_w(keys, order_by))
-    return df.withColumn(out_col, seconds_between(prv, F.col(ts_col)))
+    out = with_neighbours(df, keys, order_by, [ts_col], prev_prefix="_pv_")
+    return out.withColumn(out_col, seconds_between(F.col(f"_pv_{ts_col}"), F.col(ts_col))) \
+        .drop(f"_pv_{ts_col}", "_pv_exists")
 
 
 def collapse_repeats(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
@@ -41,10 +49,10 @@ def collapse_repeats(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]
 
     A null value always starts a run of its own.
     """
-    prv = F.lag(value_col).over(_w(keys, order_by))
-    first = F.row_number().over(_w(keys, order_by)) == 1
-    keep = first | F.col(value_col).isNull() | prv.isNull() | (F.col(value_col) != prv)
-    return df.withColumn("_keep", keep).filter("_keep").drop("_keep")
+    out = with_neighbours(df, keys, order_by, [value_col], prev_prefix="_pv_")
+    prv = F.col(f"_pv_{value_col}")
+    keep = ~F.col("_pv_exists") | F.col(value_col).isNull() | prv.isNull() | (F.col(value_col) != prv)
+    return out.filter(keep).drop(f"_pv_{value_col}", "_pv_exists")
 
 
 def lag_columns(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], value_col: str,

@@ -16,6 +16,7 @@ from tablelab.functions.columns import (bin_floor, elapsed_days, iso_weekday, mo
 from tablelab.operators import events as ev
 from tablelab.operators import summaries as sm
 from tablelab.operators import windows as wn
+from tablelab.operators.ordering import global_cumsum
 from tablelab.session import new_work_dir
 from tablelab.sources.tables import read_table, require_columns
 
@@ -136,9 +137,10 @@ def transition_counts(spark: SparkSession, base: str) -> DataFrame:
     """Counts of adjacent event-name pairs within each user's event sequence."""
     clean = _clean(spark, base, ["event_id", "user_id", "event_ts", "event_name"]) \
         .filter(F.col("event_name").isNotNull())
-    w = Window.partitionBy("user_id").orderBy("event_ts", "event_id")
-    pairs = clean.select(F.col("event_name").alias("src"), F.lead("event_name").over(w).alias("dst"))
-    return pairs.filter(F.col("dst").isNotNull()).groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    pairs = wn.with_neighbours(clean, ["user_id"], ["event_ts", "event_id"], ["event_name"],
+                               prev_prefix=None, next_prefix="next_")
+    return pairs.filter(F.col("next_event_name").isNotNull()).groupBy(
+        F.col("event_name").alias("src"), F.col("next_event_name").alias("dst")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def transition_probabilities(spark: SparkSession, base: str) -> DataFrame:
@@ -329,10 +331,10 @@ def weighted_draws(spark: SparkSession, base: str, seed: int = 42, buckets: int
     """
     names = _events(spark, base, ["event_name"]).select(normalized_name("event_name").alias("draw")) \
         .filter(F.col("draw").isNotNull()).groupBy("draw").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    cdf = sm.with_grand_total(names, "_c", "_t") \
-        .withColumn("_hi", F.sum("_c").over(w) / F.col("_t")) \
-        .withColumn("_lo", F.col("_hi") - F.col("_c") / F.col("_t"))
+    running = global_cumsum(names, ["draw"], "_c", "_cum")
+    cdf = sm.with_grand_total(running, "_c", "_t") \
+        .withColumn("_hi", F.col("_cum") / F.col("_t")) \
+        .withColumn("_lo", (F.col("_cum") - F.col("_c")) / F.col("_t"))
     spans = cdf.select("draw", "_lo", "_hi", F.explode(F.sequence(
         F.floor(F.col("_lo") * buckets).cast("int"),
         F.least(F.floor(F.col("_hi") * buckets).cast("int"), F.lit(buckets - 1)))).alias("_b"))

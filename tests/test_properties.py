@@ -57,3 +57,26 @@ def test_holdout_flags_complete_and_exact(spark):
     df = spark.range(100).withColumnRenamed("id", "k")
     out = sampling.holdout_flags(df, ["k"], 30, seed=1)
     assert out.count() == 100 and out.filter("is_valid").count() == 30
+
+
+@pytest.mark.parametrize("small_rows", [0, 10_000])
+def test_grouped_cumsum_paths_agree(spark, small_rows):
+    # One group holds most rows, as a hot model or user would.
+    rows = [("hot", i, i % 4) for i in range(120)] + [("cold", i, 1) for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, s long, v long")
+    got = ordering.grouped_cumsum(df, ["g"], ["s"], ["v"], ["c"], small_rows=small_rows).collect()
+    expect, run = {}, {}
+    for g, s, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        run[g] = run.get(g, 0) + v
+        expect[(g, s)] = run[g]
+    assert {(r["g"], r["s"]): r["c"] for r in got} == expect
+
+
+def test_neighbours_match_lag_and_lead(spark):
+    from pyspark.sql import Window
+    rows = [(u, t) for u in (1, 2, 3) for t in range({1: 40, 2: 3, 3: 1}[u])]
+    df = spark.createDataFrame(rows, "u long, t long")
+    got = ordering.with_neighbours(df, ["u"], ["t"], ["t"], prev_prefix="p_", next_prefix="n_").collect()
+    w = Window.partitionBy("u").orderBy("t")
+    ref = df.select("u", "t", F.lag("t").over(w).alias("p"), F.lead("t").over(w).alias("n")).collect()
+    assert {(r["u"], r["t"], r["p_t"], r["n_t"]) for r in got} == {tuple(r) for r in ref}
