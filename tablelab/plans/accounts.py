@@ -139,3 +139,32 @@ def reduce_cardinality(spark: SparkSession, base: str, n: int = 10) -> DataFrame
     df = _accounts(spark, base, ["user_id", "country", "plan"])
     df = ft.reduce_cardinality(df, "country", n)
     return ft.reduce_cardinality(df, "plan", n)
+
+
+def retention_by_segment(spark: SparkSession, base: str, as_of: str = AS_OF) -> DataFrame:
+    """Accounts, open accounts, churn rate and mean tenure per normalised segment and plan.
+
+    Segments are trimmed and lower-cased (a missing segment is ``unknown``);
+    accounts ending before they start are left out.  Tenure runs to the
+    cancellation, or to ``as_of`` for open accounts, in whole days.
+    """
+    df = _accounts(spark, base, ["user_id", "signup_ts", "cancel_ts", "segment", "plan"])
+    df = df.filter(F.col("cancel_ts").isNull() | (F.col("cancel_ts") >= F.col("signup_ts")))
+    end = F.coalesce(F.col("cancel_ts"), F.lit(as_of).cast("timestamp_ntz"))
+    seg = F.coalesce(F.lower(F.trim("segment")), F.lit("unknown"))
+    out = df.groupBy(seg.alias("segment"), "plan").agg(
+        F.count(F.lit(1)).alias("accounts"),
+        F.count_if(F.col("cancel_ts").isNull()).alias("open_accounts"),
+        F.avg(elapsed_days("signup_ts", end).cast("double")).alias("mean_tenure_days"))
+    return out.withColumn("churn_rate", 1.0 - F.col("open_accounts") / F.col("accounts")) \
+        .select("segment", "plan", "accounts", "open_accounts", "churn_rate", "mean_tenure_days")
+
+
+RETENTION_BY_SEGMENT_SQL = """
+SELECT coalesce(lower(trim(segment)), 'unknown') AS segment, plan, count(*) AS accounts,
+       count(*) FILTER (WHERE cancel_ts IS NULL) AS open_accounts,
+       1 - count(*) FILTER (WHERE cancel_ts IS NULL) / count(*) AS churn_rate,
+       avg(floor(date_diff('microsecond', signup_ts, coalesce(cancel_ts, TIMESTAMP '2025-01-06')) / 86400000000.0))
+         AS mean_tenure_days
+FROM user_accounts WHERE cancel_ts IS NULL OR cancel_ts >= signup_ts GROUP BY 1, 2
+"""

@@ -251,3 +251,29 @@ def sort_table(spark: SparkSession, base: str) -> DataFrame:
 SORT_TABLE_SQL = """
 SELECT row_number() OVER (ORDER BY model_name DESC, row_id) - 1 AS pos, row_id, model_name FROM model_scores
 """
+
+
+def score_stability(spark: SparkSession, base: str, bins: int = 10, floor: float = 1e-4) -> DataFrame:
+    """Population stability of each model's scores from one scoring Monday to the next.
+
+    Scores fall in ``bins`` equal-width bins over [0, 1]; for consecutive
+    scoring dates, ``psi = sum((p - q) * ln(p / q))`` over bins, with each
+    share floored at ``floor`` so that empty bins stay finite.  Every
+    (model, date, bin) cell exists through an explicit bin spine, so a bin
+    empty on one date still counts.
+    """
+    from pyspark.sql import Window
+
+    df = read_table(spark, base, "model_scores", [MODEL, "scored_at", "score"]).filter(F.col("score").isNotNull())
+    b = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
+    counts = df.groupBy(MODEL, "scored_at", b.alias("bin")).agg(F.count(F.lit(1)).alias("c"))
+    dates = df.groupBy(MODEL, "scored_at").agg(F.count(F.lit(1)).alias("n"))
+    spine = dates.select(MODEL, "scored_at", "n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
+    shares = spine.join(counts, [MODEL, "scored_at", "bin"], "left") \
+        .withColumn("p", F.greatest(F.coalesce("c", F.lit(0)) / F.col("n"), F.lit(floor)))
+    order = dates.withColumn("prev_scored_at", F.lag("scored_at").over(
+        Window.partitionBy(MODEL).orderBy("scored_at"))).filter(F.col("prev_scored_at").isNotNull())
+    prev = shares.select(MODEL, F.col("scored_at").alias("prev_scored_at"), "bin", F.col("p").alias("q"))
+    pairs = order.join(shares.drop("n"), [MODEL, "scored_at"]).join(prev, [MODEL, "prev_scored_at", "bin"])
+    return pairs.groupBy(MODEL, "scored_at", "prev_scored_at", "n").agg(
+        F.sum((F.col("p") - F.col("q")) * F.log(F.col("p") / F.col("q"))).alias("psi"))

@@ -16,7 +16,7 @@ from tablelab.functions.columns import (bin_floor, elapsed_days, iso_weekday, mo
 from tablelab.operators import events as ev
 from tablelab.operators import summaries as sm
 from tablelab.operators import windows as wn
-from tablelab.operators.ordering import global_cumsum
+from tablelab.operators.ordering import grouped_cumsum
 from tablelab.session import new_work_dir
 from tablelab.sources.tables import read_table, require_columns
 
@@ -331,7 +331,7 @@ def weighted_draws(spark: SparkSession, base: str, seed: int = 42, buckets: int
     """
     names = _events(spark, base, ["event_name"]).select(normalized_name("event_name").alias("draw")) \
         .filter(F.col("draw").isNotNull()).groupBy("draw").agg(F.count(F.lit(1)).alias("_c"))
-    running = global_cumsum(names, ["draw"], "_c", "_cum")
+    running = grouped_cumsum(names, [], ["draw"], ["_c"], ["_cum"])
     cdf = sm.with_grand_total(running, "_c", "_t") \
         .withColumn("_hi", F.col("_cum") / F.col("_t")) \
         .withColumn("_lo", (F.col("_cum") - F.col("_c")) / F.col("_t"))

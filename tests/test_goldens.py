@@ -188,3 +188,25 @@ def test_seeded_u_known_value(spark):
     assert row[0] == 1566654195158908
     u = spark.createDataFrame([(1,)], "k long").select(C.seeded_u(42, "k")).first()[0]
     assert u == pytest.approx(1566654195158908 / 2 ** 52)
+
+
+def test_score_stability_brute_force(spark, tables):
+    import math
+
+    from tablelab.plans import scoring
+    mondays = [ts(2024, 1, 1), ts(2024, 1, 8)]
+    scores = {mondays[0]: [0.05, 0.15, 0.15, 0.95, None], mondays[1]: [0.05, 0.05, 0.55, 1.0]}
+    rows = [("m", d, s) for d, vals in scores.items() for s in vals]
+    base = tables(model_scores=(rows, "model_name string, scored_at timestamp_ntz, score double"))
+    got = scoring.score_stability(spark, base).first()
+
+    def shares(vals):
+        vals = [v for v in vals if v is not None]
+        counts = [0] * 10
+        for v in vals:
+            counts[min(int(v * 10), 9)] += 1
+        return [max(c / len(vals), 1e-4) for c in counts]
+
+    p, q = shares(scores[mondays[1]]), shares(scores[mondays[0]])
+    assert got["n"] == 4
+    assert got["psi"] == pytest.approx(sum((a - b) * math.log(a / b) for a, b in zip(p, q)))

@@ -41,6 +41,7 @@ CASES = [
     (recommender.precision_at_k, recommender.PRECISION_AT_K_SQL),
     (recommender.recall_at_k, recommender.RECALL_AT_K_SQL),
     (comments.clean_text, comments.CLEAN_TEXT_SQL),
+    (accounts.retention_by_segment, accounts.RETENTION_BY_SEGMENT_SQL),
 ]
 
 
