@@ -87,6 +87,27 @@ def daily_event_sums(spark: SparkSession, base: str) -> DataFrame:
                            value_name="value")
 
 
+def daily_event_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per user, number of events on each of days 0..13 after signup (wide; null when none)."""
+    clean = ev.drop_redelivered(_events(spark, base, ["event_id", "user_id", "event_ts"])) \
+        .filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+    users = _accounts(spark, base, ["user_id", "signup_ts"])
+    dated = ev.with_day_and_week(clean, users, week_col=None)
+    return ev.daily_layout(dated, users, range(14), count_name="count", value_col=None, value_name=None)
+
+
+DAILY_EVENT_COUNTS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_id, event_ts FROM app_events
+           WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+d AS (SELECT e.user_id,
+             greatest(floor(date_diff('microsecond', u.signup_ts, e.event_ts) / 86400000000.0), 0) AS day
+      FROM e JOIN user_accounts u USING (user_id))
+SELECT u.user_id, {counts}
+FROM user_accounts u LEFT JOIN d USING (user_id)
+GROUP BY u.user_id
+""".format(counts=", ".join(f"sum(CASE WHEN day = {i} THEN 1 END)::BIGINT AS day_{i}_count" for i in range(14)))
+
+
 def nth_day_week(spark: SparkSession, base: str) -> DataFrame:
     """Day and week number of each event since the user's signup (repeats kept)."""
     events = _events(spark, base, ["event_id", "user_id", "event_ts"]).filter(F.col("event_ts").isNotNull())

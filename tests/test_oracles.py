@@ -42,6 +42,7 @@ CASES = [
     (recommender.recall_at_k, recommender.RECALL_AT_K_SQL),
     (comments.clean_text, comments.CLEAN_TEXT_SQL),
     (accounts.retention_by_segment, accounts.RETENTION_BY_SEGMENT_SQL),
+    (user_events.daily_event_counts, user_events.DAILY_EVENT_COUNTS_SQL),
 ]
 
 
