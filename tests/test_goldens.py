@@ -210,3 +210,31 @@ def test_score_stability_brute_force(spark, tables):
     p, q = shares(scores[mondays[1]]), shares(scores[mondays[0]])
     assert got["n"] == 4
     assert got["psi"] == pytest.approx(sum((a - b) * math.log(a / b) for a, b in zip(p, q)))
+
+
+def test_cancel_after_event_exact_dates(spark, tables):
+    rows = [(1, 1, ts(2017, 6, 28), "support_call"), (2, 2, ts(2017, 6, 28), "Support_Call "),
+            (3, 1, ts(2017, 7, 3, 9), "cancel"), (4, 2, ts(2017, 7, 4), "cancel"),
+            (4, 2, ts(2017, 7, 4), "cancel"), (5, None, ts(2017, 7, 3), "cancel")]
+    base = tables(app_events=(rows, "event_id long, user_id long, event_ts timestamp_ntz, event_name string"))
+    out = user_events.cancel_after_event(spark, base).first()
+    assert out["week_start"] == dt.date(2017, 6, 26) and out["users"] == 2
+    assert [out[f"{k}_week_later"] for k in range(1, 5)] == [0.5, 0.0, 0.0, 0.0]
+
+
+def test_box_stats_brute_force(spark, data_root):
+    import numpy as np
+    import pandas as pd
+    base = f"{data_root}/odd"
+    got = {r["device"]: r for r in user_events.box_stats(spark, base).collect()}
+    ev_ = pd.read_parquet(f"{base}/app_events.parquet").drop_duplicates("event_id")
+    ev_ = ev_[(ev_["event_name"].str.strip().str.lower() == "purchase") & ev_["value"].notna()]
+    for device, g in ev_.groupby("device"):
+        v = g["value"].to_numpy()
+        q1, med, q3 = np.quantile(v, [0.25, 0.5, 0.75])
+        iqr = q3 - q1
+        lo, hi = v[v >= q1 - 1.5 * iqr].min(), v[v <= q3 + 1.5 * iqr].max()
+        row = got[device]
+        assert [row["q1"], row["median"], row["q3"], row["lo_whisker"], row["hi_whisker"]] == \
+            pytest.approx([q1, med, q3, lo, hi])
+        assert row["outliers"] == int(((v < lo) | (v > hi)).sum())
