@@ -47,14 +47,24 @@ def mutual_information(spark: SparkSession, base: str) -> DataFrame:
                                  "feature string, mi double, rank int")
 
 
+#: Folds fitted at the same time (separate Spark jobs submitted from threads,
+#: as ``CrossValidator(parallelism=...)`` does).
+PARALLEL_FITS = 5
+
+
+def _parallel(tasks):
+    """Run independent fit-and-score closures concurrently; results in task order."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        return list(pool.map(lambda t: t(), tasks))
+
+
 def _cv_auc(folded: DataFrame, features, k: int = 5) -> float:
-    aucs = []
-    for f in range(k):
-        train = folded.filter(F.col("fold") != f)
-        test = folded.filter(F.col("fold") == f)
-        _, _, auc = md.fit_auc(train, test, features, "label")
-        aucs.append(auc)
-    return float(np.mean(aucs))
+    def task(f):
+        return lambda: md.fit_auc(folded.filter(F.col("fold") != f), folded.filter(F.col("fold") == f),
+                                  features, "label")[2]
+    return float(np.mean(_parallel([task(f) for f in range(k)])))
 
 
 def recursive_elimination(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
@@ -96,13 +106,11 @@ def learning_curve(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
         .withColumn("_u", seeded_u(f"{SEED}:size", "row_id")).checkpoint(eager=True)
     out = []
     for share in (0.1, 0.325, 0.55, 0.775, 1.0):
-        tr_aucs, va_aucs = [], []
-        for f in range(k):
+        def task(f, share=share):
             train = folded.filter((F.col("fold") != f) & (F.col("_u") < share))
-            test = folded.filter(F.col("fold") == f)
-            _, tr, va = md.fit_auc(train, test, FEATURES, "label")
-            tr_aucs.append(tr)
-            va_aucs.append(va)
+            return lambda: md.fit_auc(train, folded.filter(F.col("fold") == f), FEATURES, "label")[1:]
+        pairs = _parallel([task(f) for f in range(k)])
+        tr_aucs, va_aucs = [p[0] for p in pairs], [p[1] for p in pairs]
         counts = [r[0] for r in folded.groupBy("fold").agg(
             F.count_if(F.col("_u") < share).alias("c")).select("c").collect()]
         n_train = np.mean([sum(counts) - c for c in counts]) if counts else 0
@@ -196,19 +204,21 @@ def cross_validate(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
                                  "fold int, sse double, mean_sse double, sd_sse double")
 
 
-def local_explanations(spark: SparkSession, base: str, samples: int = 64, buckets: int = 256) -> DataFrame:
+def local_explanations(spark: SparkSession, base: str, samples: int = 64, rows_per_group: int = 200) -> DataFrame:
     """Signed local effect of each feature on a random forest's prediction, for every row.
 
     Perturbations follow the LIME recipe for tabular data: each perturbed
     feature is drawn from the quartile bins of the training data and coded 1
     when it falls in the explained row's own bin.  All perturbations are
     scored by the model in one ``transform``; a kernel-weighted ridge fit per
-    explained row (grouped into hash buckets of rows, solved with NumPy in
-    ``applyInPandas``) gives the effects.
+    explained row (grouped into hash buckets of about ``rows_per_group``
+    explained rows, solved with NumPy in ``applyInPandas``) gives the effects;
+    the bucket count grows with the row count, so a group stays small.
     """
     from pyspark.ml.classification import RandomForestClassifier
 
     rows = _labelled(spark, base)
+    buckets = max(1, -(-rows.count() // rows_per_group))
     model = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=30, maxDepth=5,
                                    seed=SEED).fit(md.assemble(rows, FEATURES))
     # Approximate quartiles keep a bounded sketch per feature, whatever the row count.
