@@ -35,7 +35,7 @@ class OneHotModel:
         """Store the fitted levels as a small table so later tables get the same columns."""
         rows = [(self.column, i, lv) for i, lv in enumerate(self.levels)]
         spark.createDataFrame(rows, "column string, idx int, level string") \
-            .coalesce(1).write.mode("overwrite").parquet(path)
+            .coalesce(1).write.mode("errorifexists").parquet(path)
 
     @classmethod
     def load(cls, spark, path: str) -> "OneHotModel":

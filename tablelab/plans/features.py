@@ -168,6 +168,6 @@ def holdout_split(spark: SparkSession, base: str, n: int = 2000, seed: int = SEE
     target = out_dir or new_work_dir(spark, "holdout_split")
     (flagged.withColumn("split", F.when(F.col("is_valid"), "validation").otherwise("train"))
      .select("file_id", "folder", "file_name", "split")
-     .write.mode("overwrite").partitionBy("split").parquet(target))
+     .write.mode("errorifexists").partitionBy("split").parquet(target))
     return spark.read.parquet(target).select(
         "file_id", (F.col("split") == "validation").alias("is_valid"))

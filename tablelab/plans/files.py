@@ -53,7 +53,7 @@ def batch_score_files(spark: SparkSession, base: str, out_dir: str | None = None
         "file_id", F.regexp_replace("file_name", r"\.[^.]*$", "").alias("id"),
         F.when(p > 0.5, p).otherwise(1.0 - p).alias("confidence"))
     target = out_dir or new_work_dir(spark, "batch_score_files")
-    scored.select("id", "confidence").write.mode("overwrite").option("header", "true").csv(target)
+    scored.select("id", "confidence").write.mode("errorifexists").option("header", "true").csv(target)
     return scored
 
 
@@ -61,5 +61,5 @@ def ingest_delimited_folder(spark: SparkSession, folder: str, out_dir: str | Non
     """Stack a folder of pipe-delimited files aligned by header; write and return the table."""
     stacked = fs.read_delimited_folder(spark, folder, sep="|")
     target = out_dir or new_work_dir(spark, "ingest_delimited_folder")
-    stacked.write.mode("overwrite").parquet(target)
+    stacked.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)

@@ -57,7 +57,7 @@ def user_event_features(spark: SparkSession, base: str, out_dir: str | None = No
     table = ev.daily_layout(dated, users, range(7), count_name="count", value_col="value",
                             value_name="value")
     target = out_dir or new_work_dir(spark, "user_event_features")
-    table.write.mode("overwrite").parquet(target)
+    table.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -63,11 +62,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder path below :func:`shared_dir` for one run."""
+    """A fresh, unique folder path below :func:`shared_dir` for one run.
+
+    Only the name is chosen here; the writer that uses it creates it, so
+    writes can use Spark's default error-if-exists mode and never replace
+    anything that was already there.
+    """
     import uuid
 
     base = shared_dir(spark)
-    path = f"{base}/tablelab/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return f"{base}/tablelab/{name}-{uuid.uuid4().hex[:12]}"

@@ -152,5 +152,8 @@ def first_matching_label(name_col: str, labels: Sequence[str]):
 
 
 def write_by_label(df: DataFrame, path: str, label_col: str = "label") -> None:
-    """Write labelled rows into one folder per label; unlabelled rows are left out."""
-    df.filter(F.col(label_col).isNotNull()).write.mode("overwrite").partitionBy(label_col).parquet(path)
+    """Write labelled rows into one folder per label; unlabelled rows are left out.
+
+    The target must not exist yet: nothing already at ``path`` is replaced.
+    """
+    df.filter(F.col(label_col).isNotNull()).write.mode("errorifexists").partitionBy(label_col).parquet(path)

@@ -83,8 +83,9 @@ def event_stream_dedup(spark: SparkSession, base: str, out_dir: str | None = Non
 def _versioned_sink(out_dir: str):
     """foreachBatch writer: each micro-batch's updated rows under its batch id.
 
-    Rewriting a batch id overwrites the same folder, so a replayed batch after
-    a restart does not duplicate rows.
+    A batch replayed after a restart rewrites only its own ``batch=<id>``
+    folder, which this job wrote for that same batch, so rows are not
+    duplicated.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite") \
