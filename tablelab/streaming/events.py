@@ -7,8 +7,10 @@ stop, and a rerun with the same checkpoint resumes where the last run ended
 without losing or repeating rows.  The returned DataFrame is the sink read
 back as a batch table.
 
-Watermarks need zoned timestamps, so zone-less event times are cast to
-``timestamp`` (the session runs in UTC) and cast back on output.
+Watermarks need zoned timestamps, so zone-less event times are mapped to
+instants through their microseconds since the epoch (read as UTC, whatever
+the session time zone, so daylight-saving changes cannot shift them) and
+mapped back the same way on output.
 """
 
 from __future__ import annotations
@@ -28,6 +30,19 @@ from tablelab.sources.tables import table_path
 #: How late a redelivered copy or a late event may arrive and still be matched.
 LATENESS = "45 days"
 
+def _epoch():
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _instant(c):
+    """A zone-less timestamp as the instant with the same UTC reading."""
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", _epoch(), F.col(c) if isinstance(c, str) else c))
+
+
+def _zoneless(c):
+    """Inverse of :func:`_instant`."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
+
 
 def stream_table(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
     """A table as a streaming source (one parquet dataset per table under ``base``).
@@ -69,7 +84,7 @@ def event_stream_dedup(spark: SparkSession, base: str, out_dir: str | None = Non
     """
     out_dir, checkpoint = _folders(spark, "event_stream_dedup", out_dir, checkpoint)
     events = stream_table(spark, base, "app_events")
-    cleaned = (events.withColumn("_arrival", F.col("received_ts").cast("timestamp"))
+    cleaned = (events.withColumn("_arrival", _instant("received_ts"))
                .withWatermark("_arrival", LATENESS)
                .dropDuplicatesWithinWatermark(["event_id"])
                .withColumn("event_name", normalized_name("event_name"))
@@ -109,12 +124,12 @@ def event_window_stream(spark: SparkSession, base: str, out_dir: str | None = No
     """
     out_dir, checkpoint = _folders(spark, "event_window_stream", out_dir, checkpoint)
     events = stream_table(spark, base, "app_events").filter(F.col("event_ts").isNotNull())
-    counts = (events.withColumn("_t", F.col("event_ts").cast("timestamp"))
+    counts = (events.withColumn("_t", _instant("event_ts"))
               .withWatermark("_t", LATENESS)
               .dropDuplicatesWithinWatermark(["event_id"])
               .groupBy(F.window("_t", "1 hour").alias("w"), normalized_name("event_name").alias("event_name"))
               .agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("value_sum"))
-              .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "event_name", "n",
+              .select(_zoneless(F.col("w.start")).alias("window_start"), "event_name", "n",
                       "value_sum"))
     _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(_versioned_sink(out_dir)).trigger(availableNow=True).start())
@@ -153,11 +168,12 @@ def session_stream(spark: SparkSession, base: str, gap: str = "30 minutes", out_
     out_dir, checkpoint = _folders(spark, "session_stream", out_dir, checkpoint)
     events = stream_table(spark, base, "app_events") \
         .filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
-    sessions = (events.withColumn("_t", F.col("event_ts").cast("timestamp"))
+    sessions = (events.withColumn("_t", _instant("event_ts"))
                 .withWatermark("_t", LATENESS)
                 .dropDuplicatesWithinWatermark(["event_id"])
                 .groupBy("user_id", F.session_window("_t", gap).alias("s"))
-                .agg(F.min("_t").alias("_a"), F.max("_t").alias("_b"), F.count(F.lit(1)).alias("events")))
+                .agg(F.min("event_ts").alias("_a"), F.max("event_ts").alias("_b"),
+                     F.count(F.lit(1)).alias("events")))
     _run(sessions.select("user_id", "_a", "_b", "events").writeStream.format("parquet")
          .outputMode("append").option("checkpointLocation", checkpoint).option("path", out_dir)
          .trigger(availableNow=True).start())
@@ -218,3 +234,15 @@ def kalman_stream(spark: SparkSession, base: str, q: float = 1.0, r: float = 100
          .option("checkpointLocation", checkpoint).option("path", out_dir)
          .trigger(availableNow=True).start())
     return spark.read.parquet(out_dir)
+
+
+EVENT_STREAM_DEDUP_SQL = """
+SELECT event_id, user_id, event_ts, received_ts, lower(trim(event_name)) AS event_name, value, device, props
+FROM (SELECT DISTINCT ON (event_id) * FROM app_events)
+"""
+
+EVENT_WINDOW_STREAM_SQL = """
+SELECT date_trunc('hour', event_ts) AS window_start, lower(trim(event_name)) AS event_name,
+       count(*) AS n, sum(value) AS value_sum
+FROM (SELECT DISTINCT ON (event_id) * FROM app_events WHERE event_ts IS NOT NULL) GROUP BY 1, 2
+"""

@@ -3,6 +3,7 @@ import pytest
 
 from oracle import assert_matches
 from tablelab.plans import accounts, comments, features, profiling, recommender, scoring, series, user_events
+from tablelab.streaming import events as streams
 
 CASES = [
     (user_events.user_event_features, user_events.USER_EVENT_FEATURES_SQL),
@@ -43,6 +44,8 @@ CASES = [
     (comments.clean_text, comments.CLEAN_TEXT_SQL),
     (accounts.retention_by_segment, accounts.RETENTION_BY_SEGMENT_SQL),
     (user_events.daily_event_counts, user_events.DAILY_EVENT_COUNTS_SQL),
+    (streams.event_stream_dedup, streams.EVENT_STREAM_DEDUP_SQL),
+    (streams.event_window_stream, streams.EVENT_WINDOW_STREAM_SQL),
 ]
 
 
