@@ -269,3 +269,70 @@ def key_uniqueness_series(spark: SparkSession, base: str) -> DataFrame:
     df = _points(spark, base, [KEY, DS]).filter(F.col(KEY).isNotNull() & F.col(DS).isNotNull())
     return df.groupBy(KEY, DS).agg(F.count(F.lit(1)).alias("rows")).filter("rows >= 2") \
         .select(F.concat_ws("|", KEY, timestamp_text(DS)).alias("key_text"), "rows")
+
+
+# DuckDB statements of the results above, used as tests of the jobs.
+_WEEKLY = "(SELECT series_key, ds, avg(y) AS y FROM series_points GROUP BY 1, 2)"
+_SERIES = ("(SELECT *, row_number() OVER (PARTITION BY series_key ORDER BY ds) - 1 AS pos, "
+           "count(*) OVER (PARTITION BY series_key) AS n FROM (SELECT series_key, ds, avg(y) AS y "
+           "FROM series_points GROUP BY 1, 2 HAVING count(y) > 0))")
+
+LAG_MATRIX_SQL = f"""
+SELECT series_key, ds, coalesce(lag(y, 1) OVER w, 0) AS c0, coalesce(lag(y, 2) OVER w, 0) AS c1,
+       coalesce(lag(y, 3) OVER w, 0) AS c2, coalesce(y, 0) AS c3
+FROM {_WEEKLY} WINDOW w AS (PARTITION BY series_key ORDER BY ds)
+"""
+
+UNDIFFERENCE_SQL = f"""
+SELECT series_key, ds, sum(y - coalesce(lag_y, 0)) OVER (PARTITION BY series_key ORDER BY ds
+         ROWS UNBOUNDED PRECEDING) AS level
+FROM (SELECT *, lag(y) OVER (PARTITION BY series_key ORDER BY ds) AS lag_y FROM {_WEEKLY} WHERE y IS NOT NULL)
+"""
+
+ASSIGN_INTERVALS_SQL = """
+SELECT series_key, ds, (13 * floor(floor(date_diff('microsecond', TIMESTAMP '2023-01-02', ds) / 86400000000.0) / 7 / 13))::BIGINT AS lo,
+       (13 * floor(floor(date_diff('microsecond', TIMESTAMP '2023-01-02', ds) / 86400000000.0) / 7 / 13) + 13)::BIGINT AS hi
+FROM series_points
+"""
+
+PIECEWISE_TREND_SQL = """
+WITH d AS (SELECT DISTINCT series_key, ds,
+             floor(floor(date_diff('microsecond', TIMESTAMP '2023-01-02', ds) / 86400000000.0) / 7) AS x
+           FROM series_points)
+SELECT series_key, ds, greatest(x - 26, 0) - 2 * greatest(x - 52, 0) + greatest(x - 78, 0) AS trend FROM d
+"""
+
+GROUP_REGRESSION_SQL = """
+SELECT region, regr_slope(y, price) AS slope, regr_intercept(y, price) AS intercept, count(*) AS n
+FROM series_points WHERE y IS NOT NULL GROUP BY 1
+"""
+
+PERIOD_BOX_STATS_SQL = """
+SELECT date_trunc('month', ds)::DATE AS month, region, min(y) AS min, quantile_cont(y, 0.25) AS q1,
+       quantile_cont(y, 0.5) AS median, quantile_cont(y, 0.75) AS q3, max(y) AS max, count(*) AS n
+FROM series_points WHERE y IS NOT NULL GROUP BY 1, 2
+"""
+
+FITTED_VS_ACTUAL_SQL = f"""
+SELECT series_key, ds, y AS actual,
+       CASE WHEN pos < n - 4 THEN avg(CASE WHEN pos < n - 4 THEN y END) OVER (PARTITION BY series_key) END AS fitted,
+       CASE WHEN pos >= n - 4 THEN avg(CASE WHEN pos < n - 4 THEN y END) OVER (PARTITION BY series_key) END AS forecast
+FROM {_SERIES}
+"""
+
+ERROR_BY_HORIZON_SQL = f"""
+WITH s AS (SELECT *, lag(y, 4) OVER (PARTITION BY series_key ORDER BY pos) AS yhat FROM {_SERIES})
+SELECT o.series_key, o.ds AS origin_ds, (s.pos - o.pos + 1)::INT AS step, s.ds, abs(s.y - s.yhat) AS abs_error
+FROM s JOIN s o ON o.series_key = s.series_key AND s.pos BETWEEN o.pos AND o.pos + 3
+WHERE o.pos >= 52 AND o.pos <= o.n - 5
+"""
+
+RMSE_BY_CATEGORY_SQL = f"""
+WITH s AS (SELECT *, lag(y, 4) OVER (PARTITION BY series_key ORDER BY pos) AS yhat FROM {_SERIES}),
+e AS (SELECT s.series_key, s.y - s.yhat AS err FROM s JOIN s o
+        ON o.series_key = s.series_key AND s.pos BETWEEN o.pos AND o.pos + 3
+      WHERE o.pos >= 52 AND o.pos <= o.n - 5 AND s.y - s.yhat IS NOT NULL),
+r AS (SELECT series_key, min(region) AS region FROM series_points GROUP BY 1)
+SELECT coalesce(region, 'all') AS region, count(*) AS n, sqrt(avg(err * err)) AS rmse
+FROM e JOIN r USING (series_key) GROUP BY ROLLUP (region)
+"""

@@ -417,3 +417,84 @@ def nice_histogram(spark: SparkSession, base: str, bin_mult: int = 2) -> DataFra
     """Purchase values binned on round axis ticks, each tick step split in two."""
     df = _purchases(spark, base)
     return sm.nice_histogram(df, "value", bin_mult=bin_mult)
+
+
+# DuckDB statements of the results above, used as tests of the jobs.
+_DEDUPED = "(SELECT DISTINCT ON (event_id) * FROM app_events)"
+
+COLLAPSE_REPEATS_SQL = f"""
+WITH e AS (SELECT event_id, user_id, event_ts, lower(trim(event_name)) AS event_name FROM {_DEDUPED}
+           WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+l AS (SELECT *, lag(event_name) OVER w AS prev, row_number() OVER w AS rn FROM e
+      WINDOW w AS (PARTITION BY user_id ORDER BY event_ts, event_id))
+SELECT event_id, user_id, event_ts, event_name FROM l
+WHERE rn = 1 OR event_name IS NULL OR prev IS NULL OR event_name <> prev
+"""
+
+EVENT_DURATION_SQL = f"""
+SELECT event_id, user_id, event_ts,
+  date_diff('microsecond', event_ts, lead(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts, event_id)) / 1e6
+    AS duration
+FROM {_DEDUPED} WHERE user_id IS NOT NULL AND event_ts IS NOT NULL
+"""
+
+TIME_SINCE_PREVIOUS_SQL = f"""
+SELECT event_id, user_id,
+  date_diff('microsecond', lag(event_ts) OVER (PARTITION BY user_id ORDER BY event_ts, event_id), event_ts) / 1e6
+    AS time_diff
+FROM {_DEDUPED} WHERE user_id IS NOT NULL AND event_ts IS NOT NULL
+"""
+
+TRANSITION_COUNTS_SQL = f"""
+WITH e AS (SELECT user_id, event_ts, event_id, lower(trim(event_name)) AS src FROM {_DEDUPED}
+           WHERE user_id IS NOT NULL AND event_ts IS NOT NULL AND event_name IS NOT NULL),
+p AS (SELECT src, lead(src) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS dst FROM e)
+SELECT src, dst, count(*) AS n FROM p WHERE dst IS NOT NULL GROUP BY 1, 2
+"""
+
+GROUP_SUM_SQL = f"SELECT user_id, count(*) AS events, sum(value) AS value_sum FROM {_DEDUPED} GROUP BY 1"
+
+LEVEL_COUNTS_SQL = """
+SELECT lower(trim(event_name)) AS event_name, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM app_events GROUP BY 1
+"""
+
+COUNT_CATEGORICAL_SQL = """
+SELECT user_id, {cols} FROM app_events WHERE user_id IS NOT NULL AND event_name IS NOT NULL GROUP BY 1
+""".format(cols=", ".join(f"count(*) FILTER (WHERE lower(trim(event_name)) = '{n}') AS n_{n}" for n in EVENT_NAMES))
+
+TIME_UNIT_PROFILE_SQL = f"""
+SELECT isodow(event_ts)::INT AS weekday, hour(event_ts)::INT AS hour, count(*) AS n, avg(value) AS mean_value
+FROM {_DEDUPED} WHERE event_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+PERIOD_UNIT_MATRIX_SQL = f"""
+SELECT date_trunc('month', event_ts)::DATE AS month, isodow(event_ts)::INT AS weekday, count(*) AS n
+FROM {_DEDUPED} WHERE event_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+FILTER_USERS_SQL = """
+SELECT event_id, user_id, event_name FROM app_events WHERE user_id IN
+  (SELECT user_id FROM app_events WHERE lower(trim(event_name)) = 'purchase' AND user_id IS NOT NULL)
+"""
+
+TOP_LEVELS_SQL = """
+WITH t AS (SELECT lower(trim(event_name)) AS name FROM app_events WHERE event_name IS NOT NULL
+           GROUP BY 1 ORDER BY count(*) DESC, name LIMIT 5)
+SELECT event_id, CASE WHEN lower(trim(event_name)) IN (SELECT name FROM t) THEN lower(trim(event_name))
+                      ELSE 'other' END AS event_name FROM app_events
+"""
+
+ROUND_TO_MULTIPLE_SQL = """
+SELECT event_id, value, round_even(value / 5, 0) * 5 AS rounded FROM app_events WHERE value IS NOT NULL
+"""
+
+BIN_BY_WIDTH_SQL = """
+SELECT event_id, floor(value / 25) * 25 AS bin_lo, floor(value / 25) * 25 + 25 AS bin_hi
+FROM app_events WHERE value IS NOT NULL
+"""
+
+MASS_BELOW_SQL = """
+SELECT t AS threshold, coalesce(sum(value) FILTER (WHERE value < t), 0) AS mass
+FROM app_events, (SELECT unnest([10.0, 50.0, 100.0, 500.0])::DOUBLE AS t) WHERE value IS NOT NULL GROUP BY t
+"""

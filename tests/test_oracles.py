@@ -44,6 +44,29 @@ CASES = [
     (comments.clean_text, comments.CLEAN_TEXT_SQL),
     (accounts.retention_by_segment, accounts.RETENTION_BY_SEGMENT_SQL),
     (user_events.daily_event_counts, user_events.DAILY_EVENT_COUNTS_SQL),
+    (user_events.collapse_repeats, user_events.COLLAPSE_REPEATS_SQL),
+    (user_events.event_duration, user_events.EVENT_DURATION_SQL),
+    (user_events.time_since_previous, user_events.TIME_SINCE_PREVIOUS_SQL),
+    (user_events.transition_counts, user_events.TRANSITION_COUNTS_SQL),
+    (user_events.group_sum, user_events.GROUP_SUM_SQL),
+    (user_events.level_counts, user_events.LEVEL_COUNTS_SQL),
+    (user_events.count_categorical, user_events.COUNT_CATEGORICAL_SQL),
+    (user_events.time_unit_profile, user_events.TIME_UNIT_PROFILE_SQL),
+    (user_events.period_unit_matrix, user_events.PERIOD_UNIT_MATRIX_SQL),
+    (user_events.filter_users, user_events.FILTER_USERS_SQL),
+    (user_events.top_levels, user_events.TOP_LEVELS_SQL),
+    (user_events.round_to_multiple, user_events.ROUND_TO_MULTIPLE_SQL),
+    (user_events.bin_by_width, user_events.BIN_BY_WIDTH_SQL),
+    (user_events.mass_below, user_events.MASS_BELOW_SQL),
+    (series.lag_matrix, series.LAG_MATRIX_SQL),
+    (series.undifference, series.UNDIFFERENCE_SQL),
+    (series.assign_intervals, series.ASSIGN_INTERVALS_SQL),
+    (series.piecewise_trend, series.PIECEWISE_TREND_SQL),
+    (series.group_regression, series.GROUP_REGRESSION_SQL),
+    (series.period_box_stats, series.PERIOD_BOX_STATS_SQL),
+    (series.fitted_vs_actual, series.FITTED_VS_ACTUAL_SQL),
+    (series.error_by_horizon, series.ERROR_BY_HORIZON_SQL),
+    (series.rmse_by_category, series.RMSE_BY_CATEGORY_SQL),
     (streams.event_stream_dedup, streams.EVENT_STREAM_DEDUP_SQL),
     (streams.event_window_stream, streams.EVENT_WINDOW_STREAM_SQL),
 ]
