@@ -105,20 +105,26 @@ def fixed_histogram(df: DataFrame, group: str, value_col: str, lo: float, hi: fl
                     bins: int) -> DataFrame:
     """Equal-width bins over ``[lo, hi]`` shared by all groups; empty bins kept.
 
-    The upper edge belongs to the last bin.  ``prop`` divides by the group's
-    non-null rows.
+    Bin ``b`` holds ``edge(b) <= v < edge(b + 1)`` with ``edge(b) = lo + (hi - lo) * b / bins``
+    (the upper edge belongs to the last bin).  The bin is first estimated by
+    multiplication, then moved by one where floating point put a value on the
+    wrong side of an exact edge.  ``prop`` divides by the group's non-null rows.
     """
-    width = (hi - lo) / bins
     v = F.col(value_col)
-    b = F.least(F.floor((v - lo) / width), F.lit(bins - 1)).cast("int")
+
+    def edge(b):
+        return F.lit(float(lo)) + F.lit(float(hi - lo)) * b / F.lit(float(bins))
+
+    guess = F.floor((v - F.lit(float(lo))) * F.lit(bins / (hi - lo))).cast("int")
+    fixed = (guess + F.when(edge(guess + 1) <= v, 1).otherwise(0)
+             - F.when(edge(guess) > v, 1).otherwise(0))
+    b = F.least(F.greatest(fixed, F.lit(0)), F.lit(bins - 1))
     vals = df.filter(v.isNotNull() & (v >= lo) & (v <= hi))
     counts = vals.groupBy(group, b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     sizes = df.filter(v.isNotNull()).groupBy(group).agg(F.count(F.lit(1)).alias("_size"))
     spine = sizes.select(group, "_size", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     return (spine.join(counts, [group, "bin"], "left")
-            .select(group, "bin",
-                    (F.lit(lo) + F.col("bin") * F.lit(width)).alias("lo"),
-                    (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("hi"),
+            .select(group, "bin", edge(F.col("bin")).alias("lo"), edge(F.col("bin") + 1).alias("hi"),
                     F.coalesce("n", F.lit(0)).alias("n"),
                     (F.coalesce("n", F.lit(0)) / F.col("_size")).alias("prop")))
 

@@ -277,3 +277,38 @@ def score_stability(spark: SparkSession, base: str, bins: int = 10, floor: float
     pairs = order.join(shares.drop("n"), [MODEL, "scored_at"]).join(prev, [MODEL, "prev_scored_at", "bin"])
     return pairs.groupBy(MODEL, "scored_at", "prev_scored_at", "n").agg(
         F.sum((F.col("p") - F.col("q")) * F.log(F.col("p") / F.col("q"))).alias("psi"))
+
+
+HISTOGRAM_SQL = """
+WITH m AS (SELECT model_name, count(*) AS total FROM model_scores WHERE score IS NOT NULL GROUP BY 1),
+e AS (SELECT unnest(range(10))::INT AS bin),
+s AS (SELECT model_name, score, (SELECT max(bin) FROM e WHERE bin / 10 <= score) AS bin
+      FROM model_scores WHERE score IS NOT NULL AND score BETWEEN 0 AND 1),
+b AS (SELECT model_name, bin, count(*) AS n FROM s GROUP BY 1, 2),
+g AS (SELECT model_name, total, bin FROM m, e)
+SELECT g.model_name, g.bin, g.bin / 10 AS lo, (g.bin + 1) / 10 AS hi, coalesce(b.n, 0) AS n,
+       coalesce(b.n, 0) / g.total AS prop
+FROM g LEFT JOIN b USING (model_name, bin)
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = """
+WITH r AS (SELECT row_id, row_number() OVER (ORDER BY scored_at, row_id) - 1 AS p, count(*) OVER () AS n
+           FROM model_scores)
+SELECT row_id, CASE WHEN p < n - 2 * floor(n * 0.15) THEN 'train'
+                    WHEN p < n - floor(n * 0.15) THEN 'validation' ELSE 'test' END AS part_name FROM r
+"""
+
+CLASSIFICATION_REPORT_SQL = """
+WITH s AS (SELECT model_name, label, (score > 0.5)::INT AS pred FROM model_scores
+           WHERE score IS NOT NULL AND label IS NOT NULL),
+c AS (SELECT model_name, unnest([0, 1]) AS class FROM (SELECT DISTINCT model_name FROM s)),
+t AS (SELECT c.model_name, c.class,
+        count(*) FILTER (WHERE s.pred = c.class AND s.label = c.class) AS tp,
+        count(*) FILTER (WHERE s.pred = c.class AND s.label <> c.class) AS fp,
+        count(*) FILTER (WHERE s.pred <> c.class AND s.label = c.class) AS fn
+      FROM c JOIN s USING (model_name) GROUP BY 1, 2),
+p AS (SELECT model_name, class::INT AS class, coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
+             coalesce(tp / nullif(tp + fn, 0), 0) AS recall, tp + fn AS support FROM t)
+SELECT model_name, class, precision, recall,
+       coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1, support FROM p
+"""

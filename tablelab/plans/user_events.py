@@ -498,3 +498,63 @@ MASS_BELOW_SQL = """
 SELECT t AS threshold, coalesce(sum(value) FILTER (WHERE value < t), 0) AS mass
 FROM app_events, (SELECT unnest([10.0, 50.0, 100.0, 500.0])::DOUBLE AS t) WHERE value IS NOT NULL GROUP BY t
 """
+
+INTERACTION_MEANS_SQL = """
+SELECT device, lower(trim(event_name)) AS event_name, avg(value) AS mean_value, count(*) AS n
+FROM app_events WHERE value IS NOT NULL AND event_name IS NOT NULL GROUP BY 1, 2
+"""
+
+DUMMIES_SQL = """
+SELECT event_id, user_id, (device IS NOT DISTINCT FROM 'android')::INT AS android,
+       (device IS NOT DISTINCT FROM 'desktop')::INT AS desktop, (device IS NOT DISTINCT FROM 'ios')::INT AS ios,
+       (device IS NOT DISTINCT FROM 'web')::INT AS web FROM app_events
+"""
+
+UNDUMMY_SQL = """
+WITH c AS (SELECT user_id, count(*) FILTER (WHERE lower(trim(event_name)) = 'view') AS v,
+                  count(*) FILTER (WHERE lower(trim(event_name)) = 'search') AS s,
+                  count(*) FILTER (WHERE lower(trim(event_name)) = 'purchase') AS p
+           FROM app_events WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT user_id, CASE WHEN v >= s AND v >= p THEN 'view' WHEN s >= p THEN 'search' ELSE 'purchase' END AS top FROM c
+"""
+
+NTH_DAY_WEEK_SQL = """
+SELECT e.event_id, e.user_id,
+  greatest(floor(date_diff('microsecond', u.signup_ts, e.event_ts) / 86400000000.0), 0)::BIGINT AS day,
+  CASE WHEN e.event_ts < u.signup_ts THEN 0
+       ELSE floor(floor(date_diff('microsecond', u.signup_ts, e.event_ts) / 86400000000.0) / 7) + 1 END::BIGINT
+    AS week
+FROM app_events e JOIN user_accounts u USING (user_id) WHERE e.event_ts IS NOT NULL
+"""
+
+FILTER_WEEK_WINDOW_SQL = """
+SELECT e.event_id, e.user_id, e.event_ts, u.signup_ts + INTERVAL 7 DAY AS filter_start,
+       u.signup_ts + INTERVAL 21 DAY AS filter_end
+FROM app_events e JOIN user_accounts u USING (user_id)
+WHERE e.event_ts >= u.signup_ts + INTERVAL 7 DAY AND e.event_ts < u.signup_ts + INTERVAL 21 DAY
+"""
+
+FILTER_TOP_SQL = """
+SELECT event_id, user_id FROM app_events WHERE user_id IN
+  (SELECT user_id FROM app_events WHERE user_id IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, user_id LIMIT 10)
+"""
+
+ATTACH_COLUMN_SQL = "SELECT hour(event_ts)::INT AS event_hour, count(*) AS n FROM app_events GROUP BY 1"
+
+DAILY_EVENT_SUMS_SQL = """
+WITH e AS (SELECT DISTINCT event_id, user_id, event_ts, value FROM app_events
+           WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+d AS (SELECT e.user_id, e.value,
+             greatest(floor(date_diff('microsecond', u.signup_ts, e.event_ts) / 86400000000.0), 0) AS day
+      FROM e JOIN user_accounts u USING (user_id))
+SELECT u.user_id, {sums} FROM user_accounts u LEFT JOIN d USING (user_id) GROUP BY u.user_id
+""".format(sums=", ".join(f"sum(CASE WHEN day = {i} THEN value END)::DOUBLE AS day_{i}_value" for i in range(14)))
+
+RESAMPLE_SQL = """
+WITH p AS (SELECT DISTINCT ON (event_id) * FROM app_events),
+q AS (SELECT device, date_trunc('week', event_ts)::DATE AS week, count(*) AS n, avg(value) AS mean_value
+      FROM p WHERE lower(trim(event_name)) = 'purchase' AND event_ts IS NOT NULL GROUP BY 1, 2),
+s AS (SELECT device, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week FROM q GROUP BY 1)
+SELECT s.device, s.week, coalesce(q.n, 0) AS n, coalesce(q.mean_value, 0) AS mean_value
+FROM s LEFT JOIN q USING (device, week)
+"""

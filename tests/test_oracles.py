@@ -67,6 +67,18 @@ CASES = [
     (series.fitted_vs_actual, series.FITTED_VS_ACTUAL_SQL),
     (series.error_by_horizon, series.ERROR_BY_HORIZON_SQL),
     (series.rmse_by_category, series.RMSE_BY_CATEGORY_SQL),
+    (user_events.interaction_means, user_events.INTERACTION_MEANS_SQL),
+    (user_events.dummies, user_events.DUMMIES_SQL),
+    (user_events.undummy, user_events.UNDUMMY_SQL),
+    (user_events.nth_day_week, user_events.NTH_DAY_WEEK_SQL),
+    (user_events.filter_week_window, user_events.FILTER_WEEK_WINDOW_SQL),
+    (user_events.filter_top, user_events.FILTER_TOP_SQL),
+    (user_events.attach_column, user_events.ATTACH_COLUMN_SQL),
+    (user_events.daily_event_sums, user_events.DAILY_EVENT_SUMS_SQL),
+    (user_events.resample, user_events.RESAMPLE_SQL),
+    (scoring.histogram, scoring.HISTOGRAM_SQL),
+    (scoring.chronological_split, scoring.CHRONOLOGICAL_SPLIT_SQL),
+    (scoring.classification_report, scoring.CLASSIFICATION_REPORT_SQL),
     (streams.event_stream_dedup, streams.EVENT_STREAM_DEDUP_SQL),
     (streams.event_window_stream, streams.EVENT_WINDOW_STREAM_SQL),
 ]
