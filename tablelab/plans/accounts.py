@@ -168,3 +168,18 @@ SELECT coalesce(lower(trim(segment)), 'unknown') AS segment, plan, count(*) AS a
          AS mean_tenure_days
 FROM user_accounts WHERE cancel_ts IS NULL OR cancel_ts >= signup_ts GROUP BY 1, 2
 """
+
+KAPLAN_MEIER_SQL = """
+WITH a AS (SELECT plan, (cancel_ts IS NOT NULL)::INT AS event,
+                  floor(date_diff('microsecond', signup_ts, coalesce(cancel_ts, TIMESTAMP '2025-01-06'))
+                        / 86400000000.0)::BIGINT AS time
+           FROM user_accounts WHERE cancel_ts IS NULL OR cancel_ts >= signup_ts),
+t AS (SELECT plan, time, sum(event) AS events FROM a GROUP BY 1, 2 HAVING sum(event) > 0),
+r AS (SELECT t.plan, t.time, count(*) AS at_risk, any_value(t.events) AS events
+      FROM t JOIN a ON a.plan = t.plan AND a.time >= t.time GROUP BY 1, 2)
+SELECT plan, time, at_risk, events::BIGINT AS events,
+       product(1 - events / at_risk) OVER (PARTITION BY plan ORDER BY time) AS survival FROM r
+"""
+
+ONE_HOT_SQL = "SELECT user_id, {cols} FROM user_accounts".format(
+    cols=", ".join(f"coalesce((plan = '{p}')::INT, 0) AS plan_{p}" for p in PLAN_ORDER))

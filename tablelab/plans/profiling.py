@@ -234,3 +234,32 @@ j AS (SELECT coalesce(a.user_id, b.user_id) AS user_id, a.item_id IS NOT NULL AN
       FROM a FULL JOIN b USING (user_id, item_id))
 SELECT user_id, count(*) FILTER (WHERE both_sides) / count(*) AS jaccard FROM j GROUP BY 1
 """
+
+CONSTANT_COLUMNS_SQL = """
+SELECT column_name, value FROM (
+  SELECT 'user_id' AS column_name, min(user_id) = max(user_id) AS one, min(user_id)::VARCHAR AS value
+  FROM user_accounts
+  UNION ALL SELECT 'signup_ts', min(signup_ts) = max(signup_ts), strftime(min(signup_ts), '%Y-%m-%d %H:%M:%S')
+  FROM user_accounts
+  UNION ALL SELECT 'cancel_ts', min(cancel_ts) = max(cancel_ts), strftime(min(cancel_ts), '%Y-%m-%d %H:%M:%S')
+  FROM user_accounts
+  UNION ALL SELECT 'segment', min(segment) = max(segment), min(segment) FROM user_accounts
+  UNION ALL SELECT 'plan', min(plan) = max(plan), min(plan) FROM user_accounts
+  UNION ALL SELECT 'referrer', min(referrer) = max(referrer), min(referrer) FROM user_accounts
+  UNION ALL SELECT 'country', min(country) = max(country), min(country) FROM user_accounts)
+WHERE one
+"""
+
+TOP_CORRELATIONS_SQL = """
+WITH m AS (SELECT stem_len, stem_wid, leaf_len, leaf_wid, kind::DOUBLE AS kind FROM measurements),
+c AS ({pairs})
+SELECT var1, var2, corr, abs(corr) AS abs FROM c
+WHERE corr IS NOT NULL AND NOT isnan(corr) AND abs(corr) < 1 - 1e-12
+""".format(pairs=" UNION ALL ".join(
+    f"SELECT '{a}' AS var1, '{b}' AS var2, "
+    f"corr({b}, {a}) FILTER (WHERE NOT isnan({a}) AND NOT isnan({b})) AS corr FROM m"
+    for i, a in enumerate(FEATURES + ["kind"]) for b in (FEATURES + ["kind"])[i + 1:]))
+
+SELECT_COLUMNS_SQL = "SELECT user_id, plan, segment FROM user_accounts"
+
+DROP_IF_PRESENT_SQL = "SELECT user_id, signup_ts, cancel_ts, segment, plan FROM user_accounts"

@@ -312,3 +312,21 @@ p AS (SELECT model_name, class::INT AS class, coalesce(tp / nullif(tp + fp, 0),
 SELECT model_name, class, precision, recall,
        coalesce(2 * precision * recall / nullif(precision + recall, 0), 0) AS f1, support FROM p
 """
+
+GAINS_LIFT_CURVE_SQL = f"""
+WITH t AS ({SCORE_DECILE_REPORT_SQL})
+SELECT model_name, round(decile / 10.0, 1) AS x, cum_share1 AS gain, cum_share1 / (decile / 10.0) AS lift FROM t
+UNION ALL
+SELECT DISTINCT model_name, 0.0, 0.0, NULL FROM t
+"""
+
+ERROR_PROFILE_SQL = """
+WITH j AS (SELECT s.score, s.label,
+                  floor(date_diff('microsecond', u.signup_ts, s.scored_at) / 86400000000.0) AS tenure_days
+           FROM model_scores s JOIN user_accounts u USING (user_id)
+           WHERE s.model_name = 'churn_v1' AND s.score IS NOT NULL AND s.label IS NOT NULL),
+z AS (SELECT CASE WHEN score > 0.5 AND label = 0 THEN 'FP' WHEN score <= 0.5 AND label = 1 THEN 'FN' ELSE 'C' END AS tag,
+             (score - avg(score) OVER ()) / stddev_pop(score) OVER () AS score_z,
+             (tenure_days - avg(tenure_days) OVER ()) / stddev_pop(tenure_days) OVER () AS tenure_days_z FROM j)
+SELECT tag, count(*) AS n, avg(score_z) AS score_z, avg(tenure_days_z) AS tenure_days_z FROM z GROUP BY 1
+"""

@@ -336,3 +336,42 @@ r AS (SELECT series_key, min(region) AS region FROM series_points GROUP BY 1)
 SELECT coalesce(region, 'all') AS region, count(*) AS n, sqrt(avg(err * err)) AS rmse
 FROM e JOIN r USING (series_key) GROUP BY ROLLUP (region)
 """
+
+_POSITIONED = """
+WITH w AS (SELECT series_key, ds, avg(y) AS y FROM series_points GROUP BY 1, 2 HAVING count(y) > 0),
+p AS (SELECT *, row_number() OVER (PARTITION BY series_key ORDER BY ds) - 1 AS pos,
+             count(*) OVER (PARTITION BY series_key) AS n FROM w)"""
+
+FORECAST_BASELINES_SQL = _POSITIONED + """,
+t AS (SELECT *, CASE WHEN count(*) OVER m = 14 THEN avg(y) OVER m END AS ma FROM p
+      WINDOW m AS (PARTITION BY series_key ORDER BY pos ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
+a AS (SELECT series_key, avg(y) AS mean FROM p WHERE n >= 4 GROUP BY 1)
+SELECT series_key, 'naive' AS method, (pos - n + 5)::INT AS step, y AS yhat FROM t WHERE n >= 4 AND pos >= n - 4
+UNION ALL
+SELECT series_key, 'mean', step, mean FROM a, (SELECT unnest([1, 2, 3, 4]) AS step)
+UNION ALL
+SELECT series_key, 'moving_average', (pos - n + 5)::INT, ma FROM t WHERE n >= 17 AND pos >= n - 4
+"""
+
+FORECAST_VINTAGES_SQL = _POSITIONED + """,
+f AS (SELECT p.series_key, p.ds, p.y AS actual, o.pos AS origin,
+             (SELECT q.y FROM p q WHERE q.series_key = p.series_key AND q.pos = p.pos - 4) AS yhat
+      FROM p JOIN p o ON o.series_key = p.series_key AND p.pos BETWEEN o.pos AND o.pos + 3
+      WHERE o.pos >= 52 AND o.pos <= o.n - 5)
+SELECT series_key, ds, any_value(actual) AS actual, list(yhat ORDER BY origin) AS forecasts FROM f GROUP BY 1, 2
+"""
+
+BACKTEST_STRIDED_SQL = _POSITIONED + """,
+o AS (SELECT series_key, pos AS origin, ds AS origin_ds FROM p WHERE pos >= 52 AND (pos - 52) % 4 = 0 AND pos <= n - 4),
+m AS (SELECT o.series_key, o.origin, o.origin_ds, avg(p.y) AS yhat
+      FROM o JOIN p ON p.series_key = o.series_key AND p.pos < o.origin GROUP BY ALL),
+f AS (SELECT m.series_key, m.origin_ds, p.ds, p.y AS actual, m.yhat
+      FROM m JOIN p ON p.series_key = m.series_key AND p.pos BETWEEN m.origin AND m.origin + 3)
+SELECT *, avg((actual - yhat) ^ 2) OVER (PARTITION BY series_key, origin_ds) AS fold_mse FROM f
+"""
+
+FOURIER_FEATURES_SQL = """
+WITH t AS (SELECT DISTINCT series_key, ds, epoch_us(ds) / 86400000000.0 AS t FROM series_points)
+SELECT series_key, ds, {terms} FROM t
+""".format(terms=", ".join(f"sin(2 * pi() * {k} * t / 365.25) AS sin_{k}, cos(2 * pi() * {k} * t / 365.25) AS cos_{k}"
+                           for k in (1, 2, 3)))

@@ -558,3 +558,46 @@ s AS (SELECT device, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY
 SELECT s.device, s.week, coalesce(q.n, 0) AS n, coalesce(q.mean_value, 0) AS mean_value
 FROM s LEFT JOIN q USING (device, week)
 """
+
+TRANSITION_PROBABILITIES_SQL = f"""
+WITH c AS ({TRANSITION_COUNTS_SQL})
+SELECT src, dst, n, (sum(n) OVER (PARTITION BY src))::BIGINT AS total, n / sum(n) OVER (PARTITION BY src) AS share
+FROM c
+"""
+
+CANCEL_AFTER_EVENT_SQL = f"""
+WITH e AS (SELECT user_id, event_ts, lower(trim(event_name)) AS name FROM {_DEDUPED}
+           WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+t AS (SELECT DISTINCT date_trunc('week', event_ts)::DATE AS week_start, user_id FROM e WHERE name = 'support_call'),
+c AS (SELECT user_id, event_ts::DATE AS d FROM e WHERE name = 'cancel')
+SELECT t.week_start, count(DISTINCT t.user_id) AS users, {{ratios}}
+FROM t LEFT JOIN c ON c.user_id = t.user_id AND c.d - t.week_start IN (7, 14, 21, 28)
+GROUP BY t.week_start
+""".format(ratios=", ".join(f'count(c.d) FILTER (WHERE c.d - t.week_start = {7 * k}) / count(DISTINCT t.user_id) '
+                            f'AS "{k}_week_later"' for k in range(1, 5)))
+
+BOX_STATS_SQL = f"""
+WITH p AS (SELECT device, value FROM {_DEDUPED} WHERE lower(trim(event_name)) = 'purchase' AND value IS NOT NULL),
+q AS (SELECT device, quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3 FROM p GROUP BY 1),
+w AS (SELECT q.device, q1, median, q3,
+             min(p.value) FILTER (WHERE p.value >= q1 - 1.5 * (q3 - q1)) AS lo_whisker,
+             max(p.value) FILTER (WHERE p.value <= q3 + 1.5 * (q3 - q1)) AS hi_whisker
+      FROM q JOIN p USING (device) GROUP BY ALL)
+SELECT w.device, q1, median, q3, lo_whisker, hi_whisker,
+       count(*) FILTER (WHERE p.value < lo_whisker OR p.value > hi_whisker) AS outliers
+FROM w JOIN p USING (device) GROUP BY ALL
+"""
+
+TRIM_QUANTILES_SQL = """
+WITH b AS (SELECT quantile_cont(value, 0.05) AS lo, quantile_cont(value, 0.95) AS hi FROM app_events)
+SELECT a.* FROM app_events a, b WHERE a.value >= b.lo AND a.value <= b.hi
+"""
+
+USER_PERIOD_MATRIX_SQL = f"""
+WITH p AS (SELECT user_id, strftime(event_ts, '%Y_%m') AS ym FROM {_DEDUPED}
+           WHERE lower(trim(event_name)) = 'purchase' AND user_id IS NOT NULL AND event_ts IS NOT NULL)
+SELECT user_id, {{cols}} FROM p GROUP BY user_id
+""".format(cols=", ".join(
+    f"nullif(count(*) FILTER (WHERE ym = '{y}_{m:02d}'), 0) AS m_{y}_{m:02d}" for y in (2023, 2024)
+    for m in range(1, 13)))

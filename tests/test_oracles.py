@@ -81,6 +81,23 @@ CASES = [
     (scoring.classification_report, scoring.CLASSIFICATION_REPORT_SQL),
     (streams.event_stream_dedup, streams.EVENT_STREAM_DEDUP_SQL),
     (streams.event_window_stream, streams.EVENT_WINDOW_STREAM_SQL),
+    (user_events.transition_probabilities, user_events.TRANSITION_PROBABILITIES_SQL),
+    (user_events.cancel_after_event, user_events.CANCEL_AFTER_EVENT_SQL),
+    (user_events.box_stats, user_events.BOX_STATS_SQL),
+    (user_events.trim_quantiles, user_events.TRIM_QUANTILES_SQL),
+    (user_events.user_period_matrix, user_events.USER_PERIOD_MATRIX_SQL),
+    (accounts.kaplan_meier, accounts.KAPLAN_MEIER_SQL),
+    (accounts.one_hot, accounts.ONE_HOT_SQL),
+    (profiling.constant_columns, profiling.CONSTANT_COLUMNS_SQL),
+    (profiling.top_correlations, profiling.TOP_CORRELATIONS_SQL),
+    (profiling.select_columns, profiling.SELECT_COLUMNS_SQL),
+    (profiling.drop_if_present, profiling.DROP_IF_PRESENT_SQL),
+    (scoring.gains_lift_curve, scoring.GAINS_LIFT_CURVE_SQL),
+    (scoring.error_profile, scoring.ERROR_PROFILE_SQL),
+    (series.forecast_baselines, series.FORECAST_BASELINES_SQL),
+    (series.forecast_vintages, series.FORECAST_VINTAGES_SQL),
+    (series.backtest_strided, series.BACKTEST_STRIDED_SQL),
+    (series.fourier_features, series.FOURIER_FEATURES_SQL),
 ]
 
 
