@@ -99,3 +99,31 @@ def topic_documents(spark: SparkSession, base: str, n_docs: int = 5) -> DataFram
     top = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n_docs)
     return top.select(F.col("topic").cast("int").alias("topic"), F.col("rank").cast("int").alias("rank"),
                       "comment_id", "raw", "weight")
+
+SENTIMENT_SQL = f"""
+WITH c AS ({CLEAN_TEXT_SQL}),
+t AS (SELECT comment_id, unnest(string_split(lower(clean), ' ')) AS w FROM c),
+h AS (SELECT t.comment_id, avg(l.polarity) AS polarity, avg(l.subjectivity) AS subjectivity, count(*) AS matched
+      FROM t JOIN lexicon l ON lower(l.word) = t.w GROUP BY 1)
+SELECT c.comment_id, coalesce(h.polarity, 0.0) AS polarity, coalesce(h.subjectivity, 0.0) AS subjectivity,
+       coalesce(h.matched, 0) AS matched
+FROM c LEFT JOIN h USING (comment_id)
+"""
+
+# Character by character: a comma splits when the parentheses before it are balanced.
+EXPLODE_TOP_LEVEL_SQL = r"""
+WITH t AS (SELECT comment_id, tags FROM comments WHERE tags IS NOT NULL),
+d AS (SELECT comment_id, i, substring(tags, i, 1) AS ch
+      FROM (SELECT comment_id, tags, unnest(range(1, length(tags) + 1)) AS i FROM t)),
+s AS (SELECT *, ch = ',' AND coalesce(sum(CASE ch WHEN '(' THEN 1 WHEN ')' THEN -1 ELSE 0 END) OVER
+        (PARTITION BY comment_id ORDER BY i ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) = 0 AS cut FROM d),
+k AS (SELECT *, sum(cut::INT) OVER (PARTITION BY comment_id ORDER BY i ROWS UNBOUNDED PRECEDING) - cut::INT AS part
+      FROM s),
+p AS (SELECT comment_id, part, string_agg(ch, '' ORDER BY i) FILTER (WHERE NOT cut) AS txt FROM k GROUP BY 1, 2),
+n AS (SELECT t.comment_id, 1 + count(*) FILTER (WHERE s.cut) AS parts FROM t LEFT JOIN s USING (comment_id) GROUP BY 1),
+r AS (SELECT a.comment_id, a.part, a.parts, coalesce(p.txt, '') AS txt
+      FROM (SELECT comment_id, parts, unnest(range(parts)) AS part FROM n) a LEFT JOIN p USING (comment_id, part))
+SELECT comment_id, part::INT AS idx,
+       regexp_replace(txt, '^[\s\p{Z}\x{0b}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{0b}\x{1c}-\x{1f}\x{85}]+$', '', 'g') AS tag
+FROM r WHERE NOT (part = parts - 1 AND txt = '')
+"""

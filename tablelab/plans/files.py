@@ -63,3 +63,6 @@ def ingest_delimited_folder(spark: SparkSession, folder: str, out_dir: str | Non
     target = out_dir or new_work_dir(spark, "ingest_delimited_folder")
     stacked.write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
+
+ROUTE_FILES_BY_LABEL_SQL = "SELECT file_id, folder, file_name, CASE {whens} END AS label FROM media_files".format(
+    whens=" ".join(f"WHEN starts_with(file_name, '{lab}') THEN '{lab}'" for lab in FILE_LABELS))

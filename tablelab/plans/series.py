@@ -375,3 +375,36 @@ WITH t AS (SELECT DISTINCT series_key, ds, epoch_us(ds) / 86400000000.0 AS t FRO
 SELECT series_key, ds, {terms} FROM t
 """.format(terms=", ".join(f"sin(2 * pi() * {k} * t / 365.25) AS sin_{k}, cos(2 * pi() * {k} * t / 365.25) AS cos_{k}"
                            for k in (1, 2, 3)))
+
+# The smoothers and the filter below follow their recurrences row by row.
+_RECURSIVE = _POSITIONED.replace("WITH", "WITH RECURSIVE", 1)
+_STEPS = "(SELECT unnest([1, 2, 3, 4])::INT AS step)"
+
+FORECAST_SES_SQL = _RECURSIVE + f""",
+r AS (SELECT series_key, pos, y AS level FROM p WHERE pos = 0
+      UNION ALL
+      SELECT r.series_key, p.pos, 0.1 * p.y + 0.9 * r.level FROM r JOIN p ON p.series_key = r.series_key
+      AND p.pos = r.pos + 1)
+SELECT r.series_key, s.step, r.level AS yhat
+FROM r JOIN p ON p.series_key = r.series_key AND p.pos = r.pos AND r.pos = p.n - 1, {_STEPS} s
+"""
+
+FORECAST_HOLT_SQL = _RECURSIVE + f""",
+r AS (SELECT b.series_key, 1 AS pos, b.y AS level, b.y - a.y AS trend
+      FROM p b JOIN p a ON a.series_key = b.series_key AND a.pos = 0 WHERE b.pos = 1
+      UNION ALL
+      SELECT r.series_key, p.pos, 0.1 * p.y + 0.9 * (r.level + r.trend),
+             0.01 * (0.1 * p.y + 0.9 * (r.level + r.trend) - r.level) + 0.99 * r.trend
+      FROM r JOIN p ON p.series_key = r.series_key AND p.pos = r.pos + 1)
+SELECT r.series_key, s.step, r.level + s.step * r.trend AS yhat
+FROM r JOIN p ON p.series_key = r.series_key AND p.pos = r.pos AND r.pos = p.n - 1, {_STEPS} s
+"""
+
+KALMAN_FILTER_SQL = _RECURSIVE + """,
+r AS (SELECT series_key, 0 AS pos, 0.0::DOUBLE AS x, 1.0::DOUBLE AS pv FROM p WHERE pos = 0
+      UNION ALL
+      SELECT r.series_key, p.pos, r.x + (r.pv + 1) / (r.pv + 1 + 100) * (p.y - r.x),
+             (1 - (r.pv + 1) / (r.pv + 1 + 100)) * (r.pv + 1)
+      FROM r JOIN p ON p.series_key = r.series_key AND p.pos = r.pos + 1)
+SELECT r.series_key, p.ds, r.x AS xhat FROM r JOIN p USING (series_key, pos)
+"""

@@ -2,7 +2,8 @@
 import pytest
 
 from oracle import assert_matches
-from tablelab.plans import accounts, comments, features, profiling, recommender, scoring, series, user_events
+from tablelab.plans import (accounts, comments, features, files, profiling, recommender, scoring, series,
+                            user_events)
 from tablelab.streaming import events as streams
 
 CASES = [
@@ -98,6 +99,12 @@ CASES = [
     (series.forecast_vintages, series.FORECAST_VINTAGES_SQL),
     (series.backtest_strided, series.BACKTEST_STRIDED_SQL),
     (series.fourier_features, series.FOURIER_FEATURES_SQL),
+    (comments.sentiment, comments.SENTIMENT_SQL),
+    (comments.explode_top_level, comments.EXPLODE_TOP_LEVEL_SQL),
+    (series.forecast_ses, series.FORECAST_SES_SQL),
+    (series.forecast_holt, series.FORECAST_HOLT_SQL),
+    (series.kalman_filter, series.KALMAN_FILTER_SQL),
+    (files.route_files_by_label, files.ROUTE_FILES_BY_LABEL_SQL),
 ]
 
 
