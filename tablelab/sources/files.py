@@ -131,11 +131,12 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", text: bool = False,
+def write_table(df: DataFrame, path: str, mode: str = "create-only", text: bool = False,
                 fmt: str = "parquet") -> None:
     """Write ``df`` in ``append``, ``overwrite`` or ``create-only`` mode.
 
-    ``create-only`` fails (leaving the target unchanged) when the target exists.
+    ``create-only`` (the default) fails, leaving the target unchanged, when
+    the target exists; only an explicit ``overwrite`` replaces it.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"mode must be one of {sorted(WRITE_MODES)}")

@@ -16,6 +16,7 @@ mapped back the same way on output.
 from __future__ import annotations
 
 import os
+import uuid
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ from tablelab.sources.tables import table_path
 #: How late a redelivered copy or a late event may arrive and still be matched.
 LATENESS = "45 days"
 
+
 def _epoch():
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
@@ -96,21 +98,25 @@ def event_stream_dedup(spark: SparkSession, base: str, out_dir: str | None = Non
 
 
 def _versioned_sink(out_dir: str):
-    """foreachBatch writer: each micro-batch's updated rows under its batch id.
+    """foreachBatch writer: each micro-batch's updated rows in a new folder of its own.
 
-    A batch replayed after a restart rewrites only its own ``batch=<id>``
-    folder, which this job wrote for that same batch, so rows are not
-    duplicated.
+    Rows go to ``batch=<id>/attempt=<unique>``, written in error-if-exists
+    mode.  A batch replayed after a restart lands in a second attempt folder
+    beside the first; :func:`_latest` reads one attempt per batch, so rows are
+    neither doubled nor replaced.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite") \
-            .parquet(f"{out_dir}/batch={batch_id}")
+        attempt = f"a{uuid.uuid4().hex[:16]}"
+        batch.write.mode("errorifexists").parquet(f"{out_dir}/batch={batch_id}/attempt={attempt}")
     return write
 
 
 def _latest(df: DataFrame, keys) -> DataFrame:
+    """Each key's row from its newest batch, reading one committed attempt per batch."""
+    chosen = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    once = df.join(chosen, ["batch", "attempt"], "left_semi")
     w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
-    return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch", "_batch")
+    return once.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch", "attempt")
 
 
 def event_window_stream(spark: SparkSession, base: str, out_dir: str | None = None,

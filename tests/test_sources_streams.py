@@ -66,3 +66,25 @@ def test_session_stream_matches_batch_sessions(spark, data_root):
     marked = ev.withColumn("sid", F.sum(F.when(gap.isNull() | (gap >= 1800), 1).otherwise(0)).over(w))
     exp = marked.groupBy("user_id", "sid").agg(F.min("event_ts"), F.max("event_ts"), F.count(F.lit(1)))
     assert got == {tuple(r)[:1] + tuple(r)[2:] for r in exp.collect()}
+
+
+def test_replayed_window_batch_is_read_once(spark, tmp_path):
+    out = str(tmp_path / "windows")
+    write = st._versioned_sink(out)
+    first = spark.createDataFrame([("h1", "view", 2), ("h2", "view", 1)], "w string, name string, n long")
+    write(first, 0)
+    write(first, 0)  # the same batch again, as after a restart
+    write(spark.createDataFrame([("h1", "view", 5)], "w string, name string, n long"), 1)
+    got = st._latest(spark.read.parquet(out), ["w", "name"]).orderBy("w").collect()
+    assert [(r["w"], r["n"]) for r in got] == [("h1", 5), ("h2", 1)]
+    assert got[0].asDict().keys() == {"w", "name", "n"}
+
+
+def test_window_stream_restart_keeps_counts(spark, data_root, tmp_path):
+    base = f"{data_root}/sf0.001"
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    first = sorted((tuple(r) for r in st.event_window_stream(spark, base, out_dir=out, checkpoint=ck).collect()),
+                   key=str)
+    again = sorted((tuple(r) for r in st.event_window_stream(spark, base, out_dir=out, checkpoint=ck).collect()),
+                   key=str)
+    assert first == again and len(first) > 0
