@@ -38,10 +38,9 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
 
 def _fixed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and read it back."""
-    from tablelab.session import shared_dir
+    from tablelab.session import checkpointed
 
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return checkpointed(df)
 
 
 def _as_columns(order_by: Sequence[str | Column]) -> list[Column]:

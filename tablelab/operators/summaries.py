@@ -78,7 +78,13 @@ def min_max_scaled_means(df: DataFrame, group: str, features: Sequence[str]) ->
 
 
 def box_stats(df: DataFrame, keys: Sequence[str], value_col: str) -> DataFrame:
-    """Quartiles, whiskers within 1.5 IQR, and outlier counts per group."""
+    """Quartiles, whiskers within 1.5 IQR, and outlier counts per group.
+
+    After the quartiles (one row per group), a single aggregate over the
+    values finds both whiskers and the outliers: each whisker is the most
+    extreme value inside its fence (``q1 - 1.5 iqr`` or ``q3 + 1.5 iqr``), so
+    the values outside the whiskers are exactly those outside the fences.
+    """
     keys = list(keys)
     q = exact_quantiles(df, keys, value_col, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
@@ -86,13 +92,11 @@ def box_stats(df: DataFrame, keys: Sequence[str], value_col: str) -> DataFrame:
     lo_fence = F.col("q1") - 1.5 * F.col("iqr")
     hi_fence = F.col("q3") + 1.5 * F.col("iqr")
     joined = df.filter(v.isNotNull()).join(q, keys)
-    whiskers = joined.groupBy(*keys).agg(
+    return joined.groupBy(*keys).agg(
+        *[F.min(c).alias(c) for c in ("q1", "median", "q3", "iqr")],
         F.min(F.when(v >= lo_fence, v)).alias("lo_whisker"),
-        F.max(F.when(v <= hi_fence, v)).alias("hi_whisker"))
-    out = joined.join(whiskers, keys).groupBy(*keys, "q1", "median", "q3", "iqr",
-                                               "lo_whisker", "hi_whisker").agg(
-        F.count_if((v < F.col("lo_whisker")) | (v > F.col("hi_whisker"))).alias("outliers"))
-    return out
+        F.max(F.when(v <= hi_fence, v)).alias("hi_whisker"),
+        F.count_if((v < lo_fence) | (v > hi_fence)).alias("outliers"))
 
 
 def five_numbers(df: DataFrame, keys: Sequence[str], value_col: str) -> DataFrame:

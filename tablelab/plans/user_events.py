@@ -17,7 +17,7 @@ from tablelab.operators import events as ev
 from tablelab.operators import summaries as sm
 from tablelab.operators import windows as wn
 from tablelab.operators.ordering import grouped_cumsum
-from tablelab.session import new_work_dir
+from tablelab.session import checkpointed, new_work_dir
 from tablelab.sources.tables import read_table, require_columns
 
 EVENT_NAMES = ["view", "search", "login", "add_to_cart", "purchase", "share", "logout",
@@ -228,15 +228,15 @@ def count_categorical(spark: SparkSession, base: str) -> DataFrame:
     return df.groupBy("user_id").agg(*[F.count_if(name == n).alias(f"n_{n}") for n in EVENT_NAMES])
 
 
-def _purchases(spark, base):
-    df = ev.drop_redelivered(_events(spark, base, ["event_id", "user_id", "event_ts", "event_name",
-                                                   "value", "device"]))
+def _purchases(spark, base, cols=("user_id", "event_ts", "value", "device")):
+    """Purchase events, one row per event id, with the named columns."""
+    df = ev.drop_redelivered(_events(spark, base, ["event_id", "event_name", *cols]))
     return df.filter(normalized_name("event_name") == "purchase")
 
 
 def box_stats(spark: SparkSession, base: str) -> DataFrame:
     """Per device: purchase-value quartiles, whiskers within 1.5 IQR and outliers."""
-    df = _purchases(spark, base).filter(F.col("value").isNotNull())
+    df = _purchases(spark, base, ["value", "device"]).filter(F.col("value").isNotNull())
     return sm.box_stats(df, ["device"], "value").select(
         "device", "q1", "median", "q3", "lo_whisker", "hi_whisker", "outliers")
 
@@ -261,7 +261,7 @@ def resample(spark: SparkSession, base: str) -> DataFrame:
     Weeks inside a device's span with no purchase are filled from a spine of
     Mondays (``sequence`` per device), then left-joined to the weekly counts.
     """
-    df = _purchases(spark, base).filter(F.col("event_ts").isNotNull())
+    df = _purchases(spark, base, ["event_ts", "value", "device"]).filter(F.col("event_ts").isNotNull())
     weekly = df.groupBy("device", week_start("event_ts").alias("week")).agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean_value"))
     spans = weekly.groupBy("device").agg(F.min("week").alias("_a"), F.max("week").alias("_b"))
@@ -278,7 +278,8 @@ def user_period_matrix(spark: SparkSession, base: str, first_month: str = "2023-
     The month columns are an explicit list (``first_month`` .. ``last_month``),
     so the schema does not depend on the data; empty cells are null.
     """
-    df = _purchases(spark, base).filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+    df = _purchases(spark, base, ["user_id", "event_ts"]) \
+        .filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
     y0, m0 = map(int, first_month.split("-"))
     y1, m1 = map(int, last_month.split("-"))
     months = []
@@ -345,29 +346,28 @@ def undummy(spark: SparkSession, base: str, names=("view", "search", "purchase")
 def weighted_draws(spark: SparkSession, base: str, seed: int = 42, buckets: int = 1024) -> DataFrame:
     """One event name per account drawn from the observed event-name distribution.
 
-    The cumulative distribution has one row per distinct name.  Instead of a
-    non-equi join, each interval ``[F_prev, F)`` is expanded to the uniform
-    buckets it overlaps, and accounts join on their bucket: an equi-join
-    whose small side holds at most ``names + buckets`` rows.
+    The counts per distinct name are checkpointed (the event log is scanned
+    once) and turned into intervals ``[F_prev, F)`` that tile ``[0, 1)``
+    exactly: both ends come from the same integer running sums.  Instead of
+    a range join, each interval is expanded to the uniform buckets it
+    overlaps, and every account joins on its bucket plus the interval test,
+    which exactly one interval passes.  The small side holds at most
+    ``names + buckets`` rows.
     """
     names = _events(spark, base, ["event_name"]).select(normalized_name("event_name").alias("draw")) \
         .filter(F.col("draw").isNotNull()).groupBy("draw").agg(F.count(F.lit(1)).alias("_c"))
+    names = checkpointed(names)
     running = grouped_cumsum(names, [], ["draw"], ["_c"], ["_cum"])
     cdf = sm.with_grand_total(running, "_c", "_t") \
         .withColumn("_hi", F.col("_cum") / F.col("_t")) \
         .withColumn("_lo", (F.col("_cum") - F.col("_c")) / F.col("_t"))
     spans = cdf.select("draw", "_lo", "_hi", F.explode(F.sequence(
         F.floor(F.col("_lo") * buckets).cast("int"),
-        F.least(F.floor(F.col("_hi") * buckets).cast("int"), F.lit(buckets - 1)))).alias("_b"))
+        F.least(F.floor(F.col("_hi") * buckets).cast("int"), F.lit(buckets - 1)))).alias("_sb"))
     users = _accounts(spark, base, ["user_id"]).withColumn("_u", seeded_u(seed, "user_id")) \
         .withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
-    hit = users.join(spans, "_b").filter((F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi")))
-    # Float rounding can leave u just above the last cumulative share: take the
-    # largest name then.
-    pick = hit.groupBy("user_id").agg(F.min("draw").alias("draw"))
-    last = cdf.agg(F.max("draw").alias("_last"))
-    return users.select("user_id").join(pick, "user_id", "left").crossJoin(F.broadcast(last)) \
-        .select("user_id", F.coalesce("draw", "_last").alias("draw"))
+    inside = (F.col("_b") == F.col("_sb")) & (F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi"))
+    return users.join(spans, inside, "left").select("user_id", "draw")
 
 
 # ---------------------------------------------------------------- scalar columns
@@ -415,7 +415,7 @@ def trim_quantiles(spark: SparkSession, base: str, p: float = 0.05) -> DataFrame
 
 def nice_histogram(spark: SparkSession, base: str, bin_mult: int = 2) -> DataFrame:
     """Purchase values binned on round axis ticks, each tick step split in two."""
-    df = _purchases(spark, base)
+    df = _purchases(spark, base, ["value"])
     return sm.nice_histogram(df, "value", bin_mult=bin_mult)
 
 
@@ -601,3 +601,12 @@ SELECT user_id, {{cols}} FROM p GROUP BY user_id
 """.format(cols=", ".join(
     f"nullif(count(*) FILTER (WHERE ym = '{y}_{m:02d}'), 0) AS m_{y}_{m:02d}" for y in (2023, 2024)
     for m in range(1, 13)))
+
+WEIGHTED_DRAWS_SQL = """
+WITH n AS (SELECT lower(trim(event_name)) AS draw, count(*) AS c FROM app_events WHERE event_name IS NOT NULL
+           GROUP BY 1),
+f AS (SELECT draw, sum(c) OVER (ORDER BY draw ROWS UNBOUNDED PRECEDING) / sum(c) OVER () AS f FROM n),
+u AS (SELECT user_id, ('0x' || substr(md5('42:' || user_id::VARCHAR), 1, 13))::BIGINT / 4503599627370496.0 AS u
+      FROM user_accounts)
+SELECT user_id, (SELECT draw FROM f WHERE f.f > u.u ORDER BY f.f LIMIT 1) AS draw FROM u
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings applied by :func:`build_session`.  AQE re-plans joins at run time
 #: (broadcasting sides whose measured size is small, splitting skewed
@@ -61,6 +61,17 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    Used for small aggregates that a plan reads several times: the source is
+    scanned once, and a lost executor re-reads the checkpoint instead of
+    recomputing the lineage.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path below :func:`shared_dir` for one run.
 
