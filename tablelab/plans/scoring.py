@@ -6,13 +6,14 @@ curves, decile tables, threshold metrics, calibration and score densities.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import elapsed_days
 from tablelab.operators import evaluation as ev
 from tablelab.operators import summaries as sm
 from tablelab.operators.ordering import global_rank
+from tablelab.session import checkpointed
 from tablelab.sources.tables import read_table
 
 MODEL = "model_name"
@@ -75,12 +76,15 @@ FROM m
 
 
 def gains_lift_curve(spark: SparkSession, base: str) -> DataFrame:
-    """Cumulative gain and lift of the positive class at x = 0, 0.1, ..., 1 per model."""
+    """Cumulative gain and lift of the positive class at x = 0, 0.1, ..., 1 per model.
+
+    Each decile row gives its point; the first decile also gives the origin,
+    so the decile table is built once.
+    """
     table = ev.decile_table(_scored(spark, base), [MODEL], tiebreak="row_id")
-    gains = table.select(MODEL, (F.col("decile") / 10.0).alias("x"),
-                         F.round("cum_share1", 2).alias("gain"))
-    origin = table.select(MODEL).distinct().select(MODEL, F.lit(0.0).alias("x"), F.lit(0.0).alias("gain"))
-    out = gains.unionByName(origin)
+    point = F.array(F.struct((F.col("decile") / 10.0).alias("x"), F.round("cum_share1", 2).alias("gain")))
+    origin = F.array(F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("gain")))
+    out = table.select(MODEL, F.inline(F.when(F.col("decile") == 1, F.concat(origin, point)).otherwise(point)))
     return out.select(MODEL, F.round("x", 1).alias("x"), "gain",
                       F.when(F.col("x") > 0, F.col("gain") / F.col("x")).alias("lift"))
 
@@ -142,8 +146,6 @@ def classification_report(spark: SparkSession, base: str, threshold: float = 0.5
 
 def confusion_matrix(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
     """True by predicted counts per model with shares by true and by predicted class."""
-    from pyspark.sql import Window
-
     cells = ev.confusion_counts(_scored(spark, base, (MODEL, "score", "label")), [MODEL], threshold)
     by_true = F.sum("n").over(Window.partitionBy(MODEL, "true_class"))
     by_pred = F.sum("n").over(Window.partitionBy(MODEL, "pred_class"))
@@ -203,8 +205,7 @@ def error_profile(spark: SparkSession, base: str, model: str = "churn_v1",
     """Mean z-scored features of false positives, false negatives and correct rows.
 
     Features are the score and the account tenure in whole days at scoring
-    time; z-scores use the mean and population deviation over all joined rows
-    (a one-row aggregate, broadcast).
+    time; z-scores use the mean and population deviation over all joined rows.
     """
     scores = _scored(spark, base, (MODEL, "user_id", "scored_at", "score", "label")) \
         .filter(F.col(MODEL) == model)
@@ -215,13 +216,19 @@ def error_profile(spark: SparkSession, base: str, model: str = "churn_v1",
     tag = (F.when(pred & (F.col("label") == 0), "FP")
            .when(~pred & (F.col("label") == 1), "FN").otherwise("C"))
     feats = ["score", "tenure_days"]
-    stats = df.agg(*[F.avg(f).alias(f"_m_{f}") for f in feats],
-                   *[F.stddev_pop(f).alias(f"_s_{f}") for f in feats])
-    z = df.crossJoin(F.broadcast(stats)).select(
-        tag.alias("tag"), *[F.try_divide(F.col(f) - F.col(f"_m_{f}"), F.col(f"_s_{f}")).alias(f"{f}_z")
-                            for f in feats])
-    return z.groupBy("tag").agg(F.count(F.lit(1)).alias("n"), *[F.avg(f"{f}_z").alias(f"{f}_z")
-                                                               for f in feats])
+    # The mean z-score of a tag is (tag mean - overall mean) / overall deviation,
+    # so one rollup (per tag plus the overall row) holds everything needed.
+    stats = df.withColumn("tag", tag).rollup("tag").agg(
+        F.count(F.lit(1)).alias("n"), F.grouping("tag").alias("_all"),
+        *[F.avg(f).alias(f"_m_{f}") for f in feats], *[F.stddev_pop(f).alias(f"_s_{f}") for f in feats])
+    whole = Window.partitionBy()
+    overall = {f"{k}_{f}": F.max(F.when(F.col("_all") == 1, F.col(f"_{k}_{f}"))).over(whole)
+               for f in feats for k in ("m", "s")}
+    return stats.select("tag", "n", "_all", *[f"_m_{f}" for f in feats],
+                        *[c.alias(name) for name, c in overall.items()]) \
+        .filter(F.col("_all") == 0) \
+        .select("tag", "n", *[F.try_divide(F.col(f"_m_{f}") - F.col(f"m_{f}"), F.col(f"s_{f}")).alias(f"{f}_z")
+                              for f in feats])
 
 
 def chronological_split(spark: SparkSession, base: str, val_share: float = 0.15,
@@ -262,12 +269,11 @@ def score_stability(spark: SparkSession, base: str, bins: int = 10, floor: float
     (model, date, bin) cell exists through an explicit bin spine, so a bin
     empty on one date still counts.
     """
-    from pyspark.sql import Window
-
     df = read_table(spark, base, "model_scores", [MODEL, "scored_at", "score"]).filter(F.col("score").isNotNull())
     b = F.least(F.floor(F.col("score") * bins), F.lit(bins - 1)).cast("int")
-    counts = df.groupBy(MODEL, "scored_at", b.alias("bin")).agg(F.count(F.lit(1)).alias("c"))
-    dates = df.groupBy(MODEL, "scored_at").agg(F.count(F.lit(1)).alias("n"))
+    # One scan: the (model, date, bin) counts are small and every later step reads them.
+    counts = checkpointed(df.groupBy(MODEL, "scored_at", b.alias("bin")).agg(F.count(F.lit(1)).alias("c")))
+    dates = counts.groupBy(MODEL, "scored_at").agg(F.sum("c").alias("n"))
     spine = dates.select(MODEL, "scored_at", "n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
     shares = spine.join(counts, [MODEL, "scored_at", "bin"], "left") \
         .withColumn("p", F.greatest(F.coalesce("c", F.lit(0)) / F.col("n"), F.lit(floor)))
@@ -330,3 +336,18 @@ z AS (SELECT CASE WHEN score > 0.5 AND label = 0 THEN 'FP' WHEN score <= 0.5 AND
              (tenure_days - avg(tenure_days) OVER ()) / stddev_pop(tenure_days) OVER () AS tenure_days_z FROM j)
 SELECT tag, count(*) AS n, avg(score_z) AS score_z, avg(tenure_days_z) AS tenure_days_z FROM z GROUP BY 1
 """
+
+SCORE_STABILITY_SQL = """
+WITH s AS (SELECT model_name, scored_at, least(floor(score * 10), 9)::INT AS bin FROM model_scores
+           WHERE score IS NOT NULL),
+d AS (SELECT model_name, scored_at, count(*) AS n FROM s GROUP BY 1, 2),
+c AS (SELECT model_name, scored_at, bin, count(*) AS c FROM s GROUP BY 1, 2, 3),
+sh AS (SELECT d.model_name, d.scored_at, b.bin, greatest(coalesce(c.c, 0) / d.n, 1e-4) AS p
+       FROM d CROSS JOIN (SELECT unnest(range(10))::INT AS bin) b LEFT JOIN c USING (model_name, scored_at, bin)),
+o AS (SELECT model_name, scored_at, n, lag(scored_at) OVER (PARTITION BY model_name ORDER BY scored_at) AS prev_scored_at
+      FROM d)
+SELECT o.model_name, o.scored_at, o.prev_scored_at, o.n, sum((a.p - b.p) * ln(a.p / b.p)) AS psi
+FROM o JOIN sh a ON a.model_name = o.model_name AND a.scored_at = o.scored_at
+JOIN sh b ON b.model_name = o.model_name AND b.scored_at = o.prev_scored_at AND b.bin = a.bin
+WHERE o.prev_scored_at IS NOT NULL GROUP BY 1, 2, 3, 4
+"""

@@ -106,6 +106,7 @@ CASES = [
     (series.kalman_filter, series.KALMAN_FILTER_SQL),
     (files.route_files_by_label, files.ROUTE_FILES_BY_LABEL_SQL),
     (user_events.weighted_draws, user_events.WEIGHTED_DRAWS_SQL),
+    (scoring.score_stability, scoring.SCORE_STABILITY_SQL),
 ]
 
 
