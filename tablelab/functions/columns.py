@@ -100,6 +100,11 @@ def seeded_u(seed: int | str, *keys: str | Column) -> Column:
     return bits.cast("double") / F.lit(float(2 ** 52))
 
 
+#: The same uniform as :func:`seeded_u` for one key, in DuckDB SQL; used by the
+#: statements that check seeded jobs. Fill in ``seed`` and ``key``.
+SEEDED_U_SQL = "(('0x' || substr(md5('{seed}:' || {key}::VARCHAR), 1, 13))::BIGINT / 4503599627370496.0)"
+
+
 def seeded_normal(seed: int | str, *keys: str | Column) -> Column:
     """Standard normal draw per row by the Box-Muller transform of two seeded uniforms."""
     u1 = seeded_u(f"{seed}:a", *keys)

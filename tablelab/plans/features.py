@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.functions.columns import nan_to_null, normalized_name, seeded_normal
+from tablelab.functions.columns import SEEDED_U_SQL, nan_to_null, normalized_name, seeded_normal
 from tablelab.operators import features as ft
 from tablelab.operators import sampling as sp
 from tablelab.operators import summaries as sm
@@ -171,3 +171,20 @@ def holdout_split(spark: SparkSession, base: str, n: int = 2000, seed: int = SEE
      .write.mode("errorifexists").partitionBy("split").parquet(target))
     return spark.read.parquet(target).select(
         "file_id", (F.col("split") == "validation").alias("is_valid"))
+
+GAUSSIAN_COLUMN_SQL = "SELECT row_id, sqrt(-2 * ln(1 - {ua})) * cos(2 * pi() * {ub}) AS z FROM measurements".format(
+    ua=SEEDED_U_SQL.format(seed=f"{SEED}:a", key="row_id"), ub=SEEDED_U_SQL.format(seed=f"{SEED}:b", key="row_id"))
+
+SEQUENCE_TENSOR_SQL = "SELECT row_id, [[{steps}]] AS seq, kind AS label FROM measurements".format(
+    steps=", ".join(f"coalesce(CASE WHEN isnan({f}) THEN NULL ELSE {f} END, 0.0)" for f in FEATURES))
+
+SAMPLE_EXACT_SQL = "SELECT comment_id, body FROM comments ORDER BY {u}, comment_id LIMIT 1000".format(
+    u=SEEDED_U_SQL.format(seed=SEED, key="comment_id"))
+
+SHUFFLE_ROWS_SQL = "SELECT comment_id, row_number() OVER (ORDER BY {u}, comment_id) - 1 AS pos FROM comments".format(
+    u=SEEDED_U_SQL.format(seed=SEED, key="comment_id"))
+
+HOLDOUT_SPLIT_SQL = """
+SELECT file_id, file_id IN (SELECT file_id FROM media_files ORDER BY {u}, file_id LIMIT 2000) AS is_valid
+FROM media_files
+""".format(u=SEEDED_U_SQL.format(seed=SEED, key="file_id"))

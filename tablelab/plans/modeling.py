@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.functions.columns import nan_to_null, seeded_u
+from tablelab.functions.columns import SEEDED_U_SQL, nan_to_null, seeded_u
 from tablelab.operators import models as md
 from tablelab.operators.ordering import global_rank
 from tablelab.sources.tables import read_table
@@ -254,3 +254,13 @@ def local_explanations(spark: SparkSession, base: str, samples: int = 64, rows_p
         return md.lime_effects(pdf, FEATURES, width)
 
     return slim.groupBy("_bucket").applyInPandas(explain, "row_id long, feature string, effect double")
+
+CROSS_VALIDATE_SQL = """
+WITH r AS (SELECT leaf_wid AS y, row_number() OVER (ORDER BY {u}, row_id) - 1 AS p, count(*) OVER () AS n
+           FROM measurements WHERE leaf_wid IS NOT NULL AND NOT isnan(leaf_wid)),
+f AS (SELECT y, floor(p * 5 / n)::INT AS fold FROM r),
+g AS (SELECT fold, count(*) AS c, sum(y) AS s FROM f GROUP BY 1),
+o AS (SELECT fold, (sum(s) OVER () - s) / (sum(c) OVER () - c) AS m FROM g),
+e AS (SELECT f.fold, sum((f.y - o.m) ^ 2) AS sse FROM f JOIN o USING (fold) GROUP BY 1)
+SELECT fold, sse, avg(sse) OVER () AS mean_sse, stddev_pop(sse) OVER () AS sd_sse FROM e
+""".format(u=SEEDED_U_SQL.format(seed=SEED, key="row_id"))

@@ -263,3 +263,22 @@ WHERE corr IS NOT NULL AND NOT isnan(corr) AND abs(corr) < 1 - 1e-12
 SELECT_COLUMNS_SQL = "SELECT user_id, plan, segment FROM user_accounts"
 
 DROP_IF_PRESENT_SQL = "SELECT user_id, signup_ts, cancel_ts, segment, plan FROM user_accounts"
+
+PROFILE_BY_TARGET_SQL = """
+WITH r AS (SELECT * FROM measurements WHERE kind IS NOT NULL),
+l AS (UNPIVOT (SELECT kind, stem_len, stem_wid, leaf_len, leaf_wid FROM r)
+      ON stem_len, stem_wid, leaf_len, leaf_wid INTO NAME feature VALUE value),
+q AS (SELECT kind, feature, min(value) AS "min", quantile_cont(value, 0.25) AS q1, quantile_cont(value, 0.5) AS median,
+             quantile_cont(value, 0.75) AS q3, max(value) AS "max" FROM l WHERE NOT isnan(value) GROUP BY 1, 2)
+SELECT kind, feature, stat, NULL::VARCHAR AS level, value
+FROM (UNPIVOT q ON "min", q1, median, q3, "max" INTO NAME stat VALUE value)
+UNION ALL
+SELECT kind, 'site', 'count', site, count(*)::DOUBLE FROM r
+WHERE (SELECT count(DISTINCT site) FROM r) <= 100 GROUP BY kind, site
+"""
+
+REQUIRED_COLUMNS_CHECK_SQL = """
+SELECT r.table_name, r.column_name FROM (VALUES {pairs}) r(table_name, column_name)
+WHERE NOT EXISTS (SELECT 1 FROM information_schema.columns c
+                  WHERE c.table_name = r.table_name AND c.column_name = r.column_name)
+""".format(pairs=", ".join(f"('{t}', '{c}')" for t, cols in REQUIRED_COLUMNS.items() for c in cols))

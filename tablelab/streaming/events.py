@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tablelab.functions.columns import normalized_name
+from tablelab.plans.series import KALMAN_FILTER_SQL
 from tablelab.session import new_work_dir
 from tablelab.sources.tables import table_path
 
@@ -252,3 +253,17 @@ SELECT date_trunc('hour', event_ts) AS window_start, lower(trim(event_name)) AS
        count(*) AS n, sum(value) AS value_sum
 FROM (SELECT DISTINCT ON (event_id) * FROM app_events WHERE event_ts IS NOT NULL) GROUP BY 1, 2
 """
+
+SESSION_STREAM_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) event_id, user_id, event_ts FROM app_events
+           WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL
+                       OR date_diff('microsecond', lag(event_ts) OVER w, event_ts) >= 1800000000 THEN 1 ELSE 0 END AS new
+      FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_ts, event_id)),
+s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY event_ts, event_id ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events
+FROM s GROUP BY user_id, sid
+"""
+
+# The stream's final table is the batch filter over the whole table.
+KALMAN_STREAM_SQL = KALMAN_FILTER_SQL

@@ -2,8 +2,8 @@
 import pytest
 
 from oracle import assert_matches
-from tablelab.plans import (accounts, comments, features, files, profiling, recommender, scoring, series,
-                            user_events)
+from tablelab.plans import (accounts, comments, features, files, modeling, profiling, recommender, scoring,
+                            series, user_events)
 from tablelab.streaming import events as streams
 
 CASES = [
@@ -107,6 +107,16 @@ CASES = [
     (files.route_files_by_label, files.ROUTE_FILES_BY_LABEL_SQL),
     (user_events.weighted_draws, user_events.WEIGHTED_DRAWS_SQL),
     (scoring.score_stability, scoring.SCORE_STABILITY_SQL),
+    (features.gaussian_column, features.GAUSSIAN_COLUMN_SQL),
+    (features.sequence_tensor, features.SEQUENCE_TENSOR_SQL),
+    (features.sample_exact, features.SAMPLE_EXACT_SQL),
+    (features.shuffle_rows, features.SHUFFLE_ROWS_SQL),
+    (features.holdout_split, features.HOLDOUT_SPLIT_SQL),
+    (modeling.cross_validate, modeling.CROSS_VALIDATE_SQL),
+    (profiling.profile_by_target, profiling.PROFILE_BY_TARGET_SQL),
+    (profiling.required_columns_report, profiling.REQUIRED_COLUMNS_CHECK_SQL),
+    (streams.session_stream, streams.SESSION_STREAM_SQL),
+    (streams.kalman_stream, streams.KALMAN_STREAM_SQL),
 ]
 
 
