@@ -53,7 +53,7 @@ def batch_score_files(spark: SparkSession, base: str, out_dir: str | None = None
         "file_id", F.regexp_replace("file_name", r"\.[^.]*$", "").alias("id"),
         F.when(p > 0.5, p).otherwise(1.0 - p).alias("confidence"))
     target = out_dir or new_work_dir(spark, "batch_score_files")
-    scored.select("id", "confidence").write.mode("errorifexists").option("header", "true").csv(target)
+    fs.write_delimited(scored.select("id", "confidence"), target)
     return scored
 
 
@@ -66,3 +66,6 @@ def ingest_delimited_folder(spark: SparkSession, folder: str, out_dir: str | Non
 
 ROUTE_FILES_BY_LABEL_SQL = "SELECT file_id, folder, file_name, CASE {whens} END AS label FROM media_files".format(
     whens=" ".join(f"WHEN starts_with(file_name, '{lab}') THEN '{lab}'" for lab in FILE_LABELS))
+
+# A create-only write to a fresh folder reads back exactly the account table.
+EXPORT_TABLE_SQL = "SELECT user_id, signup_ts, cancel_ts, segment, plan, referrer, country FROM user_accounts"

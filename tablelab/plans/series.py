@@ -408,3 +408,38 @@ r AS (SELECT series_key, 0 AS pos, 0.0::DOUBLE AS x, 1.0::DOUBLE AS pv FROM p WH
       FROM r JOIN p ON p.series_key = r.series_key AND p.pos = r.pos + 1)
 SELECT r.series_key, p.ds, r.x AS xhat FROM r JOIN p USING (series_key, pos)
 """
+
+# Fold at origin L forecasts from the smoothing state after s[L-1].
+_FOLD_SCORES = """,
+f AS (SELECT r.series_key, {params}, r.pos + 1 AS origin, {forecast} AS yhat, j.step
+      FROM r JOIN p ON p.series_key = r.series_key AND p.pos = r.pos, {steps} j
+      WHERE r.pos + 1 >= 52 AND r.pos + 1 <= p.n - 5),
+e AS (SELECT f.series_key, {params_f}, f.origin, sum((p.y - f.yhat) ^ 2) AS sse
+      FROM f JOIN p ON p.series_key = f.series_key AND p.pos = f.origin + f.step - 1 GROUP BY ALL),
+s AS (SELECT series_key, {params_e}, sqrt(avg(sse)) AS score, count(*) AS n_folds FROM e GROUP BY ALL),
+b AS (SELECT *, row_number() OVER (PARTITION BY series_key ORDER BY score, {params_e}) AS rk FROM s)
+"""
+
+FORECAST_BACKTEST_SEARCH_SQL = _RECURSIVE + """,
+a AS (SELECT unnest([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9])::DOUBLE AS alpha),
+r AS (SELECT p.series_key, a.alpha, p.pos, p.y AS level FROM p, a WHERE p.pos = 0
+      UNION ALL
+      SELECT r.series_key, r.alpha, p.pos, r.alpha * p.y + (1 - r.alpha) * r.level
+      FROM r JOIN p ON p.series_key = r.series_key AND p.pos = r.pos + 1)""" + _FOLD_SCORES.format(
+    params="r.alpha", forecast="r.level", steps=_STEPS, params_f="f.alpha", params_e="alpha") + """
+SELECT series_key, alpha AS best_alpha, score AS best_score, n_folds FROM b WHERE rk = 1
+"""
+
+BACKTEST_GRID_SEARCH_HOLT_SQL = _RECURSIVE + """,
+g AS (SELECT a.alpha, b.beta FROM (SELECT unnest([0.1, 0.3, 0.5])::DOUBLE AS alpha) a,
+                                  (SELECT unnest([0.01, 0.1])::DOUBLE AS beta) b),
+r AS (SELECT q.series_key, g.alpha, g.beta, 1 AS pos, q.y AS level, q.y - o.y AS trend
+      FROM p q JOIN p o ON o.series_key = q.series_key AND o.pos = 0, g WHERE q.pos = 1
+      UNION ALL
+      SELECT r.series_key, r.alpha, r.beta, p.pos, r.alpha * p.y + (1 - r.alpha) * (r.level + r.trend),
+             r.beta * (r.alpha * p.y + (1 - r.alpha) * (r.level + r.trend) - r.level) + (1 - r.beta) * r.trend
+      FROM r JOIN p ON p.series_key = r.series_key AND p.pos = r.pos + 1)""" + _FOLD_SCORES.format(
+    params="r.alpha, r.beta", forecast="r.level + j.step * r.trend", steps=_STEPS, params_f="f.alpha, f.beta",
+    params_e="alpha, beta") + """
+SELECT series_key, alpha, beta, score FROM b WHERE rk = 1
+"""

@@ -67,6 +67,18 @@ def read_delimited_folder(spark: SparkSession, folder: str, sep: str = "|",
     return out.select(*order, source_col)
 
 
+def write_delimited(df: DataFrame, path: str, sep: str = ",", header: bool = True) -> None:
+    """Write delimited text with every value exactly as it is.
+
+    Spark's CSV writer trims leading and trailing spaces of values by
+    default; here both are kept, so a grid read back with
+    :func:`read_string_grid` returns the same text.  The target must not
+    exist yet.
+    """
+    (df.write.mode("errorifexists").option("sep", sep).option("header", str(header).lower())
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
+
+
 def read_string_grid(spark: SparkSession, path: str, header: bool = True, sep: str = ",") -> DataFrame:
     """Read an exported cell grid with every value as text.
 

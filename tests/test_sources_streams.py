@@ -88,3 +88,12 @@ def test_window_stream_restart_keeps_counts(spark, data_root, tmp_path):
     again = sorted((tuple(r) for r in st.event_window_stream(spark, base, out_dir=out, checkpoint=ck).collect()),
                    key=str)
     assert first == again and len(first) > 0
+
+
+def test_delimited_write_keeps_spaces(spark, tmp_path):
+    df = spark.createDataFrame([(" a ", "b"), ("", None)], "x string, y string")
+    path = str(tmp_path / "grid")
+    fs.write_delimited(df, path)
+    back = fs.read_string_grid(spark, path, header=True).collect()
+    # Spaces survive; an empty cell reads back as null.
+    assert sorted(((r["x"], r["y"]) for r in back), key=str) == [(" a ", "b"), (None, None)]
