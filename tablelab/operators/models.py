@@ -8,7 +8,6 @@ one aggregate and solve it on the driver: only ``k x k`` numbers move.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Sequence
 
@@ -203,33 +202,91 @@ def node_paths(nodes: list[dict]) -> dict[int, list[tuple[str, float, str]]]:
 
 # ---------------------------------------------------------------- mutual information
 
-def binned_mutual_information(df: DataFrame, features: Sequence[str], label: str,
-                              bins: int | None = None) -> DataFrame:
-    """Mutual information (nats) between each feature and a class, from equal-frequency bins.
+#: Digamma at 1..5 (-Euler gamma plus the harmonic numbers 0, 1, 3/2, 11/6, 25/12).
+_DIGAMMA_SMALL = [-0.5772156649015329, 0.4227843350984671, 0.9227843350984671, 1.2561176684318005,
+                  1.5061176684318005]
 
-    Values are ranked inside each feature with the exact distributed rank and
-    cut into equal-frequency bins; the plug-in estimate from (bin, class)
-    counts gets the Miller-Madow bias correction ``(B - 1)(C - 1) / 2N``.
+
+def digamma_int(n) -> F.Column:
+    """Digamma of a positive integer column: exact below 6, asymptotic series above."""
+    n = F.col(n) if isinstance(n, str) else n
+    x = n.cast("double")
+    series = (F.log(x) - 1 / (2 * x) - 1 / (12 * x ** 2) + 1 / (120 * x ** 4) - 1 / (252 * x ** 6))
+    out = series
+    for i in range(len(_DIGAMMA_SMALL), 0, -1):
+        out = F.when(n == i, F.lit(_DIGAMMA_SMALL[i - 1])).otherwise(out)
+    return out
+
+
+def knn_mutual_information(df: DataFrame, features: Sequence[str], label: str, key: str, k: int = 3,
+                           seed: int = 42) -> DataFrame:
+    """Mutual information (nats) between each continuous feature and a class, by nearest neighbours.
+
+    The estimator for a continuous variable and a discrete one: for each row,
+    ``r`` is the distance to its ``k``-th nearest row of the same class and
+    ``m`` the number of rows of any class strictly closer than ``r`` (itself
+    included); ``MI = psi(N) + mean psi(k) - mean psi(N_class) - mean psi(m)``.
+    Features are scaled to unit deviation and get a seeded jitter of 1e-10
+    so that repeated values have an order.
+
+    Everything runs distributed: the ``k`` neighbours on each side come from
+    exact global positions in (feature, class, value) order (a bounded list of
+    ``2k`` candidates per row, with no window over a whole class), and ``m``
+    from a running count over the values merged with each row's interval
+    ends, per feature.
     """
-    long = df.select(label, F.explode(F.array(*[
-        F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features
-    ])).alias("_f")).select(label, "_f.feature", "_f.value")
-    n_rows = df.count()
-    b = bins or int(min(50, max(10, math.sqrt(max(n_rows, 1)) / 2)))
-    ranked = rank_within(long, ["feature"], ["value"], rank_col="_r", size_col="_n")
-    binned = ranked.withColumn("_b", F.floor(F.col("_r") * b / F.col("_n")).cast("int"))
-    joint = binned.groupBy("feature", "_b", label).agg(F.count(F.lit(1)).alias("_nbc"))
-    pb = binned.groupBy("feature", "_b").agg(F.count(F.lit(1)).alias("_nb"))
-    pc = binned.groupBy("feature", label).agg(F.count(F.lit(1)).alias("_nc"))
-    tot = binned.groupBy("feature").agg(F.count(F.lit(1)).alias("_nt"),
-                                        F.count_distinct(label).alias("_classes"),
-                                        F.count_distinct("_b").alias("_bins"))
-    j = joint.join(pb, ["feature", "_b"]).join(pc, ["feature", label]).join(tot, "feature")
-    term = (F.col("_nbc") / F.col("_nt")) * F.log(F.col("_nbc") * F.col("_nt") / (F.col("_nb") * F.col("_nc")))
-    mi = j.groupBy("feature").agg(F.sum(term).alias("_mi"), F.first("_nt").alias("_nt"),
-                                  F.first("_classes").alias("_c"), F.first("_bins").alias("_bb"))
-    corr = (F.col("_bb") - 1) * (F.col("_c") - 1) / (2.0 * F.col("_nt"))
-    return mi.select("feature", F.greatest(F.col("_mi") - corr, F.lit(0.0)).alias("mi"))
+    from tablelab.functions.columns import seeded_normal
+    from tablelab.operators.ordering import global_rank, grouped_cumsum
+
+    features = list(features)
+    stats = df.agg(*[F.stddev_pop(f).alias(f"sd_{f}") for f in features],
+                   *[F.avg(F.abs(f)).alias(f"abs_{f}") for f in features]).first()
+    parts = []
+    for f in features:
+        sd = float(stats[f"sd_{f}"] or 0.0) or 1.0
+        noise = 1e-10 * max(1.0, float(stats[f"abs_{f}"] or 0.0) / sd)
+        parts.append(F.struct(F.lit(f).alias("feature"),
+                              (F.col(f) / sd + noise * seeded_normal(seed, key, F.lit(f))).alias("v")))
+    long = df.select(key, label, F.explode(F.array(*parts)).alias("_f")).select(key, label, "_f.feature", "_f.v")
+
+    ranked = global_rank(long, ["feature", label, "v", key], rank_col="_p")
+    shifts = [s for s in range(-k, k + 1) if s]
+    probes = ranked.select(key, "feature", label, "v", "_p",
+                           F.explode(F.array(*[F.lit(s) for s in shifts])).alias("_s"))
+    others = ranked.select((F.col("_p")).alias("_q"), F.col("feature").alias("_of"), F.col(label).alias("_ol"),
+                           F.col("v").alias("_ov"))
+    cands = (probes.join(others, F.col("_p") + F.col("_s") == F.col("_q"))
+             .filter((F.col("_of") == F.col("feature")) & (F.col("_ol") == F.col(label)))
+             .groupBy(key, "feature", label, "v")
+             .agg(F.array_sort(F.collect_list(F.struct(F.abs(F.col("_ov") - F.col("v")).alias("d"),
+                                                       F.col("_ov").alias("ov")))).alias("_c")))
+    # k-th nearest (fewer when the class is smaller); its value bounds one side exactly.
+    nb = F.element_at("_c", F.least(F.lit(k), F.size("_c")))
+    rows = cands.select(key, "feature", label, "v", F.least(F.lit(k), F.size("_c")).alias("_k"),
+                        nb["d"].alias("_r"), nb["ov"].alias("_ov"))
+    rows = rows.withColumn("_lo", F.when(F.col("_ov") < F.col("v"), F.col("_ov")).otherwise(F.col("v") - F.col("_r"))) \
+        .withColumn("_hi", F.when(F.col("_ov") > F.col("v"), F.col("_ov")).otherwise(F.col("v") + F.col("_r")))
+
+    # Count of values strictly inside (lo, hi): an upper end sorts before equal
+    # values (counts v < hi), a lower end after them (counts v <= lo).
+    stream = (long.select("feature", F.col("v").alias("_x"), F.lit(1).alias("_t"), F.col(key).alias("_id"),
+                          F.lit(1).alias("_w"))
+              .unionByName(rows.select("feature", F.col("_hi").alias("_x"), F.lit(0).alias("_t"),
+                                       F.col(key).alias("_id"), F.lit(0).alias("_w")))
+              .unionByName(rows.select("feature", F.col("_lo").alias("_x"), F.lit(2).alias("_t"),
+                                       F.col(key).alias("_id"), F.lit(0).alias("_w"))))
+    counted = grouped_cumsum(stream, ["feature"], ["_x", "_t", "_id"], ["_w"], ["_below"])
+    ends = counted.filter(F.col("_t") != 1).groupBy("feature", F.col("_id").alias(key)).agg(
+        F.max(F.when(F.col("_t") == 0, F.col("_below"))).alias("_at_hi"),
+        F.max(F.when(F.col("_t") == 2, F.col("_below"))).alias("_at_lo"))
+    class_n = long.groupBy("feature", label).agg(F.count(F.lit(1)).alias("_nc"))
+    per_row = rows.join(ends, ["feature", key]).join(class_n, ["feature", label]) \
+        .withColumn("_m", F.col("_at_hi") - F.col("_at_lo"))
+    est = per_row.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("_n"), F.avg(digamma_int("_k")).alias("_pk"),
+        F.avg(digamma_int("_nc")).alias("_pc"), F.avg(digamma_int("_m")).alias("_pm"))
+    mi = digamma_int("_n") + F.col("_pk") - F.col("_pc") - F.col("_pm")
+    return est.select("feature", F.greatest(mi, F.lit(0.0)).alias("mi"))
 
 
 # ---------------------------------------------------------------- local explanations

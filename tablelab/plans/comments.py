@@ -59,8 +59,11 @@ def _topic_model(spark, base, k: int = 10, vocab_size: int = 5000, max_iter: int
     from pyspark.ml.clustering import LDA
     from pyspark.ml.feature import CountVectorizer
 
+    # Deleting non-ASCII characters can leave a stop word ("thisé" -> "this"), so
+    # stop words are dropped again from the topic vocabulary.
+    stops = F.array(*[F.lit(w) for w in tx.STOP_WORDS])
     docs = _clean(spark, base, lang="en").withColumn(
-        "words", F.filter(F.split("clean", " "), lambda w: w != ""))
+        "words", F.filter(F.split("clean", " "), lambda w: (w != "") & ~F.array_contains(stops, w)))
     cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2.0).fit(docs)
     counted = cv.transform(docs).filter(F.size("words") > 0).cache()
     lda = LDA(k=k, maxIter=max_iter, seed=SEED, optimizer="online", featuresCol="features").fit(counted)

@@ -40,8 +40,12 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
 
 
 def mutual_information(spark: SparkSession, base: str) -> DataFrame:
-    """Mutual information (nats) between each feature and ``kind``, ranked."""
-    mi = md.binned_mutual_information(_labelled(spark, base), FEATURES, "kind")
+    """Mutual information (nats) between each feature and ``kind``, ranked.
+
+    The nearest-neighbour estimate with three neighbours; one row per
+    feature, so the ranking is a sort of four values.
+    """
+    mi = md.knn_mutual_information(_labelled(spark, base), FEATURES, "kind", "row_id", k=3, seed=SEED)
     rows = sorted(((r["feature"], float(r["mi"])) for r in mi.collect()), key=lambda t: (-t[1], t[0]))
     return spark.createDataFrame([(f, v, i + 1) for i, (f, v) in enumerate(rows)],
                                  "feature string, mi double, rank int")
