@@ -140,14 +140,18 @@ def level_jaccard(df: DataFrame, a: str, b: str) -> DataFrame:
     """Jaccard overlap of each co-occurring (a level, b level) pair.
 
     ``either = rows with a + rows with b - rows with both``; marginals count
-    rows where the other column is null.  Only pairs seen together give rows,
-    so no cross product of levels is built.
+    rows where the other column is null.  One grouped count over (a, b),
+    nulls included, is the only pass over the rows; the marginals are window
+    sums over that small table, and only pairs seen together give rows, so
+    no cross product of levels is built.
     """
-    both = df.filter(F.col(a).isNotNull() & F.col(b).isNotNull()).groupBy(a, b) \
-        .agg(F.count(F.lit(1)).alias("_both"))
-    na = df.filter(F.col(a).isNotNull()).groupBy(a).agg(F.count(F.lit(1)).alias("_na"))
-    nb = df.filter(F.col(b).isNotNull()).groupBy(b).agg(F.count(F.lit(1)).alias("_nb"))
-    out = both.join(na, a).join(nb, b)
+    from pyspark.sql import Window
+
+    pairs = df.groupBy(a, b).agg(F.count(F.lit(1)).alias("_both"))
+    na = F.sum("_both").over(Window.partitionBy(a))
+    nb = F.sum("_both").over(Window.partitionBy(b))
+    out = pairs.select(a, b, "_both", na.alias("_na"), nb.alias("_nb")) \
+        .filter(F.col(a).isNotNull() & F.col(b).isNotNull())
     return out.select(a, b, (F.col("_both") / (F.col("_na") + F.col("_nb") - F.col("_both"))).alias("jaccard"))
 
 
