@@ -80,3 +80,11 @@ def test_neighbours_match_lag_and_lead(spark):
     w = Window.partitionBy("u").orderBy("t")
     ref = df.select("u", "t", F.lag("t").over(w).alias("p"), F.lead("t").over(w).alias("n")).collect()
     assert {(r["u"], r["t"], r["p_t"], r["n_t"]) for r in got} == {tuple(r) for r in ref}
+
+
+def test_sample_paths_agree(spark, monkeypatch):
+    df = spark.range(5000).withColumnRenamed("id", "k")
+    small = {r["k"] for r in sampling.sample_exact(df, ["k"], 300, seed=7).collect()}
+    monkeypatch.setattr(sampling, "TOP_N_LIMIT", 0)
+    ranked = {r["k"] for r in sampling.sample_exact(df, ["k"], 300, seed=7).collect()}
+    assert len(small) == 300 and small == ranked
