@@ -237,6 +237,7 @@ def knn_mutual_information(df: DataFrame, features: Sequence[str], label: str, k
     """
     from tablelab.functions.columns import seeded_normal
     from tablelab.operators.ordering import global_rank, grouped_cumsum
+    from tablelab.session import checkpointed
 
     features = list(features)
     stats = df.agg(*[F.stddev_pop(f).alias(f"sd_{f}") for f in features],
@@ -266,6 +267,8 @@ def knn_mutual_information(df: DataFrame, features: Sequence[str], label: str, k
                         nb["d"].alias("_r"), nb["ov"].alias("_ov"))
     rows = rows.withColumn("_lo", F.when(F.col("_ov") < F.col("v"), F.col("_ov")).otherwise(F.col("v") - F.col("_r"))) \
         .withColumn("_hi", F.when(F.col("_ov") > F.col("v"), F.col("_ov")).otherwise(F.col("v") + F.col("_r")))
+    # Both interval ends and the final join read these rows: compute them once.
+    rows = checkpointed(rows)
 
     # Count of values strictly inside (lo, hi): an upper end sorts before equal
     # values (counts v < hi), a lower end after them (counts v <= lo).
