@@ -39,6 +39,20 @@ def _clean(spark, base, cols):
 
 # ---------------------------------------------------------------- day layouts
 
+def _first_days(events, users, days, value_col=None):
+    """Events on the given days after signup, one row per event id, with ``day``.
+
+    Days are attached and events outside them dropped before copies are
+    removed: a redelivered copy repeats the whole row and so falls on the
+    same day, and the de-duplication shuffle then carries only the events
+    the layout uses instead of the whole log.
+    """
+    present = events.filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
+    dated = ev.with_day_and_week(present, users.select("user_id", "signup_ts"), week_col=None) \
+        .filter(F.col("day").between(min(days), max(days)))
+    return ev.drop_redelivered(dated.select("event_id", "user_id", "day", *([value_col] if value_col else [])))
+
+
 def user_event_features(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """Per-user event counts and value sums on each of the first seven days after signup.
 
@@ -51,10 +65,8 @@ def user_event_features(spark: SparkSession, base: str, out_dir: str | None = No
     require_columns({"app_events": events, "user_accounts": users},
                     {"app_events": ["event_id", "user_id", "event_ts", "value"],
                      "user_accounts": ["user_id", "signup_ts"]})
-    clean = ev.drop_redelivered(events.select("event_id", "user_id", "event_ts", "value")) \
-        .filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
-    dated = ev.with_day_and_week(clean, users, week_col=None)
-    table = ev.daily_layout(dated, users, range(7), count_name="count", value_col="value",
+    dated = _first_days(events.select("event_id", "user_id", "event_ts", "value"), users, range(7), "value")
+    table = ev.daily_layout(dated, users.select("user_id"), range(7), count_name="count", value_col="value",
                             value_name="value")
     target = out_dir or new_work_dir(spark, "user_event_features")
     table.write.mode("errorifexists").parquet(target)
@@ -79,20 +91,16 @@ GROUP BY u.user_id
 
 def daily_event_sums(spark: SparkSession, base: str) -> DataFrame:
     """Per user, sum of event values on each of days 0..13 after signup (wide)."""
-    clean = ev.drop_redelivered(_events(spark, base, ["event_id", "user_id", "event_ts", "value"])) \
-        .filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
     users = _accounts(spark, base, ["user_id", "signup_ts"])
-    dated = ev.with_day_and_week(clean, users, week_col=None)
+    dated = _first_days(_events(spark, base, ["event_id", "user_id", "event_ts", "value"]), users, range(14), "value")
     return ev.daily_layout(dated, users, range(14), count_name=None, value_col="value",
                            value_name="value")
 
 
 def daily_event_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per user, number of events on each of days 0..13 after signup (wide; null when none)."""
-    clean = ev.drop_redelivered(_events(spark, base, ["event_id", "user_id", "event_ts"])) \
-        .filter(F.col("user_id").isNotNull() & F.col("event_ts").isNotNull())
     users = _accounts(spark, base, ["user_id", "signup_ts"])
-    dated = ev.with_day_and_week(clean, users, week_col=None)
+    dated = _first_days(_events(spark, base, ["event_id", "user_id", "event_ts"]), users, range(14))
     return ev.daily_layout(dated, users, range(14), count_name="count", value_col=None, value_name=None)
 
 
