@@ -331,7 +331,8 @@ WITH j AS (SELECT s.score, s.label,
                   floor(date_diff('microsecond', u.signup_ts, s.scored_at) / 86400000000.0) AS tenure_days
            FROM model_scores s JOIN user_accounts u USING (user_id)
            WHERE s.model_name = 'churn_v1' AND s.score IS NOT NULL AND s.label IS NOT NULL),
-z AS (SELECT CASE WHEN score > 0.5 AND label = 0 THEN 'FP' WHEN score <= 0.5 AND label = 1 THEN 'FN' ELSE 'C' END AS tag,
+z AS (SELECT CASE WHEN score > 0.5 AND label = 0 THEN 'FP' WHEN score <= 0.5 AND label = 1 THEN 'FN'
+                  ELSE 'C' END AS tag,
              (score - avg(score) OVER ()) / stddev_pop(score) OVER () AS score_z,
              (tenure_days - avg(tenure_days) OVER ()) / stddev_pop(tenure_days) OVER () AS tenure_days_z FROM j)
 SELECT tag, count(*) AS n, avg(score_z) AS score_z, avg(tenure_days_z) AS tenure_days_z FROM z GROUP BY 1
@@ -344,7 +345,8 @@ d AS (SELECT model_name, scored_at, count(*) AS n FROM s GROUP BY 1, 2),
 c AS (SELECT model_name, scored_at, bin, count(*) AS c FROM s GROUP BY 1, 2, 3),
 sh AS (SELECT d.model_name, d.scored_at, b.bin, greatest(coalesce(c.c, 0) / d.n, 1e-4) AS p
        FROM d CROSS JOIN (SELECT unnest(range(10))::INT AS bin) b LEFT JOIN c USING (model_name, scored_at, bin)),
-o AS (SELECT model_name, scored_at, n, lag(scored_at) OVER (PARTITION BY model_name ORDER BY scored_at) AS prev_scored_at
+o AS (SELECT model_name, scored_at, n,
+             lag(scored_at) OVER (PARTITION BY model_name ORDER BY scored_at) AS prev_scored_at
       FROM d)
 SELECT o.model_name, o.scored_at, o.prev_scored_at, o.n, sum((a.p - b.p) * ln(a.p / b.p)) AS psi
 FROM o JOIN sh a ON a.model_name = o.model_name AND a.scored_at = o.scored_at

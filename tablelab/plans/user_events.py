@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablelab.functions.columns import (bin_floor, elapsed_days, iso_weekday, month_start,
-                                        normalized_name, nth_day, nth_week, round_half_even,
-                                        round_nice, seeded_u, week_start)
+from tablelab.functions.columns import (bin_floor, iso_weekday, month_start, normalized_name,
+                                        round_half_even, round_nice, seeded_u, week_start)
 from tablelab.operators import events as ev
 from tablelab.operators import summaries as sm
 from tablelab.operators import windows as wn

@@ -258,7 +258,8 @@ SESSION_STREAM_SQL = """
 WITH e AS (SELECT DISTINCT ON (event_id) event_id, user_id, event_ts FROM app_events
            WHERE user_id IS NOT NULL AND event_ts IS NOT NULL),
 g AS (SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL
-                       OR date_diff('microsecond', lag(event_ts) OVER w, event_ts) >= 1800000000 THEN 1 ELSE 0 END AS new
+                       OR date_diff('microsecond', lag(event_ts) OVER w, event_ts) >= 1800000000
+                       THEN 1 ELSE 0 END AS new
       FROM e WINDOW w AS (PARTITION BY user_id ORDER BY event_ts, event_id)),
 s AS (SELECT *, sum(new) OVER (PARTITION BY user_id ORDER BY event_ts, event_id ROWS UNBOUNDED PRECEDING) AS sid FROM g)
 SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end, count(*) AS events
