@@ -7,6 +7,7 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -260,6 +261,14 @@ def score_toxicity(docs: DataFrame, tagger: Tagger, id_col: str = "doc_id", text
         run, f"id {kind}, score double, spans array<struct<start:int,end:int>>")
 
 
+def drop_toxic(docs: DataFrame, tagger: Tagger, text_col: str = "text", least: float = 0.3) -> DataFrame:
+    """``docs`` whose texts score under ``least``, with all their columns."""
+    @F.pandas_udf("double")
+    def score(texts):
+        return pd.Series([x for x, _ in tagger.score([t or "" for t in texts])], dtype=float)
+    return docs.where(score(F.col(text_col)) < least)
+
+
 def held_out(doc_id: Column) -> Column:
     """The quarter of ids that toxicity labels are never learned from."""
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
