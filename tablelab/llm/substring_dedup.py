@@ -1,8 +1,18 @@
-"""Removal of long byte strings that occur more than once in a corpus."""
+"""Removal of long byte strings that occur more than once in a corpus.
+
+Windows that can only be equal if they share a label are brought together, and
+the suffix array of each such shard finds those that are.
+"""
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tablelab.llm.storage import stored
+from tablelab.sources.tables import read_table
 
 #: Length of the short grams whose smallest hash labels a window.
 GRAM = 16
@@ -46,3 +56,186 @@ def _slide(x: np.ndarray, width: int, pick) -> np.ndarray:
         x = pick(x[:-step], x[step:])
         step *= 2
     return pick(x[:len(x) - (width - step)], x[width - step:]) if width > step else x
+
+
+def _runs(text: bytes, length: int, seed: np.ndarray) -> tuple:
+    """Runs of windows with one label: label, hash of the text they span, first and last start, whether one may recur inside.
+
+    The label of a window is the smallest hash of its grams, so equal windows
+    have equal labels wherever they occur.
+    """
+    hashes, grams, span = Hashes(text, seed), np.arange(len(text) - GRAM + 1), length - GRAM + 1
+    g = hashes.of(grams, grams + GRAM)
+    label = _slide(g, span, np.minimum)
+    first = np.flatnonzero(np.concatenate([[True], label[1:] != label[:-1]]))
+    last = np.append(first[1:], len(label)) - 1
+    pad = np.zeros(span - 1, dtype=np.uint64)
+    smallest = g[g == _slide(np.concatenate([pad, label, pad]), span, np.maximum)]
+    twice = np.isin(label[first], smallest[1:][smallest[1:] == smallest[:-1]])
+    return label[first].view(np.int64), hashes.of(first, last + length).view(np.int64), first, last, twice
+
+
+def suffix_array(s: list[int]) -> list[int]:
+    """Starts of the sorted suffixes of ``s``, whose last symbol is 0 and occurs once, by induced sorting."""
+    n, size = len(s), max(s) + 1
+    small = bytearray(n)  # 1: the suffix is smaller than the next one
+    small[-1] = 1
+    for i in range(n - 2, -1, -1):
+        small[i] = s[i] < s[i + 1] or (s[i] == s[i + 1] and small[i + 1])
+    leftmost = [i for i in range(1, n) if small[i] and not small[i - 1]]
+    ends = np.cumsum(np.bincount(s, minlength=size)).tolist()
+
+    def induced(order: list[int]) -> list[int]:
+        out, tail = [0] * n, ends[:]
+        for i in reversed(order):
+            tail[s[i]] -= 1
+            out[tail[s[i]]] = i
+        head = [0, *ends[:-1]]
+        for j in range(n):
+            i = out[j] - 1
+            if i >= 0 and not small[i]:
+                out[head[s[i]]] = i
+                head[s[i]] += 1
+        tail = ends[:]
+        for j in range(n - 1, -1, -1):
+            i = out[j] - 1
+            if i >= 0 and small[i]:
+                tail[s[i]] -= 1
+                out[tail[s[i]]] = i
+        out[0] = n - 1
+        return out
+
+    order = [i for i in induced(leftmost) if i and small[i] and not small[i - 1]]
+    stop = dict(zip(leftmost, [i + 1 for i in leftmost[1:]] + [n]))
+    names, name, before = {}, -1, None
+    for i in order:
+        part = s[i:stop[i]]
+        name += part != before
+        names[i], before = name, part
+    if name + 1 < len(order):
+        order = [leftmost[i] for i in suffix_array([names[i] for i in leftmost])]
+    return induced(order)
+
+
+def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
+    """For each piece, where strings of ``length`` bytes start that also start elsewhere in the pieces."""
+    text = np.concatenate([np.append(np.frombuffer(p, np.uint8).astype(np.int64) + 2, 1) for p in pieces] + [[0]]).tolist()
+    order = suffix_array(text)
+    before = dict(zip(order[1:], order))
+    again, same = np.zeros(len(text), dtype=bool), 0
+    for i in range(len(text) - 1):  # common prefixes with the suffix sorted before, in text order
+        j = before[i]
+        while text[i + same] == text[j + same]:
+            same += 1
+        if same >= length:
+            again[i] = again[j] = True
+        same = max(same - 1, 0)
+    at, out = 0, []
+    for p in pieces:
+        out.append(np.flatnonzero(again[at:at + max(len(p) - length + 1, 0)]))
+        at += len(p) + 1
+    return out
+
+
+def _joined(starts: np.ndarray, length: int) -> list[dict]:
+    """The bytes that strings at sorted ``starts`` cover, as ranges."""
+    if not len(starts):
+        return []
+    cut = np.flatnonzero(np.diff(starts) > length)
+    return [{"a": int(a), "b": int(b) + length} for a, b in zip(starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)])]
+
+
+_RANGES = "array<struct<a:int,b:int>>"
+_RANGES_ARROW = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
+
+
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
+                   shard_bytes: int = 1 << 18) -> DataFrame:
+    """Remove every byte that a string of ``length`` bytes covers which also starts elsewhere in the texts.
+
+    Returns ``(id, n_bytes, n_removed, n_spans, kept)`` with the remaining UTF-8
+    bytes.  Strings don't cross texts, may overlap, and are judged on the texts
+    as given.  Null texts are empty.  Ids must be unique; a text with a null id
+    is kept whole.
+
+    Runs of windows whose whole span recurs are settled by counting.  Of runs
+    that share only their label, one copy of each distinct span is sorted.
+    """
+    kind = docs.schema[id_col].dataType.simpleString()
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("t"))
+    seed = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
+
+    def label(batches):
+        for b in batches:
+            for k in range(0, b.num_rows, 500):
+                rows = [(i, _runs(t, length, seed)) for i, t in enumerate(b.column(1).slice(k, 500).cast(pa.binary()).to_pylist()) if len(t) >= length]
+                if rows:
+                    owner = np.repeat([k + i for i, _ in rows], [len(r[0]) for _, r in rows])
+                    columns = [np.concatenate(c) for c in zip(*(r for _, r in rows))]
+                    yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(owner)), *map(pa.array, columns)], ["id", "label", "span", "a", "b", "twice"])
+
+    runs = stored(texts.mapInArrow(label, f"id {kind}, label long, span long, a long, b long, twice boolean"), "runs")
+    spans = runs.groupBy("label", "span").agg(F.count("a").alias("n"), F.max("twice").alias("twice"), F.min(F.struct("id", "a", "b")).alias("one"))
+    labels = spans.groupBy("label").agg(F.count("n").alias("kinds"), F.sum("n").alias("all")).where("all > 1 OR kinds > 1")
+    shared = stored(spans.join(labels, "label", "left").where("all > 1 OR twice")
+                    .select("label", "span", "one", (F.col("n") > 1).alias("whole"), (F.coalesce("kinds", F.lit(1)) > 1).alias("mixed"), "twice"), "shared")
+
+    def cut(batches):
+        for b in batches:
+            rows = [(w["label"], w["span"], t[w["a"]:w["b"] + length]) for t, own in zip(b.column(0).cast(pa.binary()).to_pylist(), b.column(1).to_pylist()) for w in own]
+            for k in range(0, len(rows), 5000):
+                columns = zip(*rows[k:k + 5000])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["label", "span", "piece"])
+
+    wanted = (shared.where("mixed OR (twice AND NOT whole)")
+              .groupBy(F.col("one.id").alias("own")).agg(F.collect_list(F.struct("label", "span", "one.a", "one.b")).alias("cuts")))
+    pieces = (texts.join(wanted, F.col("id") == F.col("own")).select("t", "cuts").mapInArrow(cut, "label long, span long, piece binary")
+              .repartition("label").sortWithinPartitions("label"))
+
+    def sort_shards(batches):
+        held, size = [], 0
+
+        def found():
+            starts = repeated_starts([p for _, _, p in held], length)
+            return pa.RecordBatch.from_arrays([pa.array([x[0] for x in held]), pa.array([x[1] for x in held]),
+                                               pa.array([_joined(x, length) for x in starts], _RANGES_ARROW)], ["label", "span", "ranges"])
+        for b in batches:
+            for row in zip(*(c.to_pylist() for c in b.columns)):
+                if size >= shard_bytes and row[0] != held[-1][0]:
+                    yield found()
+                    held, size = [], 0
+                held.append(row)
+                size += len(row[2])
+        if held:
+            yield found()
+
+    sorted_ranges = pieces.mapInArrow(sort_shards, f"label long, span long, ranges {_RANGES}")
+    settled = shared.join(sorted_ranges, ["label", "span"], "left").where("whole OR size(ranges) > 0").select("label", "span", "whole", "ranges")
+    covered = F.when(F.col("whole"), F.array(F.struct(F.col("a").cast("int").alias("a"), (F.col("b") + length).cast("int").alias("b")))).otherwise(
+        F.transform("ranges", lambda r: F.struct((r.a + F.col("a")).cast("int").alias("a"), (r.b + F.col("a")).cast("int").alias("b"))))
+    gone = (runs.join(settled, ["label", "span"]).select("id", covered.alias("r"))
+            .groupBy(F.col("id").alias("own")).agg(F.flatten(F.collect_list("r")).alias("ranges")))
+
+    def remove(batches):
+        for b in batches:
+            rows = []
+            for t, ranges in zip(b.column(1).cast(pa.binary()).to_pylist(), b.column(2).to_pylist()):
+                kept, at, spans = [], 0, 0
+                for a, e in sorted((r["a"], r["b"]) for r in ranges or []):
+                    if a > at or not spans:
+                        kept.append(t[at:a])
+                        spans += 1
+                    at = max(at, e)
+                kept = b"".join([*kept, t[at:]])
+                rows.append((len(t), len(t) - len(kept), spans, kept))
+            columns = list(zip(*rows)) or [[]] * 4
+            yield pa.RecordBatch.from_arrays([b.column(0), *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
+                                             ["id", "n_bytes", "n_removed", "n_spans", "kept"])
+    return (texts.join(gone, F.col("id") == F.col("own"), "left").select("id", "t", "ranges")
+            .mapInArrow(remove, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"))
+
+
+def documents_without_repeats(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    out = remove_repeats(read_table(spark, base, "documents", ["doc_id", "text"]))
+    return out.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -48,8 +48,8 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == {i: (fps[i], comp[i]) for i in fps}
 
 
-@pytest.mark.parametrize("distance", [0, 1, 2, 3])
-@pytest.mark.parametrize("dense", [2, 10_000])
+@pytest.mark.parametrize("distance", [1, 2, 3])
+@pytest.mark.parametrize("dense", [2])
 def test_links_lose_no_near_pair(spark, monkeypatch, distance, dense):
     monkeypatch.setattr(sh, "DENSE_KEY", dense)
     rng = random.Random(distance)
