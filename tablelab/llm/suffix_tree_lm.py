@@ -42,6 +42,13 @@ def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes[keep], raw[keep], np.concatenate([[0], np.cumsum(lengths)[:-1]])
 
 
+def _parts(texts: list[bytes], size: int = 4 << 20) -> list[slice]:
+    """Neighbouring texts of about ``size`` bytes together; arrays over a part take some forty times that."""
+    ends = np.cumsum([len(t) for t in texts])
+    cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
+    return [slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a]
+
+
 def _token_hash(token: bytes) -> int:
     return xxhash.xxh64_intdigest(token)
 
@@ -54,10 +61,17 @@ def count_corpus(texts: DataFrame) -> DataFrame:
             words: Counter = Counter()
             for t in rows:
                 words.update(t.lower().split())
-            codes, raw, _ = _grams(rows)
-            grams, n = np.unique(codes, return_counts=True)
+            found, bytes_seen = [], np.zeros(256, dtype=np.int64)
+            for part in _parts(rows):
+                codes, raw, _ = _grams(rows[part])
+                found.append(np.unique(codes, return_counts=True))
+                bytes_seen += np.bincount(raw, minlength=256)
+            if not found:
+                continue
+            grams, back = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
+            n = np.bincount(back, weights=np.concatenate([c for _, c in found])).astype(np.int64)
             keys = np.array([_token_hash(w) for w in words], dtype=np.uint64).view(np.int64)
-            for kind, k, c in ((0, keys, list(words.values())), (1, grams, n), (2, np.arange(256), np.bincount(raw, minlength=256))):
+            for kind, k, c in ((0, keys, list(words.values())), (1, grams, n), (2, np.arange(256), bytes_seen)):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(k), kind, dtype=np.int32)),
                                                   pa.array(np.asarray(k, dtype=np.int64)), pa.array(np.asarray(c, dtype=np.int64))],
                                                  ["kind", "key", "n"])
@@ -165,29 +179,29 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     def run(batches):
         tree, keys, ns = shared.value
         for b in batches:
-            texts = b.column(1).cast(pa.binary()).to_pylist()
-            if not texts:
-                continue
-            bags = [Counter(t.lower().split()) for t in texts]
-            sizes = np.array([len(x) for x in bags])
-            tokens = np.array([_token_hash(w) for x in bags for w in x], dtype=np.uint64).view(np.int64)
-            times = np.array([n for x in bags for n in x.values()], dtype=np.int64)
-            owner = np.repeat(np.arange(len(texts)), sizes)
-            hit = np.zeros(len(tokens), dtype=bool)
-            sums, known = np.full(len(texts), np.log10(ends + 1)), np.full(len(texts), int(ends > 0))
-            if len(keys):
-                i = np.minimum(np.searchsorted(keys, tokens), len(keys) - 1)
-                hit = keys[i] == tokens
-                sums = sums + np.bincount(owner[hit], weights=times[hit] * np.log10(ns[i[hit]] + 1), minlength=len(texts))
-                known = known + np.bincount(owner[hit], weights=times[hit], minlength=len(texts)).astype(np.int64)
-            n = np.bincount(owner, weights=times, minlength=len(texts)).astype(np.int64) + 1
-            rest = owner[~hit]
-            none = pa.nulls(len(rest), pa.float64())
-            yield pa.RecordBatch.from_arrays(
-                [b.column(0), pa.array(np.arange(len(texts)) * 0x9E3779B97F4A7C1), pa.array(n), pa.array(known.astype(np.int64)),
-                 pa.array(sums), pa.array(tree.score(texts))], names)
-            yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(rest)), pa.array(tokens[~hit]), pa.array(times[~hit]),
-                                              pa.nulls(len(rest), pa.int64()), none, none], names)
+            every = b.column(1).cast(pa.binary()).to_pylist()
+            for part in _parts(every):
+                texts, ids = every[part], b.column(0)[part]
+                bags = [Counter(t.lower().split()) for t in texts]
+                sizes = np.array([len(x) for x in bags])
+                tokens = np.array([_token_hash(w) for x in bags for w in x], dtype=np.uint64).view(np.int64)
+                times = np.array([n for x in bags for n in x.values()], dtype=np.int64)
+                owner = np.repeat(np.arange(len(texts)), sizes)
+                hit = np.zeros(len(tokens), dtype=bool)
+                sums, known = np.full(len(texts), np.log10(ends + 1)), np.full(len(texts), int(ends > 0))
+                if len(keys):
+                    i = np.minimum(np.searchsorted(keys, tokens), len(keys) - 1)
+                    hit = keys[i] == tokens
+                    sums = sums + np.bincount(owner[hit], weights=times[hit] * np.log10(ns[i[hit]] + 1), minlength=len(texts))
+                    known = known + np.bincount(owner[hit], weights=times[hit], minlength=len(texts)).astype(np.int64)
+                n = np.bincount(owner, weights=times, minlength=len(texts)).astype(np.int64) + 1
+                rest = owner[~hit]
+                none = pa.nulls(len(rest), pa.float64())
+                yield pa.RecordBatch.from_arrays(
+                    [ids, pa.array(np.arange(len(texts)) * 0x9E3779B97F4A7C1), pa.array(n), pa.array(known.astype(np.int64)),
+                     pa.array(sums), pa.array(tree.score(texts))], names)
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(rest)), pa.array(tokens[~hit]), pa.array(times[~hit]),
+                                                  pa.nulls(len(rest), pa.int64()), none, none], names)
     names = ["id", "key", "n", "known", "part", "score"]
     kind = docs.schema[id_col].dataType.simpleString()
     scored = rows.select("id", "t").mapInArrow(run, f"id {kind}, key long, n long, known long, part double, score double")
