@@ -62,7 +62,8 @@ def baseline_forecasts(series: DataFrame, h: int = 4, ma_len: int = 14,
     rows = F.array(
         F.struct(F.lit("naive").alias("method"), F.col(y).alias("yhat")),
         F.struct(F.lit("mean").alias("method"), F.col("_mean").alias("yhat")),
-        F.struct(F.lit("moving_average").alias("method"), F.col("_ma").alias("yhat")))
+        F.struct(F.lit("moving_average").alias("method"),
+                 F.when(F.col(N) >= ma_len + h - 1, F.col("_ma")).alias("yhat")))
     out = tail.select(key, step.alias("step"), F.inline(rows))
     return out.filter(F.col("yhat").isNotNull()).select(key, "method", "step", "yhat")
 

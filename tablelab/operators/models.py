@@ -47,7 +47,7 @@ def positive_probability(df: DataFrame, prob_col: str = "probability", out: str
 def exact_auc(df: DataFrame, label: str, score: str, keys: Sequence[str] = ()) -> DataFrame:
     """Exact AUC per key group (ties 1/2)."""
     parts = auc_from_counts(df, list(keys), label, score)
-    return parts.select(*keys, F.try_divide(F.col("_won"), F.col("_pos") * F.col("_neg")).alias("auc"))
+    return parts.select(*keys, F.try_divide(F.col("_won"), F.col("_pos").cast("double") * F.col("_neg")).alias("auc"))
 
 
 def stratified_folds(df: DataFrame, label: str, key: str, k: int, seed: int,

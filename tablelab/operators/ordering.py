@@ -136,7 +136,7 @@ def global_cumsum(df: DataFrame, order_by: Sequence[str | Column], value_cols: s
             yield pd.DataFrame(out)
 
     local = slim.mapInPandas(local_running_sums, schema)
-    totals = local.groupBy("_ord_part").agg(*[F.max(f"_cs_s{i}").alias(f"_cs_t{i}") for i in range(len(values))])
+    totals = local.groupBy("_ord_part").agg(*[F.max_by(f"_cs_s{i}", "_ord_mid").alias(f"_cs_t{i}") for i in range(len(values))])
     offsets = None
     for i in range(len(values)):
         o = _offsets(totals.select("_ord_part", F.col(f"_cs_t{i}").alias("_n")), "_n") \

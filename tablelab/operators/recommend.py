@@ -32,14 +32,14 @@ def user_auc(labelled: DataFrame, user: str, score: str = "score") -> DataFrame:
     out = users.join(parts, user, "left")
     pos, neg = F.coalesce("_pos", F.lit(0)), F.coalesce("_neg", F.lit(0))
     auc = F.when(pos == 0, F.lit(0.5)).when(neg == 0, F.lit(None)) \
-        .otherwise(F.col("_won") / (pos * neg))
+        .otherwise(F.col("_won") / (pos.cast("double") * neg))
     return out.select(user, auc.cast("double").alias("auc"))
 
 
 def pooled_auc(labelled: DataFrame, score: str = "score") -> DataFrame:
     """One AUC over all scored cells (ties count 1/2), from counts per distinct score."""
     parts = auc_from_counts(labelled.filter(F.col(score).isNotNull()), [], "relevant", score)
-    return parts.select(F.try_divide(F.col("_won"), F.col("_pos") * F.col("_neg")).alias("auc"))
+    return parts.select(F.try_divide(F.col("_won"), F.col("_pos").cast("double") * F.col("_neg")).alias("auc"))
 
 
 def top_k(labelled: DataFrame, user: str, item: str, k: int, score: str = "score") -> DataFrame:

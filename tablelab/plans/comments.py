@@ -54,7 +54,7 @@ def explode_top_level(spark: SparkSession, base: str) -> DataFrame:
         .select("comment_id", F.col("idx").cast("int").alias("idx"), "tag")
 
 
-def _topic_model(spark, base, k: int = 10, vocab_size: int = 5000, max_iter: int = 30):
+def _topic_model(spark, base, k: int = 10, max_iter: int = 30):
     """Fit LDA on word counts of cleaned English comments."""
     from pyspark.ml.clustering import LDA
     from pyspark.ml.feature import CountVectorizer
@@ -64,7 +64,7 @@ def _topic_model(spark, base, k: int = 10, vocab_size: int = 5000, max_iter: int
     stops = F.array(*[F.lit(w) for w in tx.STOP_WORDS])
     docs = _clean(spark, base, lang="en").withColumn(
         "words", F.filter(F.split("clean", " "), lambda w: (w != "") & ~F.array_contains(stops, w)))
-    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocab_size, minDF=2.0).fit(docs)
+    cv = CountVectorizer(inputCol="words", outputCol="features", vocabSize=2**31 - 1, minDF=1.0).fit(docs)
     counted = cv.transform(docs).filter(F.size("words") > 0).cache()
     lda = LDA(k=k, maxIter=max_iter, seed=SEED, optimizer="online", featuresCol="features").fit(counted)
     return cv, lda, counted
@@ -73,8 +73,8 @@ def _topic_model(spark, base, k: int = 10, vocab_size: int = 5000, max_iter: int
 def topic_terms(spark: SparkSession, base: str, n_terms: int = 10) -> DataFrame:
     """The highest-weighted words of each of ten topics learned from cleaned comments.
 
-    The vocabulary is capped by ``vocabSize``, so mapping term indices back to
-    words joins against a table of bounded size.
+    Every word counts, however rare.  The listed terms, ``n_terms`` a topic,
+    are the small side of the join that maps their indices back to words.
     """
     cv, lda, counted = _topic_model(spark, base)
     topics = lda.describeTopics(n_terms)
@@ -82,7 +82,7 @@ def topic_terms(spark: SparkSession, base: str, n_terms: int = 10) -> DataFrame:
     long = topics.select("topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("_r", "_t"))
     out = long.select(F.col("topic").cast("int").alias("topic"), (F.col("_r") + 1).cast("int").alias("rank"),
                       F.col("_t.termIndices").alias("term_index"), F.col("_t.termWeights").alias("weight"))
-    result = out.join(F.broadcast(vocab), "term_index").select("topic", "rank", "term", "weight")
+    result = vocab.join(F.broadcast(out), "term_index").select("topic", "rank", "term", "weight")
     counted.unpersist()
     return result
 

@@ -13,11 +13,11 @@ from tablelab.sources.tables import read_table
 FILE_LABELS = ["cat", "dog", "bird", "fish", "horse"]
 
 
-def export_table(spark: SparkSession, base: str, mode: str = "create-only", text: bool = False,
+def export_table(spark: SparkSession, base: str, mode: str = "create-only", as_text: bool = False,
                  target: str | None = None) -> DataFrame:
     """Write the account table to ``target`` in the given mode and read the target back."""
     target = target or f"{new_work_dir(spark, 'export_table')}/accounts"
-    fs.write_table(read_table(spark, base, "user_accounts"), target, mode=mode, text=text)
+    fs.write_table(read_table(spark, base, "user_accounts"), target, mode=mode, text=as_text)
     return spark.read.parquet(target)
 
 

@@ -178,7 +178,7 @@ def session_stream(spark: SparkSession, base: str, gap: str = "30 minutes", out_
     sessions = (events.withColumn("_t", _instant("event_ts"))
                 .withWatermark("_t", LATENESS)
                 .dropDuplicatesWithinWatermark(["event_id"])
-                .groupBy("user_id", F.session_window("_t", gap).alias("s"))
+                .groupBy("user_id", F.session_window("_t", f"{gap} -1 microseconds").alias("s"))
                 .agg(F.min("event_ts").alias("_a"), F.max("event_ts").alias("_b"),
                      F.count(F.lit(1)).alias("events")))
     _run(sessions.select("user_id", "_a", "_b", "events").writeStream.format("parquet")
