@@ -1,7 +1,7 @@
 """Removal of long byte strings that occur more than once in a corpus.
 
-Windows that can only be equal if they share a label are brought together, and
-the suffix array of each such shard finds those that are.
+Windows that can only be equal if they share a long core are brought together,
+and the suffix array of each such shard finds those that are.
 """
 
 from __future__ import annotations
@@ -58,21 +58,37 @@ def _slide(x: np.ndarray, width: int, pick) -> np.ndarray:
     return pick(x[:len(x) - (width - step)], x[width - step:]) if width > step else x
 
 
-def _runs(text: bytes, length: int, seed: np.ndarray) -> tuple:
-    """Runs of windows with one label: label, hash of the text they span, first and last start, whether one may recur inside.
+def _runs(text: bytes, length: int, width: int, seed: np.ndarray) -> tuple:
+    """Runs of neighbouring windows that share a core: label, hash of the text they span, first and last start, core's start.
 
-    The label of a window is the smallest hash of its grams, so equal windows
-    have equal labels wherever they occur.
+    Each window is anchored at the first of its grams with the smallest hash.
+    Windows with one anchor whose distance to it lies in the same block of
+    ``width`` all contain the same ``length + 1 - width`` bytes, the core.  The
+    label is the core's hash, so equal windows have equal labels wherever they
+    occur, and no two windows of one run are equal.
     """
     hashes, grams, span = Hashes(text, seed), np.arange(len(text) - GRAM + 1), length - GRAM + 1
     g = hashes.of(grams, grams + GRAM)
-    label = _slide(g, span, np.minimum)
-    first = np.flatnonzero(np.concatenate([[True], label[1:] != label[:-1]]))
-    last = np.append(first[1:], len(label)) - 1
+    smallest = _slide(g, span, np.minimum)
+    n = len(smallest)
+    begins = np.append(True, smallest[1:] != smallest[:-1])
+    begins[1:] |= g[:n - 1] == smallest[:-1]
+    first = np.flatnonzero(begins)
+    last = np.append(first[1:], n) - 1
     pad = np.zeros(span - 1, dtype=np.uint64)
-    smallest = g[g == _slide(np.concatenate([pad, label, pad]), span, np.maximum)]
-    twice = np.isin(label[first], smallest[1:][smallest[1:] == smallest[:-1]])
-    return label[first].view(np.int64), hashes.of(first, last + length).view(np.int64), first, last, twice
+    low = np.flatnonzero(g == _slide(np.concatenate([pad, smallest, pad]), span, np.maximum))
+    kinds, kind = np.unique(g[low], return_inverse=True)
+    places = np.sort(kind << 32 | low)
+    anchor = places[np.searchsorted(places, np.searchsorted(kinds, smallest[first]) << 32 | last)] & 0xFFFFFFFF
+
+    far = (anchor - first) // width
+    blocks = far - (anchor - last) // width + 1
+    at = np.repeat(np.arange(len(first)), blocks)
+    block = far[at] - np.arange(len(at)) + np.repeat(np.cumsum(blocks) - blocks, blocks)
+    core = anchor[at] - block * width
+    a, b = np.maximum(first[at], core - width + 1), np.minimum(last[at], core)
+    label = hashes.of(core, core + length + 1 - width) + block.astype(np.uint64)
+    return label.view(np.int64), hashes.of(a, b + length).view(np.int64), *(x.astype(np.int32) for x in (a, b, core))
 
 
 def suffix_array(s: list[int]) -> list[int]:
@@ -117,9 +133,9 @@ def suffix_array(s: list[int]) -> list[int]:
     return induced(order)
 
 
-def repeated_starts(pieces: list[bytes], length: int) -> list[np.ndarray]:
-    """For each piece, where strings of ``length`` bytes start that also start elsewhere in the pieces."""
-    text = np.concatenate([np.append(np.frombuffer(p, np.uint8).astype(np.int64) + 2, 1) for p in pieces] + [[0]]).tolist()
+def repeated_starts(pieces: list[list[int]], length: int) -> list[np.ndarray]:
+    """For each piece, where ``length`` symbols start that also start elsewhere in the pieces; symbols are over 1."""
+    text = [x for p in pieces for x in (*p, 1)] + [0]
     order = suffix_array(text)
     before = dict(zip(order[1:], order))
     again, same = np.zeros(len(text), dtype=bool), 0
@@ -150,7 +166,7 @@ _RANGES_ARROW = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
-                   shard_bytes: int = 1 << 18) -> DataFrame:
+                   width: int = 32, shard_symbols: int = 1 << 16) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also starts elsewhere in the texts.
 
     Returns ``(id, n_bytes, n_removed, n_spans, kept)`` with the remaining UTF-8
@@ -159,53 +175,58 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     is kept whole.
 
     Runs of windows whose whole span recurs are settled by counting.  Of runs
-    that share only their label, one copy of each distinct span is sorted.
+    that share only their core, one copy of each distinct span is sorted, with
+    the core as a single symbol: at most ``2 * width - 1`` symbols each.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
+    kind, width = docs.schema[id_col].dataType.simpleString(), min(width, length)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("t"))
     seed = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
     def label(batches):
         for b in batches:
             for k in range(0, b.num_rows, 500):
-                rows = [(i, _runs(t, length, seed)) for i, t in enumerate(b.column(1).slice(k, 500).cast(pa.binary()).to_pylist()) if len(t) >= length]
+                rows = [(i, _runs(t, length, width, seed)) for i, t in enumerate(b.column(1).slice(k, 500).cast(pa.binary()).to_pylist()) if len(t) >= length]
                 if rows:
                     owner = np.repeat([k + i for i, _ in rows], [len(r[0]) for _, r in rows])
                     columns = [np.concatenate(c) for c in zip(*(r for _, r in rows))]
-                    yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(owner)), *map(pa.array, columns)], ["id", "label", "span", "a", "b", "twice"])
+                    yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(owner)), *map(pa.array, columns)], ["id", "label", "span", "a", "b", "core"])
 
-    runs = stored(texts.mapInArrow(label, f"id {kind}, label long, span long, a long, b long, twice boolean"), "runs")
-    spans = runs.groupBy("label", "span").agg(F.count("a").alias("n"), F.max("twice").alias("twice"), F.min(F.struct("id", "a", "b")).alias("one"))
-    labels = spans.groupBy("label").agg(F.count("n").alias("kinds"), F.sum("n").alias("all")).where("all > 1 OR kinds > 1")
-    shared = stored(spans.join(labels, "label", "left").where("all > 1 OR twice")
-                    .select("label", "span", "one", (F.col("n") > 1).alias("whole"), (F.coalesce("kinds", F.lit(1)) > 1).alias("mixed"), "twice"), "shared")
+    runs = stored(texts.mapInArrow(label, f"id {kind}, label long, span long, a int, b int, core int"), "runs")
+    spans = runs.groupBy("label", "span").agg(F.count("a").alias("n"), F.min(F.struct("id", "a", "b", "core")).alias("one"))
+    labels = runs.groupBy("label").agg(F.count("a").alias("n"), (F.min("span") != F.max("span")).alias("mixed")).where("n > 1").select("label", "mixed")
+    shared = stored(spans.join(labels, "label").select("label", "span", "one", (F.col("n") > 1).alias("whole"), "mixed"), "shared")
 
     def cut(batches):
         for b in batches:
-            rows = [(w["label"], w["span"], t[w["a"]:w["b"] + length]) for t, own in zip(b.column(0).cast(pa.binary()).to_pylist(), b.column(1).to_pylist()) for w in own]
+            rows = [(w["label"], w["span"], t[w["a"]:w["core"]], t[w["core"] + length + 1 - width:w["b"] + length])
+                    for t, own in zip(b.column(0).cast(pa.binary()).to_pylist(), b.column(1).to_pylist()) for w in own]
             for k in range(0, len(rows), 5000):
                 columns = zip(*rows[k:k + 5000])
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary()))], ["label", "span", "piece"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
+                                                 ["label", "span", "before", "after"])
 
-    wanted = (shared.where("mixed OR (twice AND NOT whole)")
-              .groupBy(F.col("one.id").alias("own")).agg(F.collect_list(F.struct("label", "span", "one.a", "one.b")).alias("cuts")))
-    pieces = (texts.join(wanted, F.col("id") == F.col("own")).select("t", "cuts").mapInArrow(cut, "label long, span long, piece binary")
+    wanted = (shared.where("mixed").groupBy(F.col("one.id").alias("own"))
+              .agg(F.collect_list(F.struct("label", "span", "one.a", "one.b", "one.core")).alias("cuts")))
+    pieces = (texts.join(wanted, F.col("id") == F.col("own")).select("t", "cuts")
+              .mapInArrow(cut, "label long, span long, before binary, after binary")
               .repartition("label").sortWithinPartitions("label"))
 
     def sort_shards(batches):
-        held, size = [], 0
+        held, size, cores = [], 0, 0
 
         def found():
-            starts = repeated_starts([p for _, _, p in held], length)
+            starts = repeated_starts([p for _, _, p in held], width)
             return pa.RecordBatch.from_arrays([pa.array([x[0] for x in held]), pa.array([x[1] for x in held]),
                                                pa.array([_joined(x, length) for x in starts], _RANGES_ARROW)], ["label", "span", "ranges"])
         for b in batches:
-            for row in zip(*(c.to_pylist() for c in b.columns)):
-                if size >= shard_bytes and row[0] != held[-1][0]:
-                    yield found()
-                    held, size = [], 0
-                held.append(row)
-                size += len(row[2])
+            for name, span, before, after in zip(*(c.to_pylist() for c in b.columns)):
+                if held and name != held[-1][0]:
+                    cores += 1
+                    if size >= shard_symbols:
+                        yield found()
+                        held, size, cores = [], 0, 0
+                held.append((name, span, [*(x + 2 for x in before), 258 + cores, *(x + 2 for x in after)]))
+                size += len(held[-1][2])
         if held:
             yield found()
 

@@ -65,7 +65,12 @@ def test_removed_repeats_match_every_window(spark):
     texts += [texts[0]] * 2 + [common[:35], common[:20] + text(40)]
     raw, length = [(t or "").encode() for t in texts], 30
     seen = Counter(t[i:i + length] for t in raw for i in range(len(t) - length + 1))
-    got = {r.id: r for r in substring_dedup.remove_repeats(frame(spark, texts), length=length, shard_bytes=100).collect()}
+    for width in (1, 7, 30):
+        got = {r.id: r for r in substring_dedup.remove_repeats(frame(spark, texts), length=length, width=width, shard_symbols=100).collect()}
+        check_kept(raw, seen, length, got)
+
+
+def check_kept(raw, seen, length, got):
     for i, t in enumerate(raw):
         gone = {b for k in range(len(t) - length + 1) if seen[t[k:k + length]] > 1 for b in range(k, k + length)}
         kept = bytes(c for b, c in enumerate(t) if b not in gone)
