@@ -66,6 +66,9 @@ def _runs(text: bytes, length: int, width: int, seed: np.ndarray) -> tuple:
     ``width`` all contain the same ``length + 1 - width`` bytes, the core.  The
     label is the core's hash, so equal windows have equal labels wherever they
     occur, and no two windows of one run are equal.
+
+    Of runs that recur in the text, one is returned; the bytes they cover come
+    as ranges beside the runs.
     """
     hashes, grams, span = Hashes(text, seed), np.arange(len(text) - GRAM + 1), length - GRAM + 1
     g = hashes.of(grams, grams + GRAM)
@@ -88,7 +91,14 @@ def _runs(text: bytes, length: int, width: int, seed: np.ndarray) -> tuple:
     core = anchor[at] - block * width
     a, b = np.maximum(first[at], core - width + 1), np.minimum(last[at], core)
     label = hashes.of(core, core + length + 1 - width) + block.astype(np.uint64)
-    return label.view(np.int64), hashes.of(a, b + length).view(np.int64), *(x.astype(np.int32) for x in (a, b, core))
+    spans = hashes.of(a, b + length)
+    _, one, times = np.unique(label ^ _mixed(spans), return_index=True, return_counts=True)
+    runs = [x[one] for x in (label.view(np.int64), spans.view(np.int64), *(x.astype(np.int32) for x in (a, b, core)))]
+    if len(one) == len(a):
+        return runs, []
+    again = np.ones(len(a), dtype=bool)
+    again[one[times == 1]] = False
+    return runs, _joined(np.concatenate([np.arange(x, y + 1) for x, y in zip(a[again], b[again])]), length)
 
 
 def suffix_array(s: list[int]) -> list[int]:
@@ -174,7 +184,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     as given.  Null texts are empty.  Ids must be unique; a text with a null id
     is kept whole.
 
-    Runs of windows whose whole span recurs are settled by counting.  Of runs
+    Runs of windows whose whole span recurs are settled by counting: within a
+    text where they are found, across texts by a shuffle.  Of runs
     that share only their core, one copy of each distinct span is sorted, with
     the core as a single symbol: at most ``2 * width - 1`` symbols each.
     """
@@ -185,16 +196,24 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def label(batches):
         for b in batches:
             for k in range(0, b.num_rows, 500):
-                rows = [(i, _runs(t, length, width, seed)) for i, t in enumerate(b.column(1).slice(k, 500).cast(pa.binary()).to_pylist()) if len(t) >= length]
+                rows = [(i, *_runs(t, length, width, seed)) for i, t in enumerate(b.column(1).slice(k, 500).cast(pa.binary()).to_pylist()) if len(t) >= length]
                 if rows:
-                    owner = np.repeat([k + i for i, _ in rows], [len(r[0]) for _, r in rows])
-                    columns = [np.concatenate(c) for c in zip(*(r for _, r in rows))]
-                    yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(owner)), *map(pa.array, columns)], ["id", "label", "span", "a", "b", "core"])
-
+                    owner = np.repeat([k + i for i, _, _ in rows], [len(r[0]) for _, r, _ in rows])
+                    columns = [np.concatenate(c) for c in zip(*(r for _, r, _ in rows))]
+                    yield pa.RecordBatch.from_arrays([b.column(0).take(pa.array(owner)), *map(pa.array, columns)], names)
+                known = [(k + i, r["a"], r["b"] - length) for i, _, ranges in rows for r in ranges]
+                if known:
+                    owner, first, last = (pa.array(c, pa.int32()) for c in zip(*known))
+                    none = pa.nulls(len(known), pa.int64())
+                    yield pa.RecordBatch.from_arrays([b.column(0).take(owner), none, none, first, last, first], names)
+
+    names = ["id", "label", "span", "a", "b", "core"]
     runs = stored(texts.mapInArrow(label, f"id {kind}, label long, span long, a int, b int, core int"), "runs")
-    spans = runs.groupBy("label", "span").agg(F.count("a").alias("n"), F.min(F.struct("id", "a", "b", "core")).alias("one"))
-    labels = runs.groupBy("label").agg(F.count("a").alias("n"), (F.min("span") != F.max("span")).alias("mixed")).where("n > 1").select("label", "mixed")
-    shared = stored(spans.join(labels, "label").select("label", "span", "one", (F.col("n") > 1).alias("whole"), "mixed"), "shared")
+    common = runs.where("label IS NOT NULL").groupBy("label").agg(F.count("a").alias("n")).where("n > 1").select("label")
+    near = stored(runs.join(common, "label"), "near")
+    spans = near.groupBy("label", "span").agg(F.count("a").alias("n"), F.min(F.struct("id", "a", "b", "core")).alias("one"))
+    mixed = near.groupBy("label").agg((F.min("span") != F.max("span")).alias("mixed"))
+    shared = stored(spans.join(mixed, "label").select("label", "span", "one", (F.col("n") > 1).alias("whole"), "mixed"), "shared")
 
     def cut(batches):
         for b in batches:
@@ -234,7 +253,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     settled = shared.join(sorted_ranges, ["label", "span"], "left").where("whole OR size(ranges) > 0").select("label", "span", "whole", "ranges")
     covered = F.when(F.col("whole"), F.array(F.struct(F.col("a").cast("int").alias("a"), (F.col("b") + length).cast("int").alias("b")))).otherwise(
         F.transform("ranges", lambda r: F.struct((r.a + F.col("a")).cast("int").alias("a"), (r.b + F.col("a")).cast("int").alias("b"))))
-    gone = (runs.join(settled, ["label", "span"]).select("id", covered.alias("r"))
+    known = runs.where("label IS NULL").select("id", F.array(F.struct("a", (F.col("b") + length).cast("int").alias("b"))).alias("r"))
+    gone = (near.join(settled, ["label", "span"]).select("id", covered.alias("r")).unionByName(known)
             .groupBy(F.col("id").alias("own")).agg(F.flatten(F.collect_list("r")).alias("ranges")))
 
     def remove(batches):
