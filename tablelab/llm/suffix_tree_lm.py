@@ -1,10 +1,9 @@
-"""Log probabilities of texts under a probabilistic suffix tree and a word-frequency baseline."""
+"""Log probabilities of texts under a probabilistic suffix tree over words."""
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,207 +12,179 @@ from pyspark.sql import functions as F
 from tablelab.llm.storage import stored
 from tablelab.sources.tables import read_table
 
-DEPTH = 5
-_END, _BITS = 31, 5
-#: Each byte's symbol: white space 0, letters 1 to 26 in either case, other ASCII 27, bytes of other characters 28 to 30.
-_SYMBOL = np.array([0 if b in b" \t\n\r\x0b\x0c" else (b | 32) - 96 if chr(b).isalpha() and b < 128 else 27 if b < 128
-                    else 28 if b >= 192 else 29 + b % 2 for b in range(256)], dtype=np.uint32)
-
-
-def _grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Codes of the last ``DEPTH`` + 1 symbols at each byte and end of the joined texts, their bytes and the texts' starts.
-
-    A text is preceded by end marks, so contexts don't reach into the one before.
-    """
-    pad = DEPTH
-    lengths = np.array([len(t) + 1 for t in texts])
-    raw = np.frombuffer(b"".join(b"\xff" * pad + t + b"\xff" for t in texts), dtype=np.uint8)
-    at = np.concatenate([[0], np.cumsum(lengths + pad)[:-1]]) + pad
-    symbols = _SYMBOL[raw]
-    for k in range(pad):
-        symbols[at - 1 - k] = _END
-    symbols[at + lengths - 1] = _END
-    codes = symbols.copy()
-    for k in range(1, DEPTH + 1):
-        codes[k:] |= symbols[:-k] << np.uint32(_BITS * k)
-    keep = np.ones(len(raw), dtype=bool)
-    for k in range(pad):
-        keep[at - 1 - k] = False
-    return codes[keep], raw[keep], np.concatenate([[0], np.cumsum(lengths)[:-1]])
+#: Key of the end mark among the hashed words.
+END = -1
 
 
 def _parts(texts: list[bytes], size: int = 4 << 20) -> list[slice]:
-    """Neighbouring texts of about ``size`` bytes together; arrays over a part take some forty times that."""
+    """Neighbouring texts of about ``size`` bytes together, which bounds the arrays over a part."""
     ends = np.cumsum([len(t) for t in texts])
     cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
     return [slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a]
 
 
-def _token_hash(token: bytes) -> int:
-    return xxhash.xxh64_intdigest(token)
+class _WordKeys(dict):
+    """Hashes of words, remembered while they are few enough."""
 
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > 300_000:
+            self.clear()
+        self[word] = key = xxhash.xxh64_intdigest(word) - (1 << 63)
+        return key
 
-def count_corpus(texts: DataFrame) -> DataFrame:
-    """``(kind, key, n)`` over all rows of ``(t)``: word hashes (0), symbol runs (1) and bytes (2)."""
-    def run(batches):
-        for b in batches:
-            rows = [t or b"" for t in b.column(0).cast(pa.binary()).to_pylist()]
-            words: Counter = Counter()
-            for t in rows:
-                words.update(t.lower().split())
-            found, bytes_seen = [], np.zeros(256, dtype=np.int64)
-            for part in _parts(rows):
-                codes, raw, _ = _grams(rows[part])
-                found.append(np.unique(codes, return_counts=True))
-                bytes_seen += np.bincount(raw, minlength=256)
-            if not found:
-                continue
-            grams, back = np.unique(np.concatenate([g for g, _ in found]), return_inverse=True)
-            n = np.bincount(back, weights=np.concatenate([c for _, c in found])).astype(np.int64)
-            keys = np.array([_token_hash(w) for w in words], dtype=np.uint64).view(np.int64)
-            for kind, k, c in ((0, keys, list(words.values())), (1, grams, n), (2, np.arange(256), bytes_seen)):
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(k), kind, dtype=np.int32)),
-                                                  pa.array(np.asarray(k, dtype=np.int64)), pa.array(np.asarray(c, dtype=np.int64))],
-                                                 ["kind", "key", "n"])
-            yield pa.RecordBatch.from_arrays([pa.array([0], pa.int32()), pa.array([-1]), pa.array([len(rows)])], ["kind", "key", "n"])
-    return texts.mapInArrow(run, "kind int, key long, n long").groupBy("kind", "key").agg(F.sum("n").alias("n"))
+    def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the words of the joined texts, each text closed by the end mark, and the texts' starts."""
+        words = [t.lower().split() for t in texts]
+        sizes = np.array([len(w) + 1 for w in words])
+        keys = np.fromiter((k for w in words for k in (*map(self.__getitem__, w), END)), dtype=np.int64, count=sizes.sum())
+        return keys, np.cumsum(sizes) - sizes
+
+
+def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Positions of ``values`` in the sorted ``known``, -1 where absent."""
+    if not len(known):
+        return np.full(len(values), -1)
+    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
+    return np.where(known[at] == values, at, -1)
 
 
 class SuffixTree:
-    """Next-symbol distributions of the retained contexts, each smoothed by its parent's.
+    """Next-word distributions after contexts of no, one, two and more words, each smoothed by that of its suffix.
 
-    A context is kept if its distribution differs from that of its longest
-    kept suffix by at least ``min_gain`` nats over all its occurrences.
+    The root has ``(c + 1) / (total + distinct + 1)`` for a word counted ``c``
+    times.  A run of words is its context's number and its last word's; its
+    own number names it as a context one level deeper.  A context whose
+    distribution gains less than ``min_gain`` nats over its suffix's, over all
+    its occurrences, is no state of its own: its suffix's holds there.
     """
 
-    def __init__(self, grams: list[tuple[np.ndarray, np.ndarray]], byte_counts: np.ndarray, min_gain: float = 20.0,
-                 prior: float = 5.0):
-        """``grams[k]`` has the codes of ``k`` context symbols and the next one, sorted, with their counts."""
-        self.tables: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-        for k, (codes, n) in enumerate(grams):
-            contexts, group = np.unique(codes >> _BITS, return_inverse=True)
-            total = np.bincount(group, weights=n, minlength=len(contexts))
-            below = np.exp(self._log(codes, k - 1)) if k else np.full(len(codes), 1 / 32)
-            p = (n + prior * below) / (total[group] + prior)
-            gain = np.bincount(group, weights=n * np.log(p / below), minlength=len(contexts))
-            kept = (gain >= min_gain) | (k == 0)
-            rest = np.log(prior / (total + prior))
-            self.tables.append((codes[kept[group]], np.log(p)[kept[group]], contexts[kept], rest[kept]))
-        shares = np.bincount(_SYMBOL, weights=byte_counts + 1.0, minlength=32)
-        self.byte_log = np.log((byte_counts + 1.0) / shares[_SYMBOL])
-
-    def _log(self, codes: np.ndarray, depth: int) -> np.ndarray:
-        """Log probability of each next symbol in the state of its longest kept context of up to ``depth`` symbols."""
-        out, left, at = np.zeros(len(codes)), np.asarray(codes), np.arange(len(codes))
-        for k in range(depth, -1, -1):
-            known, logs, contexts, rest = self.tables[k]
-            part = left & ((1 << _BITS * (k + 1)) - 1)
-            if len(known):
-                i = np.minimum(np.searchsorted(known, part), len(known) - 1)
-                hit = known[i] == part
-                out[at[hit]] += logs[i[hit]]
-                left, at, part = left[~hit], at[~hit], part[~hit]
-                i = np.minimum(np.searchsorted(contexts, part >> _BITS), len(contexts) - 1)
-                state = contexts[i] == part >> _BITS
-                out[at[state]] += rest[i[state]]
-        out[at] += np.log(1 / 32)
+    def __init__(self, keys: np.ndarray, n: np.ndarray, total: int, distinct: int, prior: float = 5.0, min_gain: float = 3.0):
+        """``keys`` are the sorted keys of the frequent words and the end mark, ``n`` their counts."""
+        self.keys, self.prior, self.min_gain = keys, prior, min_gain
+        self.root = np.log((n + 1) / (total + distinct + 1))
+        self.codes, self.n, self.shorter = [np.arange(1, len(keys) + 1)], [n], [np.zeros(len(keys), dtype=np.int64)]
+        self.gain, self.rest = [np.zeros(len(keys))], [np.zeros(1)]
+
+    def _walk(self, keys: np.ndarray, starts: np.ndarray):
+        """For each level from the first: contexts, codes of the runs (0: none) and their numbers."""
+        at = _find(self.keys, keys)
+        words = at + 1
+        for level in range(1, len(self.codes) + 1):
+            context = np.append(0, at[:-1] + 1)
+            context[starts] = _find(self.keys, np.array([END]))[0] + 1 if level == 1 else 0
+            code = np.where((context > 0) & (words > 0), context << 32 | words, 0)
+            at = _find(self.codes[level], code) if level < len(self.codes) else None
+            yield context, code, at
+
+    def runs(self, keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Codes and counts of the runs one word longer than those known, whose context and last word are frequent."""
+        *_, (_, code, _) = self._walk(keys, starts)
+        return np.unique(code[code > 0], return_counts=True)
+
+    def grow(self, codes: np.ndarray, n: np.ndarray) -> None:
+        """Add the next level from its frequent runs, sorted by code."""
+        context, word = (codes >> 32) - 1, (codes & 0xFFFFFFFF) - 1
+        if len(self.codes) == 1:
+            shorter = word
+        else:
+            shorter = _find(self.codes[-1], self.shorter[-1][context] + 1 << 32 | word + 1)
+        below, seen = self.gain[-1][shorter] + self.root[word], self.n[-1]
+        left = seen - np.bincount(context, weights=n, minlength=len(seen))
+        rest = np.log((left + self.prior) / (seen + self.prior))
+        p = np.log(n / (seen[context] + self.prior) + np.exp(rest[context] + below))
+        state = np.bincount(context, weights=n * (p - below), minlength=len(seen)) + left * rest >= self.min_gain
+        self.codes.append(codes)
+        self.n.append(n)
+        self.shorter.append(shorter)
+        self.gain.append(np.where(state[context], p, below) - self.root[word])
+        self.rest.append(np.where(state, rest, 0.0))
+
+    def gains(self, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """By how much the longest state before each word changes its log probability from the root's."""
+        out = np.zeros(len(keys))
+        for level, (context, _, at) in enumerate(self._walk(keys, starts), 1):
+            if at is not None:
+                missed = out + np.append(0.0, self.rest[level])[context]
+                out = np.where(at >= 0, np.append(self.gain[level], 0.0)[at], missed)
         return out
 
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Log10 probability of each text and its end; a byte's is its symbol's times its share of the symbol."""
-        codes, raw, starts = _grams(texts)
-        used, back = np.unique(codes, return_inverse=True)
-        logs = self._log(used.astype(np.int64), DEPTH)[back]
-        own = self.byte_log[raw]
-        own[np.append(starts[1:], len(raw)) - 1] = 0
-        return np.add.reduceat(logs + own, starts) / np.log(10)
 
+def _counted(texts: DataFrame, count) -> DataFrame:
+    """``(key, n)`` summed over what ``count`` finds in the words of each part of ``(t)``."""
+    def run(batches):
+        words = _WordKeys()
+        for b in batches:
+            every = b.column(0).cast(pa.binary()).to_pylist()
+            for part in _parts(every):
+                keys, n = count(*words.read(every[part]))
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(n, pa.int64())], ["key", "n"])
+    return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
-def grow_tree(counts: DataFrame, min_share: float = 2e-6) -> SuffixTree:
-    """The tree of the counted symbol runs.
 
-    Contexts below ``min_share`` of all positions are left out, so no depth has
-    more than 1 / ``min_share`` of them, however large the corpus.
-    """
-    runs = counts.where("kind = 1")
-    total = runs.agg(F.sum("n")).first()[0] or 0
-    grams = []
-    for k in range(DEPTH + 1):
-        level = runs.groupBy(F.col("key").bitwiseAND(F.lit((1 << _BITS * (k + 1)) - 1)).alias("code")).agg(F.sum("n").alias("n"))
-        level = level.withColumn("context", F.shiftright("code", _BITS))
-        common = level.groupBy("context").agg(F.sum("n").alias("c")).where(F.col("c") >= max(1.0, min_share * total)).select("context")
-        found = level.join(common, "context").select("code", "n").toPandas().sort_values("code")
-        grams.append((found["code"].to_numpy(np.int64), found["n"].to_numpy(float)))
-    byte_counts = np.zeros(256)
-    for k, n in counts.where("kind = 2").select("key", "n").collect():
-        byte_counts[k] = n
-    return SuffixTree(grams, byte_counts)
+def _gathered(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    found: pd.DataFrame = counts.toPandas().sort_values("key")
+    return found["key"].to_numpy(np.int64), found["n"].to_numpy(float)
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
-                common_share: float = 1e-6) -> DataFrame:
+                common_share: float = 5e-7, depth: int = 2) -> DataFrame:
     """Scores of all texts by models of those where ``training`` holds.
 
     Returns ``(id, n_tokens, n_known, train_tokens, base_score, score)``.  Words
     end at ASCII white space, A-Z are lower-cased and one end mark follows the last.
     ``base_score`` adds log10((c + 1) / (N + 1 * (V + 1))) over them, with c
     the word's count, N all counts and V the distinct words in training;
-    ``score`` is the suffix tree's.  A null text is empty.  Ids must be unique.
+    ``score`` is that of a suffix tree with this root and contexts of up to
+    ``depth`` words.  A null text is empty.  Ids must be unique.
 
-    Words of at least ``common_share`` of all are looked up in a broadcast
-    table, which therefore has at most 1 / ``common_share`` of them; the rest
-    are joined by a shuffle.
+    All words and runs are counted.  Those of at least ``common_share`` of all
+    (and two) make up the tree, so a level has at most 1 / ``common_share`` of
+    them and can be broadcast.  Each level counts only extensions of the one
+    before.  Counts of rarer words are joined by a shuffle.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("t"),
                        training.alias("train"))
-    counts = stored(count_corpus(rows.where("train").select("t")), "counts")
-    tree = grow_tree(counts)
-    words = counts.where("kind = 0")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    ends = words.where("key = -1").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common = words.where((F.col("n") >= max(1.0, common_share * total)) & (F.col("key") != -1)).select("key", "n").toPandas().sort_values("key")
-    keys, ns = common["key"].to_numpy(np.int64), common["n"].to_numpy(float)
-    unit = float(np.log10(total + distinct + 1))
-    shared = docs.sparkSession.sparkContext.broadcast((tree, keys, ns))
+    learned = rows.where("train").select("t")
+    counts = stored(_counted(learned, lambda keys, starts: np.unique(keys, return_counts=True)), "words")
+    total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
+    least = max(2.0, common_share * total)
+    frequent = (F.col("n") >= least) | (F.col("key") == END)
+    tree = SuffixTree(*_gathered(counts.where(frequent)), total, distinct)
+    for _ in range(depth):
+        known = docs.sparkSession.sparkContext.broadcast(tree)
+        tree.grow(*_gathered(_counted(learned, lambda keys, starts, known=known: known.value.runs(keys, starts)).where(F.col("n") >= least)))
+    shared = docs.sparkSession.sparkContext.broadcast(tree)
+    unseen = -float(np.log10(total + distinct + 1))
 
     def run(batches):
-        tree, keys, ns = shared.value
+        tree, words = shared.value, _WordKeys()
         for b in batches:
             every = b.column(1).cast(pa.binary()).to_pylist()
             for part in _parts(every):
-                texts, ids = every[part], b.column(0)[part]
-                bags = [Counter(t.lower().split()) for t in texts]
-                sizes = np.array([len(x) for x in bags])
-                tokens = np.array([_token_hash(w) for x in bags for w in x], dtype=np.uint64).view(np.int64)
-                times = np.array([n for x in bags for n in x.values()], dtype=np.int64)
-                owner = np.repeat(np.arange(len(texts)), sizes)
-                hit = np.zeros(len(tokens), dtype=bool)
-                sums, known = np.full(len(texts), np.log10(ends + 1)), np.full(len(texts), int(ends > 0))
-                if len(keys):
-                    i = np.minimum(np.searchsorted(keys, tokens), len(keys) - 1)
-                    hit = keys[i] == tokens
-                    sums = sums + np.bincount(owner[hit], weights=times[hit] * np.log10(ns[i[hit]] + 1), minlength=len(texts))
-                    known = known + np.bincount(owner[hit], weights=times[hit], minlength=len(texts)).astype(np.int64)
-                n = np.bincount(owner, weights=times, minlength=len(texts)).astype(np.int64) + 1
-                rest = owner[~hit]
-                none = pa.nulls(len(rest), pa.float64())
+                ids = b.column(0)[part]
+                keys, starts = words.read(every[part])
+                sizes = np.diff(np.append(starts, len(keys)))
+                at = _find(tree.keys, keys)
+                base = np.where(at >= 0, np.append(tree.root / np.log(10), 0.0)[at], unseen)
+                gain = np.add.reduceat(tree.gains(keys, starts), starts) / np.log(10)
                 yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(np.arange(len(texts)) * 0x9E3779B97F4A7C1), pa.array(n), pa.array(known.astype(np.int64)),
-                     pa.array(sums), pa.array(tree.score(texts))], names)
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(rest)), pa.array(tokens[~hit]), pa.array(times[~hit]),
-                                                  pa.nulls(len(rest), pa.int64()), none, none], names)
-    names = ["id", "key", "n", "known", "part", "score"]
+                    [ids, pa.array(starts * 0x9E3779B97F4A7 + 1), pa.array(sizes), pa.array(np.add.reduceat((at >= 0).astype(np.int64), starts)),
+                     pa.array(np.add.reduceat(base, starts)), pa.array(gain)], names)
+                rare = at < 0
+                none = pa.nulls(int(rare.sum()), pa.float64())
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.repeat(np.arange(len(sizes)), sizes)[rare])), pa.array(keys[rare]),
+                                                  none.cast(pa.int64()), none.cast(pa.int64()), none, none], names)
+    names = ["id", "key", "tokens", "known", "base", "gain"]
     kind = docs.schema[id_col].dataType.simpleString()
-    scored = rows.select("id", "t").mapInArrow(run, f"id {kind}, key long, n long, known long, part double, score double")
-    rare = words.where(F.col("key") != -1).select("key", F.col("n").alias("c"))
-    whole = F.col("score").isNotNull()
-    return (scored.join(rare, "key", "left").where(whole | F.col("c").isNotNull())
-            .select("id", "score", F.when(whole, F.col("n")).alias("tokens"),
-                    F.when(whole, F.col("known")).otherwise(F.when(F.col("c").isNotNull(), F.col("n")).otherwise(0)).alias("known"),
-                    F.when(whole, F.col("part")).otherwise(F.col("n") * F.log10(F.coalesce("c", F.lit(0)) + 1)).alias("part"))
-            .groupBy("id").agg(F.max("tokens").alias("n_tokens"), F.sum("known").alias("n_known"),
-                               F.lit(total).cast("long").alias("train_tokens"), F.sum("part").alias("part"), F.max("score").alias("score"))
-            .select("id", "n_tokens", "n_known", "train_tokens", (F.col("part") - F.col("n_tokens") * unit).alias("base_score"), "score"))
+    scored = rows.select("id", "t").mapInArrow(run, f"id {kind}, key long, tokens long, known long, base double, gain double")
+    rare = counts.where(~frequent).select("key", F.col("n").alias("c"))
+    word = F.col("tokens").isNull()
+    return (scored.join(rare, "key", "left").where(~word | F.col("c").isNotNull())
+            .select("id", "tokens", "gain", F.when(word, 1).otherwise(F.col("known")).alias("known"),
+                    F.when(word, F.log10(F.col("c") + 1)).otherwise(F.col("base")).alias("base"))
+            .groupBy("id").agg(F.max("tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                               F.sum("base").alias("base_score"), F.max("gain").alias("gain"))
+            .select("id", "n_tokens", "n_known", "train_tokens", "base_score", (F.col("base_score") + F.col("gain")).alias("score")))
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:

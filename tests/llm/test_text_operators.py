@@ -176,16 +176,23 @@ def test_scores_of_texts(spark):
     assert suffix_tree_lm.score_texts(docs.limit(0), docs.doc_id > 0).count() == 0
 
 
-def test_next_symbols_sum_to_one():
+def test_next_words_sum_to_one_and_contexts_help():
     import numpy as np
 
-    text = b"the then there. The thing" * 40
-    codes, raw, _ = suffix_tree_lm._grams([text])
-    grams = [tuple(np.unique(codes.astype(np.int64) & ((1 << 5 * (k + 1)) - 1), return_counts=True)) for k in range(suffix_tree_lm.DEPTH + 1)]
-    tree = suffix_tree_lm.SuffixTree(grams, np.bincount(raw, minlength=256).astype(float))
-    for context in [*codes[:30].astype(np.int64), 12345]:
-        following = (context >> 5 << 5) + np.arange(32)
-        assert np.exp(tree._log(following, suffix_tree_lm.DEPTH)).sum() == pytest.approx(1)
+    texts = [b"the cat sat on the mat", b"the cat ran", b"a dog sat on the cat"] * 9
+    keys, starts = suffix_tree_lm._WordKeys().read(texts)
+    words, n = np.unique(keys, return_counts=True)
+    tree = suffix_tree_lm.SuffixTree(words, n.astype(float), len(keys), len(words))
+    for _ in range(2):
+        codes, times = tree.runs(keys, starts)
+        tree.grow(codes, times.astype(float))
+    for at in range(8):
+        before = keys[:at]
+        follow = [tree.gains(np.append(before, w), np.array([0]))[-1] for w in words]
+        unseen = tree.gains(np.append(before, 12345), np.array([0]))[-1] - np.log(len(keys) + len(words) + 1)
+        if suffix_tree_lm.END not in before:
+            assert np.exp(np.append(tree.root + follow, unseen)).sum() == pytest.approx(1)
+    assert tree.gains(keys, starts).mean() > 0.5
 
 
 def test_fingerprints_of_neighbours(spark):
