@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from tablelab.llm.storage import stored
 from tablelab.sources.tables import read_table
 
-#: Key of the end mark among the hashed words.
-END = -1
+#: Key of the end mark among the hashed words, and a byte for it that no UTF-8 text has.
+END, _MARK = -1, b"\xff"
 
 
 def _parts(texts: list[bytes], size: int = 4 << 20) -> list[slice]:
@@ -29,15 +29,14 @@ class _WordKeys(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) > 300_000:
             self.clear()
-        self[word] = key = xxhash.xxh64_intdigest(word) - (1 << 63)
+        self[word] = key = END if word == _MARK else xxhash.xxh64_intdigest(word) - (1 << 63)
         return key
 
     def read(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Keys of the words of the joined texts, each text closed by the end mark, and the texts' starts."""
-        words = [t.lower().split() for t in texts]
-        sizes = np.array([len(w) + 1 for w in words])
-        keys = np.fromiter((k for w in words for k in (*map(self.__getitem__, w), END)), dtype=np.int64, count=sizes.sum())
-        return keys, np.cumsum(sizes) - sizes
+        words = b" \xff ".join([*texts, b""]).lower().split()
+        keys = np.fromiter(map(self.__getitem__, words), dtype=np.int64, count=len(words))
+        return keys, np.append(0, np.flatnonzero(keys == END)[:-1] + 1)
 
 
 def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
