@@ -35,7 +35,7 @@ def roc_points(df: DataFrame, keys: Sequence[str], label: str = "label",
     counts = df.groupBy(*keys, F.col(score).alias("threshold")).agg(
         F.count_if(F.col(label) == 0).alias("_n0"), F.count_if(F.col(label) == 1).alias("_n1"))
     run = grouped_cumsum(counts, keys, [F.desc("threshold")], ["_n0", "_n1"], ["_c0", "_c1"])
-    totals = counts.groupBy(*keys).agg(F.sum("_n0").alias("_t0"), F.sum("_n1").alias("_t1"))
+    totals = run.groupBy(*keys).agg(F.sum("_n0").alias("_t0"), F.sum("_n1").alias("_t1"))
     out = run.join(totals, keys) if keys else run.crossJoin(F.broadcast(totals))
     return out.select(*keys, "threshold",
                       F.try_divide(F.col("_c0").cast("double"), F.col("_t0")).alias("fpr"),

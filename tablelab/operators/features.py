@@ -44,17 +44,14 @@ class OneHotModel:
 
 
 class OneHotEncoder:
-    """Learns the distinct non-null levels of a column (at most ``max_levels``)."""
+    """Learns the distinct non-null levels of a column; each becomes a column of the result."""
 
-    def __init__(self, column: str, max_levels: int = 1000, order: Sequence[str] | None = None):
-        self.column, self.max_levels, self.order = column, max_levels, order
+    def __init__(self, column: str, order: Sequence[str] | None = None):
+        self.column, self.order = column, order
 
     def fit(self, df: DataFrame) -> OneHotModel:
-        levels = (df.select(self.column).filter(F.col(self.column).isNotNull()).distinct()
-                  .limit(self.max_levels + 1).collect())
+        levels = df.select(self.column).filter(F.col(self.column).isNotNull()).distinct().collect()
         found = sorted(r[0] for r in levels)
-        if len(found) > self.max_levels:
-            raise ValueError(f"{self.column} has more than {self.max_levels} levels")
         if self.order:
             found = [lv for lv in self.order if lv in found] + [lv for lv in found if lv not in self.order]
         return OneHotModel(self.column, found)

@@ -1,64 +1,49 @@
-"""Exact global positions and running sums without a single-task window.
+"""Exact positions, neighbours and running sums in a global order, from one sort.
 
 ``row_number().over(Window.orderBy(...))`` with no partition moves every row
-into one task.  These helpers instead range-partition the rows on the full sort
-key (which must be a total order), number rows inside each range partition with
-``monotonically_increasing_id`` (partition index in the high bits, local row
-index in the low 33 bits), and add per-partition offsets.  The offset table has
-one row per range partition, so its size is bounded by the partition count and
-it is safe to broadcast.
-
-Range bounds are sampled each time a plan branch runs, so two branches of one
-plan (the offsets and the rows) could disagree on which row sits in which
-partition.  The numbered rows are therefore checkpointed (a reliable write to
-the shared ``spark.checkpoint.dir``) before they are used twice; this also
-cuts the lineage, so a lost executor re-reads the checkpoint instead of
-re-running the sort with other bounds.
+into one task, and a window partitioned by a key moves all rows of a hot key
+into one.  :func:`in_order` instead range-partitions the rows on the full sort
+key, which must be a total order, and sorts each partition.  Everything else is
+found inside the sorted partitions; only one edge row per partition crosses
+them.  The edge tables are thus bounded by the partition count and safe to
+broadcast, and no row is shuffled again after the sort.
+
+Range bounds are sampled each time a plan runs, so the sorted rows are
+checkpointed in the shared ``spark.checkpoint.dir`` before they are read twice.
+A lost executor re-reads them instead of sorting again with other bounds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-_LOCAL_BITS = 33
-_LOCAL_MASK = (1 << _LOCAL_BITS) - 1
-
-
-def _partitions(df: DataFrame, num_partitions: int | None) -> int:
-    if num_partitions:
-        return int(num_partitions)
-    spark = df.sparkSession
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
+from tablelab.session import checkpointed, stored
 
-def _fixed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and read it back."""
-    from tablelab.session import checkpointed
-
-    return checkpointed(df)
+_LOCAL_BITS = 33
+#: Partition of a row in the global order, and its 0-based place there.
+PLACE = ["_ord_part", "_ord_at"]
 
 
 def _as_columns(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def _offsets(counts: DataFrame, count_col: str) -> DataFrame:
-    """Exclusive running totals of per-partition counts, as a small broadcastable table.
-
-    ``counts`` has one row per range partition, so it is bounded by the
-    partition count; it is summed on the driver instead of in a window.
-    """
-    rows = sorted((int(r["_ord_part"]), int(r[count_col] or 0)) for r in counts.collect())
-    run, out = 0, []
-    for part, n in rows:
-        out.append((part, run))
-        run += n
-    return counts.sparkSession.createDataFrame(out, "_ord_part long, _ord_offset long")
+def in_order(df: DataFrame, order_by: Sequence[str | Column], num_partitions: int | None = None) -> DataFrame:
+    """``df`` sorted over all its partitions, with the columns of :data:`PLACE`."""
+    cols = _as_columns(order_by)
+    n = int(num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    place = F.monotonically_increasing_id()  # partition in the high bits, place in the low ones
+    rows = df.repartitionByRange(n, *cols).sortWithinPartitions(*cols).withColumn("_ord_id", place)
+    return checkpointed(rows.withColumn(PLACE[0], F.shiftright("_ord_id", _LOCAL_BITS))
+                        .withColumn(PLACE[1], F.col("_ord_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+                        .drop("_ord_id"))
 
 
 def global_rank(df: DataFrame, order_by: Sequence[str | Column], rank_col: str = "pos",
@@ -68,124 +53,84 @@ def global_rank(df: DataFrame, order_by: Sequence[str | Column], rank_col: str =
     ``order_by`` must be a total order (end it with a unique key), otherwise
     tied rows get an arbitrary but valid order.
     """
-    cols = _as_columns(order_by)
-    n = _partitions(df, num_partitions)
-    ranged = (df.repartitionByRange(n, *cols)
-              .sortWithinPartitions(*cols)
-              .withColumn("_ord_mid", F.monotonically_increasing_id())
-              .withColumn("_ord_part", F.shiftright("_ord_mid", _LOCAL_BITS))
-              .withColumn("_ord_local", F.col("_ord_mid").bitwiseAND(F.lit(_LOCAL_MASK))))
-    ranged = _fixed(ranged)
-    counts = ranged.groupBy("_ord_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = _offsets(counts, "_n")
-    return (ranged.join(F.broadcast(offsets), "_ord_part", "left")
-            .withColumn(rank_col, (F.coalesce(F.col("_ord_offset"), F.lit(0)) + F.col("_ord_local")).cast("long"))
-            .drop("_ord_mid", "_ord_part", "_ord_local", "_ord_offset"))
+    rows = in_order(df, order_by, num_partitions)
+    before = Window.orderBy("_ord_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_ord_part").agg(F.count(F.lit(1)).alias("_n")) \
+        .select("_ord_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_ord_start"))
+    return (rows.join(F.broadcast(starts), "_ord_part")
+            .withColumn(rank_col, F.col("_ord_start") + F.col("_ord_at")).drop("_ord_start", *PLACE))
 
 
 def rank_within(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
                 rank_col: str = "pos", size_col: str | None = None,
                 num_partitions: int | None = None) -> DataFrame:
-    """0-based position inside each ``keys`` group, for few, possibly huge groups.
+    """0-based position inside each ``keys`` group; optionally also the group's size.
 
-    A window partitioned by ``keys`` would put a hot group into one task; here
-    the whole table is ranked globally on ``keys + order_by`` and each group's
-    first position is subtracted.  Optionally adds the group size.
+    Groups are counted inside each sorted partition.  The counts are joined by
+    partition and group, so rows of a hot group stay spread over its partitions
+    even where there are too many groups to broadcast.
     """
-    ranked = global_rank(df, [*keys, *order_by], rank_col="_g", num_partitions=num_partitions)
-    aggs = [F.min("_g").alias("_g0")]
+    keys = list(keys)
+    rows = in_order(df, [*keys, *order_by], num_partitions)
+    parts = rows.groupBy(F.col("_ord_part").alias("_part"), *[F.col(k).alias(f"_key_{k}") for k in keys]).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_ord_at").alias("_first"))
+    group = Window.partitionBy(*[f"_key_{k}" for k in keys])
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = stored(parts.select("_part", *[f"_key_{k}" for k in keys], F.sum("_n").over(group).alias("_size"),
+                                (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift")),
+                   "group-places")
+    out = rows.join(parts, [F.col("_ord_part") == F.col("_part"),
+                            *[F.col(k).eqNullSafe(F.col(f"_key_{k}")) for k in keys]])
+    out = out.withColumn(rank_col, F.col("_ord_at") + F.col("_shift"))
     if size_col:
-        aggs.append(F.count(F.lit(1)).alias(size_col))
-    starts = ranked.groupBy(*keys).agg(*aggs)
-    out = ranked.join(starts, [ranked[k].eqNullSafe(starts[k]) for k in keys], "inner")
-    for k in keys:
-        out = out.drop(starts[k])
-    return out.withColumn(rank_col, F.col("_g") - F.col("_g0")).drop("_g", "_g0")
-
-
-def global_cumsum(df: DataFrame, order_by: Sequence[str | Column], value_cols: str | Sequence[str],
-                  out_cols: str | Sequence[str], num_partitions: int | None = None) -> DataFrame:
-    """Running sums (inclusive) of integral columns over the global ``order_by``.
-
-    Each range partition computes its local running sums in one vectorised
-    pass (pandas ``cumsum`` over Arrow batches, carrying totals between
-    batches); partition totals then become broadcast offsets.
-    """
-    values = [value_cols] if isinstance(value_cols, str) else list(value_cols)
-    outs = [out_cols] if isinstance(out_cols, str) else list(out_cols)
-    cols = _as_columns(order_by)
-    n = _partitions(df, num_partitions)
-    ranged = (df.repartitionByRange(n, *cols)
-              .sortWithinPartitions(*cols)
-              .withColumn("_ord_part", F.spark_partition_id().cast("long"))
-              .withColumn("_ord_mid", F.monotonically_increasing_id()))
-    ranged = _fixed(ranged)
-    slim = ranged.select("_ord_mid", "_ord_part", *[F.col(v).cast("long").alias(f"_cs_v{i}") for i, v in enumerate(values)])
-    schema = StructType([StructField("_ord_mid", LongType()), StructField("_ord_part", LongType())]
-                        + [StructField(f"_cs_s{i}", LongType()) for i in range(len(values))])
-
-    def local_running_sums(batches):
-        carry = [0] * len(values)
-        for pdf in batches:
-            out = {"_ord_mid": pdf["_ord_mid"], "_ord_part": pdf["_ord_part"]}
-            for i in range(len(values)):
-                running = pdf[f"_cs_v{i}"].fillna(0).astype("int64").cumsum() + carry[i]
-                if len(running):
-                    carry[i] = int(running.iloc[-1])
-                out[f"_cs_s{i}"] = running
-            yield pd.DataFrame(out)
-
-    local = slim.mapInPandas(local_running_sums, schema)
-    totals = local.groupBy("_ord_part").agg(*[F.max_by(f"_cs_s{i}", "_ord_mid").alias(f"_cs_t{i}") for i in range(len(values))])
-    offsets = None
-    for i in range(len(values)):
-        o = _offsets(totals.select("_ord_part", F.col(f"_cs_t{i}").alias("_n")), "_n") \
-            .withColumnRenamed("_ord_offset", f"_cs_o{i}")
-        offsets = o if offsets is None else offsets.join(o, "_ord_part")
-    sums = local.join(F.broadcast(offsets), "_ord_part", "left").select(
-        "_ord_mid", *[(F.col(f"_cs_s{i}") + F.coalesce(F.col(f"_cs_o{i}"), F.lit(0))).alias(o) for i, o in enumerate(outs)])
-    return ranged.join(sums, "_ord_mid").drop("_ord_mid", "_ord_part")
-
-
-#: Up to this many rows, :func:`grouped_cumsum` uses a window per group: the
-#: whole input then fits one task comfortably.
-SMALL_INPUT_ROWS = 2_000_000
+        out = out.withColumn(size_col, F.col("_size"))
+    return out.drop("_part", "_size", "_shift", *PLACE, *[f"_key_{k}" for k in keys])
 
 
-def grouped_cumsum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
-                   value_cols: Sequence[str], out_cols: Sequence[str],
-                   small_rows: int = SMALL_INPUT_ROWS) -> DataFrame:
-    """Running sums inside each ``keys`` group, for few, possibly huge groups.
-
-    The input is usually already aggregated (counts per distinct score), so
-    its size is first measured with one count: when it has at most
-    ``small_rows`` rows a window per group is cheapest.  Beyond that the sums
-    run over the global order ``keys + order_by`` (no window holds a whole
-    group); each group's start is the smallest ``sum - value`` in it, taken
-    from a grouped aggregate and subtracted.
-    """
-    from pyspark.sql import Window
-
-    keys = list(keys)
-    if df.count() <= small_rows:
-        w = Window.partitionBy(*keys).orderBy(*_as_columns(order_by)) \
-            .rowsBetween(Window.unboundedPreceding, 0)
-        out = df
-        for v, o in zip(value_cols, out_cols):
-            out = out.withColumn(o, F.sum(F.col(v).cast("long")).over(w))
-        return out
-    if not keys:
-        return global_cumsum(df, order_by, value_cols, out_cols)
-    tmp = [f"_cs_g{i}" for i in range(len(value_cols))]
-    g = global_cumsum(df, [*keys, *order_by], value_cols, tmp)
-    starts = g.groupBy(*keys).agg(*[F.min(F.col(t) - F.col(v)).alias(f"{t}_0")
-                                    for t, v in zip(tmp, value_cols)])
-    out = g.join(starts, [g[k].eqNullSafe(starts[k]) for k in keys], "inner")
-    for k in keys:
-        out = out.drop(starts[k])
-    for t, o in zip(tmp, out_cols):
-        out = out.withColumn(o, F.col(t) - F.col(f"{t}_0"))
-    return out.drop(*tmp, *[f"{t}_0" for t in tmp])
+def attach_neighbours(rows: DataFrame, keys: Sequence[str], columns: Sequence[str],
+                      prev_prefix: str | None = "prev_", next_prefix: str | None = None) -> DataFrame:
+    """:func:`with_neighbours` for rows of :func:`in_order`, which keep their places."""
+    carry = list(dict.fromkeys([*keys, *columns]))
+    sides = [(p, shift) for p, shift in ((prev_prefix, 1), (next_prefix, -1)) if p is not None]
+    fields = [StructField(f"_{p}{c}", rows.schema[c].dataType) for p, _ in sides for c in carry]
+    schema = StructType([*rows.schema.fields, *fields])
+
+    def moved(batch, before, after):
+        new = []
+        for _, shift in sides:
+            for c in carry:
+                x, other = batch.column(c), before if shift == 1 else after
+                if other is None:
+                    edge = pa.nulls(1, x.type)
+                else:
+                    edge = other.column(c).slice(other.num_rows - 1 if shift == 1 else 0, 1)
+                new.append(pa.concat_arrays([edge, x.slice(0, len(x) - 1)] if shift == 1 else [x.slice(1), edge]))
+        return pa.RecordBatch.from_arrays([*batch.columns, *new], schema.names)
+
+    def run(batches):
+        before = held = None
+        for batch in batches:
+            if batch.num_rows:
+                if held is not None:
+                    yield moved(held, before, batch)
+                before, held = held, batch
+        if held is not None:
+            yield moved(held, before, None)
+
+    whole = F.struct(F.lit(True).alias("_there"), *carry)
+    w = Window.orderBy("_part")
+    edges = rows.groupBy(F.col("_ord_part").alias("_part")).agg(
+        F.min_by(whole, "_ord_at").alias("_a"), F.max_by(whole, "_ord_at").alias("_b"), F.max("_ord_at").alias("_end"))
+    edges = edges.select("_part", "_end", F.lag("_b").over(w).alias("_edge1"), F.lead("_a").over(w).alias("_edge-1"))
+    out = rows.mapInArrow(run, schema).join(F.broadcast(edges), F.col("_ord_part") == F.col("_part"))
+    for prefix, shift in sides:
+        edge, at_edge = F.col(f"`_edge{shift}`"), F.col("_ord_at") == (F.lit(0) if shift == 1 else F.col("_end"))
+        other = {c: F.when(at_edge, edge[c]).otherwise(F.col(f"_{prefix}{c}")) for c in carry}
+        same = ~at_edge | edge["_there"].isNotNull()
+        for k in keys:
+            same = same & F.col(k).eqNullSafe(other[k])
+        out = out.withColumns({f"{prefix}exists": same, **{f"{prefix}{c}": F.when(same, other[c]) for c in columns}})
+    return out.drop("_part", "_end", "_edge1", "_edge-1", *[f.name for f in fields])
 
 
 def with_neighbours(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
@@ -194,34 +139,78 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order_by: Sequence[str |
     """Attach the previous and/or next row's ``columns`` within each ``keys`` group.
 
     The same result as ``lag`` / ``lead`` over ``Window.partitionBy(keys)``,
-    but no task holds a whole group: rows get their exact global position in
-    ``keys + order_by`` and neighbours are found by an equi-join on position
-    (positions spread evenly), keeping only neighbours of the same group.
+    but no task holds a whole group: neighbours are taken inside the sorted
+    partitions.  ``{prefix}exists`` tells a missing neighbour from null values.
     """
-    keys = list(keys)
-    ranked = global_rank(df, [*keys, *order_by], rank_col="_nb_pos")
-    carry = list(dict.fromkeys([*keys, *columns]))
-    out = ranked
-    for prefix, shift in ((prev_prefix, 1), (next_prefix, -1)):
-        if prefix is None:
-            continue
-        other = ranked.select((F.col("_nb_pos") + shift).alias("_nb_pos"),
-                              *[F.col(c).alias(f"_{prefix}{c}") for c in carry])
-        out = out.join(other, "_nb_pos", "left")
-        same = None
-        for k in keys:
-            cond = F.col(k).eqNullSafe(F.col(f"_{prefix}{k}"))
-            same = cond if same is None else same & cond
-        for c in columns:
-            out = out.withColumn(f"{prefix}{c}", F.when(same, F.col(f"_{prefix}{c}")))
-        out = out.withColumn(f"{prefix}exists", F.coalesce(same, F.lit(False)))
-        out = out.drop(*[f"_{prefix}{c}" for c in carry])
-    return out.drop("_nb_pos")
-
-
-def previous_in_order(ranked: DataFrame, pos_col: str, columns: Sequence[str],
-                      prefix: str = "prev_") -> DataFrame:
-    """Attach the columns of the row at ``pos - 1`` of a globally ranked table."""
-    prev = ranked.select((F.col(pos_col) + 1).alias(pos_col),
-                         *[F.col(c).alias(prefix + c) for c in columns])
-    return ranked.join(prev, pos_col, "left")
+    return attach_neighbours(in_order(df, [*keys, *order_by]), keys, columns, prev_prefix, next_prefix).drop(*PLACE)
+
+
+def _differ(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Where two arrays differ; null equals null and NaN equals NaN."""
+    out = pc.or_(pc.fill_null(pc.not_equal(a, b), False), pc.xor(pc.is_null(a), pc.is_null(b)))
+    if pa.types.is_floating(a.type):
+        out = pc.and_not(out, pc.fill_null(pc.and_(pc.is_nan(a), pc.is_nan(b)), False))
+    return out.to_numpy(zero_copy_only=False)
+
+
+def running_sums(rows: DataFrame, keys: Sequence[str], value_cols: Sequence[str], out_cols: Sequence[str]) -> DataFrame:
+    """:func:`grouped_cumsum` for rows of :func:`in_order` sorted by ``keys`` first; they keep their places."""
+    keys, values, outs = list(keys), list(value_cols), list(out_cols)
+    schema = StructType([*rows.schema.fields, *[StructField(f"_sum_{o}", LongType()) for o in outs],
+                         StructField("_head", BooleanType())])
+
+    def run(batches):
+        carry, last, head = [0] * len(values), None, True
+        for b in batches:
+            if not b.num_rows:
+                continue
+            new = np.zeros(b.num_rows, dtype=bool)
+            for k in keys:
+                x = b.column(k)
+                new[1:] |= _differ(x.slice(1), x.slice(0, len(x) - 1))
+                if last is not None:
+                    new[:1] |= _differ(x.slice(0, 1), last.column(k).slice(last.num_rows - 1))
+            starts, group, sums = np.flatnonzero(new), np.cumsum(new) - 1, []
+            for i, v in enumerate(values):
+                x = pc.fill_null(b.column(v).cast(pa.int64()), 0).to_numpy(zero_copy_only=False)
+                total = np.cumsum(x)
+                # Group -1 goes on from the batch before.
+                sums.append(total - np.append(total[starts] - x[starts], -carry[i])[group])
+                carry[i] = int(sums[-1][-1])
+            first = (group < 0) & head
+            last, head = b, bool(first[-1])
+            yield pa.RecordBatch.from_arrays([*b.columns, *map(pa.array, sums), pa.array(first)], schema.names)
+
+    local = rows.mapInArrow(run, schema)
+    key, w = F.struct(F.lit(True), *keys), Window.orderBy("_ord_part")
+    edges = local.groupBy("_ord_part").agg(
+        F.min_by(key, "_ord_at").alias("_a"), F.max_by(key, "_ord_at").alias("_b"), F.max_by("_head", "_ord_at").alias("_one"),
+        *[F.max_by(f"_sum_{o}", "_ord_at").alias(f"_sum_{o}") for o in outs])
+    edges = edges.select("_ord_part", "_one", F.col("_a").eqNullSafe(F.lag("_b").over(w)).alias("_goes_on"),
+                         *[f"_sum_{o}" for o in outs])
+    so_far, offsets = [0] * len(outs), []
+    for part, one, goes_on, *sums in sorted(edges.collect()):
+        start = so_far if goes_on else [0] * len(outs)
+        offsets.append((part, *start))
+        so_far = [s + (a if one else 0) for s, a in zip(sums, start)]
+    table = rows.sparkSession.createDataFrame(
+        offsets, StructType([StructField("_part", LongType()), *[StructField(f"_from_{o}", LongType()) for o in outs]]))
+    out = local.join(F.broadcast(table), F.col("_ord_part") == F.col("_part"))
+    out = out.withColumns({o: F.col(f"_sum_{o}") + F.when(F.col("_head"), F.col(f"_from_{o}")).otherwise(0) for o in outs})
+    return out.drop("_part", "_head", *[f"{p}{o}" for o in outs for p in ("_sum_", "_from_")])
+
+
+def grouped_cumsum(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column],
+                   value_cols: Sequence[str], out_cols: Sequence[str], num_partitions: int | None = None) -> DataFrame:
+    """Running sums (inclusive) of integral columns inside each ``keys`` group; nulls count as 0.
+
+    Sums run inside the sorted partitions; a group that crosses an edge goes on
+    from the sum before it.
+    """
+    return running_sums(in_order(df, [*keys, *order_by], num_partitions), keys, value_cols, out_cols).drop(*PLACE)
+
+
+def global_cumsum(df: DataFrame, order_by: Sequence[str | Column], value_col: str, out_col: str,
+                  num_partitions: int | None = None) -> DataFrame:
+    """Running sum (inclusive) of an integral column over the global ``order_by``."""
+    return grouped_cumsum(df, [], order_by, [value_col], [out_col], num_partitions)

@@ -7,7 +7,6 @@ order or retries: the same seed always gives the same sample.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,11 +14,9 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.columns import seeded_u
 from tablelab.operators.ordering import global_rank
-from tablelab.session import checkpointed
 
-#: Up to this many rows a sample is a top-n by the seeded key over a small
-#: candidate set; larger samples use the exact distributed rank instead.
-TOP_N_LIMIT = 100_000
+#: Ranges of the seeded uniform that rows are counted in to find where a sample ends.
+RANGES = 1 << 16
 
 
 def sample_exact(df: DataFrame, key: Sequence[str], n: int, seed: int,
@@ -30,24 +27,20 @@ def sample_exact(df: DataFrame, key: Sequence[str], n: int, seed: int,
     the first ``n`` are kept: every subset of size ``n`` is equally likely.
     With ``strict`` a table smaller than ``n`` raises ``ValueError``.
 
-    ``orderBy(...).limit(n)`` merges every partition's local top ``n`` in one
-    task, so first only rows whose uniform lies below a cut a little above
-    ``n / N`` are kept (written to the shared folder): they include the ``n``
-    smallest unless fewer than ``n`` pass, which the count checks (the cut
-    sits six standard deviations above ``n``), and then the exact
-    distributed rank is used instead.
+    Rows are first counted in equal ranges of the uniform.  Only those up to
+    the range in which the ``n``-th row lies are sorted.
     """
     key = list(key)
     tagged = df.withColumn("_u", seeded_u(seed, *key))
-    total = df.count()
-    if strict and total < n:
+    counts = tagged.groupBy(F.floor(F.col("_u") * RANGES).alias("r")).count().collect()
+    if strict and sum(c for _, c in counts) < n:
         raise ValueError(f"cannot draw {n} rows from fewer")
-    if n <= TOP_N_LIMIT:
-        cut = min(1.0, (n + 6 * math.sqrt(n) + 50) / max(total, 1))
-        candidates = checkpointed(tagged.filter(F.col("_u") < cut))
-        if cut >= 1.0 or candidates.count() >= n:
-            return candidates.orderBy("_u", *key).limit(n).drop("_u")
-    ranked = global_rank(tagged, ["_u", *key], rank_col="_p")
+    seen, end = 0, 0
+    for r, c in sorted(counts):
+        if seen >= n:
+            break
+        seen, end = seen + c, r + 1
+    ranked = global_rank(tagged.filter(F.col("_u") * RANGES < end), ["_u", *key], rank_col="_p")
     return ranked.filter(F.col("_p") < n).drop("_u", "_p")
 
 

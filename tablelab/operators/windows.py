@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablelab.functions.columns import seconds_between
-from tablelab.operators.ordering import global_cumsum, global_rank, previous_in_order, with_neighbours
+from tablelab.operators.ordering import PLACE, attach_neighbours, in_order, running_sums, with_neighbours
 
 
 def _w(keys: Sequence[str], order_by: Sequence[str | Column]):
@@ -93,26 +93,18 @@ def consecutive_runs(df: DataFrame, key: str, order_col: str, index_col: str,
     """Number runs of consecutive integers per entity, ids continuing across entities.
 
     A run breaks when the entity changes or ``index_col`` is not the previous
-    value + 1.  Break flags come from a per-entity ``lag``; the global numbering
-    is an exact distributed running sum over ``(key, order_col)``.
+    value + 1.  Breaks are found and counted along one global sort.
     """
-    w = _w([key], [order_col])
-    prev = F.lag(index_col).over(w)
-    flagged = df.withColumn("_brk", F.when(prev.isNull() | (F.col(index_col) != prev + 1), 1)
-                            .otherwise(0))
-    return global_cumsum(flagged, [key, order_col], "_brk", out_col).drop("_brk")
+    rows = attach_neighbours(in_order(df, [key, order_col]), [key], [index_col], prev_prefix="_pv_")
+    prev = F.col(f"_pv_{index_col}")
+    rows = rows.withColumn("_brk", F.when(prev.isNull() | (F.col(index_col) != prev + 1), 1).otherwise(0))
+    return running_sums(rows, [], ["_brk"], [out_col]).drop("_brk", f"_pv_{index_col}", "_pv_exists", *PLACE)
 
 
 def adjacent_groups(df: DataFrame, order_by: Sequence[str], value_col: str,
                     out_col: str = "group") -> DataFrame:
-    """Number groups of adjacent equal values in a global order, from 1.
-
-    The global order has no partition key, so the previous row is found by an
-    equi-join on the exact global position rather than an unpartitioned window.
-    """
-    ranked = global_rank(df, order_by, rank_col="_pos")
-    with_prev = previous_in_order(ranked, "_pos", [value_col], prefix="_prev_")
-    prev = F.col("_prev_" + value_col)
-    changed = (F.col("_pos") == 0) | ~F.col(value_col).eqNullSafe(prev)
-    flagged = with_prev.withColumn("_chg", F.when(changed, 1).otherwise(0))
-    return global_cumsum(flagged, ["_pos"], "_chg", out_col).drop("_chg", "_pos", "_prev_" + value_col)
+    """Number groups of adjacent equal values in a global order, from 1."""
+    rows = attach_neighbours(in_order(df, order_by), [], [value_col], prev_prefix="_pv_")
+    same = F.col("_pv_exists") & F.col(value_col).eqNullSafe(F.col(f"_pv_{value_col}"))
+    rows = rows.withColumn("_chg", F.when(same, 0).otherwise(1))
+    return running_sums(rows, [], ["_chg"], [out_col]).drop("_chg", f"_pv_{value_col}", "_pv_exists", *PLACE)

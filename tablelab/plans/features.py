@@ -98,7 +98,7 @@ def feature_union(spark: SparkSession, base: str) -> DataFrame:
          for f in FEATURES]
     mm = [F.try_divide(F.col(f) - F.lit(stats[f"lo_{f}"]), F.lit(stats[f"hi_{f}"] - stats[f"lo_{f}"]))
           .alias(f"mm_{f}") for f in FEATURES]
-    sites = ft.OneHotEncoder("site", max_levels=100).fit(clean)
+    sites = ft.OneHotEncoder("site").fit(clean)
     return clean.select("row_id", *z, *mm, *sites.indicator_columns())
 
 

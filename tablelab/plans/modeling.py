@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tablelab.functions.columns import SEEDED_U_SQL, nan_to_null, seeded_u
 from tablelab.operators import models as md
-from tablelab.operators.ordering import global_rank
+from tablelab.operators.ordering import global_rank, grouped_cumsum
+from tablelab.session import checkpointed
 from tablelab.sources.tables import read_table
 
 FEATURES = ["stem_len", "stem_wid", "leaf_len", "leaf_wid"]
@@ -105,19 +106,26 @@ def recursive_elimination(spark: SparkSession, base: str, k: int = 5) -> DataFra
 
 
 def learning_curve(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    """Mean train and validation AUC at five training sizes from 10 to 100 percent."""
+    """Mean train and validation AUC at five training sizes from 10 to 100 percent.
+
+    The rows of every training set are numbered in one seeded random order: a
+    row's number among those outside fold f is its position less the rows of f
+    up to it.  Smaller sizes are thus exact and part of the larger ones.
+    """
+    folds = range(k)
     folded = md.stratified_folds(_labelled(spark, base), "label", "row_id", k, SEED) \
-        .withColumn("_u", seeded_u(f"{SEED}:size", "row_id")).checkpoint(eager=True)
+        .withColumn("_u", seeded_u(f"{SEED}:size", "row_id")) \
+        .withColumns({f"_in{f}": (F.col("fold") != f).cast("long") for f in folds})
+    folded = checkpointed(grouped_cumsum(folded, [], ["_u", "row_id"], [f"_in{f}" for f in folds], [f"_n{f}" for f in folds]))
+    sizes = folded.agg(*[F.coalesce(F.sum(f"_in{f}"), F.lit(0)) for f in folds]).first()
     out = []
     for share in (0.1, 0.325, 0.55, 0.775, 1.0):
         def task(f, share=share):
-            train = folded.filter((F.col("fold") != f) & (F.col("_u") < share))
+            train = folded.filter((F.col("fold") != f) & (F.col(f"_n{f}") <= round(share * sizes[f])))
             return lambda: md.fit_auc(train, folded.filter(F.col("fold") == f), FEATURES, "label")[1:]
-        pairs = _parallel([task(f) for f in range(k)])
+        pairs = _parallel([task(f) for f in folds])
         tr_aucs, va_aucs = [p[0] for p in pairs], [p[1] for p in pairs]
-        counts = [r[0] for r in folded.groupBy("fold").agg(
-            F.count_if(F.col("_u") < share).alias("c")).select("c").collect()]
-        n_train = np.mean([sum(counts) - c for c in counts]) if counts else 0
+        n_train = np.mean([round(share * n) for n in sizes])
         out.append((share, int(round(n_train)), float(np.mean(tr_aucs)), float(np.mean(va_aucs))))
     return spark.createDataFrame(out, "size_share double, n_train long, train_auc double, valid_auc double")
 

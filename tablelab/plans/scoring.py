@@ -78,14 +78,13 @@ FROM m
 def gains_lift_curve(spark: SparkSession, base: str) -> DataFrame:
     """Cumulative gain and lift of the positive class at x = 0, 0.1, ..., 1 per model.
 
-    Each decile row gives its point; the first decile also gives the origin,
-    so the decile table is built once.
+    A model with fewer than ten rows lacks some deciles; the gain reached before them holds there.
     """
     table = ev.decile_table(_scored(spark, base), [MODEL], tiebreak="row_id")
-    point = F.array(F.struct((F.col("decile") / 10.0).alias("x"), F.round("cum_share1", 2).alias("gain")))
-    origin = F.array(F.struct(F.lit(0.0).alias("x"), F.lit(0.0).alias("gain")))
-    out = table.select(MODEL, F.inline(F.when(F.col("decile") == 1, F.concat(origin, point)).otherwise(point)))
-    return out.select(MODEL, F.round("x", 1).alias("x"), "gain",
+    gains = table.groupBy(MODEL).agg(F.array(
+        F.lit(0.0), *[F.round(F.max(F.when(F.col("decile") <= k, F.col("cum_share1"))), 2) for k in range(1, 11)]).alias("g"))
+    out = gains.select(MODEL, F.posexplode("g").alias("k", "gain")).withColumn("x", F.col("k") / 10.0)
+    return out.select(MODEL, "x", "gain",
                       F.when(F.col("x") > 0, F.col("gain") / F.col("x")).alias("lift"))
 
 

@@ -16,6 +16,7 @@ mapped back the same way on output.
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 import numpy as np
@@ -31,6 +32,8 @@ from tablelab.sources.tables import table_path
 
 #: How late a redelivered copy or a late event may arrive and still be matched.
 LATENESS = "45 days"
+#: Files read by one micro-batch, so that a backlog is worked off in steps.
+MAX_FILES = 1000
 
 
 def _epoch():
@@ -47,7 +50,7 @@ def _zoneless(c):
     return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
 
 
-def stream_table(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, base: str, name: str, max_files: int = MAX_FILES) -> DataFrame:
     """A table as a streaming source (one parquet dataset per table under ``base``).
 
     A table stored as a folder is streamed directly; a single-file table is
@@ -55,9 +58,7 @@ def stream_table(spark: SparkSession, base: str, name: str, max_files: int | Non
     """
     path = table_path(base, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     local = path.replace("file:", "", 1)
     if "://" not in path and os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(local))
@@ -101,20 +102,19 @@ def event_stream_dedup(spark: SparkSession, base: str, out_dir: str | None = Non
 def _versioned_sink(out_dir: str):
     """foreachBatch writer: each micro-batch's updated rows in a new folder of its own.
 
-    Rows go to ``batch=<id>/attempt=<unique>``, written in error-if-exists
-    mode.  A batch replayed after a restart lands in a second attempt folder
-    beside the first; :func:`_latest` reads one attempt per batch, so rows are
-    neither doubled nor replaced.
+    Rows go to ``batch=<id>/attempt=<time and unique>``, written in error-if-exists
+    mode.  A batch is replayed only if its last attempt may be incomplete, so
+    :func:`_latest` reads the newest attempt of each batch.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        attempt = f"a{uuid.uuid4().hex[:16]}"
+        attempt = f"a{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         batch.write.mode("errorifexists").parquet(f"{out_dir}/batch={batch_id}/attempt={attempt}")
     return write
 
 
 def _latest(df: DataFrame, keys) -> DataFrame:
-    """Each key's row from its newest batch, reading one committed attempt per batch."""
-    chosen = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    """Each key's row from its newest batch, reading the newest attempt of every batch."""
+    chosen = df.groupBy("batch").agg(F.max("attempt").alias("attempt"))
     once = df.join(chosen, ["batch", "attempt"], "left_semi")
     w = Window.partitionBy(*keys).orderBy(F.desc("batch"))
     return once.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "batch", "attempt")
@@ -144,21 +144,14 @@ def event_window_stream(spark: SparkSession, base: str, out_dir: str | None = No
         .select("window_start", "event_name", "n", "value_sum")
 
 
-def _open_sessions(spark: SparkSession, checkpoint: str, key: str) -> DataFrame | None:
-    """Sessions still open in the checkpoint's session-window state (state store reader)."""
-    for op in range(4):
-        try:
-            st = spark.read.format("statestore").option("operatorId", op).load(checkpoint)
-        except Exception:
-            return None
-        value = st.schema["value"].dataType
-        if "session_window" in value.fieldNames():
-            names = value.fieldNames()
-            # Aggregation buffers follow the key and window: min, max and count.
-            return st.select(F.col(f"value.{key}").alias(key),
-                             F.col(f"value.{names[2]}").alias("_a"), F.col(f"value.{names[3]}").alias("_b"),
-                             F.col(f"value.{names[4]}").alias("events"))
-    return None
+def _open_sessions(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Sessions still open when a run stopped, as the state store reader shows them."""
+    found = spark.read.format("state-metadata").load(checkpoint).where(F.col("operatorName").contains("session"))
+    state = spark.read.format("statestore").option("operatorId", found.first()["operatorId"]).load(checkpoint)
+    # The aggregates follow the key and the window: first and last event, and their count.
+    first, last, events = state.schema["value"].dataType.fieldNames()[-3:]
+    return state.select("value.user_id", F.col(f"value.{first}").alias("_a"), F.col(f"value.{last}").alias("_b"),
+                        F.col(f"value.{events}").alias("events"))
 
 
 def session_stream(spark: SparkSession, base: str, gap: str = "30 minutes", out_dir: str | None = None,
@@ -185,8 +178,7 @@ def session_stream(spark: SparkSession, base: str, gap: str = "30 minutes", out_
          .outputMode("append").option("checkpointLocation", checkpoint).option("path", out_dir)
          .trigger(availableNow=True).start())
     closed = spark.read.parquet(out_dir)
-    still_open = _open_sessions(spark, checkpoint, "user_id")
-    allrows = closed if still_open is None else closed.unionByName(still_open)
+    allrows = closed.unionByName(_open_sessions(spark, checkpoint))
     return allrows.select("user_id", F.col("_a").cast("timestamp_ntz").alias("session_start"),
                           F.col("_b").cast("timestamp_ntz").alias("session_end"), "events")
 
@@ -195,52 +187,47 @@ def kalman_stream(spark: SparkSession, base: str, q: float = 1.0, r: float = 100
                   p0: float = 1.0, out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Kalman estimates of each weekly series, updated as points arrive.
 
-    ``applyInPandasWithState`` keeps ``(x, P, points seen, last week)`` per
-    series across micro-batches; a batch's points of one series are reduced
-    to one value per week (mean of non-null values) and filtered in week
-    order.  The first point of a series is skipped and reported as ``x0``.
+    ``applyInPandasWithState`` keeps each series' filter as it stood before its
+    newest week, and that week's sum and count.  Values of the newest week may
+    thus arrive in several micro-batches: its estimate is written anew each
+    time, and the final table keeps the latest.  Values of earlier weeks come
+    too late and are left out.  A week counts with the mean of its non-null
+    values; the first week of a series is skipped and reported as ``x0``.
     """
     out_dir, checkpoint = _folders(spark, "kalman_stream", out_dir, checkpoint)
     points = stream_table(spark, base, "series_points").select("series_key", "ds", "y")
 
+    def step(x, p, seen, value):
+        if seen == 0:
+            return x, p
+        k = (p + q) / (p + q + r)
+        return x + k * (value - x), (1 - k) * (p + q)
+
     def update(key, batches, state):
-        if state.exists:
-            x, p, seen, last = state.get
-        else:
-            x, p, seen, last = x0, p0, 0, None
+        x, p, seen, week, total, count = state.get if state.exists else (x0, p0, 0, None, 0.0, 0)
         frames = [b for b in batches if len(b)]
         if not frames:
             return
-        pdf = pd.concat(frames)
-        weekly = pdf.groupby("ds", sort=True)["y"].mean().dropna()
-        out_ds, out_x = [], []
-        for ds, value in weekly.items():
-            ts = pd.Timestamp(ds)
-            if last is not None and ts <= pd.Timestamp(last):
+        weekly = pd.concat(frames).dropna(subset=["y"]).groupby("ds", sort=True)["y"].agg(["sum", "count"])
+        found = {}
+        for ds, add, n in weekly.itertuples():
+            if week is not None and ds < pd.Timestamp(week):
                 continue
-            if seen == 0:
-                est = x
-            else:
-                k = (p + q) / (p + q + r)
-                x = x + k * (value - x)
-                p = (1 - k) * (p + q)
-                est = x
-            seen += 1
-            last = ts.to_pydatetime()
-            out_ds.append(ts)
-            out_x.append(est)
-        state.update((float(x), float(p), int(seen), last))
-        if out_ds:
-            yield pd.DataFrame({"series_key": [key[0]] * len(out_ds),
-                                "ds": np.array(out_ds, dtype="datetime64[us]"), "xhat": out_x})
+            if week is not None and ds > pd.Timestamp(week):
+                (x, p), seen, total, count = step(x, p, seen, total / count), seen + 1, 0.0, 0
+            week, total, count = ds.to_pydatetime(), total + add, count + n
+            found[ds] = step(x, p, seen, total / count)[0]
+        state.update((float(x), float(p), int(seen), week, float(total), int(count)))
+        if found:
+            yield pd.DataFrame({"series_key": [key[0]] * len(found),
+                                "ds": np.array(list(found), dtype="datetime64[us]"), "xhat": list(found.values())})
 
     est = points.groupBy("series_key").applyInPandasWithState(
         update, "series_key string, ds timestamp_ntz, xhat double",
-        "x double, p double, seen long, last timestamp_ntz", "append", GroupStateTimeout.NoTimeout)
-    _run(est.writeStream.format("parquet").outputMode("append")
-         .option("checkpointLocation", checkpoint).option("path", out_dir)
-         .trigger(availableNow=True).start())
-    return spark.read.parquet(out_dir)
+        "x double, p double, seen long, week timestamp_ntz, total double, n long", "update", GroupStateTimeout.NoTimeout)
+    _run(est.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+         .foreachBatch(_versioned_sink(out_dir)).trigger(availableNow=True).start())
+    return _latest(spark.read.parquet(out_dir), ["series_key", "ds"]).select("series_key", "ds", "xhat")
 
 
 EVENT_STREAM_DEDUP_SQL = """

@@ -59,12 +59,12 @@ def test_holdout_flags_complete_and_exact(spark):
     assert out.count() == 100 and out.filter("is_valid").count() == 30
 
 
-@pytest.mark.parametrize("small_rows", [0, 10_000])
-def test_grouped_cumsum_paths_agree(spark, small_rows):
+@pytest.mark.parametrize("parts", [1, 7])
+def test_grouped_cumsum_for_any_partitioning(spark, parts):
     # One group holds most rows, as a hot model or user would.
     rows = [("hot", i, i % 4) for i in range(120)] + [("cold", i, 1) for i in range(5)]
     df = spark.createDataFrame(rows, "g string, s long, v long")
-    got = ordering.grouped_cumsum(df, ["g"], ["s"], ["v"], ["c"], small_rows=small_rows).collect()
+    got = ordering.grouped_cumsum(df, ["g"], ["s"], ["v"], ["c"], num_partitions=parts).collect()
     expect, run = {}, {}
     for g, s, v in sorted(rows, key=lambda r: (r[0], r[1])):
         run[g] = run.get(g, 0) + v
@@ -82,9 +82,16 @@ def test_neighbours_match_lag_and_lead(spark):
     assert {(r["u"], r["t"], r["p_t"], r["n_t"]) for r in got} == {tuple(r) for r in ref}
 
 
-def test_sample_paths_agree(spark, monkeypatch):
+@pytest.mark.parametrize("n", [1, 300, 5000])
+def test_sample_is_the_first_rows_by_seeded_uniform(spark, n):
+    from tablelab.functions.columns import seeded_u
     df = spark.range(5000).withColumnRenamed("id", "k")
-    small = {r["k"] for r in sampling.sample_exact(df, ["k"], 300, seed=7).collect()}
-    monkeypatch.setattr(sampling, "TOP_N_LIMIT", 0)
-    ranked = {r["k"] for r in sampling.sample_exact(df, ["k"], 300, seed=7).collect()}
-    assert len(small) == 300 and small == ranked
+    got = {r["k"] for r in sampling.sample_exact(df, ["k"], n, seed=7).collect()}
+    assert got == {r["k"] for r in df.orderBy(seeded_u(7, "k"), "k").limit(n).collect()}
+
+
+def test_running_sums_of_negative_values_and_null_keys(spark):
+    rows = [(None if i < 60 else "a", i, -1 if i % 3 else 2) for i in range(120)]
+    df = spark.createDataFrame(rows, "g string, s long, v long")
+    got = {r["s"]: r["c"] for r in ordering.grouped_cumsum(df, ["g"], ["s"], ["v"], ["c"], num_partitions=9).collect()}
+    assert got == {s: sum(v for h, t, v in rows if h == g and t <= s) for g, s, _ in rows}
