@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
+from collections.abc import Iterable
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,21 +40,27 @@ def find_secrets(text: str, scope: int = 200) -> list[tuple[str, int, int]]:
              for m in pattern.finditer(text) if m.end(group) - m.start(group) >= least]
     access = [(s, e) for kind, s, e in found if kind == "access"]
     if access:
-        strong = sorted((s, e) for _, s, e in found)
+        near_access, strong = _Spans(access), _Spans((s, e) for _, s, e in found)
         keys = [m.span() for m in WEAK["key"].finditer(text)]
-        keys = [k for k in keys if _near(k, access, scope) and not _near(k, strong, 0)]
-        secrets = sorted([(s, e) for kind, s, e in found if kind != "access"] + keys)
+        keys = [k for k in keys if near_access.touch(k, scope) and not strong.touch(k, 0)]
+        secrets = _Spans([(s, e) for kind, s, e in found if kind != "access"] + keys)
         ends = [m.span() for m in WEAK["endpoint"].finditer(text)]
         found += [("key", *k) for k in keys]
-        found += [("endpoint", *x) for x in ends if _near(x, access, scope) and _near(x, secrets, scope)]
+        found += [("endpoint", *x) for x in ends if near_access.touch(x, scope) and secrets.touch(x, scope)]
     return sorted(found, key=lambda x: (x[1], _ORDER[x[0]]))
 
 
-def _near(span: tuple[int, int], sorted_spans: list[tuple[int, int]], scope: int) -> bool:
-    """Whether any of the spans, which are sorted and don't overlap much, comes within ``scope`` of ``span``."""
-    start, end = span
-    before = sorted_spans[:bisect_left(sorted_spans, (end + scope, 0))]
-    return any(e + scope > start for _, e in reversed(before))
+class _Spans:
+    """Spans sorted by start, each with the furthest end up to it, so that a search is logarithmic."""
+
+    def __init__(self, spans: Iterable[tuple[int, int]]):
+        spans = sorted(spans)
+        self.starts, self.reach = [s for s, _ in spans], list(accumulate((e for _, e in spans), max))
+
+    def touch(self, span: tuple[int, int], scope: int) -> bool:
+        """Whether any of the spans comes within ``scope`` of ``span``."""
+        before = bisect_left(self.starts, span[1] + scope)
+        return before > 0 and self.reach[before - 1] + scope > span[0]
 
 
 def redact(text: str, spans: list[tuple[str, int, int]], mark: str = "[SECRET]") -> str:
