@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.session import checkpointed
+from tablelab.llm.storage import stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -23,11 +23,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     are combined before the shuffle and the joins split over hot nodes.
     """
     a, b = (F.col(f"`{c}`") for c in edges.columns[:2])
-    links = checkpointed(edges.where(a != b)
-                         .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct())
+    links = stored(edges.where(a != b)
+                   .select(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct(), "links")
     state = _signature(links)
     while state[0]:
-        links = checkpointed(_small_star(_large_star(links)))
+        links = stored(_small_star(_large_star(links)), "links")
         state, before = _signature(links), state
         if state == before:
             break

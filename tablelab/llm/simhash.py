@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm.components import connected_components
-from tablelab.session import checkpointed
+from tablelab.llm.storage import stored
 from tablelab.sources.tables import read_table
 
 BITS = 64
@@ -154,7 +154,7 @@ def near_links(fps: DataFrame, max_distance: int = 2) -> DataFrame:
 
     index = keyed([[0]] * len(used))
     probes = keyed([_flips(g, t) for g, t in used])
-    dense = checkpointed(index.groupBy("part", "key").count().where(F.col("count") > DENSE_KEY).select("part", "key"))
+    dense = stored(index.groupBy("part", "key").count().where(F.col("count") > DENSE_KEY).select("part", "key"), "dense-keys")
     near = F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= max_distance
     pairs = (probes.join(index.join(dense, ["part", "key"], "left_anti")
                          .select("part", "key", F.col("id").alias("b"), F.col("fp").alias("other")), ["part", "key"])
@@ -193,8 +193,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Texts are read once.  Equal fingerprints are merged before the search, so a
     text with millions of copies takes part in it once.
     """
-    fps = checkpointed(fingerprints(docs, id_col, text_col, words))
-    distinct = checkpointed(fps.where(F.col("id").isNotNull()).groupBy("fp").agg(F.min("id").alias("id")))
+    fps = stored(fingerprints(docs, id_col, text_col, words), "fingerprints")
+    distinct = stored(fps.where(F.col("id").isNotNull()).groupBy("fp").agg(F.min("id").alias("id")), "distinct-fingerprints")
     found = connected_components(near_links(distinct, max_distance))
     groups = (distinct.join(found, distinct.id == found.node, "left")
               .select("fp", F.coalesce("component", "id").alias("component")))
