@@ -238,3 +238,16 @@ def test_box_stats_brute_force(spark, data_root):
         assert [row["q1"], row["median"], row["q3"], row["lo_whisker"], row["hi_whisker"]] == \
             pytest.approx([q1, med, q3, lo, hi])
         assert row["outliers"] == int(((v < lo) | (v > hi)).sum())
+
+
+def test_gains_hold_between_the_deciles_of_a_small_model(spark, tables):
+    from tablelab.plans import scoring
+    rows = [(i, "m", 0.9 - i / 10, y) for i, y in enumerate([1, 0, 1, 0])]
+    base = tables(model_scores=(rows, "row_id long, model_name string, score double, label int"))
+    got = [(r["x"], r["gain"]) for r in scoring.gains_lift_curve(spark, base).orderBy("x").collect()]
+    assert got == [(0.0, 0.0), *[(k / 10, 0.5) for k in range(1, 7)], *[(k / 10, 1.0) for k in range(7, 11)]]
+
+
+def test_one_hot_of_many_levels(spark):
+    df = spark.range(1200).select(F.col("id").cast("string").alias("cat"))
+    assert len(ft.OneHotEncoder("cat").fit(df).levels) == 1200
