@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -26,21 +27,27 @@ class PieceCoder:
     such path, so the last piece of the path is all that the search keeps of it.
     """
 
-    def __init__(self, pieces: list[str], scores: list[float]):
-        self.pieces, self.scores = pieces, scores
-        self.ids = {p: i for i, p in enumerate(pieces) if not re.fullmatch(r"<.*>", p)}
-        self.bytes = {int(p[3:5], 16): i for i, p in enumerate(pieces) if re.fullmatch(r"<0x[0-9A-F]{2}>", p)}
+    def __init__(self, pieces: list[str], scores: list[float], marks: list[int], raw: list[int]):
+        """``marks`` are the numbers of pieces that stand for no text of their own, ``raw`` those of single bytes."""
+        self.model = self.pieces, self.scores, self.marks, self.raw = pieces, scores, marks, raw
+        apart = {*marks, *raw}
+        self.ids = {p: i for i, p in enumerate(pieces) if i not in apart}
+        self.bytes = {int(pieces[i][3:5], 16): i for i in raw}
         self.longest = max(map(len, self.ids), default=1)
-        self._raw = {i: b for b, i in self.bytes.items()}
+        self._spelled = [p.encode() for p in pieces]
+        for b, i in self.bytes.items():
+            self._spelled[i] = bytes([b])
         self._pairs: dict[tuple[str, str], bool] = {}
-        self._words: dict[str, list[int]] = {}
+        self._words: dict[str, bytes] = {}
 
     @classmethod
     def load(cls, path: str) -> PieceCoder:
         """Read a ``.model`` file."""
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         numbers = range(model.get_piece_size())
-        return cls([model.id_to_piece(i) for i in numbers], [model.get_score(i) for i in numbers])
+        return cls([model.id_to_piece(i) for i in numbers], [model.get_score(i) for i in numbers],
+                   [i for i in numbers if model.is_control(i) or model.is_unknown(i) or model.is_unused(i)],
+                   [i for i in numbers if model.is_byte(i)])
 
     def merged(self, text: str) -> list[str]:
         """The pieces of a short text by merging the best neighbours first, the leftmost of equals."""
@@ -100,22 +107,22 @@ class PieceCoder:
         if len(self._words) > _CACHE:
             self._words.clear()
         known = self._words
-        known.update(self.search(list({u for row in units for u in row if u not in known})))
-        return [np.array([i for u in row for i in known[u]], dtype=np.int32) for row in units]
+        found = self.search(list({u for row in units for u in row if u not in known}))
+        known.update((u, array("i", ids).tobytes()) for u, ids in found.items())
+        return [np.frombuffer(b"".join([known[u] for u in row]), dtype=np.int32) for row in units]
 
     def decode(self, ids: list[int]) -> str:
         """The text of piece ids.  Only the mark for spaces, U+2581, comes back as a space."""
-        raw, pieces = self._raw, self.pieces
-        text = b"".join(bytes([raw[i]]) if i in raw else pieces[i].encode() for i in ids).decode("utf-8", "replace")
+        text = b"".join(map(self._spelled.__getitem__, ids)).decode("utf-8", "replace")
         return text.replace(SPACE, " ")[1:]
 
 
 _coders: dict[int, PieceCoder] = {}
 
 
-def _coder(model: tuple[list[str], list[float]]) -> PieceCoder:
+def _coder(model: tuple[list, ...]) -> PieceCoder:
     """One coder for each model and Python worker, so that later tasks find the words of earlier ones."""
-    key = hash((tuple(model[0]), tuple(model[1])))
+    key = hash(tuple(map(tuple, model)))
     if key not in _coders:
         _coders.clear()
         _coders[key] = PieceCoder(*model)
@@ -124,7 +131,7 @@ def _coder(model: tuple[list[str], list[float]]) -> PieceCoder:
 
 def encode_texts(docs: DataFrame, coder: PieceCoder, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, pieces)`` for each row; null and empty texts have no pieces."""
-    shared = docs.sparkSession.sparkContext.broadcast((coder.pieces, coder.scores))
+    shared = docs.sparkSession.sparkContext.broadcast(coder.model)
 
     def run(batches):
         own = _coder(shared.value)
@@ -142,7 +149,7 @@ def encode_texts(docs: DataFrame, coder: PieceCoder, id_col: str = "doc_id", tex
 
 def decode_pieces(encoded: DataFrame, coder: PieceCoder) -> DataFrame:
     """``(id, text)`` from ``(id, pieces)``; null pieces give a null text."""
-    shared = encoded.sparkSession.sparkContext.broadcast((coder.pieces, coder.scores))
+    shared = encoded.sparkSession.sparkContext.broadcast(coder.model)
 
     @F.pandas_udf("string")
     def text(pieces):

@@ -88,7 +88,8 @@ def test_suffix_array_sorts_suffixes():
 def test_pieces_equal_the_library_and_decode(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     library, coder = sentencepiece.SentencePieceProcessor(model_file=path), pieces.PieceCoder.load(path)
-    texts = ["", None, " a  b ", "tab\tand\nline", "ﬁ Ａ é 😀", "aaaaaaaaaaaaaaaaaaaa the there then", "<s> no mark </s>", "word " * 500]
+    texts = ["", None, " a  b ", "tab\tand\nline", "ﬁ Ａ é 😀", "aaaaaaaaaaaaaaaaaaaa the there then", "<s> no mark </s>", "word " * 500,
+             "Class<?> c = new Box<>();", "<unk> <0x41>"]
     encoded = pieces.encode_texts(frame(spark, texts), coder)
     assert {r.id: r.pieces for r in encoded.collect()} == {i + 1: library.encode(t or "") for i, t in enumerate(texts)}
     assert {r.id: r.text for r in pieces.decode_pieces(encoded, coder).collect()} == {i + 1: t or "" for i, t in enumerate(texts)}
