@@ -129,9 +129,15 @@ def _coder(model: tuple[list, ...]) -> PieceCoder:
     return _coders[key]
 
 
-def encode_texts(docs: DataFrame, coder: PieceCoder, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, pieces)`` for each row; null and empty texts have no pieces."""
+def encode_texts(docs: DataFrame, coder: PieceCoder, id_col: str = "doc_id", text_col: str = "text",
+                 decode: bool = False) -> DataFrame:
+    """``(id, pieces)`` for each row; null and empty texts have no pieces.
+
+    With ``decode``, a third column ``decoded`` has the text that the pieces
+    give back, found in the same pass over the table.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(coder.model)
+    names = ["id", "pieces", "decoded"][:3 if decode else 2]
 
     def run(batches):
         own = _coder(shared.value)
@@ -141,10 +147,13 @@ def encode_texts(docs: DataFrame, coder: PieceCoder, id_col: str = "doc_id", tex
                 ids = own.encode([t or "" for t in part.column(1).to_pylist()])
                 ends = np.cumsum([0, *map(len, ids)])
                 flat = np.concatenate(ids) if ids else np.array([], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))],
-                                                 ["id", "pieces"])
+                columns = [part.column(0), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flat, pa.int32()))]
+                if decode:
+                    columns.append(pa.array([own.decode(i.tolist()) for i in ids], pa.string()))
+                yield pa.RecordBatch.from_arrays(columns, names)
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("t")).mapInArrow(run, f"id {kind}, pieces array<int>")
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("t")).mapInArrow(
+        run, f"id {kind}, pieces array<int>" + ", decoded string" * decode)
 
 
 def decode_pieces(encoded: DataFrame, coder: PieceCoder) -> DataFrame:
@@ -166,6 +175,7 @@ def default_model() -> str:
 
 
 def document_pieces(spark: SparkSession, base: str) -> DataFrame:
-    """Piece ids of every document, by the default model."""
-    out = encode_texts(read_table(spark, base, "documents", ["doc_id", "text"]), PieceCoder.load(default_model()))
-    return out.select(F.col("id").alias("doc_id"), F.size("pieces").alias("n_pieces"), "pieces")
+    """Piece ids of every document, by the default model, and a digest of the text that they decode to."""
+    out = encode_texts(read_table(spark, base, "documents", ["doc_id", "text"]), PieceCoder.load(default_model()), decode=True)
+    return out.select(F.col("id").alias("doc_id"), F.size("pieces").alias("n_pieces"), "pieces",
+                      F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -95,6 +95,13 @@ def test_pieces_equal_the_library_and_decode(spark):
     assert {r.id: r.text for r in pieces.decode_pieces(encoded, coder).collect()} == {i + 1: t or "" for i, t in enumerate(texts)}
 
 
+def test_documents_are_decoded_from_their_pieces(spark, tables):
+    texts = ["List<?> a  b", "é 😀", "", None]
+    base = tables(documents=([(i, t) for i, t in enumerate(texts)], "doc_id long, text string"))
+    got = {r.doc_id: r.decoded_sha256 for r in pieces.document_pieces(spark, base).collect()}
+    assert got == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in enumerate(texts)}
+
+
 def test_archive_round_trip(spark, tmp_path):
     long = "<p>" + "é" * 600
     rows = [(1, "http://a/ b\n", long), (2, None, long), (3, "http://c", long), (4, "http://d", "short"), (5, "http://e", "short"), (6, "", None)]
