@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import html as markup
 import string
+from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ DEFAULT_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("exam
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+_BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 
 
 def host_of(url: Column) -> Column:
@@ -29,17 +32,39 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
+def plain_url(url: Column) -> Column:
+    """``url`` without its fragment and ``utm_`` parameters, which never lead to another page."""
+    return F.regexp_replace(F.regexp_replace(F.regexp_replace(url, "(?s)#.*$", ""), r"(?<=[?&])utm_[^&]*(&|$)", ""), "[?&]$", "")
+
+
+def absolute_url(url: str, base: str, target: str) -> str | None:
+    """Where ``target``, as written in the HTML of the page ``url`` with the base address ``base``, leads; None without a host."""
+    target = markup.unescape(target)
+    try:
+        target = urljoin(urljoin(url, markup.unescape(base)), target)
+    except ValueError:  # a malformed host, which nothing can be resolved against
+        pass
+    return target if "://" in target else None
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(url, target)`` of the redirects and canonical links that pages declare.
 
-    A URL is also linked to itself without its fragment and ``utm_`` parameters,
-    which never lead to another page.
+    Targets are absolute: relative ones are resolved against the page's base
+    address.  A URL is also linked to its own :func:`plain_url`, and targets
+    are given in that form.
     """
+    @F.pandas_udf("string")
+    def resolved(url, base, target):
+        return type(url)(map(absolute_url, url, base, target), dtype=object)
+
     url, html = F.col(url_col), F.col(html_col)
-    plain = F.regexp_replace(F.regexp_replace(F.regexp_replace(url, "(?s)#.*$", ""), r"(?<=[?&])utm_[^&]*(&|$)", ""), "[?&]$", "")
-    declared = F.array(plain, F.nullif(F.regexp_extract(html, _CANONICAL, 1), F.lit("")),
-                       F.nullif(F.regexp_extract(html, _REFRESH, 1), F.lit("")))
-    return (pages.where(url.isNotNull()).select(url.alias("url"), F.explode(declared).alias("target"))
+    named = pages.where(url.isNotNull())
+    canonical, refresh = F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1)
+    declared = (named.where((canonical != "") | (refresh != ""))
+                .select(url.alias("url"), F.regexp_extract(html, _BASE, 1).alias("base"), F.explode(F.array(canonical, refresh)).alias("target"))
+                .where("target != ''").select("url", plain_url(resolved("url", "base", "target")).alias("target")))
+    return (named.select(url.alias("url"), plain_url(url).alias("target")).union(declared)
             .where("target IS NOT NULL AND target != url"))
 
 

@@ -129,6 +129,21 @@ def test_url_verdicts_pass_to_aliases(spark):
                    7: ("s.com", "/de/5", "com/de/", "block"), 8: ("q.net", "/9", None, "block"), 9: ("org", "", None, "allow")}
 
 
+def test_relative_links_stay_on_their_host(spark):
+    # Addresses made up for this test, two of them malformed on purpose.
+    link = '<link rel="canonical" href="%s">'
+    rows = [(1, "http://s.com/x/1", link % "/de/5"), (2, "http://q.net/x/1", link % "/de/5"), (3, "http://q.net/x/2", link % "../y?a=1&amp;b=2&amp;utm_id=3#top"),
+            (4, "http://q.net/x/3?k=1", '<base href="//s.com/de/">' + link % "6"), (5, "no scheme", link % "/"), (6, "http://q.net", '<meta http-equiv=refresh content="0; url=z">'),
+            (7, "http://[q/1", link % "/a"), (8, "http://q.net/4", link % "http://[s/")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    links = url_filter.page_links(pages)
+    assert {tuple(r) for r in links.collect()} == {
+        ("http://s.com/x/1", "http://s.com/de/5"), ("http://q.net/x/1", "http://q.net/de/5"), ("http://q.net/x/2", "http://q.net/y?a=1&b=2"),
+        ("http://q.net/x/3?k=1", "http://s.com/de/6"), ("http://q.net", "http://q.net/z"), ("http://q.net/4", "http://[s/")}
+    rules = spark.createDataFrame(url_filter.DEFAULT_RULES, "host string, prefix string, verdict string")
+    assert {r.id for r in url_filter.judge_urls(pages, links, rules).where("verdict = 'block'").collect()} == {1, 4}
+
+
 def test_secrets_and_linked_parts(spark):
     # Credentials made up for this test.
     key, ident = "aB3" * 13 + "x", "AKIA" + "Q7" * 8
