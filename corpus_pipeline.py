@@ -11,14 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablelab.llm import decontaminate, pieces, secrets, simhash, toxicity
-from tablelab.llm.storage import stored
+from tablelab.llm.storage import numbered, stored
 from tablelab.sources.tables import read_table
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` whose ``doc_id`` isn't in the first column of ``ids``; those without an id stay."""
-    gone = ids.select(F.col(ids.columns[0]).alias("__gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["__gone"], "left_anti")
+#: Number of a row within a stage, which decides by rows: ids may be missing or repeated.
+ROW = "__row"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,14 +26,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    return without(docs, simhash.near_duplicates(docs).where("component != id").select("id"))
+    """One document of each group of near copies: that with the smallest id, one without an id only if none has any."""
+    docs = numbered(docs, ROW)
+    order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", ROW)
+    first = (simhash.near_duplicates(docs, ROW).withColumnRenamed("id", ROW).join(docs.select(ROW, "doc_id"), ROW)
+             .groupBy("component").agg(F.min(order).alias("first")).select(F.col(f"first.{ROW}").alias(ROW)))
+    return docs.join(first, ROW, "left_semi").drop(ROW)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a ten-word passage of the benchmark."""
     items = read_table(spark, sf_dir, "benchmark", ["item_id", "text"])
-    return without(docs, decontaminate.contamination(docs, items).where("n_hit > 0").select("id"))
+    docs = numbered(docs, ROW)
+    hit = decontaminate.contamination(docs, items, ROW).where("n_hit > 0").select(F.col("id").alias(ROW))
+    return docs.join(hit, ROW, "left_anti").drop(ROW)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tablelab.session import new_work_dir
 
@@ -16,3 +17,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, row: str) -> DataFrame:
+    """``df`` stored with a number of its own for each row in the column ``row``, whatever its ids are."""
+    return stored(df.withColumn(row, F.monotonically_increasing_id()), "numbered")

@@ -9,7 +9,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablelab.llm.storage import stored
+from tablelab.llm.storage import numbered, stored
 from tablelab.sources.tables import read_table
 
 #: Key of the end mark among the hashed words, and a byte for it that no UTF-8 text has.
@@ -134,15 +134,16 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
     ``base_score`` adds log10((c + 1) / (N + 1 * (V + 1))) over them, with c
     the word's count, N all counts and V the distinct words in training;
     ``score`` is that of a suffix tree with this root and contexts of up to
-    ``depth`` words.  A null text is empty.  Ids must be unique.
+    ``depth`` words.  A null text is empty.  Each row is
+    scored by itself, also if its id is null or repeated.
 
     All words and runs are counted.  Those of at least ``common_share`` of all
     (and two) make up the tree, so a level has at most 1 / ``common_share`` of
     them and can be broadcast.  Each level counts only extensions of the one
     before.  Counts of rarer words are joined by a shuffle.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("t"),
-                       training.alias("train"))
+    rows = numbered(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("t"),
+                                training.alias("train")), "row")
     learned = rows.where("train").select("t")
     counts = stored(_counted(learned, lambda keys, starts: np.unique(keys, return_counts=True)), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
@@ -173,17 +174,16 @@ def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_
                 none = pa.nulls(int(rare.sum()), pa.float64())
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.repeat(np.arange(len(sizes)), sizes)[rare])), pa.array(keys[rare]),
                                                   none.cast(pa.int64()), none.cast(pa.int64()), none, none], names)
-    names = ["id", "key", "tokens", "known", "base", "gain"]
-    kind = docs.schema[id_col].dataType.simpleString()
-    scored = rows.select("id", "t").mapInArrow(run, f"id {kind}, key long, tokens long, known long, base double, gain double")
+    names = ["row", "key", "tokens", "known", "base", "gain"]
+    scored = rows.select("row", "t").mapInArrow(run, "row long, key long, tokens long, known long, base double, gain double")
     rare = counts.where(~frequent).select("key", F.col("n").alias("c"))
     word = F.col("tokens").isNull()
     return (scored.join(rare, "key", "left").where(~word | F.col("c").isNotNull())
-            .select("id", "tokens", "gain", F.when(word, 1).otherwise(F.col("known")).alias("known"),
+            .select("row", "tokens", "gain", F.when(word, 1).otherwise(F.col("known")).alias("known"),
                     F.when(word, F.log10(F.col("c") + 1)).otherwise(F.col("base")).alias("base"))
-            .groupBy("id").agg(F.max("tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+            .groupBy("row").agg(F.max("tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
                                F.sum("base").alias("base_score"), F.max("gain").alias("gain"))
-            .select("id", "n_tokens", "n_known", "train_tokens", "base_score", (F.col("base_score") + F.col("gain")).alias("score")))
+            .join(rows.select("row", "id"), "row").select("id", "n_tokens", "n_known", "train_tokens", "base_score", (F.col("base_score") + F.col("gain")).alias("score")))
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:

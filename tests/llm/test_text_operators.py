@@ -8,7 +8,9 @@ from collections import Counter
 
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tablelab.llm import (decontaminate, merkle, pieces, secrets, substring_dedup, suffix_tree_lm, toxicity,
                           url_filter, warc)
 
@@ -199,6 +201,26 @@ def test_scores_of_texts(spark):
     assert suffix_tree_lm.score_texts(docs.limit(0), docs.doc_id > 0).count() == 0
 
 
+def test_rows_with_null_and_repeated_ids_are_scored_alone(spark):
+    rows = [(None, "a b"), (None, "c d e"), (7, "a b"), (7, "a b"), (8, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = suffix_tree_lm.score_texts(docs, F.lit(True)).collect()
+    assert sorted((str(r.id), r.n_tokens) for r in got) == [("7", 3), ("7", 3), ("8", 1), ("None", 3), ("None", 4)]
+    assert len({r.base_score for r in got if r.n_tokens == 3}) == 1
+
+
+def test_stages_decide_by_rows(spark, tables):
+    passage, other = "one two three four five six seven eight nine ten", "quite another text about rain and wind"
+    rows = [(None, other), (5, other), (5, other), (9, other), (None, "snow fell"), (None, "snow fell"), (None, f"x {passage}"), (3, f"y {passage} z"), (3, "sun")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    base = tables(benchmark=([(1, passage)], "item_id long, text string"))
+    kept = corpus_pipeline.drop_near_copies(spark, docs, base)
+    assert kept.columns == docs.columns
+    assert Counter(map(tuple, kept.collect())) == Counter([(5, other), (None, "snow fell"), *rows[6:]])
+    clean = corpus_pipeline.drop_benchmark_passages(spark, docs, base)
+    assert Counter(map(tuple, clean.collect())) == Counter([*rows[:6], rows[8]])
+
+
 def test_next_words_sum_to_one_and_contexts_help():
     import numpy as np
 
