@@ -171,6 +171,26 @@ def _joined(starts: np.ndarray, length: int) -> list[dict]:
     return [{"a": int(a), "b": int(b) + length} for a, b in zip(starts[np.append(0, cut + 1)], starts[np.append(cut, len(starts) - 1)])]
 
 
+def shared_windows(edges: DataFrame, length: int, width: int) -> DataFrame:
+    """``(label, span, ranges)``: what windows cover that occur in several spans round one core.
+
+    ``edges`` has the bytes ``before`` and ``after`` the core of each distinct
+    span.  A window is known by its label and its own bytes outside the core, so
+    equal ones are counted wherever they are, and no core is gathered in one task.
+    """
+    outside, before = width - 1, F.length("before")
+    last = before + F.length("after") - outside
+    windows = (edges.select("label", "span", "before", "after", F.explode(F.sequence(F.lit(0), last)).alias("at"))
+               .select("label", "span", "at", F.expr("substring(before, at + 1)").alias("head"),
+                       F.substring("after", F.lit(1), F.lit(outside) - before + F.col("at")).alias("tail")))
+    key = ["label", "head", "tail"]
+    # Stored, so that the join is dealt anew and can split a window of many spans over tasks.
+    again = stored(windows.groupBy(*key).agg(F.count("at").alias("n")).where("n > 1").select(*key), "again")
+    # All windows of a span overlap, so the first and the last of them bound what they cover.
+    covered = F.struct(F.min("at").alias("a"), (F.max("at") + length).alias("b"))
+    return windows.join(again, key, "left_semi").groupBy("label", "span").agg(F.array(covered).alias("ranges"))
+
+
 _RANGES = "array<struct<a:int,b:int>>"
 _RANGES_ARROW = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
 
@@ -187,7 +207,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     Runs of windows whose whole span recurs are settled by counting: within a
     text where they are found, across texts by a shuffle.  Of runs
     that share only their core, one copy of each distinct span is sorted, with
-    the core as a single symbol: at most ``2 * width - 1`` symbols each.
+    the core as a single symbol: at most ``2 * width - 1`` symbols each.  A core
+    with more distinct spans than a shard holds is settled by
+    :func:`shared_windows`, so no shard exceeds ``2 * shard_symbols``.
     """
     kind, width = docs.schema[id_col].dataType.simpleString(), min(width, length)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("t"))
@@ -226,9 +248,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     wanted = (shared.where("mixed").groupBy(F.col("one.id").alias("own"))
               .agg(F.collect_list(F.struct("label", "span", "one.a", "one.b", "one.core")).alias("cuts")))
-    pieces = (texts.join(wanted, F.col("id") == F.col("own")).select("t", "cuts")
-              .mapInArrow(cut, "label long, span long, before binary, after binary")
-              .repartition("label").sortWithinPartitions("label"))
+    edges = stored(texts.join(wanted, F.col("id") == F.col("own")).select("t", "cuts")
+                   .mapInArrow(cut, "label long, span long, before binary, after binary"), "edges")
+    crowded = stored(edges.groupBy("label").agg(F.count("span").alias("n")).where(F.col("n") > shard_symbols // (2 * width)).select("label"), "crowded")
+    pieces = edges.join(crowded, "label", "left_anti").repartition("label").sortWithinPartitions("label")
 
     def sort_shards(batches):
         held, size, cores = [], 0, 0
@@ -249,8 +272,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         if held:
             yield found()
 
-    sorted_ranges = pieces.mapInArrow(sort_shards, f"label long, span long, ranges {_RANGES}")
-    settled = shared.join(sorted_ranges, ["label", "span"], "left").where("whole OR size(ranges) > 0").select("label", "span", "whole", "ranges")
+    found_ranges = (pieces.mapInArrow(sort_shards, f"label long, span long, ranges {_RANGES}")
+                    .unionByName(shared_windows(edges.join(crowded, "label"), length, width)))
+    settled = shared.join(found_ranges, ["label", "span"], "left").where("whole OR size(ranges) > 0").select("label", "span", "whole", "ranges")
     covered = F.when(F.col("whole"), F.array(F.struct(F.col("a").cast("int").alias("a"), (F.col("b") + length).cast("int").alias("b")))).otherwise(
         F.transform("ranges", lambda r: F.struct((r.a + F.col("a")).cast("int").alias("a"), (r.b + F.col("a")).cast("int").alias("b"))))
     known = runs.where("label IS NULL").select("id", F.array(F.struct("a", (F.col("b") + length).cast("int").alias("b"))).alias("r"))

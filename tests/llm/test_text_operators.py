@@ -72,6 +72,23 @@ def test_removed_repeats_match_every_window(spark):
         check_kept(raw, seen, length, got)
 
 
+def test_passages_in_most_texts_are_sorted_in_bounded_shards(spark, monkeypatch):
+    rng = random.Random(3)
+    common, length, most = "".join(rng.choices("abcdefgh", k=60)), 30, 400
+    texts = ["".join(rng.choices("xy", k=40)) + common + "".join(rng.choices("xy", k=40)) for _ in range(300)]
+    sort = substring_dedup.repeated_starts
+
+    def bounded(pieces, size):
+        assert sum(map(len, pieces)) <= 2 * most
+        return sort(pieces, size)
+
+    monkeypatch.setattr(substring_dedup, "repeated_starts", bounded)
+    raw = [t.encode() for t in texts]
+    seen = Counter(t[i:i + length] for t in raw for i in range(len(t) - length + 1))
+    got = substring_dedup.remove_repeats(frame(spark, texts), length=length, width=8, shard_symbols=most).collect()
+    check_kept(raw, seen, length, {r.id: r for r in got})
+
+
 def check_kept(raw, seen, length, got):
     for i, t in enumerate(raw):
         gone = {b for k in range(len(t) - length + 1) if seen[t[k:k + length]] > 1 for b in range(k, k + length)}
