@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 
 import ahocorasick
@@ -51,6 +52,20 @@ class ByteCoder:
         with open(path, "rb") as lines:
             return cls({base64.b64decode(t): int(i) for t, i in map(bytes.split, lines)}, split)
 
+    @classmethod
+    def load_vocabulary(cls, path: str, split: str = SPLIT) -> ByteCoder:
+        """Read a tokenizer's JSON file, whose ids are in the order of its merges and whose bytes are printable characters.
+
+        Bytes that print stand for themselves there and the others, in order, for
+        the characters from U+0100 on.  Special tokens are left out.
+        """
+        with open(path, encoding="utf-8") as file:
+            saved = json.load(file)
+        printed = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        spelled = {chr(b): b for b in printed} | {chr(256 + k): b for k, b in enumerate(sorted({*range(256)} - printed))}
+        special = {t["content"] for t in saved["added_tokens"]}
+        return cls({bytes(spelled[c] for c in t): i for t, i in saved["model"]["vocab"].items() if t not in special}, split)
+
     def _forget(self):
         self._words: dict[str, bytes] = {}
         self._fits: dict[tuple[str, str], str] = {}
@@ -113,6 +128,10 @@ class ByteCoder:
         known, packed = self._words, self._packed
         return b"".join([known[w] if w in known else packed(w) for w in self.split.findall(text)])
 
+    def ids(self, text: str) -> list[int]:
+        """Token ids of a text."""
+        return np.frombuffer(self.encode(text), dtype="<u4").tolist()
+
     def decode(self, packed: bytes) -> bytes:
         """The bytes that packed token ids stand for."""
         return b"".join(map(self.spelled.__getitem__, np.frombuffer(packed, dtype="<u4").tolist()))
