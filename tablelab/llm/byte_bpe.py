@@ -40,6 +40,7 @@ class ByteCoder:
         for token, i in self.ranks.items():
             self.spelled[i] = token.encode("latin-1")
             self.matches.add_word(token, token)
+        self._codes = {t: i.to_bytes(4, "little") for t, i in self.ranks.items()}
         self.matches.make_automaton()
         self._forget()
 
@@ -96,28 +97,32 @@ class ByteCoder:
     def search(self, word: str) -> list[str]:
         """The tokens of a word given as Latin-1 characters."""
         fits, fitting, longest = self._fits, self.fitting, self.matches.iter_long
-        path, before, at, dead = [], "", 0, set()
+        path, before, at, dead, ahead = [], "", 0, set(), longest(word)
         while at < len(word):
-            key = (before, next(longest(word, at))[1])
-            token = fits[key] if key in fits else fitting(*key)
-            while not token or at + len(token) in dead:
+            match = token = next(ahead)[1]
+            start = at
+            while True:
+                key = (before, token)
+                token = fits[key] if key in fits else fitting(*key)
                 if not token:
                     dead.add(at)
                     token = path.pop()
                     at -= len(token)
                     before = path[-1] if path else ""
-                key = (before, token[:-1])
-                token = fits[key] if key in fits else fitting(*key)
+                elif at + len(token) not in dead:
+                    break
+                token = token[:-1]
             path.append(token)
             before = token
             at += len(token)
+            if at != start + len(match):
+                ahead = longest(word, at)
         return path
 
     def _packed(self, word: str) -> bytes:
         """Ids of one word, remembered."""
-        plain = word.encode().decode("latin-1")
-        ids = [self.ranks[plain]] if plain in self.ranks else [self.ranks[t] for t in self.search(plain)]
-        found = self._words[word] = np.array(ids, dtype="<u4").tobytes()
+        plain, codes = word.encode().decode("latin-1"), self._codes
+        found = self._words[word] = codes[plain] if plain in codes else b"".join([codes[t] for t in self.search(plain)])
         self._held += 200 + 4 * len(word) + len(found)
         return found
 

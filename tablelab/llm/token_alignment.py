@@ -6,6 +6,7 @@ import hashlib
 import os
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 from pyspark import TaskContext
@@ -42,73 +43,88 @@ class PieceIds:
         return self.model.encode(text[1:])
 
 
-def align(a: list[int], b: list[int]) -> tuple[list[int], list[int], list[int], list[int]]:
-    """Cut two token sequences where tokens of both end, and link the tokens that overlap.
+def align(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Links of the tokens of two sequences that go on within a group of overlapping ones.
 
     ``a`` and ``b`` are the rising end offsets of the tokens, with the same last
-    one.  Returns the numbers of the linked tokens, one link an entry, and the token counts up
-    to each cut.
+    one.  A group ends where tokens of both do.  Its first tokens are linked; each later token of a group adds
+    a link with the one of the other side that it starts in.  Returned are
+    these further links, as token numbers, for the later tokens of ``a`` and those of ``b``.
 
     While tokens pair off one to one, the ends are equal at a fixed shift between
     the sequences: growing slices are compared there, then halved to find where
     the stretch stops.  The group that follows is walked token by token and gives the new shift.
     """
-    link_a, link_b, cut_a, cut_b = [], [], [], []
+    later_a, later_b = [], []
     i = j = 0
     n = len(a)
-    while i < n:
-        at, shift, width, growing = i, j - i, 1, True
-        while width and at < n:
-            if a[at:at + width] == b[at + shift:at + shift + width]:
-                at += width
+    while True:
+        width, growing = 4, True
+        while width:
+            if a[i:i + width] == b[j:j + width]:
+                i += width
+                j += width
+                if i >= n:
+                    return tuple(np.array(x, dtype=np.int64).reshape(-1, 2).T for x in (later_a, later_b))
                 width = width * 2 if growing else width // 2
             else:
                 growing = False
                 width //= 2
-        if at > i:
-            at = min(at, n)
-            link_a += range(i, at)
-            link_b += range(j, at + shift)
-            cut_a += range(i + 1, at + 1)
-            cut_b += range(j + 1, at + shift + 1)
-            i, j = at, at + shift
-        if i < n:
-            while True:
-                link_a.append(i)
-                link_b.append(j)
-                left, right = a[i], b[j]
-                i += left <= right
-                j += right <= left
-                if left == right:
-                    break
-            cut_a.append(i)
-            cut_b.append(j)
-    return link_a, link_b, cut_a, cut_b
-
-
-def written_groups(a: list[int], b: list[int], cut_a: list[int], cut_b: list[int]) -> str:
-    """The ids of aligned groups as ``a1,a2|b1;a3|b2,b3``."""
-    a, b, out, i, j = list(map(str, a)), list(map(str, b)), [], 0, 0
-    for x, y in zip(cut_a, cut_b):
-        out.append(f"{a[i]}|{b[j]}" if x - i == 1 == y - j else f"{','.join(a[i:x])}|{','.join(b[j:y])}")
-        i, j = x, y
-    return ";".join(out)
-
-
-def _aligned(text: str | None, a, b, digest: bool) -> tuple:
-    """Token, group and link counts of one text, its groups, and the two ids of each link as one number."""
-    if text:
-        text = " " + text
-        ids_a, ids_b, raw = a.ids(text), b.ids(text), text.encode()
-        spelled_a, spelled_b = [a.spelled[i] for i in ids_a], [b.spelled[i] for i in ids_b]
-        if b"".join(spelled_a) == raw == b"".join(spelled_b):
-            ends = [np.cumsum([*map(len, s)]).tolist() for s in (spelled_a, spelled_b)]
-            link_a, link_b, *cuts = align(*ends)
-            groups = written_groups(ids_a, ids_b, *cuts)
-            links = np.array(ids_a, dtype=np.int64)[link_a] << 32 | np.array(ids_b, dtype=np.int64)[link_b]
-            return (len(ids_a), len(ids_b), len(cuts[0]), len(links),
-                    hashlib.sha256(groups.encode()).hexdigest() if digest else groups, links)
-    return 0, 0, 0, 0, "", np.zeros(0, dtype=np.int64)
+        while (left := a[i]) != (right := b[j]):
+            if left < right:
+                i += 1
+                later_a += i, j
+            else:
+                j += 1
+                later_b += i, j
+        i += 1
+        j += 1
+        if i == n:
+            return tuple(np.array(x, dtype=np.int64).reshape(-1, 2).T for x in (later_a, later_b))
+
+
+def _firsts(n: int, later: np.ndarray) -> np.ndarray:
+    """Numbers of the tokens that begin a group."""
+    first = np.ones(n, dtype=bool)
+    first[later] = False
+    return np.flatnonzero(first)
+
+
+def written_groups(sides: list[tuple[list[str], np.ndarray, np.ndarray]]) -> str:
+    """Groups as ``a1,a2|b1;a3|b2,b3``, from each side's ids as text, first tokens of groups and later tokens."""
+    columns = []
+    for ids, first, later in sides:
+        column = list(map(ids.__getitem__, first.tolist())) if len(later) else ids
+        for group, token in zip((np.searchsorted(first, later) - 1).tolist(), later.tolist()):
+            column[group] += "," + ids[token]
+        columns.append(column)
+    return ";".join(map("|".join, zip(*columns)))
+
+
+class Aligner:
+    """Aligns texts by two tokenizers, each with ``ids(text)`` and ``spelled``, the bytes of every id."""
+
+    def __init__(self, a, b):
+        self.sides = a, b
+        self._sizes = [np.array([*map(len, s.spelled)]) for s in self.sides]
+        self._names = [[*map(str, range(len(s.spelled)))] for s in self.sides]
+
+    def __reduce__(self):
+        return Aligner, self.sides
+
+    def aligned(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray]:
+        """Counts of both sides' tokens, of groups and of links, the groups, and the two ids of each link as one number."""
+        ids = [s.ids(" " + text) for s in self.sides] if text else [[], []]
+        raw = (" " + text).encode() if text else None
+        if any(b"".join(map(s.spelled.__getitem__, i)) != raw for s, i in zip(self.sides, ids)):
+            return 0, 0, 0, 0, "", np.zeros(0, dtype=np.int64)
+        a, b = map(np.array, ids)
+        later_a, later_b = align(*(np.cumsum(size[i]).tolist() for size, i in zip(self._sizes, (a, b))))
+        first_a, first_b = _firsts(len(a), later_a[0]), _firsts(len(b), later_b[1])
+        groups = written_groups([([*map(names.__getitem__, i)], first, later) for names, i, first, later in
+                                 zip(self._names, ids, (first_a, first_b), (later_a[0], later_b[1]))])
+        links = a[np.concatenate([first_a, later_a[0], later_b[0]])] << 32 | b[np.concatenate([first_b, later_a[1], later_b[1]])]
+        return len(a), len(b), len(first_a), len(links), groups, links
 
 
 _TEXT = [("id", None), ("n_a", pa.int64()), ("n_b", pa.int64()), ("n_groups", pa.int64()), ("n_links", pa.int64()), ("groups", pa.string()),
@@ -133,7 +149,7 @@ def align_texts(docs: DataFrame, a, b, id_col: str = "doc_id", text_col: str = "
     pair of ids once to be counted and gets its counts back, so that neither the
     pairs of the corpus nor the links of a common id gather anywhere.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((a, b))
+    shared = docs.sparkSession.sparkContext.broadcast(Aligner(a, b))
     kind = docs.schema[id_col].dataType.simpleString()
 
     def run(batches):
@@ -148,12 +164,13 @@ def align_texts(docs: DataFrame, a, b, id_col: str = "doc_id", text_col: str = "
 
         def flush():
             sizes = [len(r[-1]) for r in rows]
-            pairs, links = np.unique(np.concatenate([r[-1] for r in rows]), return_inverse=True)
+            links, pairs = pd.factorize(np.concatenate([r[-1] for r in rows]))
             links = np.split(links.astype("<u4"), np.cumsum(sizes)[:-1])
             yield batch([*zip(*(r[:-1] for r in rows)), [x.tobytes() for x in links]], _TEXT, _PAIR)
-            texts = np.zeros(len(pairs), dtype=np.int64)
+            texts, places, last = np.zeros(len(pairs), dtype=np.int64), np.arange(max(sizes)), np.zeros(len(pairs), dtype=np.int64)
             for x in links:
-                texts[np.unique(x)] += 1
+                last[x] = places[:len(x)]
+                texts[x[last[x] == places[:len(x)]]] += 1  # each pair of the text once
             for k in range(0, len(pairs), 100_000):
                 part = pairs[k:k + 100_000]
                 yield batch([pa.array(np.arange(k, k + len(part), dtype=np.int32)), pa.array((part >> 32).astype(np.int32)),
@@ -162,7 +179,8 @@ def align_texts(docs: DataFrame, a, b, id_col: str = "doc_id", text_col: str = "
         for b in batches:
             ids = b.column(0)
             for doc, text in zip(ids.to_pylist(), b.column(1)):
-                rows.append((doc, *_aligned(text.as_py(), *own, digest)))
+                *counts, groups, links = own.aligned(text.as_py())
+                rows.append((doc, *counts, hashlib.sha256(groups.encode()).hexdigest() if digest and groups else groups, links))
                 held += len(rows[-1][-1])
                 if held >= CHUNK_LINKS or len(rows) >= 100_000:
                     yield from flush()

@@ -54,10 +54,13 @@ def test_groups_and_links_of_random_ends():
         a, b = (sorted({*rng.sample(range(1, n + 1), rng.randint(0, n)), n}) for _ in range(2))
         if rng.random() < 0.3:
             b = a[:]
-        link_a, link_b, cut_a, cut_b = token_alignment.align(a, b)
+        later_a, later_b = token_alignment.align(a, b)
+        starts = {0, *a} & {0, *b}
         overlap = [(i, j) for i in range(len(a)) for j in range(len(b)) if (a[i - 1] if i else 0) < b[j] and (b[j - 1] if j else 0) < a[i]]
-        assert list(zip(link_a, link_b)) == overlap
-        assert list(zip(cut_a, cut_b)) == [(a.index(e) + 1, b.index(e) + 1) for e in sorted({*a} & {*b})]
+        begins = [[k for k, start in enumerate([0, *ends][:-1]) if start in starts] for ends in (a, b)]
+        assert sorted([*zip(*begins), *zip(*later_a.tolist()), *zip(*later_b.tolist())]) == overlap
+        assert [i for i in range(len(a)) if i not in begins[0]] == later_a[0].tolist()
+        assert [j for j in range(len(b)) if j not in begins[1]] == later_b[1].tolist()
 
 
 @pytest.mark.parametrize("chunk", [token_alignment.CHUNK_LINKS, 10])
