@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,18 +21,34 @@ from tablelab.sources.tables import read_table
 
 #: Links of texts that are handled together; a longer text is handled alone.
 CHUNK_LINKS = 1 << 21
+_LONG_SPACE = re.compile(r"\s{10000}")
+
+
+class ByteIds:
+    """Ids of a byte-level BPE vocabulary and the bytes that each stands for."""
+
+    def __init__(self, coder: ByteCoder):
+        self.coder, self.spelled = coder, coder.spelled
+        self.library = tiktoken.Encoding("ranks", pat_str=coder.model[1], mergeable_ranks=coder.model[0], special_tokens={})
+
+    def __reduce__(self):
+        return ByteIds, (self.coder,)
+
+    def ids(self, text: str) -> list[int]:
+        """Token ids by the library, whose pattern search can't take very long runs of white space; these are left to the coder."""
+        return (self.coder.ids if _LONG_SPACE.search(text) else self.library.encode_ordinary)(text)
 
 
 class PieceIds:
     """Ids of a SentencePiece model and the bytes that each stands for; the model puts a space before each text."""
 
     def __init__(self, model: bytes):
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.spelled = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode()
-                        for i in range(self.model.get_piece_size()) for p in [self.model.id_to_piece(i)]]
+        self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
+        self.spelled = [bytes([int(p[3:5], 16)]) if self.library.is_byte(i) else p.replace("▁", " ").encode()
+                        for i in range(self.library.get_piece_size()) for p in [self.library.id_to_piece(i)]]
 
     def __reduce__(self):
-        return PieceIds, (self.model.serialized_model_proto(),)
+        return PieceIds, (self.library.serialized_model_proto(),)
 
     @classmethod
     def load(cls, path: str) -> PieceIds:
@@ -40,7 +58,7 @@ class PieceIds:
 
     def ids(self, text: str) -> list[int]:
         """Piece ids of a text that starts with a space, which the model adds itself."""
-        return self.model.encode(text[1:])
+        return self.library.encode(text[1:])
 
 
 def align(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -90,13 +108,13 @@ def _firsts(n: int, later: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def written_groups(sides: list[tuple[list[str], np.ndarray, np.ndarray]]) -> str:
+def written_groups(sides: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> str:
     """Groups as ``a1,a2|b1;a3|b2,b3``, from each side's ids as text, first tokens of groups and later tokens."""
     columns = []
     for ids, first, later in sides:
-        column = list(map(ids.__getitem__, first.tolist())) if len(later) else ids
-        for group, token in zip((np.searchsorted(first, later) - 1).tolist(), later.tolist()):
-            column[group] += "," + ids[token]
+        column = ids[first].tolist()
+        for group, token in zip((np.searchsorted(first, later) - 1).tolist(), ids[later].tolist()):
+            column[group] += "," + token
         columns.append(column)
     return ";".join(map("|".join, zip(*columns)))
 
@@ -107,7 +125,7 @@ class Aligner:
     def __init__(self, a, b):
         self.sides = a, b
         self._sizes = [np.array([*map(len, s.spelled)]) for s in self.sides]
-        self._names = [[*map(str, range(len(s.spelled)))] for s in self.sides]
+        self._names = [np.array([*map(str, range(len(s.spelled)))], dtype=object) for s in self.sides]
 
     def __reduce__(self):
         return Aligner, self.sides
@@ -121,8 +139,7 @@ class Aligner:
         a, b = map(np.array, ids)
         later_a, later_b = align(*(np.cumsum(size[i]).tolist() for size, i in zip(self._sizes, (a, b))))
         first_a, first_b = _firsts(len(a), later_a[0]), _firsts(len(b), later_b[1])
-        groups = written_groups([([*map(names.__getitem__, i)], first, later) for names, i, first, later in
-                                 zip(self._names, ids, (first_a, first_b), (later_a[0], later_b[1]))])
+        groups = written_groups([(self._names[0][a], first_a, later_a[0]), (self._names[1][b], first_b, later_b[1])])
         links = a[np.concatenate([first_a, later_a[0], later_b[0]])] << 32 | b[np.concatenate([first_b, later_a[1], later_b[1]])]
         return len(a), len(b), len(first_a), len(links), groups, links
 
@@ -212,6 +229,6 @@ def align_texts(docs: DataFrame, a, b, id_col: str = "doc_id", text_col: str = "
 def document_alignment(spark: SparkSession, base: str) -> DataFrame:
     """How the byte-level tokens and the pieces of every document line up, with a digest of the aligned groups."""
     folder = os.environ["TOKENIZER_DIR"]
-    sides = ByteCoder.load_vocabulary(os.path.join(folder, "byte_bpe_50k.json")), PieceIds.load(os.path.join(folder, "piece_bpe_32k.model"))
+    sides = ByteIds(ByteCoder.load_vocabulary(os.path.join(folder, "byte_bpe_50k.json"))), PieceIds.load(os.path.join(folder, "piece_bpe_32k.model"))
     out = align_texts(read_table(spark, base, "documents", ["doc_id", "text"]), *sides, digest=True)
     return out.withColumnRenamed("id", "doc_id").withColumnRenamed("groups", "groups_sha256")

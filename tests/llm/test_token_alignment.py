@@ -12,7 +12,7 @@ from tablelab.llm import token_alignment
 from tablelab.llm.byte_bpe import ByteCoder
 
 TEXTS = ["", None, "Hello worlds, unbelievable tokenizers!", "  two  spaces ", "é 😀 中文 ▁ mark", "plain é 😀 中文\n\ttab", "<|endoftext|> <s> text",
-         "a" * 5000, "x", "Hello worlds, unbelievable tokenizers!", "nul \x00 byte"]
+         "a" * 5000, "qq" + "\n" * 20_000 + "qq", "x", "Hello worlds, unbelievable tokenizers!", "nul \x00 byte"]
 
 
 def expected_rows(texts):
@@ -77,7 +77,7 @@ def test_documents_match_all_overlapping_pairs(spark, tables, monkeypatch, chunk
 
 def test_odd_rows_and_empty_tables(spark):
     folder = os.environ["TOKENIZER_DIR"]
-    sides = (ByteCoder.load_vocabulary(os.path.join(folder, "byte_bpe_50k.json")), token_alignment.PieceIds.load(os.path.join(folder, "piece_bpe_32k.model")))
+    sides = (token_alignment.ByteIds(ByteCoder.load_vocabulary(os.path.join(folder, "byte_bpe_50k.json"))), token_alignment.PieceIds.load(os.path.join(folder, "piece_bpe_32k.model")))
     rows = [(None, "one two", 1, 2), (7, "one two", 3, 4), (7, "one two", 3, 4), (8, None, 5, 6)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, pair int, chunk int")
     got = token_alignment.align_texts(docs, *sides).collect()
