@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import struct
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,10 @@ from tablelab.sources.tables import read_table
 
 #: Links of texts that are handled together; a longer text is handled alone.
 CHUNK_LINKS = 1 << 21
+#: A word with the spaces before it.
+_WORDS = re.compile(" +[^ ]+")
+#: Bytes of words that a worker remembers, about; it starts anew beyond.
+_CACHE_BYTES = 1 << 28
 _LONG_SPACE = re.compile(r"\s{10000}")
 
 
@@ -40,12 +45,19 @@ class ByteIds:
 
 
 class PieceIds:
-    """Ids of a SentencePiece model and the bytes that each stands for; the model puts a space before each text."""
+    """Ids of a SentencePiece model and the bytes that each stands for; the model puts a space before each text.
+
+    The library encodes each word once, as no piece reaches from one word into the next.
+    """
 
     def __init__(self, model: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self.spelled = [bytes([int(p[3:5], 16)]) if self.library.is_byte(i) else p.replace("▁", " ").encode()
-                        for i in range(self.library.get_piece_size()) for p in [self.library.id_to_piece(i)]]
+        pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
+        if any(re.search("[^▁]▁", p) for p in pieces):
+            raise ValueError("the model has pieces that reach over the start of a word")
+        self.spelled = [bytes([int(p[3:5], 16)]) if self.library.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
+        self._words: dict[str, bytes] = {}
+        self._held = 0
 
     def __reduce__(self):
         return PieceIds, (self.library.serialized_model_proto(),)
@@ -56,9 +68,19 @@ class PieceIds:
         with open(path, "rb") as file:
             return cls(file.read())
 
-    def ids(self, text: str) -> list[int]:
+    def ids(self, text: str) -> np.ndarray:
         """Piece ids of a text that starts with a space, which the model adds itself."""
-        return self.library.encode(text[1:])
+        if "▁" in text or text[-1] == " ":  # the mark would be taken for a space, and a last space alone can't be encoded
+            return np.array(self.library.encode(text[1:]), dtype=np.uint32)
+        if self._held > _CACHE_BYTES:
+            self._words.clear()
+            self._held = 0
+        words, known = _WORDS.findall(text), self._words
+        new = list({w for w in words if w not in known})
+        for word, ids in zip(new, self.library.encode([w[1:] for w in new], num_threads=1)):
+            found = known[word] = struct.pack(f"{len(ids)}I", *ids)
+            self._held += 200 + 4 * len(word) + len(found)
+        return np.frombuffer(b"".join(map(known.__getitem__, words)), dtype=np.uint32)
 
 
 def align(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -120,11 +142,12 @@ def written_groups(sides: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> st
 
 
 class Aligner:
-    """Aligns texts by two tokenizers, each with ``ids(text)`` and ``spelled``, the bytes of every id."""
+    """Aligns texts by two tokenizers, each with ``ids(text)``, a list or an array, and ``spelled``, the bytes of every id."""
 
     def __init__(self, a, b):
         self.sides = a, b
         self._sizes = [np.array([*map(len, s.spelled)]) for s in self.sides]
+        self._spelled = [np.array(s.spelled, dtype=object) for s in self.sides]
         self._names = [np.array([*map(str, range(len(s.spelled)))], dtype=object) for s in self.sides]
 
     def __reduce__(self):
@@ -132,11 +155,10 @@ class Aligner:
 
     def aligned(self, text: str | None) -> tuple[int, int, int, int, str, np.ndarray]:
         """Counts of both sides' tokens, of groups and of links, the groups, and the two ids of each link as one number."""
-        ids = [s.ids(" " + text) for s in self.sides] if text else [[], []]
+        a, b = (np.array(s.ids(" " + text) if text else [], dtype=np.int64) for s in self.sides)
         raw = (" " + text).encode() if text else None
-        if any(b"".join(map(s.spelled.__getitem__, i)) != raw for s, i in zip(self.sides, ids)):
+        if any(b"".join(spelled[i].tolist()) != raw for spelled, i in zip(self._spelled, (a, b))):
             return 0, 0, 0, 0, "", np.zeros(0, dtype=np.int64)
-        a, b = map(np.array, ids)
         later_a, later_b = align(*(np.cumsum(size[i]).tolist() for size, i in zip(self._sizes, (a, b))))
         first_a, first_b = _firsts(len(a), later_a[0]), _firsts(len(b), later_b[1])
         groups = written_groups([(self._names[0][a], first_a, later_a[0]), (self._names[1][b], first_b, later_b[1])])

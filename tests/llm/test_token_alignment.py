@@ -12,7 +12,7 @@ from tablelab.llm import token_alignment
 from tablelab.llm.byte_bpe import ByteCoder
 
 TEXTS = ["", None, "Hello worlds, unbelievable tokenizers!", "  two  spaces ", "é 😀 中文 ▁ mark", "plain é 😀 中文\n\ttab", "<|endoftext|> <s> text",
-         "a" * 5000, "qq" + "\n" * 20_000 + "qq", "x", "Hello worlds, unbelievable tokenizers!", "nul \x00 byte"]
+         "a" * 5000, "qq" + "\v" * 20_000 + "qq", "x", "Hello worlds, unbelievable tokenizers!", "nul \x00 byte"]
 
 
 def expected_rows(texts):
