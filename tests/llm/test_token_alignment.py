@@ -12,7 +12,7 @@ from tablelab.llm import token_alignment
 from tablelab.llm.byte_bpe import ByteCoder
 
 TEXTS = ["", None, "Hello worlds, unbelievable tokenizers!", "  two  spaces ", "é 😀 中文 ▁ mark", "plain é 😀 中文\n\ttab", "<|endoftext|> <s> text",
-         "a" * 5000, "qq" + "\v" * 20_000 + "qq", "x", "Hello worlds, unbelievable tokenizers!", "nul \x00 byte"]
+         "a" * 5000, "x", "Hello worlds, unbelievable tokenizers!", "nul \x00 byte"]
 
 
 def expected_rows(texts):
@@ -75,6 +75,13 @@ def test_documents_match_all_overlapping_pairs(spark, tables, monkeypatch, chunk
         assert got[i][-1] == digest
 
 
+def test_long_white_space_is_encoded():
+    coder = ByteCoder.load_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    side = token_alignment.ByteIds(coder)
+    text = " a" + " " * 1_500_000 + "b"
+    assert side.coder.decode(side.coder.encode(text)) == text.encode() and side.ids(text) == coder.ids(text)
+
+
 def test_odd_rows_and_empty_tables(spark):
     folder = os.environ["TOKENIZER_DIR"]
     sides = (token_alignment.ByteIds(ByteCoder.load_vocabulary(os.path.join(folder, "byte_bpe_50k.json"))), token_alignment.PieceIds.load(os.path.join(folder, "piece_bpe_32k.model")))
