@@ -27,11 +27,14 @@ def weekly_values(df: DataFrame, key: str = KEY, ds: str = DS, y: str = Y,
                   extra_first: Sequence[str] = (), drop_empty: bool = True) -> DataFrame:
     """One value per (key, ds): the mean of non-null ``y`` over repeated rows.
 
-    ``extra_first`` columns are carried with their smallest value per week
-    (repeated rows restate ``y`` only).  With ``drop_empty`` weeks whose
-    values are all null are dropped.
+    ``extra_first`` columns are carried from one row of the week, the first that
+    Spark reads.  With ``drop_empty`` weeks whose values are all null are dropped.
     """
-    out = df.groupBy(key, ds).agg(F.avg(y).alias(y), *[F.min(c).alias(c) for c in extra_first])
+    if extra_first:
+        first = F.min(F.struct("_row", *extra_first))
+        out = df.withColumn("_row", F.monotonically_increasing_id()).groupBy(key, ds).agg(F.avg(y).alias(y), first.alias("first")).select(key, ds, y, *[f"first.{c}" for c in extra_first])
+    else:
+        out = df.groupBy(key, ds).agg(F.avg(y).alias(y))
     if drop_empty:
         out = out.filter(F.col(y).isNotNull())
     return out
@@ -400,6 +403,98 @@ def trend_season_ridge() -> Callable:
     return TrendSeasonRidge
 
 
+def _levels(s: np.ndarray, alpha: float) -> np.ndarray:
+    level = s.copy()
+    for t in range(1, len(s)):
+        level[t] = alpha * s[t] + (1 - alpha) * level[t - 1]
+    return level
+
+
+def _holt_states(s: np.ndarray, alpha: float, beta: float) -> np.ndarray:
+    """Level and trend after each value; none after the first."""
+    out = np.full((len(s), 2), np.nan)
+    if len(s) > 1:
+        out[1] = s[1], s[1] - s[0]
+    for t in range(2, len(s)):
+        level = alpha * s[t] + (1 - alpha) * out[t - 1].sum()
+        out[t] = level, beta * (level - out[t - 1, 0]) + (1 - beta) * out[t - 1, 1]
+    return out
+
+
+def standard_methods(ma_len: int = 14, alpha: float = 0.1, beta: float = 0.01) -> dict[str, Callable]:
+    """Methods for :func:`best_method`, each reading a series once for all its origins.
+
+    A method takes the values, the origins and the horizon and returns one
+    row of forecasts per origin, made from the values before it; NaN where it has none.
+    """
+    def replayed(values, origins, h):
+        at = origins[:, None] - h + np.arange(h)
+        return np.where(at >= 0, values[np.maximum(at, 0)], np.nan)
+
+    def mean(s, origins, h):
+        return np.repeat((np.cumsum(s)[origins - 1] / origins)[:, None], h, axis=1)
+
+    def moving_average(s, origins, h):
+        sums = np.cumsum(np.append(0.0, s))
+        means = np.full(len(s), np.nan)
+        if len(s) >= ma_len:
+            means[ma_len - 1:] = (sums[ma_len:] - sums[:-ma_len]) / ma_len
+        return replayed(means, origins, h)
+
+    def ses(s, origins, h):
+        return np.repeat(_levels(s, alpha)[origins - 1][:, None], h, axis=1)
+
+    def holt(s, origins, h):
+        state = _holt_states(s, alpha, beta)[origins - 1]
+        return state[:, :1] + state[:, 1:] * np.arange(1, h + 1)
+
+    return {"naive": replayed, "mean": mean, "moving_average": moving_average, "ses": ses, "holt": holt}
+
+
+def refitted(forecast: Callable) -> Callable:
+    """A method for :func:`best_method` from ``forecast(values, h)``, which is called afresh for each origin."""
+    def method(s, origins, h):
+        return np.array([np.asarray(forecast(s[:L], h), dtype=float) for L in origins]).reshape(len(origins), h)
+    return method
+
+
+def best_method(series: DataFrame, methods: dict[str, Callable], first_origin: int = 52, h: int = 4, period_days: int = 7,
+                key: str = KEY, y: str = Y) -> DataFrame:
+    """Forecast each series by the method with the lowest mean squared-error sum over expanding origins.
+
+    ``methods`` are tried in order; scores within a relative 1e-9 tie and the
+    earlier wins.  Origins are ``first_origin .. n - h - 1``.  A method that lacks a forecast at any
+    origin or for the end is left out.  Without an origin the first method is taken, with a null score;
+    series under ``h`` values give nothing.  Returns ``(key, step, ds, method, score, yhat)``.
+    """
+    columns = {key: "object", "step": "int32", DS: "datetime64[us]", "method": "object", "score": "float64", "yhat": "float64"}
+
+    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(DS)
+        s, n = pdf[y].to_numpy(float), len(pdf)
+        if n < h:
+            return _frame([], columns)
+        origins = np.arange(first_origin, n - h)
+        actual = s[origins[:, None] + np.arange(h)] if len(origins) else np.zeros((0, h))
+        found = []
+        for name, method in methods.items():
+            yhat = method(s, np.append(origins, n), h)
+            score = float(np.mean(((actual - yhat[:-1]) ** 2).sum(axis=1))) if len(origins) else None
+            if np.isfinite(yhat[-1]).all() and (score is None or np.isfinite(score)):
+                found.append((name, score, yhat[-1]))
+            if score is None and found:
+                break
+        if not found:
+            return _frame([], columns)
+        least = min(score for _, score, _ in found) if len(origins) else None
+        name, score, yhat = next(f for f in found if least is None or f[1] <= least * (1 + 1e-9))
+        last = pdf[DS].to_numpy("datetime64[us]")[-1]
+        return _frame([(pdf[key].iloc[0], j + 1, last + np.timedelta64((j + 1) * period_days, "D"), name, score, yhat[j]) for j in range(h)], columns)
+
+    return series.select(key, DS, y).groupBy(key).applyInPandas(
+        per_series, f"{key} string, step int, {DS} timestamp_ntz, method string, score double, yhat double")
+
+
 def model_builder_backtest(series: DataFrame, model_builder: Callable | None = None,
                            first_origin: int = 52, h: int = 4, skip: int = 4,
                            key: str = KEY, y: str = Y) -> DataFrame:

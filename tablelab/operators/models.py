@@ -111,6 +111,44 @@ def least_squares(df: DataFrame, features: Sequence[str], target: str) -> np.nda
     return np.linalg.pinv(xtx) @ xty
 
 
+def fold_errors(folds: DataFrame, features: Sequence[str], target: str) -> list[tuple[int, int, float, float]]:
+    """``(fold, rows, model's error, mean's error)`` of least squares fitted on all folds but one, from a single scan.
+
+    Squared errors need only each fold's moments: those of the other folds are the
+    total less its own.  Values are centred on their means, so that sums keep their digits.
+    """
+    columns = [*features, target]
+    centre = folds.agg(*[F.avg(c).alias(c) for c in columns]).first()
+    terms = [F.lit(1.0), *(F.col(c) - F.lit(centre[c]) for c in columns)]
+    pairs = [(i, j) for i in range(len(terms)) for j in range(i, len(terms))]
+    rows = folds.groupBy("fold").agg(*[F.sum(terms[i] * terms[j]).alias(f"m{i}_{j}") for i, j in pairs]).orderBy("fold").collect()
+    own = np.zeros((len(rows), len(terms), len(terms)))
+    for k, row in enumerate(rows):
+        for i, j in pairs:
+            own[k, i, j] = own[k, j, i] = row[f"m{i}_{j}"]
+    out = []
+    for row, m, rest in zip(rows, own, own.sum(axis=0) - own):
+        def error(size, m=m, rest=rest):
+            coef = np.append(np.linalg.pinv(rest[:size, :size]) @ rest[:size, -1], -1.0)
+            at = [*range(size), len(terms) - 1]
+            return float(coef @ m[np.ix_(at, at)] @ coef)
+        out.append((row["fold"], int(round(m[0, 0])), error(len(terms) - 1), error(1)))
+    return out
+
+
+def fitted_fold_errors(folds: DataFrame, features: Sequence[str], target: str, model) -> list[tuple[int, int, float, float]]:
+    """The same as :func:`fold_errors` for any regression estimator of ``pyspark.ml``, fitted afresh for each fold."""
+    rows, out = assemble(folds, features), []
+    for (fold,) in folds.select("fold").distinct().orderBy("fold").collect():
+        rest = rows.where(F.col("fold") != fold)
+        mean = rest.agg(F.avg(target)).first()[0]
+        fitted = model.copy({model.featuresCol: "features", model.labelCol: target, model.predictionCol: "predicted"}).fit(rest)
+        n, error, base = fitted.transform(rows.where(F.col("fold") == fold)).agg(
+            F.count("fold"), F.sum((F.col(target) - F.col("predicted")) ** 2), F.sum((F.col(target) - F.lit(mean)) ** 2)).first()
+        out.append((fold, n, error, base))
+    return out
+
+
 def linear_prediction(coef: np.ndarray, features: Sequence[str]):
     expr = F.lit(float(coef[0]))
     for c, f in zip(coef[1:], features):

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablelab.functions.columns import iso_weekday, safe_share
+from tablelab.functions.columns import iso_weekday
 from tablelab.operators.quantiles import exact_quantiles
 
 
@@ -187,7 +187,8 @@ def kernel_density(df: DataFrame, keys: Sequence[str], value_col: str, grid_lo:
     vals = df.filter(v.isNotNull())
     stats = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"),
                                     F.stddev_samp(v).alias("_sd"))
-    stats = stats.withColumn("_h", F.pow(F.col("_n").cast("double"), -0.2) * F.col("_sd"))
+    # Equal values have no spread to take a width from: their density is null.
+    stats = stats.withColumn("_h", F.nullif(F.pow(F.col("_n").cast("double"), F.lit(-0.2)) * F.col("_sd"), F.lit(0.0)))
     cells = vals.groupBy(*keys, (F.rint(v / resolution) * resolution).alias("_c")).agg(
         F.count(F.lit(1)).alias("_w"))
     step = (grid_hi - grid_lo) / (grid_points - 1)
@@ -235,7 +236,3 @@ def kaplan_meier(df: DataFrame, group: str, time_col: str, event_col: str) -> Da
            .withColumn("_cum", F.sum(F.coalesce("_log", F.lit(0.0))).over(fwd)))
     survival = F.when(F.col("_dead") > 0, F.lit(0.0)).otherwise(F.exp("_cum"))
     return out.select(group, time_col, "at_risk", "events", survival.alias("survival"))
-
-
-def share_columns(num: Column, den: Column) -> Column:
-    return safe_share(num, den)

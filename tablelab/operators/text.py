@@ -33,7 +33,7 @@ def clean_text(c: Column, skip_tokens: int = 2, stop_words: Sequence[str] = tupl
 
     In order: split on single spaces and drop the first ``skip_tokens`` tokens
     (retweet prefixes); lower-case; delete ``< > ! # @ $ : . , % ? -``; delete
-    each ``http`` with the non-space characters after it; split on white space;
+    each ``http`` that non-space characters follow, with them; split on white space;
     drop stop words (repeats of kept words stay); join with one space; delete
     non-ASCII characters.
     """
@@ -42,7 +42,7 @@ def clean_text(c: Column, skip_tokens: int = 2, stop_words: Sequence[str] = tupl
     rest = F.when(F.size(tokens) > skip_tokens, rest).otherwise(F.lit(""))
     s = F.lower(rest)
     s = F.regexp_replace(s, DELETED_CHARS, "")
-    s = F.regexp_replace(s, r"http[^\s\p{Z}\x1c-\x1f\x85]*", "")
+    s = F.regexp_replace(s, r"http[^\s\p{Z}\x1c-\x1f\x85]+", "")
     s = strip_ws(s)
     words = F.filter(F.split(s, f"{_WS}+", -1), lambda w: w != "")
     stops = F.array(*[F.lit(w) for w in stop_words])

@@ -28,7 +28,7 @@ WITH k AS (SELECT comment_id, body FROM comments WHERE body IS NOT NULL AND body
 s AS (SELECT comment_id, body,
         regexp_replace(regexp_replace(
           regexp_replace(lower(array_to_string(string_split(body, ' ')[3:], ' ')), '[<>!#@$:.,%?\-]', '', 'g'),
-          'http[^\s\p{Z}\x{1c}-\x{1f}\x{85}]*', '', 'g'),
+          'http[^\s\p{Z}\x{1c}-\x{1f}\x{85}]+', '', 'g'),
           '^[\s\p{Z}\x{1c}-\x{1f}\x{85}]+|[\s\p{Z}\x{1c}-\x{1f}\x{85}]+$', '', 'g') AS t FROM k),
 w AS (SELECT comment_id, body, list_filter(regexp_split_to_array(t, '[\s\p{Z}\x{1c}-\x{1f}\x{85}]+'),
         lambda x: x <> '' AND x NOT IN ('the', 'a', 'an', 'and', 'is', 'it', 'to', 'of', 'in', 'for', 'on', 'with',

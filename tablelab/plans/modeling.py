@@ -216,6 +216,23 @@ def cross_validate(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
                                  "fold int, sse double, mean_sse double, sd_sse double")
 
 
+def cross_validate_model(spark: SparkSession, base: str, k: int = 5, model=None) -> DataFrame:
+    """Squared error of a regression of leaf width per held-out fold, beside that of the training mean.
+
+    The default is least squares, fitted for all folds from one scan of their moments; ``model`` may be any
+    regression estimator of ``pyspark.ml``.  Rows are dealt to folds in a seeded random order.
+    """
+    features, target = ["stem_len", "stem_wid", "leaf_len"], "leaf_wid"
+    df = md.complete_rows(read_table(spark, base, "measurements", ["row_id", *features, target]), [*features, target])
+    n = df.count()
+    ranked = global_rank(df.withColumn("_u", seeded_u(SEED, "row_id")), ["_u", "row_id"], rank_col="_p")
+    folds = ranked.withColumn("fold", F.floor(F.col("_p") * k / F.lit(n)).cast("int"))
+    errors = md.fold_errors(folds, features, target) if model is None else md.fitted_fold_errors(folds, features, target, model)
+    sse = np.array([e for _, _, e, _ in errors])
+    return spark.createDataFrame([(*e, float(sse.mean()), float(sse.std())) for e in errors],
+                                 "fold int, n long, sse double, baseline_sse double, mean_sse double, sd_sse double")
+
+
 def local_explanations(spark: SparkSession, base: str, samples: int = 64, rows_per_group: int = 200) -> DataFrame:
     """Signed local effect of each feature on a random forest's prediction, for every row.
 
@@ -267,6 +284,7 @@ def local_explanations(spark: SparkSession, base: str, samples: int = 64, rows_p
 
     return slim.groupBy("_bucket").applyInPandas(explain, "row_id long, feature string, effect double")
 
+
 CROSS_VALIDATE_SQL = """
 WITH r AS (SELECT leaf_wid AS y, row_number() OVER (ORDER BY {u}, row_id) - 1 AS p, count(*) OVER () AS n
            FROM measurements WHERE leaf_wid IS NOT NULL AND NOT isnan(leaf_wid)),

@@ -16,6 +16,7 @@ from tablelab.functions.columns import (fourier_terms, micros_between, month_sta
 from tablelab.operators import forecast as fc
 from tablelab.operators import summaries as sm
 from tablelab.operators import windows as wn
+from tablelab.session import new_work_dir
 from tablelab.sources.tables import read_table
 
 KEY, DS, Y = "series_key", "ds", "y"
@@ -243,6 +244,18 @@ def fitted_vs_actual(spark: SparkSession, base: str, h: int = 4) -> DataFrame:
                     F.when(~train, F.col("_m")).alias("forecast"))
 
 
+def forecast_best_method(spark: SparkSession, base: str, extra_methods: dict | None = None, out_dir: str | None = None) -> DataFrame:
+    """The next four weeks of every series by whichever method did best in a backtest on it.
+
+    ``extra_methods`` join the contest after the standard ones, by name.  The forecast table
+    is written to ``out_dir`` or a fresh shared folder and returned as read back.
+    """
+    table = fc.best_method(_series(spark, base), fc.standard_methods() | (extra_methods or {}))
+    target = out_dir or new_work_dir(spark, "forecast")
+    table.write.parquet(target)
+    return spark.read.schema(table.schema).parquet(target)
+
+
 def backtest_regression(spark: SparkSession, base: str) -> DataFrame:
     """Expanding-origin backtest of least squares of demand on price and promotion."""
     return fc.regression_backtest(_series(spark, base, extra=("price", "promo")), ["price", "promo"])
