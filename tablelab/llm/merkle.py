@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import re
-from base64 import b64encode
-from collections import Counter
+from base64 import urlsafe_b64encode
+from bisect import bisect_left
+from collections import Counter, defaultdict, deque
 
 import pyarrow as pa
 import xxhash
@@ -31,13 +32,14 @@ def fingerprint(text: str) -> str:
         leaves = [xxhash.xxh3_128_digest(p) for p in _PHRASE.findall(line) if p]
         node = xxhash.xxh3_128_digest(b"".join(leaves))
         branch.update(node)
-        paragraphs.append(b64encode(b"".join(x[:3] for x in leaves)))
+        paragraphs.append(urlsafe_b64encode(b"".join(x[:3] for x in leaves)))
         if node[0] < 64:
             root.update(branch.digest())
             sections.append(b",".join(paragraphs))
             paragraphs, branch = [], hashlib.sha256()
-    root.update(branch.digest())
-    sections.append(b",".join(paragraphs))
+    if paragraphs:
+        root.update(branch.digest())
+        sections.append(b",".join(paragraphs))
     return root.hexdigest()[:32] + ":" + b"/".join(sections).decode()
 
 
@@ -55,17 +57,32 @@ def likeness(a: str, b: str) -> float:
 
 
 def edits(a: str, b: str) -> list[int]:
-    """Numbers of the paragraphs of ``a`` that ``b`` doesn't have; equal sections are passed over whole."""
+    """Numbers of the paragraphs of ``a`` that ``b`` lacks or has elsewhere; sections that begin or end both alike are passed over whole."""
     if a[:32] == b[:32]:
         return []
-    sections, paragraphs = set(b[33:].split("/")), set(re.split("[/,]", b[33:]))
-    out, at = [], 0
-    for section in a[33:].split("/"):
-        parts = section.split(",")
-        if section not in sections:
-            out += [at + i for i, p in enumerate(parts) if p not in paragraphs]
-        at += len(parts)
-    return out
+    x, y = a[33:].split("/"), b[33:].split("/")
+    while x and y and x[-1] == y[-1]:
+        x.pop()
+        y.pop()
+    same = next((i for i, (s, t) in enumerate(zip(x, y)) if s != t), min(len(x), len(y)))
+    skipped = sum(s.count(",") + 1 for s in x[:same])
+    x, y = ([p for section in side[same:] for p in section.split(",")] for side in (x, y))
+    places = defaultdict(deque)
+    for j, p in enumerate(y):
+        places[p].append(j)
+    # The longest run of paragraphs that both have in the same order stays; ``ends`` holds where the shortest tails of each length are.
+    ends, tails, before = [], [], {}
+    for i, p in enumerate(x):
+        if places[p]:
+            j = places[p].popleft()
+            n = bisect_left(ends, j)
+            ends[n:n + 1], tails[n:n + 1] = [j], [i]
+            before[i] = tails[n - 1] if n else None
+    kept, i = set(), tails[-1] if tails else None
+    while i is not None:
+        kept.add(i)
+        i = before[i]
+    return [skipped + i for i in range(len(x)) if i not in kept]
 
 
 def spliced(text: str, following: str) -> str:
@@ -78,7 +95,8 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """Fingerprints of each text, and of it spliced with the next in descending order of ids.
 
     Returns ``(id, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next)``.  The first follows the last.  Null texts are empty and a
+    near_edited, near_next, edited_from)``, the last being the number of the first paragraph
+    that the splice changes, from 0.  The first text follows the last.  Null texts are empty and a
     null id comes last; rows with equal ids follow each other by their texts' hash.
 
     Texts are sorted once.  A row finds its follower in its own partition; only
@@ -89,14 +107,14 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     ordered = (docs.select(F.col(id_col).alias("id"), text.alias("t")).repartitionByRange(F.desc("id"))
                .sortWithinPartitions(F.desc("id"), F.xxhash64("t")))
     fields = [("n_chars", pa.int64()), ("edited_sha256", pa.string()), ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()),
-              ("near_edited", pa.float64()), ("near_next", pa.float64()), ("edge", pa.string()), ("t", pa.string())]
+              ("near_edited", pa.float64()), ("near_next", pa.float64()), ("edited_from", pa.int32()), ("edge", pa.string()), ("t", pa.string())]
     schema = f"id {kind}, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, " \
-             "near_next double, edge string, t string"
+             "near_next double, edited_from int, edge string, t string"
 
     def compared(text, own, following, next_own):
         changed = spliced(text, following)
         other = fingerprint(changed)
-        return len(text), hashlib.sha256(changed.encode()).hexdigest(), own, other, likeness(own, other), likeness(own, next_own), None, None
+        return len(text), hashlib.sha256(changed.encode()).hexdigest(), own, other, likeness(own, other), likeness(own, next_own), next(iter(edits(own, other)), None), None, None
 
     def batch(ids, rows):
         columns = list(zip(*rows)) or [[] for _ in fields]
@@ -112,14 +130,14 @@ def compare_with_next(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                     own = fingerprint(text)
                     if held is None:
                         ids.append(doc)
-                        rows.append((*[None] * 6, "first", text))
+                        rows.append((*[None] * 7, "first", text))
                     else:
                         ids.append(held[0])
                         rows.append(compared(held[1], held[2], text, own))
                     held = doc, text, own
                 yield batch(pa.array([i.as_py() for i in ids], part.column(0).type), rows)
         if held:
-            yield batch(pa.array([held[0].as_py()], held[0].type), [(*[None] * 6, "last", held[1])])
+            yield batch(pa.array([held[0].as_py()], held[0].type), [(*[None] * 7, "last", held[1])])
 
     def join_edges(batches):
         for b in batches:

@@ -5,18 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablelab.session import new_work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a new shared folder and read back.
-
-    It is computed once, survives lost executors, and Spark knows its size, so
-    that it can choose how to join it.
-    """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from tablelab.session import stored
 
 
 def numbered(df: DataFrame, row: str) -> DataFrame:

@@ -196,13 +196,13 @@ _RANGES_ARROW = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
-                   width: int = 32, shard_symbols: int = 1 << 16) -> DataFrame:
+                   width: int = 64, shard_symbols: int = 1 << 16) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also starts elsewhere in the texts.
 
     Returns ``(id, n_bytes, n_removed, n_spans, kept)`` with the remaining UTF-8
     bytes.  Strings don't cross texts, may overlap, and are judged on the texts
-    as given.  Null texts are empty.  Ids must be unique; a text with a null id
-    is kept whole.
+    as given.  Null texts are empty.  What is removed depends on a text alone, not
+    on its id: texts are told apart by a hash, so ids may be null or repeat.
 
     Runs of windows whose whole span recurs are settled by counting: within a
     text where they are found, across texts by a shuffle.  Of runs
@@ -212,11 +212,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     :func:`shared_windows`, so no shard exceeds ``2 * shard_symbols``.
     """
     kind, width = docs.schema[id_col].dataType.simpleString(), min(width, length)
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("t"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("t")).withColumn("key", F.xxhash64("t"))
     seed = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
     def label(batches):
-        for b in batches:
+        for b in batches:  # keys and texts
             for k in range(0, b.num_rows, 500):
                 rows = [(i, *_runs(t, length, width, seed)) for i, t in enumerate(b.column(1).slice(k, 500).cast(pa.binary()).to_pylist()) if len(t) >= length]
                 if rows:
@@ -229,11 +229,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                     none = pa.nulls(len(known), pa.int64())
                     yield pa.RecordBatch.from_arrays([b.column(0).take(owner), none, none, first, last, first], names)
 
-    names = ["id", "label", "span", "a", "b", "core"]
-    runs = stored(texts.mapInArrow(label, f"id {kind}, label long, span long, a int, b int, core int"), "runs")
+    names = ["key", "label", "span", "a", "b", "core"]
+    runs = stored(texts.select("key", "t").mapInArrow(label, "key long, label long, span long, a int, b int, core int"), "runs")
     common = runs.where("label IS NOT NULL").groupBy("label").agg(F.count("a").alias("n")).where("n > 1").select("label")
     near = stored(runs.join(common, "label"), "near")
-    spans = near.groupBy("label", "span").agg(F.count("a").alias("n"), F.min(F.struct("id", "a", "b", "core")).alias("one"))
+    spans = near.groupBy("label", "span").agg(F.count("a").alias("n"), F.min(F.struct("key", "a", "b", "core")).alias("one"))
     mixed = near.groupBy("label").agg((F.min("span") != F.max("span")).alias("mixed"))
     shared = stored(spans.join(mixed, "label").select("label", "span", "one", (F.col("n") > 1).alias("whole"), "mixed"), "shared")
 
@@ -246,10 +246,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary(), pa.binary()))],
                                                  ["label", "span", "before", "after"])
 
-    wanted = (shared.where("mixed").groupBy(F.col("one.id").alias("own"))
+    wanted = (shared.where("mixed").groupBy(F.col("one.key").alias("own"))
               .agg(F.collect_list(F.struct("label", "span", "one.a", "one.b", "one.core")).alias("cuts")))
-    edges = stored(texts.join(wanted, F.col("id") == F.col("own")).select("t", "cuts")
-                   .mapInArrow(cut, "label long, span long, before binary, after binary"), "edges")
+    edges = stored(texts.join(wanted, F.col("key") == F.col("own")).select("t", "cuts")
+                   .mapInArrow(cut, "label long, span long, before binary, after binary").dropDuplicates(["label", "span"]), "edges")
     crowded = stored(edges.groupBy("label").agg(F.count("span").alias("n")).where(F.col("n") > shard_symbols // (2 * width)).select("label"), "crowded")
     pieces = edges.join(crowded, "label", "left_anti").repartition("label").sortWithinPartitions("label")
 
@@ -277,9 +277,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     settled = shared.join(found_ranges, ["label", "span"], "left").where("whole OR size(ranges) > 0").select("label", "span", "whole", "ranges")
     covered = F.when(F.col("whole"), F.array(F.struct(F.col("a").cast("int").alias("a"), (F.col("b") + length).cast("int").alias("b")))).otherwise(
         F.transform("ranges", lambda r: F.struct((r.a + F.col("a")).cast("int").alias("a"), (r.b + F.col("a")).cast("int").alias("b"))))
-    known = runs.where("label IS NULL").select("id", F.array(F.struct("a", (F.col("b") + length).cast("int").alias("b"))).alias("r"))
-    gone = (near.join(settled, ["label", "span"]).select("id", covered.alias("r")).unionByName(known)
-            .groupBy(F.col("id").alias("own")).agg(F.flatten(F.collect_list("r")).alias("ranges")))
+    known = runs.where("label IS NULL").select("key", F.array(F.struct("a", (F.col("b") + length).cast("int").alias("b"))).alias("r"))
+    gone = (near.join(settled, ["label", "span"]).select("key", covered.alias("r")).unionByName(known)
+            .groupBy(F.col("key").alias("own")).agg(F.flatten(F.collect_list("r")).alias("ranges")))
 
     def remove(batches):
         for b in batches:
@@ -296,7 +296,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             columns = list(zip(*rows)) or [[]] * 4
             yield pa.RecordBatch.from_arrays([b.column(0), *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
                                              ["id", "n_bytes", "n_removed", "n_spans", "kept"])
-    return (texts.join(gone, F.col("id") == F.col("own"), "left").select("id", "t", "ranges")
+    return (texts.join(gone, F.col("key") == F.col("own"), "left").select("id", "t", "ranges")
             .mapInArrow(remove, f"id {kind}, n_bytes long, n_removed long, n_spans long, kept binary"))
 
 

@@ -72,6 +72,18 @@ def test_removed_repeats_match_every_window(spark):
         check_kept(raw, seen, length, got)
 
 
+def test_repeats_of_texts_without_ids_of_their_own(spark):
+    rng = random.Random(12)
+    texts = ["".join(rng.choices("abcd", k=n)) for n in (90, 70, 70)]
+    texts += [texts[1], texts[0][10:50] + texts[2]]
+    rows = spark.createDataFrame(list(zip([7, 7, 7, None, None], texts)), "doc_id long, text string")
+    raw, length = [t.encode() for t in texts], 30
+    seen = Counter(t[i:i + length] for t in raw for i in range(len(t) - length + 1))
+    expected = sorted(bytes(c for b, c in enumerate(t) if not any(seen[t[k:k + length]] > 1 for k in range(max(0, b - length + 1), min(b, len(t) - length) + 1)))
+                      for t in raw)
+    assert sorted(bytes(r.kept) for r in substring_dedup.remove_repeats(rows, length=length).collect()) == expected
+
+
 def test_passages_in_most_texts_are_sorted_in_bounded_shards(spark, monkeypatch):
     rng = random.Random(3)
     common, length, most = "".join(rng.choices("abcdefgh", k=60)), 30, 400
@@ -257,6 +269,27 @@ def test_next_words_sum_to_one_and_contexts_help():
     assert tree.gains(keys, starts).mean() > 0.5
 
 
+def shared_phrases(a, b):
+    if a == b:
+        return 1.0
+    x, y = (Counter(p for line in t.encode().split(b"\n") for p in merkle._PHRASE.findall(line) if p) for t in (a, b))
+    return 2 * (x & y).total() / max(x.total() + y.total(), 1)
+
+
+def test_fingerprints_locate_every_changed_paragraph():
+    rng = random.Random(11)
+    for _ in range(200):
+        lines = [f"Paragraph {rng.randint(0, 10**9)} of a text." for _ in range(rng.randint(1, 60))]
+        changed = sorted(rng.sample(range(len(lines)), rng.randint(0, min(5, len(lines)))))
+        other = [f"New {rng.random()}." if i in changed else line for i, line in enumerate(lines)]
+        a, b = merkle.fingerprint("\n".join(lines)), merkle.fingerprint("\n".join(other))
+        assert merkle.edits(a, b) == changed
+        added = merkle.fingerprint("\n" + "\n".join(lines))
+        assert merkle.edits(a, added) == [] and merkle.likeness(a, added) > 0.99
+    a, b = (merkle.fingerprint("\n".join(t)) for t in (["one", "two", "three", "four"], ["two", "one", "three", "four"]))
+    assert len(merkle.edits(a, b)) == 1
+
+
 def test_fingerprints_of_neighbours(spark):
     rng = random.Random(6)
     texts = ["\n".join(f"Line {rng.randint(0, 9**6)} of many." for _ in range(rng.randint(1, 30))) for _ in range(12)] + [None, "", "é"]
@@ -268,5 +301,10 @@ def test_fingerprints_of_neighbours(spark):
         edited = t[:len(t) - half] + following[:half]
         assert (r.n_chars, r.edited_sha256) == (len(t), hashlib.sha256(edited.encode()).hexdigest())
         assert (r.fingerprint == r.edited_fingerprint) == (t == edited) == (r.near_edited == 1)
+        assert r.near_edited == pytest.approx(shared_phrases(t, edited), abs=1e-5)
+        assert r.near_next == pytest.approx(shared_phrases(t, following), abs=1e-5)
+        changed = [k for k, (a, b) in enumerate(zip(t.split("\n"), edited.split("\n"))) if a != b]
+        if changed:
+            assert r.edited_from == changed[0]
     a = "\n".join(f"Paragraph {i}." for i in range(50))
     assert merkle.edits(merkle.fingerprint(a), merkle.fingerprint(a.replace("Paragraph 7.", "Changed."))) == [7]
