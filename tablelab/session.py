@@ -92,8 +92,9 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new shared folder and read back.
 
     It is computed once, survives lost executors, and Spark knows its size, so
-    that it can choose how to join it.
+    that it can choose how to join it.  Zstandard keeps hashes and texts a quarter
+    smaller than the default codec.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
