@@ -6,6 +6,10 @@ and the suffix array of each such shard finds those that are.
 
 from __future__ import annotations
 
+from itertools import groupby
+from operator import itemgetter
+from os.path import commonprefix
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -143,9 +147,20 @@ def suffix_array(s: list[int]) -> list[int]:
     return induced(order)
 
 
-def repeated_starts(pieces: list[list[int]], length: int) -> list[np.ndarray]:
-    """For each piece, where ``length`` symbols start that also start elsewhere in the pieces; symbols are over 1."""
+def repeated_starts(pieces: list[list[int]], length: int, merged: list[int] | None = None) -> list[np.ndarray]:
+    """For each piece, where ``length`` symbols start that also start elsewhere in the pieces; symbols are over 1.
+
+    With ``merged``, each piece has one symbol over 257 that stands for so many
+    further ones, and only strings that hold it count.
+    """
     text = [x for p in pieces for x in (*p, 1)] + [0]
+    least = []  # symbols that a string from each place must have, more than there are if it doesn't fit its piece
+    for p, more in zip(pieces, merged or [None] * len(pieces)):
+        core = None if more is None else next(i for i, x in enumerate(p) if x > 257)
+        need = [length] * len(p) if core is None else [max(core - i + 1, length - more) for i in range(core + 1)]
+        need += [len(text)] * (len(p) + 1 - len(need))
+        least += [n if i + n <= len(p) else len(text) for i, n in enumerate(need)]
+    least.append(len(text))
     order = suffix_array(text)
     before = dict(zip(order[1:], order))
     again, same = np.zeros(len(text), dtype=bool), 0
@@ -153,12 +168,12 @@ def repeated_starts(pieces: list[list[int]], length: int) -> list[np.ndarray]:
         j = before[i]
         while text[i + same] == text[j + same]:
             same += 1
-        if same >= length:
+        if same >= least[i]:
             again[i] = again[j] = True
         same = max(same - 1, 0)
     at, out = 0, []
     for p in pieces:
-        out.append(np.flatnonzero(again[at:at + max(len(p) - length + 1, 0)]))
+        out.append(np.flatnonzero(again[at:at + len(p)]))
         at += len(p) + 1
     return out
 
@@ -196,7 +211,7 @@ _RANGES_ARROW = pa.list_(pa.struct([("a", pa.int32()), ("b", pa.int32())]))
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 200,
-                   width: int = 64, shard_symbols: int = 1 << 16) -> DataFrame:
+                   width: int = 48, shard_symbols: int = 1 << 16) -> DataFrame:
     """Remove every byte that a string of ``length`` bytes covers which also starts elsewhere in the texts.
 
     Returns ``(id, n_bytes, n_removed, n_spans, kept)`` with the remaining UTF-8
@@ -238,7 +253,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     shared = stored(spans.join(mixed, "label").select("label", "span", "one", (F.col("n") > 1).alias("whole"), "mixed"), "shared")
 
     def cut(batches):
-        for b in batches:
+        for b in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
             rows = [(w["label"], w["span"], t[w["a"]:w["core"]], t[w["core"] + length + 1 - width:w["b"] + length])
                     for t, own in zip(b.column(0).cast(pa.binary()).to_pylist(), b.column(1).to_pylist()) for w in own]
             for k in range(0, len(rows), 5000):
@@ -254,23 +269,23 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     pieces = edges.join(crowded, "label", "left_anti").repartition("label").sortWithinPartitions("label")
 
     def sort_shards(batches):
-        held, size, cores = [], 0, 0
-
-        def found():
-            starts = repeated_starts([p for _, _, p in held], width)
+        """Suffix arrays over whole cores; what follows a core in all its spans is merged into its symbol."""
+        def found(held):
+            starts = repeated_starts([p for _, _, p, _ in held], width, [more for *_, more in held])
             return pa.RecordBatch.from_arrays([pa.array([x[0] for x in held]), pa.array([x[1] for x in held]),
                                                pa.array([_joined(x, length) for x in starts], _RANGES_ARROW)], ["label", "span", "ranges"])
-        for b in batches:
-            for name, span, before, after in zip(*(c.to_pylist() for c in b.columns)):
-                if held and name != held[-1][0]:
-                    cores += 1
-                    if size >= shard_symbols:
-                        yield found()
-                        held, size, cores = [], 0, 0
-                held.append((name, span, [*(x + 2 for x in before), 258 + cores, *(x + 2 for x in after)]))
-                size += len(held[-1][2])
+        held, size = [], 0
+        rows = (row for b in batches for row in zip(*(c.to_pylist() for c in b.columns)))
+        for cores, (name, own) in enumerate(groupby(rows, key=itemgetter(0))):
+            own = list(own)
+            more = len(commonprefix([after for *_, after in own]))
+            held += [(name, span, [*(x + 2 for x in before), 258 + cores, *(x + 2 for x in after[more:])], more) for _, span, before, after in own]
+            size += sum(len(p) for _, _, p, _ in held[-len(own):])
+            if size >= shard_symbols:
+                yield found(held)
+                held, size = [], 0
         if held:
-            yield found()
+            yield found(held)
 
     found_ranges = (pieces.mapInArrow(sort_shards, f"label long, span long, ranges {_RANGES}")
                     .unionByName(shared_windows(edges.join(crowded, "label"), length, width)))
@@ -282,7 +297,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .groupBy(F.col("key").alias("own")).agg(F.flatten(F.collect_list("r")).alias("ranges")))
 
     def remove(batches):
-        for b in batches:
+        for b in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
             rows = []
             for t, ranges in zip(b.column(1).cast(pa.binary()).to_pylist(), b.column(2).to_pylist()):
                 kept, at, spans = [], 0, 0

@@ -90,9 +90,9 @@ def test_passages_in_most_texts_are_sorted_in_bounded_shards(spark, monkeypatch)
     texts = ["".join(rng.choices("xy", k=40)) + common + "".join(rng.choices("xy", k=40)) for _ in range(300)]
     sort = substring_dedup.repeated_starts
 
-    def bounded(pieces, size):
+    def bounded(pieces, *sizes):
         assert sum(map(len, pieces)) <= 2 * most
-        return sort(pieces, size)
+        return sort(pieces, *sizes)
 
     monkeypatch.setattr(substring_dedup, "repeated_starts", bounded)
     raw = [t.encode() for t in texts]
