@@ -216,8 +216,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Returns ``(id, n_bytes, n_removed, n_spans, kept)`` with the remaining UTF-8
     bytes.  Strings don't cross texts, may overlap, and are judged on the texts
-    as given.  Null texts are empty.  What is removed depends on a text alone, not
-    on its id: texts are told apart by a hash, so ids may be null or repeat.
+    as given.  Null texts are empty.  Rows are told apart by a hash of id and text, so
+    ids may be null or repeat; equal texts lose equal bytes in any case.
 
     Runs of windows whose whole span recurs are settled by counting: within a
     text where they are found, across texts by a shuffle.  Of runs
@@ -227,7 +227,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     :func:`shared_windows`, so no shard exceeds ``2 * shard_symbols``.
     """
     kind, width = docs.schema[id_col].dataType.simpleString(), min(width, length)
-    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("t")).withColumn("key", F.xxhash64("t"))
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("t")).withColumn("key", F.xxhash64("id", "t"))
     seed = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)
 
     def label(batches):
@@ -294,7 +294,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         F.transform("ranges", lambda r: F.struct((r.a + F.col("a")).cast("int").alias("a"), (r.b + F.col("a")).cast("int").alias("b"))))
     known = runs.where("label IS NULL").select("key", F.array(F.struct("a", (F.col("b") + length).cast("int").alias("b"))).alias("r"))
     gone = (near.join(settled, ["label", "span"]).select("key", covered.alias("r")).unionByName(known)
-            .groupBy(F.col("key").alias("own")).agg(F.flatten(F.collect_list("r")).alias("ranges")))
+            .groupBy(F.col("key").alias("own")).agg(F.flatten(F.collect_set("r")).alias("ranges")))
 
     def remove(batches):
         for b in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
