@@ -33,8 +33,16 @@ def path_of(url: Column) -> Column:
 
 
 def plain_url(url: Column) -> Column:
-    """``url`` without its fragment and ``utm_`` parameters, which never lead to another page."""
-    return F.regexp_replace(F.regexp_replace(F.regexp_replace(url, "(?s)#.*$", ""), r"(?<=[?&])utm_[^&]*(&|$)", ""), "[?&]$", "")
+    """One form for URLs that always lead to the same page.
+
+    Scheme and host are lower-cased, a default port, the fragment and ``utm_``
+    parameters are dropped, and an empty path is ``/``.  Texts without ``://`` only lose the latter two.
+    """
+    url = F.regexp_replace(F.regexp_replace(F.regexp_replace(url, "(?s)#.*$", ""), r"(?<=[?&])utm_[^&]*(&|$)", ""), "[?&]$", "")
+    server = F.regexp_extract(url, "(?s)^[^/?#]*://[^/?#]*", 0)
+    rest = F.substring(url, F.length(server) + 1, F.length(url))
+    plain = F.regexp_replace(F.regexp_replace(F.lower(server), "^(http://.*):80$", "$1"), "^(https://.*):443$", "$1")
+    return F.when(server == "", url).otherwise(F.concat(plain, F.when(F.startswith(rest, F.lit("/")), rest).otherwise(F.concat(F.lit("/"), rest))))
 
 
 def absolute_url(url: str, base: str, target: str) -> str | None:

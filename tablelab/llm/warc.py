@@ -24,14 +24,16 @@ _RECORD = "<urn:page:{}>"
 
 def build_dictionary(pages: DataFrame, id_col: str, html_col: str, rows: int = 400, chars: int = 20_000,
                      size: int = 64 << 10) -> bytes:
-    """A dictionary trained on the starts of up to ``rows`` payloads, chosen by the hash of their ids.
+    """A dictionary trained on the starts of up to ``rows`` payloads, chosen by a hash of id and payload.
 
     It only affects how small records get.  Too few or too short payloads give
     an empty dictionary.
     """
-    texts = (pages.where(F.length(html_col) > 0).select(F.xxhash64(F.col(id_col).cast("string")).alias("h"),
+    hashed = pages.where(F.length(html_col) > 0).select(F.xxhash64(F.col(id_col).cast("string"), F.col(html_col)).alias("h"),
                                                         F.substring(html_col, 1, chars).alias("t"))
-             .orderBy("h", "t").limit(rows).collect())
+    # Only hashes compete for a place; texts are read once the places are taken.
+    last = hashed.select("h").orderBy("h").limit(rows).agg(F.max("h")).first()[0]
+    texts = [] if last is None else sorted(hashed.where(F.col("h") <= last).limit(rows).collect())
     try:
         return zstandard.train_dictionary(size, [r.t.encode() for r in texts]).as_bytes()
     except zstandard.ZstdError:
@@ -43,7 +45,7 @@ def record(page_id: object, url: str | None, payload: bytes, digest: bytes, refe
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     body = http if refers_to is not None else http + payload
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: {_RECORD.format(page_id)}", f"WARC-Date: {date}",
+            f"WARC-Record-ID: {_RECORD.format('' if page_id is None else page_id)}", f"WARC-Date: {date}",
             f"WARC-Payload-Digest: sha1:{base64.b32encode(digest).decode()}",
             "Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}"]
     if url:
@@ -60,16 +62,17 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
 
     Of rows with equal payloads of at least ``min_revisit`` bytes, the one with
     the largest id is the response and the others are revisits of it.  Null
-    payloads are empty, and a null URL is left out.  Each file starts with the
+    payloads are empty, and a null URL is left out.  Rows without an id have records without
+    a number and are never referred to; rows that repeat the response's id are responses too.  Each file starts with the
     dictionary in a skippable frame, and any record can be read on its own.
     """
     html = F.coalesce(F.col(html_col), F.lit(""))
     rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), html.alias("html"),
                         F.unhex(F.sha1(html.cast("binary"))).alias("digest"))
     firsts = (rows.where(F.octet_length("html") >= min_revisit).groupBy("digest")
-              .agg(F.max("id").alias("first"), F.count("id").alias("copies")).where("copies > 1").select("digest", "first"))
+              .agg(F.max("id").alias("first"), F.count("digest").alias("copies")).where("copies > 1").select("digest", "first"))
     rows = (rows.join(firsts, "digest", "left")
-            .select("id", "url", "html", "digest", F.when(F.col("first") != F.col("id"), F.col("first")).alias("refers_to")))
+            .select("id", "url", "html", "digest", F.when(~F.col("first").eqNullSafe(F.col("id")), F.col("first")).alias("refers_to")))
     dictionary = build_dictionary(pages, id_col, html_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,7 +136,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
                     response = head["WARC-Type"] == "response"
                     if response and (hashlib.sha1(payload).digest() != digest or len(payload) != length):
                         raise ValueError(f"damaged record {head['WARC-Record-ID']}")
-                    rows.append({"record_id": head["WARC-Record-ID"][10:-1], "url": head.get("WARC-Target-URI"),
+                    rows.append({"record_id": head["WARC-Record-ID"][10:-1] or None, "url": head.get("WARC-Target-URI"),
                                  "record_type": head["WARC-Type"], "refers_to": head.get("WARC-Refers-To", "")[10:-1] or None,
                                  "payload_bytes": length, "payload_digest": digest.hex(),
                                  "payload": payload if response else None})

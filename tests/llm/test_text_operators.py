@@ -148,6 +148,24 @@ def test_archive_round_trip(spark, tmp_path):
     assert warc.read_archive(spark, f"{tmp_path}/none").count() == 0
 
 
+def test_archived_pages_without_or_with_repeated_ids(spark, tables):
+    long = "x" * 2000
+    base = tables(pages=([(None, "http://a", long), (3, "http://b", long), (2, "http://c", long), (5, "http://d", "one"), (5, "http://d", "one"), (None, None, None)],
+                         "page_id long, url string, html string"))
+    got = sorted((str(r.page_id), r.payload_bytes, r.record_type, r.refers_to) for r in warc.archived_pages(spark, base).collect())
+    assert got == [("2", 2000, "revisit", 3), ("3", 2000, "response", None), ("5", 3, "response", None), ("5", 3, "response", None),
+                   ("None", 0, "response", None), ("None", 2000, "revisit", 3)]
+
+
+def test_equivalent_addresses_share_a_verdict(spark):
+    rows = [(1, "http://Q.net/1", ""), (2, "http://x.example.org/es/1", '<link rel="canonical" href="http://q.net/1">'),
+            (3, "http://r.net", ""), (4, "http://y.example.org/es/2", '<link rel="canonical" href="HTTP://r.net:80/">'), (5, "http://r.net:8080/", "")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    rules = spark.createDataFrame(url_filter.DEFAULT_RULES, "host string, prefix string, verdict string")
+    got = url_filter.judge_urls(pages, url_filter.page_links(pages), rules).where("verdict = 'block'").collect()
+    assert {r.id for r in got} == {1, 2, 3, 4}
+
+
 def test_url_verdicts_pass_to_aliases(spark):
     rows = [(1, "http://x.Example.org/es/1", None), (2, "http://x.example.org/a?utm_source=b", '<link rel="canonical" href="http://q.net/1">'),
             (3, "http://q.net/2", '<meta http-equiv="refresh" content="0; url=http://s.com/de/5">'), (4, None, None), (5, "no scheme", ""),
@@ -170,7 +188,7 @@ def test_relative_links_stay_on_their_host(spark):
     links = url_filter.page_links(pages)
     assert {tuple(r) for r in links.collect()} == {
         ("http://s.com/x/1", "http://s.com/de/5"), ("http://q.net/x/1", "http://q.net/de/5"), ("http://q.net/x/2", "http://q.net/y?a=1&b=2"),
-        ("http://q.net/x/3?k=1", "http://s.com/de/6"), ("http://q.net", "http://q.net/z"), ("http://q.net/4", "http://[s/")}
+        ("http://q.net/x/3?k=1", "http://s.com/de/6"), ("http://q.net", "http://q.net/"), ("http://q.net", "http://q.net/z"), ("http://q.net/4", "http://[s/")}
     rules = spark.createDataFrame(url_filter.DEFAULT_RULES, "host string, prefix string, verdict string")
     assert {r.id for r in url_filter.judge_urls(pages, links, rules).where("verdict = 'block'").collect()} == {1, 4}
 
