@@ -32,6 +32,9 @@ _LONG_SPACE = re.compile(r"\s{10000}")
 class ByteIds:
     """Ids of a byte-level BPE vocabulary and the bytes that each stands for."""
 
+    #: All bytes are tokens, so the ids of any text spell it out and need no comparison with it.
+    lossless = True
+
     def __init__(self, coder: ByteCoder):
         self.coder, self.spelled = coder, coder.spelled
         self.library = tiktoken.Encoding("ranks", pat_str=coder.model[1], mergeable_ranks=coder.model[0], special_tokens={})
@@ -50,6 +53,8 @@ class PieceIds:
     The library encodes each word once, as no piece reaches from one word into the next.
     """
 
+    lossless = False
+
     def __init__(self, model: bytes):
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.library.id_to_piece(i) for i in range(self.library.get_piece_size())]
@@ -131,24 +136,24 @@ def _firsts(n: int, later: np.ndarray) -> np.ndarray:
 
 
 def written_groups(sides: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> str:
-    """Groups as ``a1,a2|b1;a3|b2,b3``, from each side's ids as text, first tokens of groups and later tokens."""
-    columns = []
-    for ids, first, later in sides:
+    """Groups as ``a1,a2|b1;a3|b2,b3``, from each side's ids with the sign that ends its part, first tokens of groups and later tokens."""
+    parts = [""] * (2 * len(sides[0][1]))
+    for k, (ids, first, later) in enumerate(sides):
         column = ids[first].tolist()
         for group, token in zip((np.searchsorted(first, later) - 1).tolist(), ids[later].tolist()):
-            column[group] += "," + token
-        columns.append(column)
-    return ";".join(map("|".join, zip(*columns)))
+            column[group] = f"{column[group][:-1]},{token}"
+        parts[k::2] = column
+    return "".join(parts)[:-1]
 
 
 class Aligner:
-    """Aligns texts by two tokenizers, each with ``ids(text)``, a list or an array, and ``spelled``, the bytes of every id."""
+    """Aligns texts by two tokenizers, each with ``ids(text)``, a list or an array, ``spelled``, the bytes of every id, and ``lossless``."""
 
     def __init__(self, a, b):
         self.sides = a, b
         self._sizes = [np.array([*map(len, s.spelled)]) for s in self.sides]
         self._spelled = [np.array(s.spelled, dtype=object) for s in self.sides]
-        self._names = [np.array([*map(str, range(len(s.spelled)))], dtype=object) for s in self.sides]
+        self._names = [np.array([f"{i}{end}" for i in range(len(s.spelled))], dtype=object) for s, end in zip(self.sides, "|;")]
 
     def __reduce__(self):
         return Aligner, self.sides
@@ -157,7 +162,7 @@ class Aligner:
         """Counts of both sides' tokens, of groups and of links, the groups, and the two ids of each link as one number."""
         a, b = (np.array(s.ids(" " + text) if text else [], dtype=np.int64) for s in self.sides)
         raw = (" " + text).encode() if text else None
-        if any(b"".join(spelled[i].tolist()) != raw for spelled, i in zip(self._spelled, (a, b))):
+        if raw is None or any(b"".join(spelled[i].tolist()) != raw for s, spelled, i in zip(self.sides, self._spelled, (a, b)) if not s.lossless):
             return 0, 0, 0, 0, "", np.zeros(0, dtype=np.int64)
         later_a, later_b = align(*(np.cumsum(size[i]).tolist() for size, i in zip(self._sizes, (a, b))))
         first_a, first_b = _firsts(len(a), later_a[0]), _firsts(len(b), later_b[1])
@@ -180,7 +185,8 @@ def align_texts(docs: DataFrame, a, b, id_col: str = "doc_id", text_col: str = "
     links have the highest count of any with the same id of ``a``.  ``groups``
     reads ``a1,a2|b1;a3|b2,b3``, or is its SHA-256 with ``digest``.
 
-    A tokenizer has ``ids(text)`` and ``spelled``, the bytes of each id.  Texts are encoded with a space in
+    A tokenizer has ``ids(text)``, ``spelled``, the bytes of each id, and ``lossless``, which is true if ids
+    always spell out their text.  Texts are encoded with a space in
     front.  Null and empty texts, and those that either side's tokens don't
     spell out, have zeros and empty groups.  Repeated rows count each; ids may repeat or be null.
 
