@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,9 +15,11 @@ from tablelab.sources.tables import read_table
 
 #: Key of the end mark among the hashed words, and a byte for it that no UTF-8 text has.
 END, _MARK = -1, b"\xff"
+#: Bits of a sieve (16 MB) and entries of a table of common keys (34 MB), whatever the size of the corpus.
+SIEVE_BITS, COMMON_SLOTS = 1 << 27, 1 << 20
 
 
-def _parts(texts: list[bytes], size: int = 4 << 20) -> list[slice]:
+def _parts(texts: list[bytes], size: int = 8 << 20) -> list[slice]:
     """Neighbouring texts of about ``size`` bytes together, which bounds the arrays over a part."""
     ends = np.cumsum([len(t) for t in texts])
     cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), len(texts)]
@@ -39,151 +42,193 @@ class _WordKeys(dict):
         return keys, np.append(0, np.flatnonzero(keys == END)[:-1] + 1)
 
 
-def _find(known: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Positions of ``values`` in the sorted ``known``, -1 where absent."""
-    if not len(known):
-        return np.full(len(values), -1)
-    at = np.minimum(np.searchsorted(known, values), len(known) - 1)
-    return np.where(known[at] == values, at, -1)
+def _run_keys(context: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Keys of runs of words, from those of the runs without their last and without their first word."""
+    x = context.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + shorter.view(np.uint64)
+    x = (x ^ x >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    return (x ^ x >> np.uint64(32)).view(np.int64)
 
 
-class SuffixTree:
-    """Next-word distributions after contexts of no, one, two and more words, each smoothed by that of its suffix.
+def _runs(keys: np.ndarray, starts: np.ndarray, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For contexts of one to ``depth`` words, the keys of every context, of the run without its first word, and of the run.
 
-    The root has ``(c + 1) / (total + distinct + 1)`` for a word counted ``c``
-    times.  A run of words is its context's number and its last word's; its
-    own number names it as a context one level deeper.  A context whose
-    distribution gains less than ``min_gain`` nats over its suffix's, over all
-    its occurrences, is no state of its own: its suffix's holds there.
+    The end mark stands before the first word of a text; no run goes further back.
     """
-
-    def __init__(self, keys: np.ndarray, n: np.ndarray, total: int, distinct: int, prior: float = 5.0, min_gain: float = 3.0):
-        """``keys`` are the sorted keys of the frequent words and the end mark, ``n`` their counts."""
-        self.keys, self.prior, self.min_gain = keys, prior, min_gain
-        self.root = np.log((n + 1) / (total + distinct + 1))
-        self.codes, self.n, self.shorter = [np.arange(1, len(keys) + 1)], [n], [np.zeros(len(keys), dtype=np.int64)]
-        self.gain, self.rest = [np.zeros(len(keys))], [np.zeros(1)]
-
-    def _walk(self, keys: np.ndarray, starts: np.ndarray):
-        """For each level from the first: contexts, codes of the runs (0: none) and their numbers."""
-        at = _find(self.keys, keys)
-        words = at + 1
-        for level in range(1, len(self.codes) + 1):
-            context = np.append(0, at[:-1] + 1)
-            context[starts] = _find(self.keys, np.array([END]))[0] + 1 if level == 1 else 0
-            code = np.where((context > 0) & (words > 0), context << 32 | words, 0)
-            at = _find(self.codes[level], code) if level < len(self.codes) else None
-            yield context, code, at
-
-    def runs(self, keys: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Codes and counts of the runs one word longer than those known, whose context and last word are frequent."""
-        *_, (_, code, _) = self._walk(keys, starts)
-        return np.unique(code[code > 0], return_counts=True)
-
-    def grow(self, codes: np.ndarray, n: np.ndarray) -> None:
-        """Add the next level from its frequent runs, sorted by code."""
-        context, word = (codes >> 32) - 1, (codes & 0xFFFFFFFF) - 1
-        if len(self.codes) == 1:
-            shorter = word
-        else:
-            shorter = _find(self.codes[-1], self.shorter[-1][context] + 1 << 32 | word + 1)
-        below, seen = self.gain[-1][shorter] + self.root[word], self.n[-1]
-        left = seen - np.bincount(context, weights=n, minlength=len(seen))
-        rest = np.log((left + self.prior) / (seen + self.prior))
-        p = np.log(n / (seen[context] + self.prior) + np.exp(rest[context] + below))
-        state = np.bincount(context, weights=n * (p - below), minlength=len(seen)) + left * rest >= self.min_gain
-        self.codes.append(codes)
-        self.n.append(n)
-        self.shorter.append(shorter)
-        self.gain.append(np.where(state[context], p, below) - self.root[word])
-        self.rest.append(np.where(state, rest, 0.0))
-
-    def gains(self, keys: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """By how much the longest state before each word changes its log probability from the root's."""
-        out = np.zeros(len(keys))
-        for level, (context, _, at) in enumerate(self._walk(keys, starts), 1):
-            if at is not None:
-                missed = out + np.append(0.0, self.rest[level])[context]
-                out = np.where(at >= 0, np.append(self.gain[level], 0.0)[at], missed)
-        return out
-
-
-def _counted(texts: DataFrame, count) -> DataFrame:
-    """``(key, n)`` summed over what ``count`` finds in the words of each part of ``(t)``."""
+    offset = np.arange(len(keys)) - np.repeat(starts, np.diff(np.append(starts, len(keys))))
+    context, run = np.append(END, keys[:-1]), keys
+    context[starts] = END
+    for level in range(depth):
+        longer = _run_keys(context, run)
+        inside = offset >= level
+        yield np.where(inside, context, 0), np.where(inside, run, 0), np.where(inside, longer, 0)
+        context, run = np.append(END, longer[:-1]), longer
+
+
+def _sieve(keys: DataFrame) -> np.ndarray:
+    """A bit for each hash of the ``key`` column: it tells most other keys apart, and the joins after it the rest."""
+    bit = F.expr("shiftleft(1L, cast(key & 63 AS int))")
+    found = (keys.groupBy(F.expr(f"cast(shiftright(key & {SIEVE_BITS - 1}L, 6) AS int)").alias("at"))
+             .agg(F.bit_or(bit).alias("bits")).toPandas())
+    out = np.zeros(SIEVE_BITS >> 6, dtype=np.int64)
+    out[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return out
+
+
+def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    return (sieve[(keys & SIEVE_BITS - 1) >> 6] >> (keys & 63) & 1).astype(bool)
+
+
+def _common(entries: DataFrame) -> dict[str, np.ndarray]:
+    """The most frequent entry of each slot, which spares the keys of most words a join."""
+    best = (entries.groupBy((F.col("key").bitwiseAND(COMMON_SLOTS - 1)).cast("int").alias("at"))
+            .agg(F.max(F.struct("n", "key", "known", "base", "gain")).alias("e")).select("at", "e.*").toPandas())
+    out = {c: np.zeros(COMMON_SLOTS, dtype=t) for c, t in (("key", np.int64), ("known", np.int8), ("base", float), ("gain", float))}
+    for c, values in out.items():
+        values[best["at"].to_numpy()] = best[c].to_numpy()
+    return out
+
+
+def _read_parts(batches, column: int) -> Iterator[tuple[pa.RecordBatch, slice, np.ndarray, np.ndarray]]:
+    """Word keys and starts of the texts in a column, part by part."""
+    words = _WordKeys()
+    for b in batches:
+        every = b.column(column).cast(pa.binary()).to_pylist()
+        for part in _parts(every):
+            yield b, part, *words.read(every[part])
+
+
+def _counted(texts: DataFrame, keys_of) -> DataFrame:
+    """``(key, n)``: how often ``keys_of`` gives each key for the words of ``(t)``."""
     def run(batches):
-        words = _WordKeys()
-        for b in batches:
-            every = b.column(0).cast(pa.binary()).to_pylist()
-            for part in _parts(every):
-                keys, n = count(*words.read(every[part]))
-                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(n, pa.int64())], ["key", "n"])
+        for _, _, keys, starts in _read_parts(batches, 0):
+            found, n = np.unique(keys_of(keys, starts), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n, pa.int64())], ["key", "n"])
     return texts.mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
-def _gathered(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    found: pd.DataFrame = counts.toPandas().sort_values("key")
-    return found["key"].to_numpy(np.int64), found["n"].to_numpy(float)
+def _linked(texts: DataFrame, sieve, depth: int) -> DataFrame:
+    """``(key, context, shorter)`` once for each run that passes the sieve."""
+    def run(batches):
+        sent = np.zeros(COMMON_SLOTS, dtype=np.int64)
+        for _, _, keys, starts in _read_parts(batches, 0):
+            for context, shorter, longer in _runs(keys, starts, depth):
+                new = np.flatnonzero((longer != 0) & (sent[longer & COMMON_SLOTS - 1] != longer))
+                new = new[_passes(sieve.value, longer[new])]
+                longer, first = np.unique(longer[new], return_index=True)
+                sent[longer & COMMON_SLOTS - 1] = longer
+                yield pa.RecordBatch.from_arrays([pa.array(longer), pa.array(context[new[first]]), pa.array(shorter[new[first]])],
+                                                 ["key", "context", "shorter"])
+    return texts.mapInArrow(run, "key long, context long, shorter long").distinct()
+
+
+def _grown(level: DataFrame, runs: DataFrame, prior: float, min_gain: float) -> tuple[DataFrame, DataFrame]:
+    """The next level ``(key, n, p)`` and what it adds to log probabilities, ``(key, n, gain)``.
+
+    ``level`` has the runs that are one word shorter, ``runs`` their extensions
+    ``(key, n, context, shorter)``.  ``p`` is the log probability of a run's last
+    word after the others.
+    """
+    seen = runs.groupBy("context").agg(F.sum("n").alias("followed")).join(level.select(F.col("key").alias("context"), F.col("n").alias("seen")), "context")
+    left = F.col("seen") - F.col("followed")
+    rest = seen.select("context", "seen", left.alias("left"), F.log((left + prior) / (F.col("seen") + prior)).alias("rest"))
+    known = (runs.join(level.select(F.col("key").alias("shorter"), F.col("p").alias("below")), "shorter").join(rest, "context")
+             .withColumn("own", F.log(F.col("n") / (F.col("seen") + prior) + F.exp(F.col("rest") + F.col("below")))))
+    known = stored(known.select("key", "n", "context", "seen", "left", "rest", "below", "own"), "runs")
+    states = stored(known.groupBy("context").agg(F.sum(F.col("n") * (F.col("own") - F.col("below"))).alias("told"), F.first("left").alias("left"),
+                                                 F.first("rest").alias("rest"), F.first("seen").alias("seen"))
+                    .where(F.col("told") + F.col("left") * F.col("rest") >= min_gain).select("context", "rest", "seen"), "states")
+    held = known.join(states.select("context", F.lit(True).alias("state")), "context", "left")
+    grown = held.select("key", "n", F.when(F.col("state"), F.col("own")).otherwise(F.col("below")).alias("p"))
+    gains = held.where("state").select("key", "n", (F.col("own") - F.col("rest") - F.col("below")).alias("gain"))
+    return grown, gains.union(states.select("context", "seen", "rest"))
+
+
+def suffix_tree(texts: DataFrame, counts: DataFrame, size: int, least: int = 8, depth: int = 2,
+                prior: float = 5.0, min_gain: float = 3.0) -> DataFrame:
+    """``(key, n, gain)``: what each run of words adds to the natural log probability of a text that holds it.
+
+    The tree has next-word distributions after contexts of no, one and up to
+    ``depth`` words, each smoothed by that of its suffix.  The root gives
+    ``(c + 1) / size`` to a word counted ``c`` times in ``counts``.  Runs enter from
+    ``least`` occurrences on, however large the corpus is.  A context whose
+    distribution gains less than ``min_gain`` nats over its suffix's, over all its
+    occurrences, is no state of its own: its suffix's holds there.
+
+    A word that a state doesn't know has its suffix's probability times the state's
+    rest.  In logarithms, a text's score is then a sum over its runs: a context adds
+    its rest, a known run takes it back and adds its own gain over the suffix's.
+    """
+    spark = texts.sparkSession
+    level = counts.where((F.col("n") >= least) | (F.col("key") == END)).select("key", "n", F.log((F.col("n") + 1) / size).alias("p"))
+    levels, sieve = [], spark.sparkContext.broadcast(_sieve(level))
+    for k in range(depth):
+        def longer(keys, starts, k=k, sieve=sieve):
+            *_, (context, shorter, run) = _runs(keys, starts, k + 1)
+            return run[(run != 0) & _passes(sieve.value, context) & _passes(sieve.value, shorter)]
+        levels.append(stored(_counted(texts, longer).where(F.col("n") >= least), "level"))
+        sieve = spark.sparkContext.broadcast(_sieve(levels[-1]))
+    every = levels[0]
+    for runs in levels[1:]:
+        every = every.union(runs)
+    links = stored(_linked(texts, spark.sparkContext.broadcast(_sieve(every)), depth), "links")
+    out = None
+    for runs in levels:
+        level, gains = _grown(level, runs.join(links, "key"), prior, min_gain)
+        out = gains if out is None else out.union(gains)
+    return out.groupBy("key").agg(F.max("n").alias("n"), F.sum("gain").alias("gain"))
 
 
 def score_texts(docs: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text",
-                common_share: float = 5e-7, depth: int = 2) -> DataFrame:
+                least: int = 8, depth: int = 2) -> DataFrame:
     """Scores of all texts by models of those where ``training`` holds.
 
     Returns ``(id, n_tokens, n_known, train_tokens, base_score, score)``.  Words
     end at ASCII white space, A-Z are lower-cased and one end mark follows the last.
     ``base_score`` adds log10((c + 1) / (N + 1 * (V + 1))) over them, with c
     the word's count, N all counts and V the distinct words in training;
-    ``score`` is that of a suffix tree with this root and contexts of up to
-    ``depth`` words.  A null text is empty.  Each row is
-    scored by itself, also if its id is null or repeated.
-
-    All words and runs are counted.  Those of at least ``common_share`` of all
-    (and two) make up the tree, so a level has at most 1 / ``common_share`` of
-    them and can be broadcast.  Each level counts only extensions of the one
-    before.  Counts of rarer words are joined by a shuffle.
+    ``score`` is that of a :func:`suffix_tree` with this root.  A null text is
+    empty.  Each row is scored by itself, also if its id is null or repeated.
+
+    Words and runs stay in tables and are joined to those of the texts.  Two
+    arrays of fixed size save most of the work: the most frequent keys are added up
+    where the text is read, and keys that no table holds are mostly left out there.
     """
     rows = numbered(docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("t"),
                                 training.alias("train")), "row")
     learned = rows.where("train").select("t")
-    counts = stored(_counted(learned, lambda keys, starts: np.unique(keys, return_counts=True)), "words")
+    counts = stored(_counted(learned, lambda keys, starts: keys), "words")
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("n")).first()
-    least = max(2.0, common_share * total)
-    frequent = (F.col("n") >= least) | (F.col("key") == END)
-    tree = SuffixTree(*_gathered(counts.where(frequent)), total, distinct)
-    for _ in range(depth):
-        known = docs.sparkSession.sparkContext.broadcast(tree)
-        tree.grow(*_gathered(_counted(learned, lambda keys, starts, known=known: known.value.runs(keys, starts)).where(F.col("n") >= least)))
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-    unseen = -float(np.log10(total + distinct + 1))
+    size = total + distinct + 1
+    words = counts.select("key", "n", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("gain"))
+    runs = suffix_tree(learned, counts, size, least, depth).select("key", "n", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "gain")
+    entries = stored(words.union(runs).groupBy("key").agg(*[F.max(c).alias(c) for c in ("n", "known", "base")], F.sum("gain").alias("gain")), "entries")
+    shared = docs.sparkSession.sparkContext.broadcast((_common(entries), _sieve(entries)))
+    columns = ["row", "key", "tokens", "known", "base", "gain"]
 
     def run(batches):
-        tree, words = shared.value, _WordKeys()
-        for b in batches:
-            every = b.column(1).cast(pa.binary()).to_pylist()
-            for part in _parts(every):
-                ids = b.column(0)[part]
-                keys, starts = words.read(every[part])
-                sizes = np.diff(np.append(starts, len(keys)))
-                at = _find(tree.keys, keys)
-                base = np.where(at >= 0, np.append(tree.root / np.log(10), 0.0)[at], unseen)
-                gain = np.add.reduceat(tree.gains(keys, starts), starts) / np.log(10)
-                yield pa.RecordBatch.from_arrays(
-                    [ids, pa.array(starts * 0x9E3779B97F4A7 + 1), pa.array(sizes), pa.array(np.add.reduceat((at >= 0).astype(np.int64), starts)),
-                     pa.array(np.add.reduceat(base, starts)), pa.array(gain)], names)
-                rare = at < 0
-                none = pa.nulls(int(rare.sum()), pa.float64())
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(np.repeat(np.arange(len(sizes)), sizes)[rare])), pa.array(keys[rare]),
-                                                  none.cast(pa.int64()), none.cast(pa.int64()), none, none], names)
-    names = ["row", "key", "tokens", "known", "base", "gain"]
-    scored = rows.select("row", "t").mapInArrow(run, "row long, key long, tokens long, known long, base double, gain double")
-    rare = counts.where(~frequent).select("key", F.col("n").alias("c"))
-    word = F.col("tokens").isNull()
-    return (scored.join(rare, "key", "left").where(~word | F.col("c").isNotNull())
-            .select("row", "tokens", "gain", F.when(word, 1).otherwise(F.col("known")).alias("known"),
-                    F.when(word, F.log10(F.col("c") + 1)).otherwise(F.col("base")).alias("base"))
-            .groupBy("row").agg(F.max("tokens").alias("n_tokens"), F.sum("known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-                               F.sum("base").alias("base_score"), F.max("gain").alias("gain"))
-            .join(rows.select("row", "id"), "row").select("id", "n_tokens", "n_known", "train_tokens", "base_score", (F.col("base_score") + F.col("gain")).alias("score")))
+        common, sieve = shared.value
+        for b, part, keys, starts in _read_parts(batches, 1):
+            ids, sizes = b.column(0)[part].to_numpy(), np.diff(np.append(starts, len(keys)))
+            sums = {c: np.zeros(len(ids)) for c in ("known", "base", "gain")}
+            text = np.repeat(np.arange(len(ids)), sizes)
+            for found in (keys, *(longer for *_, longer in _runs(keys, starts, depth))):
+                at = found & COMMON_SLOTS - 1
+                hit = common["key"][at] == found
+                for c in sums:
+                    sums[c] += np.add.reduceat(np.where(hit, common[c][at], 0), starts)
+                other = np.flatnonzero(~hit & (found != 0))
+                other = other[_passes(sieve, found[other])]
+                none = pa.nulls(len(other), pa.float64())
+                yield pa.RecordBatch.from_arrays([pa.array(ids[text[other]]), pa.array(found[other]), none.cast(pa.int64()), none, none, none], columns)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.nulls(len(ids), pa.int64()), pa.array(sizes), *map(pa.array, sums.values())], columns)
+    found = rows.select("row", "t").mapInArrow(run, "row long, key long, tokens long, known double, base double, gain double")
+    entry = entries.select("key", *[F.col(c).alias(f"e_{c}") for c in ("known", "base", "gain")])
+    sums = (found.join(entry, "key", "left").groupBy("row")
+            .agg(F.max("tokens").alias("n_tokens"), *[F.sum(F.coalesce(c, f"e_{c}")).alias(c) for c in ("known", "base", "gain")]))
+    base = F.col("base") - F.col("n_tokens") * float(np.log10(size))
+    return (sums.join(rows.select("row", "id"), "row")
+            .select("id", "n_tokens", F.col("known").cast("long").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+                    base.alias("base_score"), (base + F.col("gain") / float(np.log(10))).alias("score")))
 
 
 def document_scores(spark: SparkSession, base: str) -> DataFrame:

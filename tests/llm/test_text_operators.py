@@ -1,4 +1,5 @@
 """Corpus operators against brute-force versions, round trips and odd rows."""
+import functools
 import hashlib
 import math
 import os
@@ -236,7 +237,7 @@ def test_toxicity_on_held_out_texts(spark):
 def test_scores_of_texts(spark):
     texts = ["a b a", "A c", "b d", None, "zz a " * 50, ""]
     docs = frame(spark, texts)
-    got = {r.id: r for r in suffix_tree_lm.score_texts(docs, docs.doc_id != 3, common_share=0.2).collect()}
+    got = {r.id: r for r in suffix_tree_lm.score_texts(docs, docs.doc_id != 3).collect()}
     bags = [[*(t or "").lower().split(), None] for t in texts]
     counts = Counter(w for i, b in enumerate(bags) if i != 2 for w in b)
     n, v = sum(counts.values()), len(counts)
@@ -268,23 +269,71 @@ def test_stages_decide_by_rows(spark, tables):
     assert Counter(map(tuple, clean.collect())) == Counter([*rows[:6], rows[8]])
 
 
-def test_next_words_sum_to_one_and_contexts_help():
-    import numpy as np
-
-    texts = [b"the cat sat on the mat", b"the cat ran", b"a dog sat on the cat"] * 9
-    keys, starts = suffix_tree_lm._WordKeys().read(texts)
-    words, n = np.unique(keys, return_counts=True)
-    tree = suffix_tree_lm.SuffixTree(words, n.astype(float), len(keys), len(words))
-    for _ in range(2):
-        codes, times = tree.runs(keys, starts)
-        tree.grow(codes, times.astype(float))
-    for at in range(8):
-        before = keys[:at]
-        follow = [tree.gains(np.append(before, w), np.array([0]))[-1] for w in words]
-        unseen = tree.gains(np.append(before, 12345), np.array([0]))[-1] - np.log(len(keys) + len(words) + 1)
-        if suffix_tree_lm.END not in before:
-            assert np.exp(np.append(tree.root + follow, unseen)).sum() == pytest.approx(1)
-    assert tree.gains(keys, starts).mean() > 0.5
+def tree_by_hand(texts, least, depth, prior=5.0, min_gain=3.0):
+    """Log probability of a word after others, from dictionaries of all runs."""
+    bags = [("$", *t.lower().split(), "$") for t in texts]
+    words = Counter(w for b in bags for w in b[1:])
+    size = sum(words.values()) + len(words) + 1
+    runs = Counter(b[i:i + n] for b in bags for n in range(2, depth + 2) for i in range(len(b) - n + 1))
+    runs = {r: n for r, n in runs.items() if n >= least}
+    runs |= {(w,): n for w, n in words.items()}
+    after = {}
+    for r, n in runs.items():
+        after.setdefault(r[:-1], {})[r[-1]] = n
+
+    @functools.cache
+    def state(context):
+        """Whether the context is one of its own, and what it leaves to its suffix."""
+        n, next_words = runs[context], after.get(context, {})
+        left = n - sum(next_words.values())
+        rest = math.log((left + prior) / (n + prior))
+        told = sum(k * (own(context, w) - p(context[1:], w)) for w, k in next_words.items())
+        return bool(next_words) and told + left * rest >= min_gain, rest
+
+    def own(context, word):
+        n, next_words = runs[context], after[context]
+        rest = (n - sum(next_words.values()) + prior) / (n + prior)
+        return math.log(next_words[word] / (n + prior) + rest * math.exp(p(context[1:], word)))
+
+    def p(context, word):
+        if not context:
+            return math.log((words[word] + 1) / size)
+        if context not in runs or not state(context)[0]:
+            return p(context[1:], word)
+        return own(context, word) if word in after[context] else state(context)[1] + p(context[1:], word)
+
+    return p, words
+
+
+def test_scores_match_a_tree_built_by_hand(spark, monkeypatch):
+    rng = random.Random(8)
+    phrases = ["the cat sat on", "the mat", "a dog ran to", "the cat ran", "rain fell", "on a hill"]
+    texts = [" ".join(rng.choices(phrases, k=rng.randint(0, 12))) for _ in range(60)] + ["", "Unseen words here", "the cat"]
+    docs = frame(spark, texts)
+    p, words = tree_by_hand(texts[:50], least=3, depth=2)
+    for context in (("the",), ("$",), ("the", "cat"), ("cat", "ran")):
+        assert sum(math.exp(p(context, w)) for w in [*words, "unseen"]) == pytest.approx(1)
+    for slots in (1 << 20, 4):  # with few slots, most keys are joined
+        monkeypatch.setattr(suffix_tree_lm, "COMMON_SLOTS", slots)
+        got = {r.id: r for r in suffix_tree_lm.score_texts(docs, docs.doc_id <= 50, least=3).collect()}
+        assert len(got) == len(texts)
+        for i, t in enumerate(texts):
+            b = ("$", *t.lower().split(), "$")
+            expected = sum(p(b[max(0, k - 2):k], b[k]) for k in range(1, len(b))) / math.log(10)
+            assert got[i + 1].score == pytest.approx(expected)
+    assert sum(r.score - r.base_score for r in got.values()) > 0
+
+
+def test_a_larger_corpus_keeps_the_contexts_of_a_small_one(spark):
+    few = ["blue birds sing at dawn"] * 9
+    other = [f"w{i % 97} x{i % 89} y{i}" for i in range(9000)]
+
+    def runs(texts):
+        docs = frame(spark, texts).select(F.col("text").alias("t"))
+        counts = suffix_tree_lm._counted(docs, lambda keys, starts: keys)
+        return {r.key for r in suffix_tree_lm.suffix_tree(docs, counts, 10 ** 6).collect()}
+
+    assert runs(few) <= runs(few + other)
 
 
 def shared_phrases(a, b):
