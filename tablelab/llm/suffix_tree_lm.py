@@ -15,8 +15,8 @@ from tablelab.sources.tables import read_table
 
 #: Key of the end mark among the hashed words, and a byte for it that no UTF-8 text has.
 END, _MARK = -1, b"\xff"
-#: Bits of a sieve (16 MB) and entries of a table of common keys (34 MB), whatever the size of the corpus.
-SIEVE_BITS, COMMON_SLOTS = 1 << 27, 1 << 20
+#: Bits of a sieve (8 MB) and entries of a table of common keys (13 MB), whatever the size of the corpus.
+SIEVE_BITS, COMMON_SLOTS = 1 << 26, 1 << 19
 
 
 def _parts(texts: list[bytes], size: int = 8 << 20) -> list[slice]:
@@ -68,7 +68,7 @@ def _sieve(keys: DataFrame) -> np.ndarray:
     """A bit for each hash of the ``key`` column: it tells most other keys apart, and the joins after it the rest."""
     bit = F.expr("shiftleft(1L, cast(key & 63 AS int))")
     found = (keys.groupBy(F.expr(f"cast(shiftright(key & {SIEVE_BITS - 1}L, 6) AS int)").alias("at"))
-             .agg(F.bit_or(bit).alias("bits")).toPandas())
+             .agg(F.bit_or(bit).alias("bits")).toArrow())
     out = np.zeros(SIEVE_BITS >> 6, dtype=np.int64)
     out[found["at"].to_numpy()] = found["bits"].to_numpy()
     return out
@@ -81,7 +81,7 @@ def _passes(sieve: np.ndarray, keys: np.ndarray) -> np.ndarray:
 def _common(entries: DataFrame) -> dict[str, np.ndarray]:
     """The most frequent entry of each slot, which spares the keys of most words a join."""
     best = (entries.groupBy((F.col("key").bitwiseAND(COMMON_SLOTS - 1)).cast("int").alias("at"))
-            .agg(F.max(F.struct("n", "key", "known", "base", "gain")).alias("e")).select("at", "e.*").toPandas())
+            .agg(F.max(F.struct("n", "key", "known", "base", "gain")).alias("e")).select("at", "e.*").toArrow())
     out = {c: np.zeros(COMMON_SLOTS, dtype=t) for c, t in (("key", np.int64), ("known", np.int8), ("base", float), ("gain", float))}
     for c, values in out.items():
         values[best["at"].to_numpy()] = best[c].to_numpy()
@@ -166,6 +166,7 @@ def suffix_tree(texts: DataFrame, counts: DataFrame, size: int, least: int = 8,
             *_, (context, shorter, run) = _runs(keys, starts, k + 1)
             return run[(run != 0) & _passes(sieve.value, context) & _passes(sieve.value, shorter)]
         levels.append(stored(_counted(texts, longer).where(F.col("n") >= least), "level"))
+        sieve.unpersist()
         sieve = spark.sparkContext.broadcast(_sieve(levels[-1]))
     every = levels[0]
     for runs in levels[1:]:
