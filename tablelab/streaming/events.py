@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tablelab.functions.columns import normalized_name
+from tablelab.operators.forecast import kalman_estimates
 from tablelab.plans.series import KALMAN_FILTER_SQL
 from tablelab.session import new_work_dir
 from tablelab.sources.tables import table_path
@@ -187,44 +188,32 @@ def kalman_stream(spark: SparkSession, base: str, q: float = 1.0, r: float = 100
                   p0: float = 1.0, out_dir: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Kalman estimates of each weekly series, updated as points arrive.
 
-    ``applyInPandasWithState`` keeps each series' filter as it stood before its
-    newest week, and that week's sum and count.  Values of the newest week may
-    thus arrive in several micro-batches: its estimate is written anew each
-    time, and the final table keeps the latest.  Values of earlier weeks come
-    too late and are left out.  A week counts with the mean of its non-null
-    values; the first week of a series is skipped and reported as ``x0``.
+    ``applyInPandasWithState`` keeps the sum and count of each week of a series.
+    Values may arrive in any order: the estimates from the earliest changed week
+    on are written anew, and the final table keeps the latest.  A week counts
+    with the mean of its non-null values; the first week of a series is skipped
+    and reported as ``x0``.
     """
     out_dir, checkpoint = _folders(spark, "kalman_stream", out_dir, checkpoint)
     points = stream_table(spark, base, "series_points").select("series_key", "ds", "y")
 
-    def step(x, p, seen, value):
-        if seen == 0:
-            return x, p
-        k = (p + q) / (p + q + r)
-        return x + k * (value - x), (1 - k) * (p + q)
-
     def update(key, batches, state):
-        x, p, seen, week, total, count = state.get if state.exists else (x0, p0, 0, None, 0.0, 0)
-        frames = [b for b in batches if len(b)]
-        if not frames:
+        new = pd.concat([b[["ds", "y"]] for b in batches]).dropna(subset=["y"])
+        if new.empty:
             return
-        weekly = pd.concat(frames).dropna(subset=["y"]).groupby("ds", sort=True)["y"].agg(["sum", "count"])
-        found = {}
-        for ds, add, n in weekly.itertuples():
-            if week is not None and ds < pd.Timestamp(week):
-                continue
-            if week is not None and ds > pd.Timestamp(week):
-                (x, p), seen, total, count = step(x, p, seen, total / count), seen + 1, 0.0, 0
-            week, total, count = ds.to_pydatetime(), total + add, count + n
-            found[ds] = step(x, p, seen, total / count)[0]
-        state.update((float(x), float(p), int(seen), week, float(total), int(count)))
-        if found:
-            yield pd.DataFrame({"series_key": [key[0]] * len(found),
-                                "ds": np.array(list(found), dtype="datetime64[us]"), "xhat": list(found.values())})
+        new = new.assign(ds=new["ds"].astype("datetime64[us]").astype("int64")).groupby("ds")["y"].agg(["sum", "count"])
+        weeks = new
+        if state.exists:
+            ds, total, count = state.get
+            weeks = pd.DataFrame({"sum": total, "count": count}, index=ds).add(new, fill_value=0).sort_index()
+        state.update((weeks.index.tolist(), weeks["sum"].tolist(), weeks["count"].astype(int).tolist()))
+        xhat = kalman_estimates((weeks["sum"] / weeks["count"]).to_numpy(), q, r, x0, p0)
+        changed = weeks.index >= new.index.min()
+        yield pd.DataFrame({"series_key": key[0], "ds": weeks.index[changed].to_numpy().astype("datetime64[us]"), "xhat": xhat[changed]})
 
     est = points.groupBy("series_key").applyInPandasWithState(
         update, "series_key string, ds timestamp_ntz, xhat double",
-        "x double, p double, seen long, week timestamp_ntz, total double, n long", "update", GroupStateTimeout.NoTimeout)
+        "ds array<long>, total array<double>, n array<long>", "update", GroupStateTimeout.NoTimeout)
     _run(est.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
          .foreachBatch(_versioned_sink(out_dir)).trigger(availableNow=True).start())
     return _latest(spark.read.parquet(out_dir), ["series_key", "ds"]).select("series_key", "ds", "xhat")

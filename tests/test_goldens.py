@@ -15,9 +15,6 @@ from tablelab.operators import windows as wn
 from tablelab.operators.quantiles import exact_quantiles
 from tablelab.plans import user_events
 
-WEEKS = [dt.datetime(2017, 6, 26) + dt.timedelta(days=7 * i) for i in range(6)]
-
-
 def ts(*args):
     return dt.datetime(*args)
 
@@ -38,18 +35,14 @@ def test_round_to_multiple_halves_to_even(spark):
 
 
 def test_bin_by_width(spark):
-    df = spark.createDataFrame([(i,) for i in range(10)], "c long")
-    assert df.select(C.bin_floor("c", 5)).distinct().count() == 2
-    vals = [1, 3] * 5 + [5, 9] * 10 + [12, 17, 11] * 5 + [21, 19, 23] * 5
-    df = spark.createDataFrame([(v,) for v in vals], "c long")
-    assert df.select(C.bin_floor("c", 5)).distinct().count() == 5
+    df = spark.createDataFrame([(v,) for v in (0, 3, 4, 7, 8, 40, -1)], "c long")
+    assert [r[0] for r in df.select(C.bin_floor("c", 4)).collect()] == [0, 0, 4, 4, 8, 40, -4]
 
 
 def test_nth_day_and_week(spark):
-    start = ts(2017, 6, 26)
-    df = spark.createDataFrame([(start, w) for w in WEEKS], "start timestamp_ntz, date timestamp_ntz")
-    weeks = [r[0] for r in df.select(C.nth_week("start", "date")).collect()]
-    assert weeks == [1, 2, 3, 4, 5, 6]
+    dates = [ts(2021, 3, 1), ts(2021, 3, 7, 12), ts(2021, 3, 8), ts(2021, 3, 31)]
+    df = spark.createDataFrame([(ts(2021, 3, 1), d) for d in dates], "start timestamp_ntz, date timestamp_ntz")
+    assert [r[0] for r in df.select(C.nth_week("start", "date")).collect()] == [1, 1, 2, 5]
     # 23:00 start, 01:00 next day: day 0, week 1; an earlier event: day 0, week 0.
     df = spark.createDataFrame([(ts(2017, 1, 1, 23), ts(2017, 1, 2, 1)), (ts(2017, 1, 5), ts(2017, 1, 4)),
                                 (ts(2017, 1, 5), None)],
@@ -59,22 +52,23 @@ def test_nth_day_and_week(spark):
 
 
 def test_time_since_previous(spark):
-    df = spark.createDataFrame([(u, w) for u, w in zip([1, 2] * 3, WEEKS)], "user_id long, d timestamp_ntz")
-    out = wn.gap_to_previous(df, ["user_id"], ["d"], "d").orderBy("user_id", "d").collect()
-    assert [r["time_diff"] for r in out] == [None, 1209600.0, 1209600.0] * 2
+    rows = [("x", ts(2022, 5, 1, 8)), ("y", ts(2022, 5, 1, 9)), ("x", ts(2022, 5, 1, 8, 0, 30)), ("x", ts(2022, 5, 2, 8, 0, 30))]
+    df = spark.createDataFrame(rows, "who string, d timestamp_ntz")
+    out = wn.gap_to_previous(df, ["who"], ["d"], "d").orderBy("who", "d").collect()
+    assert [r["time_diff"] for r in out] == [None, 30.0, 86400.0, None]
 
 
 def test_consecutive_runs_continue_across_entities(spark):
-    df = spark.createDataFrame(list(zip([1, 1, 1, 1, 2, 2, 2], range(7), [1, 2, 10, 3, 4, 2, 1])),
-                               "user_id long, pos long, b long")
-    out = wn.consecutive_runs(df, "user_id", "pos", "b").orderBy("user_id", "pos").collect()
-    assert [r["run"] for r in out] == [1, 1, 2, 3, 4, 5, 6]
+    rows = [("p", 0, 50), ("p", 1, 51), ("p", 2, 53), ("q", 0, 54), ("q", 1, 55), ("q", 2, 55)]
+    df = spark.createDataFrame(rows, "who string, pos long, b long")
+    out = wn.consecutive_runs(df, "who", "pos", "b").orderBy("who", "pos").collect()
+    assert [r["run"] for r in out] == [1, 1, 2, 3, 3, 4]
 
 
 def test_adjacent_groups(spark):
-    df = spark.createDataFrame(list(zip(range(8), [1, 1, 1, 2, 2, 2, 4, 5])), "pos long, b long")
+    df = spark.createDataFrame(list(enumerate([7, 7, 3, 7, 7, 9])), "pos long, b long")
     out = wn.adjacent_groups(df, ["pos"], "b").orderBy("pos").collect()
-    assert [r["group"] for r in out] == [1, 1, 1, 2, 2, 2, 3, 4]
+    assert [r["group"] for r in out] == [1, 1, 2, 3, 3, 4]
 
 
 def test_collapse_repeats_nulls_start_runs(spark):
@@ -85,11 +79,21 @@ def test_collapse_repeats_nulls_start_runs(spark):
 
 
 def test_trim_quantiles_keeps_inner_values(spark):
-    df = spark.createDataFrame([("x", i) for i in range(1, 11)], "c0 string, c1 long").withColumn("_k", F.lit(0))
-    b = exact_quantiles(df, ["_k"], "c1", {"lo": 0.05, "hi": 0.95}).first()
-    kept = [r[0] for r in df.filter((F.col("c1") >= b["lo"]) & (F.col("c1") <= b["hi"])).orderBy("c1")
-            .select("c1").collect()]
-    assert kept == list(range(2, 10))
+    df = spark.createDataFrame([(0, v) for v in (-90, 4, 5, 5, 6, 800)], "g long, v long")
+    b = exact_quantiles(df, ["g"], "v", {"lo": 0.1, "hi": 0.9}).first()
+    assert (b["lo"], b["hi"]) == pytest.approx((-43.0, 403.0))
+    assert df.filter(F.col("v").between(b["lo"], b["hi"])).count() == 4
+
+
+def test_quantiles_of_mostly_equal_values(spark):
+    import numpy as np
+    vals = [2.5] * 900 + [float(i) for i in range(100)]
+    df = spark.createDataFrame([(g, v) for g in ("g", None) for v in vals], "g string, v double").repartition(5)
+    probs = {f"q{p}": p / 100 for p in (0, 1, 2, 50, 92, 93, 99, 100)}
+    rows = exact_quantiles(df, ["g"], "v", probs).collect()
+    assert {r["g"] for r in rows} == {"g", None}
+    for r in rows:
+        assert [r["n"], *(r[c] for c in probs)] == pytest.approx([1000, *np.quantile(vals, list(probs.values()))])
 
 
 def test_exact_quantiles_match_numpy(spark):
@@ -102,22 +106,22 @@ def test_exact_quantiles_match_numpy(spark):
 
 
 def test_top_levels_relabels_nulls(spark, tables):
-    names = ["a", "a", "a", "b", "b", "d", "e", "f", "g", "h", None]
+    names = ["tea", None, "milk", "tea", "salt", "milk", None, None, None]
     base = tables(app_events=([(i, n) for i, n in enumerate(names)], "event_id long, event_name string"))
     out = user_events.top_levels(spark, base, n=2).orderBy("event_id").collect()
-    assert [r["event_name"] for r in out] == ["a", "a", "a", "b", "b"] + ["other"] * 6
+    assert [r["event_name"] for r in out] == ["tea", "other", "milk", "tea", "other", "milk", "other", "other", "other"]
 
 
 def test_level_counts_shares(spark):
-    df = spark.createDataFrame([(c,) for c in "aabbbbcdea"], "c0 string")
-    out = sm.level_counts(df, "c0", "c0").collect()
-    assert [round(r["share"], 10) for r in out] == [0.4, 0.3, 0.1, 0.1, 0.1]
+    df = spark.createDataFrame([("oak",), ("elm",), ("oak",), ("oak",), ("fir",), ("elm",), ("oak",), ("oak",)], "tree string")
+    out = sm.level_counts(df, "tree", "tree").collect()
+    assert [r["share"] for r in out] == [0.625, 0.25, 0.125]
 
 
 def test_group_sum_and_counts(spark):
-    df = spark.createDataFrame(list(zip([1, 1, 2, 2, 2], [10, 20, 30, 40, 50])), "user_id long, col long")
-    out = {r["user_id"]: (r["n"], r["col_sum"]) for r in sm.group_sum(df, ["user_id"], ["col"]).collect()}
-    assert out == {1: (2, 30), 2: (3, 120)}
+    df = spark.createDataFrame([("n", 4), ("s", -1), ("n", None), ("s", 8), ("n", 5)], "side string, col long")
+    out = {r["side"]: (r["n"], r["col_sum"]) for r in sm.group_sum(df, ["side"], ["col"]).collect()}
+    assert out == {"n": (3, 9), "s": (2, 7)}
 
 
 def test_undummy_ties_to_first(spark):

@@ -1,8 +1,10 @@
 """Sources and sinks round-trip through fresh folders; streams survive a restart."""
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from tablelab.plans import files
+from tablelab.plans import files, series
 from tablelab.sources import files as fs
 from tablelab.streaming import events as st
 
@@ -97,3 +99,15 @@ def test_delimited_write_keeps_spaces(spark, tmp_path):
     back = fs.read_string_grid(spark, path, header=True).collect()
     # Spaces survive; an empty cell reads back as null.
     assert sorted(((r["x"], r["y"]) for r in back), key=str) == [(" a ", "b"), (None, None)]
+
+
+def test_kalman_stream_takes_late_and_restated_weeks(spark, tmp_path):
+    week = [dt.datetime(2024, 1, 1) + dt.timedelta(days=7 * i) for i in range(4)]
+    files = [[("a", week[0], 1.0), ("a", week[2], 5.0)], [("a", week[3], 2.0), ("b", week[1], 9.0)], [("a", week[1], 40.0), ("a", week[2], 7.0), ("b", week[0], None)]]
+    for i, rows in enumerate(files):
+        (spark.createDataFrame(rows, "series_key string, ds timestamp_ntz, y double").coalesce(1)
+         .write.mode("append").parquet(str(tmp_path / "series_points.parquet")))
+        got = st.kalman_stream(spark, str(tmp_path), out_dir=str(tmp_path / "out"), checkpoint=str(tmp_path / "state"))
+        got = {(r.series_key, r.ds): r.xhat for r in got.collect()}
+    expected = {(r.series_key, r.ds): r.xhat for r in series.kalman_filter(spark, str(tmp_path)).collect()}
+    assert got == pytest.approx(expected) and len(got) == 5
