@@ -27,6 +27,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tablelab.functions.columns import normalized_name
 from tablelab.operators.forecast import kalman_estimates
+from tablelab.operators.sampling import sample_exact
+from tablelab.plans.features import SAMPLE_EXACT_SQL, SEED
 from tablelab.plans.series import KALMAN_FILTER_SQL
 from tablelab.session import new_work_dir
 from tablelab.sources.tables import table_path
@@ -219,6 +221,35 @@ def kalman_stream(spark: SparkSession, base: str, q: float = 1.0, r: float = 100
     return _latest(spark.read.parquet(out_dir), ["series_key", "ds"]).select("series_key", "ds", "xhat")
 
 
+def _sample_after(spark: SparkSession, out_dir: str, batch_id: int) -> DataFrame:
+    """The sample that a finished micro-batch left, from its newest attempt."""
+    kept = spark.read.parquet(f"{out_dir}/batch={batch_id}")
+    return kept.join(kept.agg(F.max("attempt").alias("attempt")), "attempt", "left_semi").drop("attempt")
+
+
+def comment_sample_stream(spark: SparkSession, base: str, n: int = 1000, seed: int = SEED, out_dir: str | None = None,
+                          checkpoint: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
+    """A uniform sample of exactly ``n`` comments, kept while they stream in.
+
+    A comment's place is a seeded hash of its id, and the sample holds the first
+    ``n`` places so far.  Each micro-batch merges its comments with the sample
+    before it, so the order of arrival, the cut into batches and restarts don't
+    change the result: it is the sample that a batch job draws from all comments.
+    """
+    out_dir, checkpoint = _folders(spark, "comment_sample_stream", out_dir, checkpoint)
+    write = _versioned_sink(out_dir)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            batch = batch.unionByName(_sample_after(batch.sparkSession, out_dir, batch_id - 1))
+        write(sample_exact(batch, ["comment_id"], n, seed), batch_id)
+
+    _run(stream_table(spark, base, "comments", max_files).select("comment_id", "body").writeStream.foreachBatch(merge)
+         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    last = spark.read.parquet(out_dir).agg(F.max("batch")).first()[0]
+    return spark.createDataFrame([], "comment_id long, body string") if last is None else _sample_after(spark, out_dir, last)
+
+
 EVENT_STREAM_DEDUP_SQL = """
 SELECT event_id, user_id, event_ts, received_ts, lower(trim(event_name)) AS event_name, value, device, props
 FROM (SELECT DISTINCT ON (event_id) * FROM app_events)
@@ -244,3 +275,6 @@ FROM s GROUP BY user_id, sid
 
 # The stream's final table is the batch filter over the whole table.
 KALMAN_STREAM_SQL = KALMAN_FILTER_SQL
+
+# The sample that is kept is the one drawn from the whole table.
+COMMENT_SAMPLE_STREAM_SQL = SAMPLE_EXACT_SQL

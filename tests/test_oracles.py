@@ -117,6 +117,7 @@ CASES = [
     (profiling.required_columns_report, profiling.REQUIRED_COLUMNS_CHECK_SQL),
     (streams.session_stream, streams.SESSION_STREAM_SQL),
     (streams.kalman_stream, streams.KALMAN_STREAM_SQL),
+    (streams.comment_sample_stream, streams.COMMENT_SAMPLE_STREAM_SQL),
     (series.forecast_backtest_search, series.FORECAST_BACKTEST_SEARCH_SQL),
     (series.backtest_grid_search_holt, series.BACKTEST_GRID_SEARCH_HOLT_SQL),
     (files.export_table, files.EXPORT_TABLE_SQL),

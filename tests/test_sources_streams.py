@@ -4,7 +4,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from tablelab.plans import files, series
+from tablelab.plans import features, files, series
 from tablelab.sources import files as fs
 from tablelab.streaming import events as st
 
@@ -111,3 +111,16 @@ def test_kalman_stream_takes_late_and_restated_weeks(spark, tmp_path):
         got = {(r.series_key, r.ds): r.xhat for r in got.collect()}
     expected = {(r.series_key, r.ds): r.xhat for r in series.kalman_filter(spark, str(tmp_path)).collect()}
     assert got == pytest.approx(expected) and len(got) == 5
+
+
+def test_streamed_sample_is_that_of_the_whole_table(spark, tmp_path):
+    def comments(first, last):
+        rows = [(i, None if i % 7 == 0 else f"text {i}") for i in range(first, last)]
+        spark.createDataFrame(rows, "comment_id long, body string").repartition(2).write.mode("append").parquet(str(tmp_path / "comments.parquet"))
+
+    for first, last in ((0, 12), (12, 90), (90, 200)):  # the job stops and goes on between the three
+        comments(first, last)
+        got = st.comment_sample_stream(spark, str(tmp_path), n=20, out_dir=str(tmp_path / "out"), checkpoint=str(tmp_path / "state"), max_files=1)
+        expected = features.sample_exact(spark, str(tmp_path), n=20)
+        assert set(got.collect()) == set(expected.select(*got.columns).collect())
+        assert got.columns == ["comment_id", "body"] and got.count() == min(20, last)
