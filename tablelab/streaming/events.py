@@ -19,7 +19,6 @@ import os
 import time
 import uuid
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
