@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from hashlib import md5
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tablelab.functions.columns import nan_to_null, seeded_u
 from tablelab.operators.evaluation import auc_from_counts
@@ -332,28 +334,80 @@ def knn_mutual_information(df: DataFrame, features: Sequence[str], label: str, k
 
 # ---------------------------------------------------------------- local explanations
 
-def lime_effects(scored: pd.DataFrame, features: Sequence[str], kernel_width: float,
-                 ridge: float = 1.0) -> pd.DataFrame:
-    """Weighted ridge fit of the model output on perturbations, one fit per explained row.
+def forest_cells(spark: SparkSession, model, features: Sequence[str]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Split points per feature of a fitted forest, and its probability of class 1 in each cell between them.
 
-    ``scored`` holds ``row_id``, the perturbation's standardised distance terms
-    ``d_<feature>`` (0/1 indicators of sharing the row's quartile bin) and the
-    model output ``p1``.  Weights follow an exponential kernel of the distance
-    to the explained row.
+    A forest gives one value to all rows of a cell.  The number of cells depends
+    on the bins and features of the model only, so it suits a few features.
     """
-    out = []
-    cols = [f"d_{f}" for f in features]
-    for row_id, g in scored.groupby("row_id", sort=False):
-        x = g[cols].to_numpy(float)
-        y = g["p1"].to_numpy(float)
-        dist = np.sqrt(((1.0 - x) ** 2).sum(axis=1))
-        w = np.exp(-(dist ** 2) / kernel_width ** 2)
-        xd = np.column_stack([np.ones(len(x)), x])
-        wx = xd * w[:, None]
-        pen = ridge * np.eye(xd.shape[1])
-        pen[0, 0] = 0.0
-        coef = np.linalg.solve(xd.T @ wx + pen, wx.T @ y)
-        for f, c in zip(features, coef[1:]):
-            out.append((row_id, f, float(c)))
-    return pd.DataFrame(out, columns=["row_id", "feature", "effect"]).astype(
-        {"row_id": "int64", "feature": "object", "effect": "float64"})
+    found = [n for tree in model.trees for n in tree_nodes(tree.toDebugString, features)]
+    splits = [np.unique([n["threshold"] for n in found if n["feature"] == f]).astype(float) for f in features]
+    shape = tuple(len(x) + 1 for x in splits)
+    # A split point lies in the cell below it.
+    inside = [F.element_at(F.array(*[F.lit(float(v)) for v in [*x, np.inf]]),
+                           (F.floor(F.col("id") / int(np.prod(shape[i + 1:]))) % shape[i] + 1).cast("int")).alias(f)
+              for i, (f, x) in enumerate(zip(features, splits))]
+    cells = spark.range(int(np.prod(shape))).select("id", *inside)
+    found = positive_probability(model.transform(assemble(cells, features))).select("id", "p1").toArrow()
+    p1 = np.empty(len(found))
+    p1[found["id"].to_numpy()] = found["p1"].to_numpy()
+    return splits, p1.reshape(shape)
+
+
+def lime_effects(rows: DataFrame, key: str, features: Sequence[str], edges: np.ndarray, splits: Sequence[np.ndarray],
+                 cells: np.ndarray, samples: int, seed: int, kernel_width: float, ridge: float = 1.0) -> DataFrame:
+    """Weighted ridge fit of a forest's output on perturbations of each row: ``(key, feature, effect)``.
+
+    ``edges`` has the five ends of the quartile bins per feature, ``splits`` and
+    ``cells`` are those of :func:`forest_cells`.  The first sample is the row
+    itself.  In the others a feature is drawn from a random bin, by the uniforms
+    of :func:`tablelab.functions.columns.seeded_u`.  A fit sees whether a value
+    shares the row's bin, and weighs samples by an exponential kernel of the
+    distance to the row.  It needs only sums of products: perturbations never
+    leave the task that makes them, and many small systems are solved together.
+    """
+    n = len(features) + 1
+    tails = [b":%d" % s for s in range(1, samples)]
+    penalty = ridge * np.diag([0.0, *[1.0] * (n - 1)])
+    shared = rows.sparkSession.sparkContext.broadcast((splits, cells))
+
+    def uniform(name, ids):
+        heads = [f"{name}:{i}".encode() for i in ids]
+        digests = b"".join([md5(h + t, usedforsecurity=False).digest() for h in heads for t in tails])
+        bits = np.frombuffer(digests, dtype=">u8")[::2] >> np.uint64(12)
+        return bits.astype(float).reshape(len(ids), samples - 1) / 2.0 ** 52
+
+    def sums(batches):
+        splits, cells = shared.value
+        for b in (b.slice(i, 1000) for b in batches for i in range(0, b.num_rows, 1000)):
+            ids = b.column(key).to_pylist()
+            x, at = np.ones((len(ids), samples, n)), []
+            for i, f in enumerate(features):
+                own = b.column(f).to_numpy()[:, None]
+                u, into = uniform(f"{seed}:{f}", ids), (uniform(f"{seed}:{f}:bin", ids) * 4).astype(int)
+                low, high = edges[i][into], edges[i][into + 1]
+                values = np.hstack([own, low + u * (high - low)])
+                inner = edges[i][1:-1]
+                x[:, :, i + 1] = np.searchsorted(inner, values) == np.searchsorted(inner, own)
+                at.append(np.searchsorted(splits[i], values))
+            weighted = x * np.exp(-(n - x.sum(axis=2)) / kernel_width ** 2)[:, :, None]
+            moments = np.concatenate([weighted.transpose(0, 2, 1) @ x, weighted.transpose(0, 2, 1) @ cells[tuple(at)][:, :, None]], axis=2)
+            columns = [pa.array(np.ascontiguousarray(m)) for m in moments.reshape(len(ids), -1).T]
+            yield pa.RecordBatch.from_arrays([b.column(key), *columns], names)
+
+    moments = [f"_m{i}" for i in range(n * (n + 1))]
+    names = [key, *moments]
+    # Small files hold many rows of few columns: spread the work evenly.
+    spread = rows.select(key, *features).repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), key)
+    found = spread.mapInArrow(sums, StructType([rows.schema[key], *[StructField(m, DoubleType()) for m in moments]]))
+    # Rows that repeat a key are explained together.
+    found = found.groupBy(key).agg(*[F.sum(m).alias(m) for m in moments])
+
+    def solve(batches):
+        for b in batches:
+            m = np.column_stack([b.column(c).to_numpy() for c in moments]).reshape(-1, n, n + 1)
+            effects = np.linalg.solve(m[:, :, :n] + penalty, m[:, :, n:])[:, 1:, 0]
+            yield pa.RecordBatch.from_arrays([b.column(key), *[pa.array(np.ascontiguousarray(e)) for e in effects.T]], [key, *features])
+
+    effects = found.mapInArrow(solve, StructType([rows.schema[key], *[StructField(f, DoubleType()) for f in features]]))
+    return effects.select(key, F.inline(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("effect")) for f in features])))

@@ -233,21 +233,19 @@ def cross_validate_model(spark: SparkSession, base: str, k: int = 5, model=None)
                                  "fold int, n long, sse double, baseline_sse double, mean_sse double, sd_sse double")
 
 
-def local_explanations(spark: SparkSession, base: str, samples: int = 64, rows_per_group: int = 200) -> DataFrame:
+def local_explanations(spark: SparkSession, base: str, samples: int = 64) -> DataFrame:
     """Signed local effect of each feature on a random forest's prediction, for every row.
 
     Perturbations follow the LIME recipe for tabular data: each perturbed
     feature is drawn from the quartile bins of the training data and coded 1
-    when it falls in the explained row's own bin.  All perturbations are
-    scored by the model in one ``transform``; a kernel-weighted ridge fit per
-    explained row (grouped into hash buckets of about ``rows_per_group``
-    explained rows, solved with NumPy in ``applyInPandas``) gives the effects;
-    the bucket count grows with the row count, so a group stays small.
+    when it falls in the explained row's own bin.  The forest is evaluated once
+    in each cell between its split points, where its output is constant, and
+    every perturbation takes its cell's; a kernel-weighted ridge fit per
+    explained row gives the effects.
     """
     from pyspark.ml.classification import RandomForestClassifier
 
     rows = _labelled(spark, base)
-    buckets = max(1, -(-rows.count() // rows_per_group))
     model = RandomForestClassifier(labelCol="label", featuresCol="features", numTrees=30, maxDepth=5,
                                    seed=SEED).fit(md.assemble(rows, FEATURES))
     # Approximate quartiles keep a bounded sketch per feature, whatever the row count.
@@ -255,34 +253,10 @@ def local_explanations(spark: SparkSession, base: str, samples: int = 64, rows_p
     stats = rows.agg(*[F.min(f).alias(f"lo_{f}") for f in FEATURES],
                      *[F.max(f).alias(f"hi_{f}") for f in FEATURES]).first()
 
-    def bin_of(c, f):
-        q1, q2, q3 = qs[f]
-        return F.when(c <= q1, 0).when(c <= q2, 1).when(c <= q3, 2).otherwise(3)
-
-    pert = rows.select("row_id", *FEATURES, F.explode(F.sequence(F.lit(0), F.lit(samples - 1))).alias("_s"))
-    cols = []
-    for f in FEATURES:
-        u = seeded_u(f"{SEED}:{f}", "row_id", "_s")
-        edges = [stats[f"lo_{f}"], *qs[f], stats[f"hi_{f}"]]
-        b = F.floor(seeded_u(f"{SEED}:{f}:bin", "row_id", "_s") * 4).cast("int")
-        lo = F.element_at(F.array(*[F.lit(float(e)) for e in edges[:-1]]), b + 1)
-        hi = F.element_at(F.array(*[F.lit(float(e)) for e in edges[1:]]), b + 1)
-        # The first sample is the explained row itself.
-        val = F.when(F.col("_s") == 0, F.col(f)).otherwise(lo + u * (hi - lo))
-        cols.append(val.alias(f))
-    perturbed = pert.select("row_id", "_s", *[F.col(f).alias(f"_x_{f}") for f in FEATURES], *cols)
-    for f in FEATURES:
-        perturbed = perturbed.withColumn(f"d_{f}", (bin_of(F.col(f), f) == bin_of(F.col(f"_x_{f}"), f))
-                                         .cast("double"))
-    scored = md.positive_probability(model.transform(md.assemble(perturbed, FEATURES)))
-    slim = scored.select("row_id", *[f"d_{f}" for f in FEATURES], "p1",
-                         F.pmod(F.xxhash64("row_id"), F.lit(buckets)).alias("_bucket"))
-    width = 0.75 * np.sqrt(len(FEATURES))
-
-    def explain(pdf):
-        return md.lime_effects(pdf, FEATURES, width)
-
-    return slim.groupBy("_bucket").applyInPandas(explain, "row_id long, feature string, effect double")
+    edges = np.array([[stats[f"lo_{f}"], *qs[f], stats[f"hi_{f}"]] for f in FEATURES], dtype=float)
+    splits, cells = md.forest_cells(spark, model, FEATURES)
+    return md.lime_effects(rows.filter(F.col("row_id").isNotNull()), "row_id", FEATURES, edges, splits, cells, samples, SEED,
+                           0.75 * np.sqrt(len(FEATURES)))
 
 
 CROSS_VALIDATE_SQL = """

@@ -3,6 +3,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from tablelab.operators import models
 from tablelab.operators.text import STOP_WORDS
 from tablelab.plans import comments, files, modeling, series
 
@@ -179,3 +180,31 @@ def test_regression_backtest_matches_least_squares(spark, base):
             assert got[key]["n_folds"] == len(sses)
             assert got[key]["mean_sse"] == pytest.approx(np.mean(sses), rel=1e-6)
     assert len(got) == expected
+
+
+def _two_classes(spark, n=600):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(n, 2)).round(2)
+    y = (x[:, 0] + rng.normal(size=n) > 0).astype(float)
+    return spark.createDataFrame([(i, float(a), float(b), float(c)) for i, ((a, b), c) in enumerate(zip(x, y))],
+                                 "row_id long, a double, b double, label double")
+
+
+def test_forest_cells_hold_the_output_for_every_row(spark):
+    from pyspark.ml.classification import RandomForestClassifier
+
+    df = models.assemble(_two_classes(spark), ["a", "b"])
+    model = RandomForestClassifier(numTrees=5, maxDepth=4, seed=1).fit(df)
+    splits, cells = models.forest_cells(spark, model, ["a", "b"])
+    for r in models.positive_probability(model.transform(df)).collect():
+        assert cells[np.searchsorted(splits[0], r["a"]), np.searchsorted(splits[1], r["b"])] == r["p1"]
+
+
+def test_explanations_shuffle_one_row_per_explained_row(spark):
+    edges = np.array([[-4.0, -1.0, 0.0, 1.0, 4.0]] * 2)
+    out = models.lime_effects(_two_classes(spark), "row_id", ["a", "b"], edges, [np.array([0.0]), np.array([])],
+                              np.array([[0.0], [1.0]]), 32, 1, 1.0)
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInPandas" not in plan and plan.count("Generate") == 1
+    got = out.toPandas().pivot(index="row_id", columns="feature", values="effect")
+    assert len(got) == 600 and (got["a"].abs().mean() > 2 * got["b"].abs().mean())
