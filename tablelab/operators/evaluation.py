@@ -11,10 +11,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
-from tablelab.operators.ordering import grouped_cumsum, rank_within
+from tablelab.operators.ordering import differ, grouped_cumsum, rank_within
 
 
 def scored_rows(df: DataFrame, label: str = "label", score: str = "score") -> DataFrame:
@@ -46,18 +49,40 @@ def auc_from_counts(df: DataFrame, keys: Sequence[str], label: str, score: str)
     """Mann-Whitney AUC per group: P(positive outscores negative), ties 1/2.
 
     ``label`` is 0/1 (or boolean).  Rows are reduced to counts per distinct
-    score; the negatives below each score come from a running sum in score
-    order (:func:`grouped_cumsum`, exact and distributed).
+    score and sorted once over all partitions.  Each batch of sorted counts
+    gives one row per group, with the pairs won inside the batch; the
+    negatives of earlier batches are added to these few rows.
     """
     keys = list(keys)
     lab = F.col(label).cast("int")
     counts = df.groupBy(*keys, F.col(score).alias("_s")).agg(
         F.sum(F.when(lab == 0, 1).otherwise(0)).alias("_n0"),
         F.sum(F.when(lab == 1, 1).otherwise(0)).alias("_n1"))
-    run = grouped_cumsum(counts, keys, ["_s"], ["_n0"], ["_c0"])
-    won = F.col("_n1") * ((F.col("_c0") - F.col("_n0")) + 0.5 * F.col("_n0"))
-    return run.groupBy(*keys).agg(
-        F.sum(won).alias("_won"), F.sum("_n0").alias("_neg"), F.sum("_n1").alias("_pos"))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    rows = (counts.repartitionByRange(n, *keys, "_s").sortWithinPartitions(*keys, "_s")
+            .select(*keys, "_n0", "_n1", F.spark_partition_id().alias("_part")))
+    schema = StructType([*[rows.schema[k] for k in keys], StructField("_part", IntegerType()), StructField("_batch", LongType()),
+                         StructField("_neg", LongType()), StructField("_pos", LongType()), StructField("_won", DoubleType())])
+
+    def run(batches):
+        for i, b in enumerate(b for b in batches if b.num_rows):
+            new = np.zeros(b.num_rows, dtype=bool)
+            new[0] = True
+            for k in keys:
+                new[1:] |= differ(b.column(k).slice(1), b.column(k).slice(0, b.num_rows - 1))
+            starts = np.flatnonzero(new)
+            n0, n1 = b.column("_n0").to_numpy(), b.column("_n1").to_numpy()
+            below = np.cumsum(n0) - n0
+            below = below - below[starts][np.cumsum(new) - 1]
+            yield pa.RecordBatch.from_arrays(
+                [*[b.column(k).take(pa.array(starts)) for k in keys], b.column("_part").take(pa.array(starts)),
+                 pa.array(np.full(len(starts), i)), pa.array(np.add.reduceat(n0, starts)), pa.array(np.add.reduceat(n1, starts)),
+                 pa.array(np.add.reduceat(n1 * (below + 0.5 * n0), starts))], schema.names)
+
+    before = Window.partitionBy(*keys).orderBy("_part", "_batch").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = rows.mapInArrow(run, schema).withColumn("_below", F.coalesce(F.sum("_neg").over(before), F.lit(0)).cast("double"))
+    return pieces.groupBy(*keys).agg(
+        F.sum(F.col("_won") + F.col("_pos") * F.col("_below")).alias("_won"), F.sum("_neg").alias("_neg"), F.sum("_pos").alias("_pos"))
 
 
 def threshold_metrics(df: DataFrame, keys: Sequence[str], thresholds: Sequence[float],

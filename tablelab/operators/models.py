@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
@@ -89,6 +91,33 @@ def fit_auc(train: DataFrame, test: DataFrame, features: Sequence[str], label: s
     return model, aucs.get(0), aucs.get(1)
 
 
+#: Models fitted at the same time (separate Spark jobs submitted from threads,
+#: as ``CrossValidator(parallelism=...)`` does).
+PARALLEL_FITS = 5
+
+
+def fitted_aucs(df: DataFrame, parts: Sequence[Column], features: Sequence[str], label: str,
+                splits: Sequence[int] = (0, 1)) -> list[tuple]:
+    """``(train auc, test auc)`` of the model of :func:`fit_auc` for each of several splits of the same rows.
+
+    Each column of ``parts`` is 0 for the rows to fit on, 1 for those to test on
+    and null for the others.  One sort of all models' scores gives all areas.
+    Those of parts outside ``splits`` are None.
+    """
+    rows = df.select(*features, label, *[p.alias(f"_part{i}") for i, p in enumerate(parts)])
+
+    def fit(i):
+        return logistic(features, label, maxIter=50, regParam=0.01).fit(rows.filter(F.col(f"_part{i}") == 0))
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
+        models = list(pool.map(fit, range(len(parts))))
+    scored = [positive_probability(model.transform(rows.filter(F.col(f"_part{i}").isin(*splits))))
+              .select(F.lit(i).alias("_model"), F.col(f"_part{i}").alias("_split"), label, "p1") for i, model in enumerate(models)]
+    long = reduce(DataFrame.unionAll, scored)
+    aucs = {(r["_model"], r["_split"]): r["auc"] for r in exact_auc(long, label, "p1", ["_model", "_split"]).collect()}
+    return [(aucs.get((i, 0)), aucs.get((i, 1))) for i in range(len(parts))]
+
+
 # ---------------------------------------------------------------- closed forms
 
 def moment_matrix(df: DataFrame, features: Sequence[str], target: str | None = None) -> tuple:

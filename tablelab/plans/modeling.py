@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tablelab.functions.columns import SEEDED_U_SQL, nan_to_null, seeded_u
 from tablelab.operators import models as md
 from tablelab.operators.ordering import global_rank, grouped_cumsum
-from tablelab.session import checkpointed
+from tablelab.session import stored
 from tablelab.sources.tables import read_table
 
 FEATURES = ["stem_len", "stem_wid", "leaf_len", "leaf_wid"]
@@ -116,14 +116,13 @@ def learning_curve(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     folded = md.stratified_folds(_labelled(spark, base), "label", "row_id", k, SEED) \
         .withColumn("_u", seeded_u(f"{SEED}:size", "row_id")) \
         .withColumns({f"_in{f}": (F.col("fold") != f).cast("long") for f in folds})
-    folded = checkpointed(grouped_cumsum(folded, [], ["_u", "row_id"], [f"_in{f}" for f in folds], [f"_n{f}" for f in folds]))
+    folded = grouped_cumsum(folded, [], ["_u", "row_id"], [f"_in{f}" for f in folds], [f"_n{f}" for f in folds])
+    folded = stored(folded.select(*FEATURES, "label", "fold", *[f"_{c}{f}" for c in ("in", "n") for f in folds]), "folds")
     sizes = folded.agg(*[F.coalesce(F.sum(f"_in{f}"), F.lit(0)) for f in folds]).first()
     out = []
     for share in (0.1, 0.325, 0.55, 0.775, 1.0):
-        def task(f, share=share):
-            train = folded.filter((F.col("fold") != f) & (F.col(f"_n{f}") <= round(share * sizes[f])))
-            return lambda: md.fit_auc(train, folded.filter(F.col("fold") == f), FEATURES, "label")[1:]
-        pairs = _parallel([task(f) for f in folds])
+        parts = [F.when(F.col("fold") == f, 1).when(F.col(f"_n{f}") <= round(share * sizes[f]), 0) for f in folds]
+        pairs = md.fitted_aucs(folded, parts, FEATURES, "label")
         tr_aucs, va_aucs = [p[0] for p in pairs], [p[1] for p in pairs]
         n_train = np.mean([round(share * n) for n in sizes])
         out.append((share, int(round(n_train)), float(np.mean(tr_aucs)), float(np.mean(va_aucs))))

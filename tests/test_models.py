@@ -208,3 +208,15 @@ def test_explanations_shuffle_one_row_per_explained_row(spark):
     assert "FlatMapGroupsInPandas" not in plan and plan.count("Generate") == 1
     got = out.toPandas().pivot(index="row_id", columns="feature", values="effect")
     assert len(got) == 600 and (got["a"].abs().mean() > 2 * got["b"].abs().mean())
+
+
+def test_models_of_several_splits_are_scored_together(spark):
+    from pyspark.sql import functions as F
+
+    df = _two_classes(spark).withColumn("fold", (F.col("row_id") % 3).cast("int"))
+    parts = [F.when(F.col("fold") == f, 1).when(F.col("row_id") < 400, 0) for f in range(3)]
+    got = models.fitted_aucs(df, parts, ["a", "b"], "label")
+    for f, aucs in enumerate(got):
+        alone = models.fit_auc(df.filter((F.col("fold") != f) & (F.col("row_id") < 400)), df.filter(F.col("fold") == f), ["a", "b"], "label")
+        assert aucs == pytest.approx(alone[1:], abs=1e-12)
+    assert models.fitted_aucs(df, parts, ["a", "b"], "label", splits=[1]) == [(None, pytest.approx(v, abs=1e-12)) for _, v in got]
