@@ -52,33 +52,19 @@ def mutual_information(spark: SparkSession, base: str) -> DataFrame:
                                  "feature string, mi double, rank int")
 
 
-#: Folds fitted at the same time (separate Spark jobs submitted from threads,
-#: as ``CrossValidator(parallelism=...)`` does).
-PARALLEL_FITS = 5
-
-
-def _parallel(tasks):
-    """Run independent fit-and-score closures concurrently; results in task order."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=PARALLEL_FITS) as pool:
-        return list(pool.map(lambda t: t(), tasks))
-
-
 def _cv_auc(folded: DataFrame, features, k: int = 5) -> float:
-    def task(f):
-        return lambda: md.fit_auc(folded.filter(F.col("fold") != f), folded.filter(F.col("fold") == f),
-                                  features, "label")[2]
-    return float(np.mean(_parallel([task(f) for f in range(k)])))
+    held_out = [(F.col("fold") == f).cast("int") for f in range(k)]
+    return float(np.mean([auc for _, auc in md.fitted_aucs(folded, held_out, features, "label", splits=[1])]))
 
 
 def recursive_elimination(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """Drop the weakest feature one at a time; choose the count by 5-fold stratified AUC.
 
     Importance is the magnitude of the standardised logistic coefficient.
-    The folded input is checkpointed once, since every fit re-reads it.
+    The folded input is stored once, since every fit re-reads it.
     """
-    folded = md.stratified_folds(_labelled(spark, base), "label", "row_id", k, SEED).checkpoint(eager=True)
+    folded = stored(md.stratified_folds(_labelled(spark, base), "label", "row_id", k, SEED)
+                    .select(*FEATURES, "label", "fold"), "folds")
     remaining = list(FEATURES)
     eliminated = []
     scores = {}
