@@ -7,6 +7,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -324,13 +326,52 @@ def test_scores_match_a_tree_built_by_hand(spark, monkeypatch):
     assert sum(r.score - r.base_score for r in got.values()) > 0
 
 
+def test_runs_are_counted_in_small_buckets_too(spark, monkeypatch):
+    """Many buckets, and one pair of words that fills its bucket several times over."""
+    rng = random.Random(4)
+    texts = [" ".join(rng.choices(["so it", "so it", "is", "rains", "here"], k=30)) for _ in range(80)]
+    docs = frame(spark, texts)
+    p, _ = tree_by_hand(texts, least=5, depth=2)
+    monkeypatch.setattr(suffix_tree_lm, "BUCKET_WORDS", 64)
+    got = {r.id: r.score for r in suffix_tree_lm.score_texts(docs, F.lit(True), least=5).collect()}
+    for i, t in enumerate(texts):
+        b = ("$", *t.split(), "$")
+        assert got[i + 1] == pytest.approx(sum(p(b[max(0, k - 2):k], b[k]) for k in range(1, len(b))) / math.log(10))
+
+
+def test_words_are_split_and_told_apart_like_bytes():
+    rng = random.Random(1)
+    letters = ["a", "B", "b", "é", " ", "\n", "\x0b", "\x1c", "\xa0", "zz"]
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 12))) for _ in range(3000)] + ["", "x" * 100 + " X", " ", "X" * 100, ""]
+    key_of, word_of = {}, {}
+    for (ids,), read in suffix_tree_lm._read_parts([pa.record_batch([pa.array(texts), pa.array(range(len(texts)))], ["t", "id"])]):
+        words = [w for i in ids.to_pylist() for w in (*texts[i].encode().lower().split(), None)]
+        keys = [k for _, found, _ in read for k in found.tolist()]
+        assert len(keys) == len(words)
+        assert all(key_of.setdefault(w, k) == k and word_of.setdefault(k, w) == w for w, k in zip(words, keys))
+
+
+def test_a_word_travels_once_however_frequent_its_runs_are():
+    """Five times the text takes five times the room, also where most runs have become frequent."""
+    rng = np.random.default_rng(3)
+
+    def sent(size):
+        codes = np.append(rng.zipf(1.3, size) % 5000 + 2, 1)
+        windows = suffix_tree_lm._windows(codes, np.array([0]), np.arange(len(codes)), 2)
+        _, sizes, data = suffix_tree_lm._dealt([windows], [codes], 16)
+        assert sum(sizes) == len(codes)
+        return sum(map(len, data))
+
+    assert sent(500_000) < 5.5 * sent(100_000) < 5.5 * 100_000 * 8
+
+
 def test_a_larger_corpus_keeps_the_contexts_of_a_small_one(spark):
     few = ["blue birds sing at dawn"] * 9
     other = [f"w{i % 97} x{i % 89} y{i}" for i in range(9000)]
 
     def runs(texts):
         docs = frame(spark, texts).select(F.col("text").alias("t"))
-        counts = suffix_tree_lm._counted(docs, lambda keys, starts: keys)
+        counts = suffix_tree_lm._counted(docs)
         return {r.key for r in suffix_tree_lm.suffix_tree(docs, counts, 10 ** 6).collect()}
 
     assert runs(few) <= runs(few + other)
