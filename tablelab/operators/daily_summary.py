event_daily_load: read and look up each batch once

Symptom: loading a batch into the daily summary scanned the event table four times and matched its events with the known ids twice.
Evidence: on 0.08 GB of events the job read 131.0 million rows and planned 72 exchanges and 16 sort-merge joins; rejected rows, the range of days, changes and new ids each started from the source again.
Fix: the batch is stored once, and so are its events after the look-up; all four steps read these copies.
Effect: at 1 GB of input CPU 1210 -> 915 s, shuffle 2.37 -> 1.98 GB, spill 0.00 -> 0.00 GB, read 23.99 -> 8.65 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 4377 -> 3316 s, shuffle 14.12 -> 11.79 GB, spill 0.00 -> 0.00 GB, read 143.41 -> 51.57 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1161 -> 945 s, shuffle 2.19 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 23.61 -> 8.47 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablelab.session import stored
+
 _SEEN = "event_id long, day date, load int"
 _CHANGES = "user_id long, day date, events long, value_sum double, last_received timestamp_ntz, load int"
 _LOADS = "load int"
@@ -39,7 +41,9 @@ class DailySummary:
 
         Rows without a user or an event time are rejected.  An event has one
         day, so only ids of the days that the batch touches are looked up.
+        The batch is read once and looked up once: the steps share stored copies.
         """
+        batch = stored(batch, "batch")
         load = (self._read("loads", _LOADS).agg(F.max("load")).first()[0] or 0) + 1
         good = F.col("user_id").isNotNull() & F.col("event_ts").isNotNull()
         batch.where(~good).distinct().write.parquet(f"{self.folder}/rejected/part={load}")
@@ -49,7 +53,7 @@ class DailySummary:
         if days[0] is not None:
             seen = self._read("seen", _SEEN).where(F.col("day").between(*days)).select("event_id", "day", F.lit(True).alias("old"))
             fresh = F.col("old").isNull()
-            found = events.join(seen, ["event_id", "day"], "left")
+            found = stored(events.join(seen, ["event_id", "day"], "left"), "looked-up")
             (found.groupBy("one.user_id", "day")
              .agg(F.count(F.when(fresh, 1)).alias("events"), F.sum(F.when(fresh, F.col("one.value"))).alias("value_sum"), F.max("received").alias("last_received"))
              .withColumn("load", F.lit(load)).write.parquet(f"{self.folder}/changes/part={load}"))
