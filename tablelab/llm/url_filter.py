@@ -20,6 +20,8 @@ _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 _CANONICAL = r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
 _REFRESH = r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
 _BASE = r"""(?is)<base\b[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
+#: Holds every match of the three above: none of them goes beyond a ``>``.
+_TAGS = r"(?i)<(?:link|meta|base)\b[^>]*"
 
 
 def host_of(url: Column) -> Column:
@@ -64,15 +66,15 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     """
     @F.pandas_udf("string")
     def resolved(url, base, target):
-        return type(url)(map(absolute_url, url, base, target), dtype=object)
-
-    url, html = F.col(url_col), F.col(html_col)
-    named = pages.where(url.isNotNull())
-    canonical, refresh = F.regexp_extract(html, _CANONICAL, 1), F.regexp_extract(html, _REFRESH, 1)
-    declared = (named.where((canonical != "") | (refresh != ""))
-                .select(url.alias("url"), F.regexp_extract(html, _BASE, 1).alias("base"), F.explode(F.array(canonical, refresh)).alias("target"))
-                .where("target != ''").select("url", plain_url(resolved("url", "base", "target")).alias("target")))
-    return (named.select(url.alias("url"), plain_url(url).alias("target")).union(declared)
+        return type(url)([absolute_url(u, b, t) if t else None for u, b, t in zip(url, base, target)], dtype=object)
+
+    url = F.col(url_col)
+    tags = F.array_join(F.regexp_extract_all(html_col, F.lit(_TAGS), F.lit(0)), ">")
+    canonical, refresh = (resolved("url", F.regexp_extract("tags", _BASE, 1), F.regexp_extract("tags", link, 1)) for link in (_CANONICAL, _REFRESH))
+    # A filter on addresses that aren't exploded yet would be moved ahead and work them out again.
+    return (pages.where(url.isNotNull()).select(url.alias("url"), tags.alias("tags"))
+            .select("url", plain_url(F.col("url")).alias("plain"), plain_url(canonical).alias("canonical"), plain_url(refresh).alias("refresh"))
+            .select("url", F.explode(F.array("plain", "canonical", "refresh")).alias("target"))
             .where("target IS NOT NULL AND target != url"))
 
 
